@@ -49,6 +49,16 @@ def with_cartesian(rows: DataFrame, earth: Earth) -> DataFrame:
     )
 
 
+def on_ellipsoid(rows: DataFrame, keep_all: bool = False) -> DataFrame:
+    """The rows with a possible position, with their WGS84 `x`, `y` and `z`.
+
+    With `keep_all` the others stay too, with a null `z` that makes them near nothing.
+    """
+    if keep_all:
+        return with_cartesian(rows, WGS84).withColumn("z", F.when(is_on_earth(), F.col("z")))
+    return with_cartesian(rows.where(is_on_earth()), WGS84)
+
+
 def squared_chord(one: str, other: str) -> Column:
     """Squared straight-line metres between the points of two aliased DataFrames."""
     gaps = [f"({one}.{axis} - {other}.{axis})" for axis in AXES]

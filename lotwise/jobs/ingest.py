@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.errors import LoadError
-from lotwise.jobs.parallel import side_by_side
+from lotwise.parallel import side_by_side
 from lotwise.sources import landing
 from lotwise.sources.feeds import FEEDS
 from lotwise.sources.schemas import TABLES
-from lotwise.sources.scratch import cached
+from lotwise.sources.scratch import cached, materialise
 from lotwise.sources.small import small_table
 from lotwise.sources.store import Store
 
@@ -69,11 +69,18 @@ def load_feeds(
             )
             for feed in dict.fromkeys(feeds)
         ]
-        *outcomes, _ = side_by_side(store.spark, [*loads, partial(set_aside, documents, store)])
+        *outcomes, _ = side_by_side(store.spark, [*loads, partial(_set_aside, documents, store)])
     return outcomes
 
 
-def set_aside(documents: DataFrame, store: Store) -> int:
+def validate_feeds(deliveries: DataFrame, store: Store) -> DataFrame:
+    """A verdict on every document, without loading any. The failed ones are set aside."""
+    with cached(landing.open_documents(deliveries)) as documents:
+        _set_aside(documents, store)
+        return materialise(landing.verdicts(documents))
+
+
+def _set_aside(documents: DataFrame, store: Store) -> int:
     """Add the failed documents that aren't there yet to the quarantine table."""
     failed = landing.failed_documents(documents)
     if store.exists(QUARANTINE):

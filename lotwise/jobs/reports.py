@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.jobs.parallel import side_by_side
+from lotwise.parallel import side_by_side
 from lotwise.operators import rankings, trends
 from lotwise.operators.correlations import correlation_matrix, joined_correlation_matrix
 from lotwise.operators.distributions import counts, histogram, kernel_density, shares

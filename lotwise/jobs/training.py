@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.errors import NoRowsError
-from lotwise.jobs.parallel import side_by_side
+from lotwise.parallel import side_by_side
 from lotwise.model import descent
 from lotwise.model.evaluation import regression_metrics
 from lotwise.model.linear import PENALTY, TERMS_SCHEMA, Scaler, fit

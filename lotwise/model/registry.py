@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import datetime
 
 import numpy as np
@@ -115,7 +115,7 @@ def _decode(document: dict) -> SavedModel:
         return Period(*map(datetime.fromisoformat, bounds))
 
     def moments(stored: dict) -> Moments:
-        arrays = {name: np.array(value, float) for name, value in stored.items() if name != "n"}
+        arrays = {part.name: np.array(stored[part.name], float) for part in fields(Moments)[1:]}
         if any(set(array.shape) != {len(COLUMNS)} for array in arrays.values()):
             raise ValueError("its statistics have the wrong size")
         return Moments(int(stored["n"]), **arrays)

@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION
 from lotwise.functions.times import is_weekend
-from lotwise.operators.cleaning import Tables, clean_inputs, usable
+from lotwise.operators.cleaning import Tables, clean_inputs, require_tables, usable
 from lotwise.operators.joins import lookup
-from lotwise.operators.proximity import (
-    NEAR_M,
-    spots_near,
-    spots_of,
-    with_active_span,
-    with_findings,
-)
-from lotwise.operators.rainfall import gauge_rainfall, known_rainfall
+from lotwise.operators.proximity import NEAR_M
+from lotwise.operators.rainfall import Gauges, with_known_rainfall
 from lotwise.operators.sites import car_capacities
+from lotwise.operators.spacetime import Slots, with_active_span
 from lotwise.operators.tariffs import with_capacity_and_rate, with_known_parking_rate
+from lotwise.parallel import side_by_side
 from lotwise.sources.schemas import EVENT_TIME
 
 log = logging.getLogger(__name__)
@@ -42,8 +38,8 @@ FEATURES = (
 )
 LABEL = "utilisation_rate"
 
-# The features that come from an observation's surroundings, with their value when nothing is near.
-CONTEXT = {"rainfall": 0.0, "is_traffic": False, "has_nearby_event": False}
+# The features that come from an observation's surroundings.
+CONTEXT = ("rainfall", "is_traffic", "has_nearby_event")
 
 
 @dataclass(frozen=True)
@@ -100,61 +96,49 @@ def with_calendar(observations: DataFrame, holidays: DataFrame) -> DataFrame:
     return dated.withColumns(columns).drop("holiday_date")
 
 
-def context_findings(
-    spots: DataFrame,
-    tables: Tables,
-    features: Sequence[str],
-    rules: ContextRules,
-    *,
-    once_polled: bool = False,
-    scope: Sequence[str] = (),
-) -> list[DataFrame]:
-    """For each of the context features, its value at the spots where something is near."""
-
-    def flagged(flag: str, table: str, lookback: timedelta) -> DataFrame:
-        events = with_active_span(tables[table], EVENT_TIME[table], lookback, once_polled)
-        return spots_near(spots, events, rules.radius_m, flag)
-
-    def rain() -> DataFrame:
-        window = (tables["rainfall"], rules.radius_m, rules.rain_lookback)
-        if once_polled:
-            return known_rainfall(spots, *window)
-        return gauge_rainfall(spots, *window, rules.rain_lookahead, scope)
-
-    finders = {
-        "rainfall": rain,
-        "is_traffic": lambda: flagged("is_traffic", "incidents", rules.incident_lookback),
-        "has_nearby_event": lambda: flagged(
-            "has_nearby_event", "attractions", rules.attraction_lookback
-        ),
-    }
-    return [finders[feature]() for feature in features]
-
-
 def with_context(
     observations: DataFrame,
     tables: Tables,
-    features: Sequence[str] = tuple(CONTEXT),
+    features: Sequence[str] = CONTEXT,
     rules: ContextRules = DEFAULT_RULES,
-    *,
-    spots: DataFrame | None = None,
-    once_polled: bool = False,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Add context features to every observation.
+    """Add context features to every observation: false or 0 where nothing is near.
 
-    `spots` may give the observations' positions and times from a cheaper source than themselves.
-    With `once_polled`, only rows that had been polled by an observation's time count for it.
     Columns named in `scope` tie observations to the rainfall rows with the same values.
     """
-    spots = spots_of(observations, scope) if spots is None else spots
-    found = context_findings(spots, tables, features, rules, once_polled=once_polled, scope=scope)
-    return with_findings(observations, *found).fillna({name: CONTEXT[name] for name in features})
+    slots = Slots(observations, rules.radius_m)
+    if "rainfall" not in features:
+        return slots.leave(_with_flags(slots, slots.place(observations), tables, features, rules))
+    gauges = Gauges(slots, observations, tables["rainfall"], scope)
+    placed = _with_flags(slots, slots.place(gauges.with_mask(observations)), tables, features, rules)
+    return slots.leave(gauges.with_mean(placed, rules.rain_lookback, rules.rain_lookahead))
+
+
+def _with_flags(
+    slots: Slots,
+    placed: DataFrame,
+    tables: Tables,
+    features: Sequence[str],
+    rules: ContextRules,
+    once_polled: bool = False,
+) -> DataFrame:
+    flags = {
+        "is_traffic": ("incidents", rules.incident_lookback),
+        "has_nearby_event": ("attractions", rules.attraction_lookback),
+    }
+    for flag, (name, lookback) in flags.items():
+        if flag in features:
+            events = with_active_span(
+                tables[name], EVENT_TIME[name], lookback, once_polled=once_polled
+            )
+            placed = slots.any_near(placed, events, flag)
+    return placed
 
 
 def enrich(
     tables: Tables,
-    context: Sequence[str] = tuple(CONTEXT),
+    context: Sequence[str] = CONTEXT,
     rules: ContextRules = DEFAULT_RULES,
     scope: Sequence[str] = (),
 ) -> DataFrame:
@@ -165,10 +149,9 @@ def enrich(
     """
     inputs = clean_inputs(tables)
     observations = inputs["availability"].select(*IDENTITY, *POSITION, "lots_available", *scope)
-    priced = with_capacity_and_rate(observations, tables["tariffs"])
-    spots = spots_of(observations, scope)
-    surrounded = with_context(priced, inputs, context, rules, spots=spots, scope=scope)
-    return with_calendar(surrounded, inputs["holidays"]).withColumn(LABEL, utilisation())
+    surrounded = with_context(observations, inputs, context, rules, scope)
+    priced = with_capacity_and_rate(surrounded, tables["tariffs"])
+    return with_calendar(priced, inputs["holidays"]).withColumn(LABEL, utilisation())
 
 
 def mean_rate(priced: DataFrame) -> float | None:
@@ -192,15 +175,18 @@ def model_rows(enriched: DataFrame, rate: float | None) -> DataFrame:
 
 
 def feature_matrix(
-    tables: Tables, context: Sequence[str] = tuple(CONTEXT), rules: ContextRules = DEFAULT_RULES
+    tables: Tables, context: Sequence[str] = CONTEXT, rules: ContextRules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows that the model learns from, with missing prices filled by the mean price.
 
     The mean takes one pass that joins only the tariffs. It includes the observations of sites
     without a positive capacity, which then have no label and are left out.
     """
-    enriched = enrich(tables, context, rules)
-    rate = mean_rate(priced_observations(tables["availability"], tables["tariffs"]))
+    require_tables(tables)
+    priced = priced_observations(tables["availability"], tables["tariffs"])
+    rate, enriched = side_by_side(
+        priced.sparkSession, [lambda: mean_rate(priced), lambda: enrich(tables, context, rules)]
+    )
     return model_rows(enriched, rate)
 
 
@@ -211,5 +197,7 @@ def point_in_time_features(tables: Tables, rules: ContextRules = DEFAULT_RULES)
     late rows, and no mean that depends on other observations.
     """
     observations = usable("availability", tables["availability"]).select(*IDENTITY, *POSITION)
-    priced = with_known_parking_rate(observations, tables["tariffs"])
-    return with_context(priced, tables, rules=rules, spots=spots_of(observations), once_polled=True)
+    slots = Slots(observations, rules.radius_m)
+    placed = _with_flags(slots, slots.place(observations), tables, CONTEXT, rules, once_polled=True)
+    placed = with_known_rainfall(slots, placed, tables["rainfall"], rules.rain_lookback)
+    return with_known_parking_rate(slots.leave(placed), tables["tariffs"])

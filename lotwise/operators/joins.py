@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 100_000
+# This bounds the broadcast of hot keys. A key beyond it has under 1/100,000 of all rows.
+_MAX_HOT_KEYS = 100_000
+
 
 def lookup(
     facts: DataFrame,
@@ -30,8 +34,43 @@ def lookup(
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a join side that was multiplied by `explode`.
+    """Mark a join side that is far larger than Spark's estimate, as after an `explode`.
 
-    Spark's size estimate ignores that growth, so it would broadcast far more than its threshold.
+    Spark would otherwise broadcast many times its threshold.
     """
     return rows.hint("merge")
+
+
+class HotKeys:
+    """Salt for the few values of a 64-bit `key` that have too many rows for one task.
+
+    This serves a chain of joins and aggregates over one shuffle, which adaptive execution can't
+    split. It costs one counting pass; keys that aren't hot are not replicated.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK):
+        self._key = key
+        hottest = (
+            rows.groupBy(key)
+            .agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS splits"))
+            .where("splits > 1")
+            .orderBy(F.desc("splits"), key)
+            .limit(_MAX_HOT_KEYS)
+        )
+        self._splits = F.broadcast(hottest)
+
+    def scatter(self, rows: DataFrame, by: str) -> DataFrame:
+        """Deal the rows of each hot key among its splits, by the hash of the column `by`."""
+        return self._salted(rows, f"pmod(xxhash64({by}), coalesce(splits, 1))")
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy the other side's rows to every split of their key."""
+        return self._salted(rows, "explode(sequence(0L, coalesce(splits, 1) - 1))")
+
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        key = self._key
+        return (
+            rows.join(self._splits, key, "left")
+            .selectExpr("*", f"{salt} AS salt")
+            .selectExpr(f"* EXCEPT ({key}, splits, salt)", f"xxhash64({key}, salt) AS {key}")
+        )

@@ -21,7 +21,7 @@ from lotwise.functions.geodesy import (
 from lotwise.functions.grid import Grid
 from lotwise.operators.cleaning import usable
 from lotwise.operators.joins import lookup, never_broadcast
-from lotwise.operators.proximity import NEAR_M, SPOT
+from lotwise.operators.proximity import NEAR_M
 from lotwise.sources.scratch import materialise
 
 # Nested grids over a cube of 2^24 m around the Earth. Level 0 has cubes of about a millimetre,
@@ -34,6 +34,7 @@ _SIDE = f"(shiftleft(1L, 2 * level) / {2.0**10}D)"
 _CROWD = 512
 _RADIUS_STEP = 8
 _LEAST_RADIUS_M = 0.001
+_SPOT = (*POSITION, "observed_at")
 
 
 def nearest_distances(sites: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def nearest_free_sites(availability: DataFrame, radius_m: float = NEAR_M) -> Dat
     Ties go to the smaller code, then to more free lots. Where sites are crowded the search starts
     with a small radius, and only what that leaves unanswered goes on to the next.
     """
-    key = ("carpark_no", *SPOT)
+    key = ("carpark_no", *_SPOT)
     observations = usable("availability", availability).where("carpark_no IS NOT NULL")
     full = observations.where("lots_available <= 0")
     offers = with_cartesian(observations.where("lots_available > 0"), SPHERE)
@@ -117,9 +118,9 @@ def _is_crowded(offers: DataFrame, radius_m: float) -> bool:
 def _contenders(offers: DataFrame) -> DataFrame:
     """Of the offers at one position and time only the two smallest codes can win: the second
     serves the site that has the first."""
-    by_code = Window.partitionBy(*SPOT).orderBy("carpark_no")
+    by_code = Window.partitionBy(*_SPOT).orderBy("carpark_no")
     return (
-        offers.groupBy("carpark_no", *SPOT)
+        offers.groupBy("carpark_no", *_SPOT)
         .agg(F.expr("max(lots_available) AS lots_available"))
         .withColumn("place", F.row_number().over(by_code))
         .where("place <= 2")

@@ -1,128 +1,28 @@
-"""Joins on distance over the WGS84 ellipsoid, and on distance and time together.
-
-Observations take part as *spots*: their distinct positions and times. Copies of a row and sites
-that share a position are thus looked up once.
-"""
+"""What lies within a radius of each site, on the WGS84 ellipsoid."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import (
     POSITION,
-    WGS84,
     chord_m,
-    is_on_earth,
     is_within,
+    on_ellipsoid,
     squared_chord,
     surface_m,
-    with_cartesian,
 )
 from lotwise.functions.grid import Grid, bounding_box, squared_gap_to_box, squared_reach_over_box
-from lotwise.functions.times import interval, time_bucket
 from lotwise.operators.joins import lookup, never_broadcast
 from lotwise.operators.sites import gauge_readings
 
 NEAR_M = 2_000.0
-SPOT = (*POSITION, "observed_at")
 INCIDENT_KEY = ("incident_type", *POSITION, "incident_time", "incident_description")
 
-# Joins match on equal buckets of time. Any width is right; this one suits windows of some hours.
-TIME_BUCKET = timedelta(hours=4)
 _TILES_PER_RADIUS = 16
 
 
-def on_ellipsoid(rows: DataFrame) -> DataFrame:
-    """The rows with a possible position, with their `x`, `y` and `z`."""
-    return with_cartesian(rows.where(is_on_earth()), WGS84)
-
-
-def spots_of(observations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    placed = observations.where(is_on_earth()).where("observed_at IS NOT NULL")
-    return placed.selectExpr(*SPOT, *scope).distinct()
-
-
-def with_findings(observations: DataFrame, *findings: DataFrame) -> DataFrame:
-    """Add the other columns of tables that have at most one row for each spot; null without one.
-
-    The findings are combined first, so the observations are shuffled only once.
-    """
-    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings)
-    if len(findings) > 1:
-        values = [column for column in found.columns if column not in SPOT]
-        found = found.groupBy(*SPOT).agg(*(F.expr(f"max({name}) AS {name}") for name in values))
-    return lookup(observations, found, SPOT, "left")
-
-
-def with_active_span(
-    events: DataFrame, time: str, lookback: timedelta, once_polled: bool = False
-) -> DataFrame:
-    """Add `active_from` and `active_until`: the observation times that an event counts for.
-
-    With `once_polled` it counts only from its `ingested_at`, when a live system would know of it.
-    """
-    span = {
-        "active_from": F.greatest(time, "ingested_at") if once_polled else F.col(time),
-        "active_until": F.col(time) + interval(lookback),
-    }
-    return events.withColumns(span).where("active_from <= active_until")
-
-
-def join_active(spots: DataFrame, events: DataFrame, radius_m: float, how: str) -> DataFrame:
-    """Join each spot (alias `spot`) to the events (`event`) that are near it and active then.
-
-    Events are copied to every cell and time bucket that they reach, and a spot lies in just one,
-    so no pair is met twice. A busy place is spread by time and a busy time by place.
-    """
-    grid = Grid.for_radius(radius_m)
-    first, last, own = (
-        time_bucket(F.col(name), TIME_BUCKET)
-        for name in ("active_from", "active_until", "observed_at")
-    )
-    slot = F.xxhash64("cell", "bucket")
-    probes = grid.home(on_ellipsoid(spots).withColumn("bucket", own))
-    reach = grid.cover(
-        on_ellipsoid(events).withColumn("bucket", F.explode(F.sequence(first, last))), radius_m
-    )
-    matches = F.expr(
-        "spot.slot = event.slot AND spot.observed_at BETWEEN active_from AND active_until"
-    )
-    return (
-        probes.withColumn("slot", slot)
-        .alias("spot")
-        .join(
-            never_broadcast(reach.withColumn("slot", slot)).alias("event"),
-            matches & is_within("spot", "event", radius_m),
-            how,
-        )
-    )
-
-
-def spots_near(spots: DataFrame, events: DataFrame, radius_m: float, flag: str) -> DataFrame:
-    """The spots with an active event nearby, with `flag` true. The search ends at the first."""
-    spans = events.groupBy(*POSITION, "active_until").agg(F.expr("min(active_from) AS active_from"))
-    return join_active(spots, spans, radius_m, "left_semi").selectExpr(*SPOT, f"true AS {flag}")
-
-
-def with_last_incident(
-    observations: DataFrame, incidents: DataFrame, lookback: timedelta, radius_m: float = NEAR_M
-) -> DataFrame:
-    """The observations with a recent incident nearby, with the latest as `last_incident_time`."""
-    distinct = incidents.select(*POSITION, "incident_time").distinct()
-    spans = with_active_span(distinct, "incident_time", lookback)
-    latest = (
-        join_active(spots_of(observations), spans, radius_m, "inner")
-        .groupBy(*(f"spot.{column}" for column in SPOT))
-        .agg(F.expr("max(incident_time) AS last_incident_time"))
-    )
-    return lookup(observations, latest, SPOT)
-
-
 def gauge_distances(sites: DataFrame, rainfall: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
     """Each site and gauge that are near, with the least distance over the gauge's positions."""
     grid = Grid.for_radius(radius_m)

@@ -1,79 +1,85 @@
-"""The mean rainfall around each spot (a distinct position and time of the observations)."""
+"""The mean rainfall around each observation."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.geodesy import POSITION, is_within
-from lotwise.functions.grid import Grid
-from lotwise.functions.times import interval, time_bucket
+from lotwise.functions.geodesy import POSITION, is_within, on_ellipsoid
 from lotwise.operators.joins import lookup, never_broadcast
-from lotwise.operators.proximity import (
-    SPOT,
-    TIME_BUCKET,
-    join_active,
-    on_ellipsoid,
-    with_active_span,
-)
 from lotwise.operators.sites import gauge_readings
+from lotwise.operators.spacetime import Slots, with_active_span
 
-_MEAN = "sum(amount) / sum(n_readings) AS rainfall"
+_MEAN = "coalesce(sum(amount) / sum(n_readings), 0) AS rainfall"
 
 
-def gauge_rainfall(
-    spots: DataFrame,
-    rainfall: DataFrame,
-    radius_m: float,
-    lookback: timedelta,
-    lookahead: timedelta,
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    """The plain mean over the readings in the window of all gauges that were ever near the spot.
+class Gauges:
+    """The gauges that were ever near each observed position, and the mean of their readings.
 
-    A gauge that moved counts with all its readings, wherever it took them. Spots without readings
-    get no row. Columns named in `scope` must be equal on both sides.
+    A gauge that moved counts with all its readings, wherever it took them, and only once. So
+    nearness is settled for each distinct position first: the gauges that reach a cell are given
+    numbered seats, and a position gets a bit mask of the seats near it. Readings then travel to
+    the cells that want them, where one bit says whether they count for an observation.
 
-    Distance is settled once for each position, as a bit mask over the gauges of its cell. The
-    readings then travel to the cells that want them, and are summed where they meet the spots, so
-    the many pairs of a spot and a reading are never shuffled.
+    Columns named in `scope` tie observations to the rainfall rows with the same values.
     """
-    near = _near_gauges(spots, gauge_readings(rainfall), radius_m, scope)
-    group = (*scope, "cell", "word")
-    masks = near.groupBy(*POSITION, *group).agg(F.expr("bit_or(bit) AS mask"))
-    wanted = near.select("station_id", *group, "bit").distinct()
-
-    read_at = F.col("read_at")
-    span = {
-        "active_from": read_at - interval(lookahead),
-        "active_until": read_at + interval(lookback),
-    }
-    buckets = F.sequence(*(time_bucket(F.col(name), TIME_BUCKET) for name in span))
-    totals = (
-        _totals(gauge_readings(rainfall), [*scope, "station_id", "read_at"])
-        .withColumns(span)
-        .withColumn("bucket", F.explode(buckets))
-    )
-    readings = lookup(totals, wanted, [*scope, "station_id"])
-    probes = lookup(spots, masks, [*scope, *POSITION]).withColumn(
-        "bucket", time_bucket(F.col("observed_at"), TIME_BUCKET)
-    )
-    counts = F.expr("mask & bit != 0 AND observed_at BETWEEN active_from AND active_until")
-    pairs = lookup(probes, readings, [*group, "bucket"], condition=counts)
-    return pairs.groupBy(*SPOT).agg(F.expr(_MEAN))
 
-
-def known_rainfall(
-    spots: DataFrame, rainfall: DataFrame, radius_m: float, lookback: timedelta
+    def __init__(
+        self, slots: Slots, observations: DataFrame, rainfall: DataFrame, scope: Sequence[str] = ()
+    ):
+        self._slots, self._scope = slots, scope
+        self._readings = gauge_readings(rainfall)
+        gauges = on_ellipsoid(self._readings.selectExpr(*scope, "station_id", *POSITION).distinct())
+        seats = slots.grid.cover(gauges.drop(*POSITION), slots.radius_m).selectExpr(
+            "*",
+            f"dense_rank() OVER (PARTITION BY cell ORDER BY {', '.join([*scope, 'station_id'])}) - 1"
+            " AS seat",
+        )
+        places = on_ellipsoid(observations.selectExpr(*scope, *POSITION).distinct())
+        self._near = lookup(
+            slots.grid.home(places).alias("place"),
+            never_broadcast(seats).alias("gauge"),
+            [*scope, "cell"],
+            condition=is_within("place", "gauge", slots.radius_m),
+        ).selectExpr("*", "shiftright(seat, 6) AS word", "shiftleft(1L, seat & 63) AS bit")
+
+    def with_mask(self, observations: DataFrame) -> DataFrame:
+        """Add `mask`, the bits of the near seats as an array of 64-bit words."""
+        place = [*self._scope, *POSITION]
+        masks = (
+            self._near.repartition(*place)
+            .groupBy(*place, "word")
+            .agg(F.expr("bit_or(bit) AS bits"))
+            .groupBy(*place)
+            .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+            .selectExpr(
+                *place, "transform(sequence(0, array_max(map_keys(words))), i -> words[i]) AS mask"
+            )
+        )
+        return lookup(observations, masks, place, "left")
+
+    def with_mean(self, placed: DataFrame, lookback: timedelta, lookahead: timedelta) -> DataFrame:
+        """Replace `mask` by `rainfall`: the plain mean of the readings in the window, or 0."""
+        gauge = [*self._scope, "station_id"]
+        wanted = self._near.selectExpr(*gauge, "cell", "word", "bit").distinct()
+        totals = _totals(self._readings, [*gauge, "read_at"])
+        spans = with_active_span(totals, "read_at", lookback, lookahead)
+        readings = lookup(never_broadcast(spans), wanted, gauge).drop(*gauge)
+        # An equality of cells would become a second join key and cost another shuffle.
+        counts = F.expr("get(mask, word) & bit != 0 AND spot.cell ^ event.cell = 0")
+        return self._slots.aggregate(placed, readings, counts, F.expr(_MEAN), ["mask"])
+
+
+def with_known_rainfall(
+    slots: Slots, placed: DataFrame, rainfall: DataFrame, lookback: timedelta
 ) -> DataFrame:
-    """The mean over readings that were taken near the spot and had been polled by its time."""
+    """Add `rainfall`: the mean of the readings taken nearby that had been polled by then, or 0."""
     spans = with_active_span(rainfall, "read_at", lookback, once_polled=True)
     readings = _totals(spans, [*POSITION, "active_from", "active_until"])
-    pairs = join_active(spots, readings, radius_m, "inner")
-    return pairs.groupBy(*(f"spot.{column}" for column in SPOT)).agg(F.expr(_MEAN))
+    return slots.aggregate_near(placed, readings, F.expr(_MEAN))
 
 
 def _totals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,25 +88,3 @@ def _totals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.expr("sum(rainfall_amount) AS amount"), F.expr("count(*) AS n_readings"))
     )
-
-
-def _near_gauges(
-    spots: DataFrame, readings: DataFrame, radius_m: float, scope: Sequence[str]
-) -> DataFrame:
-    """Pairs of a position and a near gauge. Within the position's `cell` the gauge is known by
-    one `bit` of a 64-bit `word`; a cell with more gauges has more words."""
-    grid = Grid(radius_m)
-    gauges = readings.select(*scope, "station_id", *POSITION).distinct()
-    seat = F.dense_rank().over(Window.partitionBy(*scope, "cell").orderBy("station_id")) - 1
-    seated = (
-        grid.cover(on_ellipsoid(gauges).drop(*POSITION), radius_m)
-        .withColumn("seat", seat)
-        .selectExpr("*", "shiftright(seat, 6) AS word", "shiftleft(1L, seat & 63) AS bit")
-    )
-    places = grid.home(on_ellipsoid(spots.select(*scope, *POSITION).distinct()))
-    return lookup(
-        places.alias("place"),
-        never_broadcast(seated).alias("gauge"),
-        [*scope, "cell"],
-        condition=is_within("place", "gauge", radius_m),
-    )

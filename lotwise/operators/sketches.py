@@ -62,8 +62,12 @@ def frequent_sites(availability: DataFrame, share: float = 0.01) -> DataFrame:
             F.expr("count(*) AS n_rows"),
             F.expr(f"approx_top_k_accumulate(carpark_no, {tracked}) AS codes"),
         )
-        .selectExpr("sum(n_rows) AS total_rows", f"approx_top_k_combine(codes, {tracked}) AS codes")
-        .where("total_rows > 0")
+        # A constant key gives no row for an empty table, where there would be nothing to combine.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr("sum(n_rows) AS total_rows"),
+            F.expr(f"approx_top_k_combine(codes, {tracked}) AS codes"),
+        )
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(codes, {most}))")
         .where(f"count >= {0.75 * share}D * total_rows")
         .selectExpr("item AS carpark_no", "count AS approx_rows", "total_rows")

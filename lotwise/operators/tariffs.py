@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION
@@ -22,8 +22,8 @@ BAND_KEY = ("carpark_no", "veh_cat", *_LIMITS)
 
 # The next three are SQL over `bands`, an array of structs with `start_second` and `end_second`.
 # The day is cut at every limit, so within a slot the same bands hold throughout.
-_CUTS = f"""array_sort(array_distinct(
-    concat(array(0, {DAY_SECONDS}), bands.start_second, bands.end_second)))"""
+_CUTS = f"""sort_array(array_except(
+    concat(array(0, {DAY_SECONDS}), bands.start_second, bands.end_second), array(int(NULL))))"""
 _SLOTS = """transform(sequence(1, array_size(cuts) - 1),
     i -> struct(cuts[i - 1] AS from_second, cuts[i] AS to_second))"""
 _BAND_HOLDS_SLOT = f"""pmod(slot.from_second - band.start_second, {DAY_SECONDS})
@@ -62,46 +62,60 @@ def _priced_bands(tariffs: DataFrame) -> DataFrame:
     )
 
 
-def day_schedules(tariffs: DataFrame, keys: Sequence[str] = ("carpark_no",)) -> DataFrame:
-    """The car bands of each key as a `schedule`: slots that divide the day without overlap.
+def price_lists(tariffs: DataFrame, keys: Sequence[str] = ("carpark_no",)) -> DataFrame:
+    """The located car rows of each key as its `total_lots` and its `schedule`.
 
-    A slot has the weekday and the weekend price of the first band in load order that holds it.
-    Of bands with equal limits only the first can ever apply, so the arrays are bounded by the
-    clock, however many rows a site has.
+    `total_lots` is the capacity on the first row in load order. The schedule's slots divide the
+    day without overlap, and each has the weekday and the weekend price of the first band that
+    holds it and has such a price. Of bands with equal limits only the first can ever apply, so
+    the arrays are bounded by the clock, however many rows a site has.
     """
-    limits = ("weekend", "start_second", "end_second")
-    columns = dict.fromkeys((*keys, *LOAD_ORDER, *limits, "hourly"))
-    bands = first_rows(_priced_bands(usable("tariffs", tariffs)).select(*columns), (*keys, *limits))
-    in_load_order = f"sort_array(collect_list(struct({', '.join(LOAD_ORDER + limits)}, hourly)))"
+    order = ", ".join(LOAD_ORDER)
+
+    def first_priced(day: str) -> Column:
+        priced = f"FILTER (WHERE {day}_hourly IS NOT NULL)"
+        return F.expr(f"min(struct({order}, {day}_hourly AS hourly)) {priced} AS {day}")
 
-    def price(on_day: str) -> str:
-        return f"get(filter(bands, band -> {on_day} AND {_BAND_HOLDS_SLOT}), 0).hourly"
+    def price(day: str) -> str:
+        return f"array_min(filter(bands, band -> {_BAND_HOLDS_SLOT}).{day}).hourly"
 
     schedule = f"""transform({_SLOTS}, slot -> struct(
         slot.from_second AS from_second, slot.to_second AS to_second,
-        {price("NOT band.weekend")} AS weekday_price, {price("band.weekend")} AS weekend_price))"""
+        {price("weekday")} AS weekday_price, {price("satday")} AS weekend_price))"""
     return (
-        bands.groupBy(*keys)
-        .agg(F.expr(f"{in_load_order} AS bands"))
+        with_hourly_rates(usable("tariffs", tariffs).where("carpark_no IS NOT NULL"))
+        .groupBy(*keys, "start_second", "end_second")
+        .agg(
+            F.expr(f"min(struct({order}, park_capacity)) AS listing"),
+            first_priced("weekday"),
+            first_priced("satday"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.expr("min(listing).park_capacity AS total_lots"),
+            F.expr("collect_list(struct(start_second, end_second, weekday, satday)) AS bands"),
+        )
         .selectExpr("*", f"{_CUTS} AS cuts")
-        .selectExpr(*keys, f"{schedule} AS schedule")
+        .selectExpr(*keys, "total_lots", f"{schedule} AS schedule")
     )
 
 
 def with_parking_rate(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Add `parking_rate`, the hourly price at the site at `observed_at`; null if no band holds."""
-    return _join_schedules(observations, day_schedules(tariffs), "left")
+    """Add `parking_rate`, the hourly price at the site at `observed_at`; null if no band holds.
+
+    Sundays take the Saturday price, and public holidays that of their day of the week.
+    """
+    return _join_schedules(observations, price_lists(tariffs).drop("total_lots"), "left")
 
 
 def with_capacity_and_rate(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add `total_lots` and `parking_rate` in one join, and drop sites of unknown capacity."""
-    sites = car_capacities(tariffs).select("carpark_no", "total_lots").dropna()
-    return _join_schedules(observations, sites.join(day_schedules(tariffs), "carpark_no", "left"))
+    return _join_schedules(observations, price_lists(tariffs).where("total_lots IS NOT NULL"))
 
 
 def with_known_parking_rate(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add `parking_rate` from the site's newest price list that was polled by `observed_at`."""
-    polled = day_schedules(tariffs, ("carpark_no", "ingested_at"))
+    polled = price_lists(tariffs, ("carpark_no", "ingested_at"))
     versions = runs(polled, ["carpark_no"], "ingested_at", "schedule").drop("last_at", "n_rows")
     in_force = "observed_at >= first_at AND (next_at IS NULL OR observed_at < next_at)"
     return _join_schedules(observations, versions, "left", in_force).drop("first_at", "next_at")
@@ -112,13 +126,13 @@ def _join_schedules(
 ) -> DataFrame:
     """Slots don't overlap, so the join finds at most one and never multiplies an observation."""
     slots = sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)")
-    in_slot = "from_second IS NULL OR clock >= from_second AND clock < to_second"
+    in_slot = "clock >= from_second AND clock < to_second"
     timed = observations.withColumn("clock", second_of_day("observed_at"))
     price = F.when(is_weekend("observed_at"), F.col("weekend_price")).otherwise(
         F.col("weekday_price")
     )
     return (
-        lookup(timed, slots, ["carpark_no"], how, F.expr(f"({in_slot}) AND {in_force}"))
+        lookup(timed, slots, ["carpark_no"], how, F.expr(f"{in_slot} AND {in_force}"))
         .withColumn("parking_rate", price)
         .drop("clock", "from_second", "to_second", "weekday_price", "weekend_price")
     )
@@ -131,10 +145,15 @@ def distinct_bands(tariffs: DataFrame) -> DataFrame:
     return merge_sightings(sightings, same, "copies")
 
 
+def keyed_bands(tariffs: DataFrame) -> DataFrame:
+    """The terms of the tariff rows that have a whole `BAND_KEY`."""
+    columns = (*BAND_KEY, *_PRICES, "sun_ph_rate", "park_capacity", *LOAD_ORDER)
+    return tariffs.select(*columns).dropna(subset=BAND_KEY)
+
+
 def newest_bands(tariffs: DataFrame) -> DataFrame:
     """The last row of every band. Applied to its own output plus a poll, it is an upsert."""
-    columns = (*BAND_KEY, *_PRICES, "sun_ph_rate", "park_capacity", *LOAD_ORDER)
-    return last_rows(tariffs.select(*columns).dropna(subset=BAND_KEY), BAND_KEY)
+    return last_rows(keyed_bands(tariffs), BAND_KEY)
 
 
 def band_versions(tariffs: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION
+from lotwise.jobs import ingest
 from lotwise.jobs.daily import run_daily
-from lotwise.jobs.ingest import load_feeds, load_report, raise_on_error, set_aside
+from lotwise.jobs.ingest import load_feeds, load_report, raise_on_error
 from lotwise.operators import trends
 from lotwise.plans import deliveries, scratch_store, table
 from lotwise.sources import landing
-from lotwise.sources.scratch import cached, fresh_folder, materialise
+from lotwise.sources.scratch import fresh_folder
 
 # Fields that the tariff feed began to send later, under the columns that they are stored in.
 NEW_TARIFF_FIELDS = {
@@ -93,9 +94,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed document. The failed ones are also written to a quarantine."""
-    with cached(landing.open_documents(deliveries(spark, data_dir))) as documents:
-        set_aside(documents, scratch_store(spark))
-        return materialise(landing.verdicts(documents))
+    return ingest.validate_feeds(deliveries(spark, data_dir), scratch_store(spark))
 
 
 def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

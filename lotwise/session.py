@@ -6,11 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins are shaped so that adaptive execution can split a hot key, which needs these to be on.
 SETTINGS = {
+    # Lookups are shaped so that adaptive execution can split a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line behind every column doubles the time to build a large plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

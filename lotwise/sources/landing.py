@@ -67,11 +67,11 @@ def open_documents(deliveries: DataFrame, feeds: Sequence[str] | None = None) ->
 
 
 def _is_json_object(text: Column) -> Column:
-    """Spark stops reading at the end of the first value. The field that is put after the text is
-    reached only if all of the text was one well-formed value."""
-    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"reached":true}'))
-    reached = F.from_json(wrapped, "reached BOOLEAN", _STRICT_JSON)["reached"]
-    return text.rlike(r"^\s*\{") & reached.isNotNull()
+    """Spark stops reading at the end of the first value and overlooks what follows. As the first
+    of a list of two, the text must be exactly one well-formed value for the second to be found."""
+    listed = F.concat(F.lit("["), text, F.lit(',{"end_of_text":"yes"}]'))
+    second = F.get(F.from_json(listed, "ARRAY<STRUCT<end_of_text: STRING>>", _STRICT_JSON), 1)
+    return text.rlike(r"^\s*\{") & second["end_of_text"].isNotNull()
 
 
 def verdicts(documents: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.functions.geodesy import POSITION
 from lotwise.operators.cleaning import is_car_observation
 from lotwise.operators.features import DEFAULT_RULES, IDENTITY, ContextRules
-from lotwise.operators.proximity import with_last_incident
+from lotwise.operators.spacetime import Slots, with_active_span
 from lotwise.periods import span_of
 from lotwise.sources.keyed import GROWING, KeyedTable
 from lotwise.sources.store import Store
@@ -29,9 +29,13 @@ def incident_alerts(
     observations: DataFrame, incidents: DataFrame, rules: ContextRules = DEFAULT_RULES
 ) -> DataFrame:
     """The full car observations with an incident in reach, and the time of the latest."""
-    full = _full(observations)
-    matched = with_last_incident(full, incidents, rules.incident_lookback, rules.radius_m)
-    return matched.select(*IDENTITY, "last_incident_time")
+    full = _full(observations).select(*IDENTITY, *POSITION)
+    distinct = incidents.select(*POSITION, "incident_time").distinct()
+    slots = Slots(full, rules.radius_m)
+    events = with_active_span(distinct, "incident_time", rules.incident_lookback)
+    latest = F.expr("max(incident_time) AS last_incident_time")
+    matched = slots.aggregate_near(slots.place(full).drop(*POSITION), events, latest)
+    return matched.where("last_incident_time IS NOT NULL")
 
 
 def start_alerts(

@@ -1,4 +1,4 @@
-"""Stored tables that follow the observations and incidents as they arrive.
+"""Stored tables that follow the observations, incidents and tariffs as they arrive.
 
 Rows can come weeks late and must still count, so none of these streams has a watermark.
 """
@@ -12,9 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lotwise.jobs.current_tariffs import CURRENT_TARIFFS
 from lotwise.operators.occupancy import car_counts, newest_counts
 from lotwise.operators.ordering import as_sightings, last_rows, merge_sightings
 from lotwise.operators.proximity import INCIDENT_KEY
+from lotwise.operators.tariffs import keyed_bands, newest_bands
 from lotwise.operators.trends import hourly_regional_trend
 from lotwise.sources.keyed import GROWING, KeyedTable
 from lotwise.sources.store import Store
@@ -23,19 +25,24 @@ from lotwise.streaming.runner import CATCH_UP, Pace, start
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The table `name`, kept by upserting the `changes` of the stored table `source`."""
+    """The table `name`, kept by upserting the `changes` of the stored table `source`.
+
+    If `merge` `adds_up` its rows, a replayed batch is skipped. Otherwise it is merged again, which
+    changes nothing and lets Spark rebuild any state behind `changes`.
+    """
 
     name: str
     source: str
     changes: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     max_batches: int = 1
+    adds_up: bool = False
 
     def start(self, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
         table = self._table(store)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            table.upsert(batch, label=f"stream_{batch_id}")
+            table.upsert(batch, label=f"stream_{batch_id}" if self.adds_up else None)
 
         changes = self.changes(store.stream(self.source, pace.max_files))
         return start(changes, upsert, store.root, self.name, pace, output_mode="update")
@@ -66,5 +73,13 @@ DISTINCT_INCIDENTS = LiveTable(
     "incidents",
     partial(as_sightings, keys=INCIDENT_KEY, count="listings"),
     partial(merge_sightings, keys=INCIDENT_KEY, count="listings"),
-    GROWING,
+    max_batches=GROWING,
+    adds_up=True,
 )
+
+CURRENT_BANDS = LiveTable(CURRENT_TARIFFS, "tariffs", keyed_bands, newest_bands)
+
+LIVE_TABLES = {
+    table.name: table
+    for table in (HOURLY_TREND, LATEST_AVAILABILITY, DISTINCT_INCIDENTS, CURRENT_BANDS)
+}
