@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.joins import lookup
+from lotwise.sources.small import small_table
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,9 +83,16 @@ def joined_correlation_matrix(key: str, *tables: DataFrame) -> DataFrame:
         for table, wanted in zip(tables, aggregates)
     ]
     means = ("x", "y", "xx", "yy", "xy")
+    # These make every pair appear even if the join is empty.
+    weightless = small_table(
+        tables[0].sparkSession,
+        [{"var_x": x, "var_y": y, "n": 0} for x, y in combinations_with_replacement(names, 2)],
+        "var_x STRING, var_y STRING, n INT",
+    )
     return _mirrored(
         reduce(lambda left, right: left.join(right, key), by_key)
         .selectExpr(f"inline(array({pairs}))")
+        .unionByName(weightless, allowMissingColumns=True)
         .groupBy("var_x", "var_y")
         .agg(
             F.expr("try_cast(sum(n) AS bigint) AS n_rows"),

@@ -28,8 +28,7 @@ TARIFF_RECORD = f"""
     parkCapacity STRING, {_GEOMETRIES}"""
 SEASON_RECORD = f"ppCode STRING, ppName STRING, vehCat STRING, monthlyRate STRING, {_GEOMETRIES}"
 RAINFALL_HEADER = """
-    metadata STRUCT<reading_unit: STRING, stations: ARRAY<STRING>>,
-    items ARRAY<STRUCT<timestamp: STRING>>"""
+    metadata STRUCT<reading_unit: STRING, stations: ARRAY<STRING>>, items ARRAY<STRING>"""
 STATION_RECORD = f"id STRING, name STRING, {_LOCATION}"
 READING_RECORD = "station_id STRING, value STRING"
 ATTRACTION_RECORD = f"""
@@ -86,11 +85,12 @@ def station_readings(documents: DataFrame) -> DataFrame:
     stations = (
         documents.where("verdict = 'ok'")
         .select("poll_id", F.from_json("body", RAINFALL_HEADER).alias("header"))
-        .select(
+        .selectExpr(
             "poll_id",
             "header.metadata.*",
-            localise(F.expr("get(header.items, 0).timestamp")).alias("read_at"),
+            "from_json(get(header.items, 0), 'timestamp STRING').timestamp AS read_at",
         )
+        .withColumn("read_at", localise(F.col("read_at")))
         .selectExpr("* EXCEPT (stations)", "posexplode(stations) AS (station_pos, record)")
         .transform(_parse, STATION_RECORD)
         .selectExpr("* EXCEPT (record, sent)", "sent.id AS station_id", "sent AS station")

@@ -13,16 +13,17 @@ from lotwise.sources.schemas import LANDING_SCHEMA
 SOUND = ("ok", "empty")
 UNREADABLE = ("no_body", "malformed")
 
-# For each feed, the schema of its envelope and the path to its record list. Records stay JSON
-# text at this stage, so that one odd record can't spoil its neighbours.
-_ENVELOPES = {
-    "availability": ("Result ARRAY<STRING>", "{}.Result"),
-    "tariffs": ("Result ARRAY<STRING>", "{}.Result"),
-    "season_tariffs": ("Result ARRAY<STRING>", "{}.Result"),
-    "rainfall": ("items ARRAY<STRUCT<readings: ARRAY<STRING>>>", "get({}.items, 0).readings"),
-    "attractions": ("data ARRAY<STRING>", "{}.data"),
-    "incidents": ("value ARRAY<STRING>", "{}.value"),
-    "holidays": ("result STRUCT<records: ARRAY<STRING>>", "{}.result.records"),
+# For each feed, the declared schema of its envelope and the way to its record list. Records stay
+# JSON text at this stage, so that one odd record can't spoil its neighbours.
+_RECORD_LISTS = {
+    "availability": "from_json(body, 'Result ARRAY<STRING>').Result",
+    "tariffs": "from_json(body, 'Result ARRAY<STRING>').Result",
+    "season_tariffs": "from_json(body, 'Result ARRAY<STRING>').Result",
+    "rainfall": """from_json(get(from_json(body, 'items ARRAY<STRING>').items, 0),
+                             'readings ARRAY<STRING>').readings""",
+    "attractions": "from_json(body, 'data ARRAY<STRING>').data",
+    "incidents": "from_json(body, 'value ARRAY<STRING>').value",
+    "holidays": "from_json(body, 'result STRUCT<records: ARRAY<STRING>>').result.records",
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -42,12 +43,9 @@ def open_documents(deliveries: DataFrame, feeds: Sequence[str] | None = None) ->
     """
     if feeds is not None:
         deliveries = deliveries.where(F.col("feed").isin(list(feeds)))
-    record_lists = " ".join(
-        f"WHEN feed = '{feed}' THEN " + path.format(f"from_json(body, '{schema}')")
-        for feed, (schema, path) in _ENVELOPES.items()
-    )
+    record_lists = " ".join(f"WHEN feed = '{f}' THEN {sql}" for f, sql in _RECORD_LISTS.items())
     fault = (
-        F.when(~F.col("feed").isin(*_ENVELOPES), "unknown_feed")
+        F.when(~F.col("feed").isin(*_RECORD_LISTS), "unknown_feed")
         .when(F.expr(r"body IS NULL OR body NOT RLIKE r'\S'"), "no_body")
         .when(~_is_json_object(F.col("body")), "malformed")
     )

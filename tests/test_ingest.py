@@ -15,7 +15,7 @@ from lotwise.sources.landing import read_landing
 from lotwise.sources.schemas import TABLES
 from lotwise.sources.store import Store
 from tests import plain_feeds
-from tests.builders import NOON, delivery, write_landing, write_tables
+from tests.builders import NOON, delivery, frame, write_landing, write_tables
 from tests.geometry import to_map_grid
 
 CAR = {"carparkNo": "A", "lotType": "C", "lotsAvailable": "3"}
