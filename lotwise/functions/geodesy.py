@@ -61,8 +61,12 @@ def on_ellipsoid(rows: DataFrame, keep_all: bool = False) -> DataFrame:
 
 def squared_chord(one: str, other: str) -> Column:
     """Squared straight-line metres between the points of two aliased DataFrames."""
+    return F.expr(_squared_chord(one, other))
+
+
+def _squared_chord(one: str, other: str) -> str:
     gaps = [f"({one}.{axis} - {other}.{axis})" for axis in AXES]
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
 def surface_m(chord2: Column) -> Column:
@@ -83,7 +87,7 @@ def chord_m(distance_m: float) -> float:
 
 
 def is_within(one: str, other: str, radius_m: float) -> Column:
-    return squared_chord(one, other) <= chord_m(radius_m) ** 2
+    return F.expr(f"{_squared_chord(one, other)} <= {chord_m(radius_m) ** 2}D")
 
 
 def haversine_m(one: str, other: str) -> Column:

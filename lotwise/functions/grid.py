@@ -7,7 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.geodesy import AXES
+from lotwise.functions.geodesy import AXES, MEAN_RADIUS_M
+
+# The ellipsoid's vertical is less than this many radians off the line to the Earth's centre.
+_MAX_TILT = 0.004
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,16 @@ class Grid:
         return points.selectExpr("*", f"xxhash64({', '.join(map(self.index, AXES))}) AS {name}")
 
     def cover(self, points: DataFrame, radius_m: float) -> DataFrame:
-        """Each point once for every cell that may hold another point within `radius_m`."""
+        """Each point once for every cell that may hold another point within `radius_m`.
+
+        Those points lie on the ground, a nearly flat disc, which reaches less far along an axis
+        the more that axis points up.
+        """
+        bulge = _MAX_TILT + radius_m / MEAN_RADIUS_M
         for axis in AXES:
-            first, last = (self.index(f"{axis} {sign} {radius_m}D") for sign in "-+")
+            level = f"sqrt(1 - {axis} * {axis} / (x * x + y * y + z * z))"
+            reach = f"{radius_m}D * least(1, {level} + {bulge}D)"
+            first, last = (self.index(f"{axis} {sign} {reach}") for sign in "-+")
             points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
         cube = ", ".join(f"cube_{axis}" for axis in AXES)
         return points.selectExpr(f"* EXCEPT ({cube})", f"xxhash64({cube}) AS cell")

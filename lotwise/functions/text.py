@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain cast would also accept 'NaN', 'Infinity' and '12d'.
-_NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
+_DIGITS = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+_NUMBER = rf"^ *{_DIGITS} *\z"
+_FIRST_WORD_NUMBER = rf"^\s*{_DIGITS}(?!\S)"
 _CALENDAR_DATE = r"^ *(?!0000)\d{4}-\d\d-\d\d *\z"
 # A limit of a tariff band, such as '07.00 AM' or '7:00 pm'.
-_CLOCK = r"^(0?[1-9]|1[0-2])[.:]([0-5]?\d) +([AaPp])[Mm]\z"
+_CLOCK = r"^(?:0?[1-9]|1[0-2])[.:][0-5]?\d +[AaPp][Mm]\z"
 # A traffic message: '(day/month)HH:MM description'.
 _TRAFFIC_MESSAGE = r"^\((\d+)/(\d+)\)(\d\d):(\d\d) ([^\n]+)"
 
 
 def number(text: Column) -> Column:
     """The finite number that the text spells."""
-    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    return _matched_number(text, _NUMBER)
+
+
+def _matched_number(text: Column | str, pattern: str) -> Column:
+    value = F.regexp_substr(text, F.lit(pattern)).cast("double")
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def whole_number(text: Column) -> Column:
@@ -52,17 +60,16 @@ def calendar_date(text: Column) -> Column:
 
 def clock_seconds(column: str) -> Column:
     """A twelve-hour clock text as seconds after midnight."""
-    hour, minute, half = (f"regexp_extract({column}, r'{_CLOCK}', {group})" for group in (1, 2, 3))
-    return F.expr(
-        f"""CASE WHEN {column} RLIKE r'{_CLOCK}'
-            THEN (int({hour}) % 12 + if(upper({half}) = 'P', 12, 0)) * 3600 + int({minute}) * 60
-            END"""
-    )
+    clock = f"replace(substring_index({column}, ' ', 1), '.', ':')"
+    hour, minute = (f"int(substring_index({clock}, ':', {end}))" for end in (1, -1))
+    afternoon = f"if(substr({column}, -2, 1) IN ('P', 'p'), 12, 0)"
+    seconds = f"({hour} % 12 + {afternoon}) * 3600 + {minute} * 60"
+    return F.expr(f"if({column} RLIKE r'{_CLOCK}', {seconds}, NULL)")
 
 
 def billing_minutes(column: str) -> Column:
     """The minutes of a billing unit: its first word, so '30 mins' is 30 and '30mins' is null."""
-    return number(F.regexp_extract(column, r"\S+", 0))
+    return _matched_number(column, _FIRST_WORD_NUMBER)
 
 
 def hourly_rate(rate: Column, minutes: Column) -> Column:

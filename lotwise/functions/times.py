@@ -23,18 +23,19 @@ _ISO_8601 = (
 )
 
 
-def local_time(moment: datetime) -> Column:
-    """A literal local time."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+def local_time(moment: datetime) -> str:
+    """SQL for a literal local time."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
-def interval(span: timedelta) -> Column:
-    return F.expr(f"INTERVAL '{span.total_seconds():.6f}' SECOND")
+def interval(span: timedelta) -> str:
+    """SQL for a literal span of time."""
+    return f"INTERVAL '{span.total_seconds():.6f}' SECOND"
 
 
-def time_bucket(moment: Column, width: timedelta, origin: datetime = EPOCH) -> Column:
-    """The number of whole `width`s from `origin` to `moment`."""
-    return F.floor((moment - local_time(origin)).cast("long") / width.total_seconds())
+def time_bucket(moment: str, width: timedelta, origin: datetime = EPOCH) -> str:
+    """SQL for the number of whole `width`s from `origin` to the SQL expression `moment`."""
+    return f"floor(bigint({moment} - {local_time(origin)}) / {width.total_seconds()}D)"
 
 
 def localise(text: Column, zone: str = LOCAL_ZONE) -> Column:

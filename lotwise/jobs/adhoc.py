@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwise.functions.times import local_time
 from lotwise.sources.store import Store
@@ -19,8 +20,10 @@ def run_sql(store: Store, statement: str, parameters: Mapping | None = None) ->
     """
     for name in store.names():
         store.read(name).createOrReplaceTempView(name)
-    bound = {
-        name: local_time(value) if isinstance(value, datetime) and not value.tzinfo else value
-        for name, value in (parameters or {}).items()
-    }
+    bound = {name: _literal(value) for name, value in (parameters or {}).items()}
     return store.spark.sql(statement, args=bound)
+
+
+def _literal(value):
+    is_local_time = isinstance(value, datetime) and value.tzinfo is None
+    return F.expr(local_time(value)) if is_local_time else value

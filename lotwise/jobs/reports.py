@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.parallel import side_by_side
+from lotwise.model import evaluation
 from lotwise.operators import rankings, trends
-from lotwise.operators.correlations import correlation_matrix, joined_correlation_matrix
+from lotwise.operators.correlations import joined_correlation_matrix
 from lotwise.operators.distributions import counts, histogram, kernel_density, shares
-from lotwise.operators.features import LABEL, feature_matrix
+from lotwise.operators.features import LABEL, enrich
 from lotwise.operators.neighbours import nearest_distances
 from lotwise.operators.sites import first_listings, located_rows
 from lotwise.sources.files import Location
@@ -122,8 +123,9 @@ class Dashboard:
         )
 
     def feature_correlations(self) -> DataFrame:
-        matrix = feature_matrix(feature_inputs(self._store), context=["is_traffic"])
-        return correlation_matrix(matrix, ["is_traffic", "total_lots", "parking_rate", LABEL])
+        enriched = enrich(feature_inputs(self._store), context=["is_traffic"])
+        columns = ("is_traffic", "total_lots", "parking_rate", LABEL)
+        return evaluation.feature_correlations(enriched, columns)
 
 
 @dataclass(frozen=True)

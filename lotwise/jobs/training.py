@@ -20,7 +20,7 @@ from lotwise.model.moments import COLUMNS, Moments, matrix_moments_by, summarise
 from lotwise.model.registry import ModelRegistry, SavedModel
 from lotwise.operators.cleaning import FEATURE_INPUTS, Tables
 from lotwise.operators.features import IDENTITY, LABEL, enrich, feature_matrix, model_rows
-from lotwise.periods import Period, holdout_period, span_of, training_period, update_period
+from lotwise.periods import Period, days_in, holdout_period, training_period, update_period
 from lotwise.sources.feeds import FEEDS
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.landing import open_documents
@@ -57,7 +57,10 @@ def train_from_feeds(
     with cached(open_documents(deliveries, FEATURE_INPUTS)) as documents:
         loads = [partial(curated, name) for name in FEATURE_INPUTS]
         tables = dict(zip(FEATURE_INPUTS, side_by_side(deliveries.sparkSession, loads)))
-    return _fit_and_save(tables, span_of(tables["availability"], "observed_at"), registry, penalty)
+    days = days_in(tables["availability"], "observed_at")
+    if not days:
+        raise NoRowsError("the documents have no car observations to train on")
+    return _fit_and_save(tables, Period(days[0].start, days[-1].end), registry, penalty)
 
 
 def _fit_and_save(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from lotwise.model.moments import (
     Summary,
     fill_together,
     matrix_moments_by,
+    summarise,
     summarise_by,
 )
 from lotwise.operators.features import FEATURES, LABEL, model_rows
@@ -122,6 +123,17 @@ def penalty_search(
     return small_table(enriched.sparkSession, rows, schema)
 
 
+def feature_correlations(enriched: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """Pearson's coefficient over the feature matrix for each ordered pair of its `columns`."""
+    moments = summarise(enriched).filled()
+    pairs = [
+        {"var_x": x, "var_y": y, "n_rows": moments.n, "correlation": moments.correlation(x, y)}
+        for x, y in product(columns, repeat=2)
+    ]
+    schema = "var_x STRING, var_y STRING, n_rows BIGINT, correlation DOUBLE"
+    return small_table(enriched.sparkSession, pairs, schema)
+
+
 def feature_drift(enriched: DataFrame, base: Period) -> DataFrame:
     """Each week's feature means, and their `shift` from `base` in that period's deviations."""
     parts = matrix_moments_by(

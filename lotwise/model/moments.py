@@ -49,6 +49,12 @@ class Moments:
     def covariance(self) -> np.ndarray:
         return self.scatter / self.n
 
+    def correlation(self, x: str, y: str) -> float | None:
+        """Pearson's coefficient of two columns; none if either is constant."""
+        i, j = COLUMNS.index(x), COLUMNS.index(y)
+        spread = self.scatter[i, i] * self.scatter[j, j]
+        return float(np.clip(self.scatter[i, j] / np.sqrt(spread), -1, 1)) if spread > 0 else None
+
     def with_rate(self, rate: float) -> Moments:
         """The moments of rows that had no price, once all of them are given `rate`."""
         is_rate = np.arange(_SIZE) == _RATE
@@ -94,11 +100,16 @@ def summarise(enriched: DataFrame) -> Summary:
 
 
 def summarise_by(enriched: DataFrame, key: Column) -> dict[Hashable, Summary]:
-    """A summary for each value of `key`, in one pass. It must have few values, such as weeks."""
+    """A summary for each value of `key`, in one pass. It must have few values, such as weeks.
+
+    A feature that was left out of `enriched` counts as constant.
+    """
     part = f"""CASE WHEN {LABEL} IS NULL THEN if(parking_rate IS NULL, NULL, 'unlabelled')
                     WHEN parking_rate IS NULL THEN 'unpriced' ELSE 'priced' END AS part"""
+    values = dict.fromkeys(COLUMNS, "0D")
+    values |= {name: f"coalesce(double({name}), 0)" for name in COLUMNS if name in enriched.columns}
     numbers = enriched.withColumn("key", key).selectExpr(
-        "key", part, *(f"coalesce(double({name}), 0) AS {name}" for name in COLUMNS)
+        "key", part, *(f"{value} AS {name}" for name, value in values.items())
     )
     aggregates = {
         "sums": [f"sum({name})" for name in COLUMNS],

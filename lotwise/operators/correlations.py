@@ -1,4 +1,4 @@
-"""Pearson matrices, with nulls left out pair by pair, and joins that are too large to list."""
+"""Counts and correlations over many-to-many joins that are too large to list."""
 
 from __future__ import annotations
 
@@ -13,22 +13,6 @@ from lotwise.operators.joins import lookup
 from lotwise.sources.small import small_table
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A row for each ordered pair of columns; null where either is constant. One pass."""
-
-    def pair(x: str, y: str) -> str:
-        both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-        varies = " AND ".join(f"min({name}) {both} < max({name}) {both}" for name in (x, y))
-        spread = f"sqrt(var_pop({x}) {both} * var_pop({y}) {both})"
-        ratio = "1D" if x == y else f"try_divide(covar_pop({x}, {y}), {spread})"
-        return f"""struct('{x}' AS var_x, '{y}' AS var_y, count(*) {both} AS n_rows,
-                          {varies} AS varies, {ratio} AS ratio)"""
-
-    numbers = rows.selectExpr(*(f"double({column}) AS {column}" for column in columns))
-    pairs = ", ".join(pair(x, y) for x, y in combinations_with_replacement(columns, 2))
-    return _mirrored(numbers.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)"))
-
-
 def joined_counts(key: str, *tables: DataFrame) -> DataFrame:
     """The inner join of the tables on `key`, as its distinct rows with their number in `n_rows`.
 
@@ -44,8 +28,9 @@ def joined_counts(key: str, *tables: DataFrame) -> DataFrame:
 
 
 def joined_correlation_matrix(key: str, *tables: DataFrame) -> DataFrame:
-    """`correlation_matrix` of the tables' other columns over their inner join on `key`.
+    """Pearson's coefficient for each ordered pair of the other columns over the join on `key`.
 
+    Nulls are left out pair by pair, and a pair with a constant column has no coefficient.
     The join is never formed. Within a key the tables are independent, so a few means for each key
     and table, weighted by the product of the row counts, give the same sums. `n_rows` is null if
     it doesn't fit in 64 bits.

@@ -15,8 +15,8 @@ from lotwise.functions.times import is_weekend
 from lotwise.operators.cleaning import Tables, clean_inputs, require_tables, usable
 from lotwise.operators.joins import lookup
 from lotwise.operators.proximity import NEAR_M
-from lotwise.operators.rainfall import Gauges, with_known_rainfall
-from lotwise.operators.sites import car_capacities
+from lotwise.operators.rainfall import Gauges
+from lotwise.operators.sites import car_capacities, gauge_readings
 from lotwise.operators.spacetime import Slots, with_active_span
 from lotwise.operators.tariffs import with_capacity_and_rate, with_known_parking_rate
 from lotwise.parallel import side_by_side
@@ -44,13 +44,17 @@ CONTEXT = ("rainfall", "is_traffic", "has_nearby_event")
 
 @dataclass(frozen=True)
 class ContextRules:
-    """How near and how recent something must be to count. All bounds are included."""
+    """How near and how recent something must be to count. All bounds are included.
+
+    With `live`, a row counts only once it has been polled, and a reading only where it was taken.
+    """
 
     radius_m: float = NEAR_M
     incident_lookback: timedelta = timedelta(hours=3)
     attraction_lookback: timedelta = timedelta(hours=8)
     rain_lookback: timedelta = timedelta(hours=1)
     rain_lookahead: timedelta = timedelta(hours=1)
+    live: bool = False
 
     @property
     def padding(self) -> tuple[timedelta, timedelta]:
@@ -60,6 +64,7 @@ class ContextRules:
 
 
 DEFAULT_RULES = ContextRules()
+LIVE_RULES = ContextRules(rain_lookahead=timedelta(0), live=True)
 
 
 def utilisation() -> Column:
@@ -108,32 +113,33 @@ def with_context(
     Columns named in `scope` tie observations to the rainfall rows with the same values.
     """
     slots = Slots(observations, rules.radius_m)
-    if "rainfall" not in features:
-        return slots.leave(_with_flags(slots, slots.place(observations), tables, features, rules))
-    gauges = Gauges(slots, observations, tables["rainfall"], scope)
-    placed = _with_flags(slots, slots.place(gauges.with_mask(observations)), tables, features, rules)
-    return slots.leave(gauges.with_mean(placed, rules.rain_lookback, rules.rain_lookahead))
 
+    def with_flags(rows: DataFrame) -> DataFrame:
+        placed = slots.place(rows)
+        for flag, name, lookback in (
+            ("is_traffic", "incidents", rules.incident_lookback),
+            ("has_nearby_event", "attractions", rules.attraction_lookback),
+        ):
+            if flag in features:
+                events = with_active_span(tables[name], EVENT_TIME[name], lookback, rules.live)
+                placed = slots.any_near(placed, events, flag)
+        return placed
 
-def _with_flags(
-    slots: Slots,
-    placed: DataFrame,
-    tables: Tables,
-    features: Sequence[str],
-    rules: ContextRules,
-    once_polled: bool = False,
-) -> DataFrame:
-    flags = {
-        "is_traffic": ("incidents", rules.incident_lookback),
-        "has_nearby_event": ("attractions", rules.attraction_lookback),
-    }
-    for flag, (name, lookback) in flags.items():
-        if flag in features:
-            events = with_active_span(
-                tables[name], EVENT_TIME[name], lookback, once_polled=once_polled
-            )
-            placed = slots.any_near(placed, events, flag)
-    return placed
+    if "rainfall" not in features:
+        return slots.leave(with_flags(observations))
+    gauges = Gauges(slots, observations, _rain_readings(tables["rainfall"], rules), scope)
+    return gauges.with_mean(with_flags(gauges.with_mask(observations)))
+
+
+def _rain_readings(rainfall: DataFrame, rules: ContextRules) -> DataFrame:
+    """A live system can't know where a station will stand later, so there a gauge is a place."""
+    if rules.live:
+        readings = rainfall.selectExpr("*", "struct(latitude, longitude) AS gauge")
+    else:
+        readings = gauge_readings(rainfall).selectExpr("*", "station_id AS gauge")
+    return with_active_span(
+        readings, "read_at", rules.rain_lookback, rules.live, rules.rain_lookahead
+    )
 
 
 def enrich(
@@ -190,14 +196,12 @@ def feature_matrix(
     return model_rows(enriched, rate)
 
 
-def point_in_time_features(tables: Tables, rules: ContextRules = DEFAULT_RULES) -> DataFrame:
+def point_in_time_features(tables: Tables, rules: ContextRules = LIVE_RULES) -> DataFrame:
     """Context and price of each usable observation from only what had been polled by its time.
 
     These are the features that a live forecast would have had: no rain from the coming hour, no
     late rows, and no mean that depends on other observations.
     """
     observations = usable("availability", tables["availability"]).select(*IDENTITY, *POSITION)
-    slots = Slots(observations, rules.radius_m)
-    placed = _with_flags(slots, slots.place(observations), tables, CONTEXT, rules, once_polled=True)
-    placed = with_known_rainfall(slots, placed, tables["rainfall"], rules.rain_lookback)
-    return with_known_parking_rate(slots.leave(placed), tables["tariffs"])
+    surrounded = with_context(observations, tables, CONTEXT, rules)
+    return with_known_parking_rate(surrounded, tables["tariffs"])

@@ -10,8 +10,9 @@ from lotwise.functions.times import is_weekend
 from lotwise.operators.cleaning import is_car_observation
 from lotwise.operators.features import LABEL
 from lotwise.operators.joins import lookup
-from lotwise.operators.ordering import last_rows, ranked_times, runs, with_next
+from lotwise.operators.ordering import last_rows, ranked_times, runs
 from lotwise.sources.schemas import LOAD_ORDER
+from lotwise.sources.scratch import materialise
 
 # When each factor is present in a row of the feature matrix.
 _FACTORS = {
@@ -50,30 +51,35 @@ def hourly_profile(labelled: DataFrame) -> DataFrame:
     )
 
 
-def context_effects(matrix: DataFrame) -> DataFrame:
+def context_effects(enriched: DataFrame) -> DataFrame:
     """Mean utilisation with and without each factor, and its excess over the site's hourly norm.
 
     The excess of any rows is their sum less their number times the norm, so sums for each site
-    and hour are enough and the norm is never joined back to the rows.
+    and hour are enough and the norm is never joined back to the rows. The rows are those of the
+    feature matrix: the labelled ones, provided that any observation has a price.
     """
     cases = [
         f"""struct('{factor}' AS factor, {present} AS is_present,
-                   count_if(({test}) = {present}) AS n,
+                   count(if(({test}) = {present}, {LABEL}, NULL)) AS n,
                    sum(if(({test}) = {present}, {LABEL}, 0)) AS total)"""
         for factor, test in _FACTORS.items()
         for present in ("true", "false")
     ]
     return (
-        matrix.groupBy("carpark_no", "hour_of_day")
-        .agg(F.expr(f"avg({LABEL}) AS norm"), F.expr(f"array({', '.join(cases)}) AS cases"))
-        .selectExpr("norm", "inline(cases)")
-        .where("n > 0")
+        enriched.groupBy("carpark_no", "hour_of_day")
+        .agg(
+            F.expr(f"avg({LABEL}) AS norm"),
+            F.expr("count(parking_rate) AS n_priced"),
+            F.expr(f"array({', '.join(cases)}) AS cases"),
+        )
+        .selectExpr("norm", "n_priced", "inline(cases)")
         .groupBy("factor", "is_present")
         .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr("sum(total) / sum(n) AS mean_utilisation"),
-            F.expr("sum(total - n * norm) / sum(n) AS mean_excess"),
+            F.expr("if(sum(n_priced) > 0, sum(n), 0) AS n_rows"),
+            F.expr("try_divide(sum(total), sum(n)) AS mean_utilisation"),
+            F.expr("try_divide(sum(total - n * norm), sum(n)) AS mean_excess"),
         )
+        .where("n_rows > 0")
     )
 
 
@@ -101,16 +107,26 @@ def full_spells(availability: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(availability: DataFrame) -> DataFrame:
-    """The polls that each site missed between two of its reports."""
-    polls = ranked_times(availability, "observed_at", "poll")
-    reports = availability.select("carpark_no", "observed_at").dropna().distinct()
-    return (
-        with_next(lookup(reports, polls, ["observed_at"]), ["carpark_no"], "observed_at")
+    """The polls that each site missed between two of its reports.
+
+    Polls are numbered, and a site's reports become bits, 64 polls to a word. That folds repeats
+    and hot sites before the shuffle, and leaves only the words to be put in order.
+    """
+    polls = materialise(ranked_times(availability, "observed_at", "poll"))
+    reports = lookup(availability.select("carpark_no", "observed_at").dropna(), polls, ["observed_at"])
+    gaps = (
+        reports.groupBy("carpark_no", F.expr("poll & -64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(poll & 63))) AS bits"))
         .selectExpr(
-            "carpark_no",
-            "observed_at AS last_report_at",
-            "next.observed_at AS next_report_at",
-            "next.poll - poll - 1 AS missed_polls",
+            "*", "filter(sequence(word, word + 63), p -> getbit(bits, int(p & 63)) = 1) AS reported"
         )
-        .where("missed_polls > 0")
+        .selectExpr("*", "lead(reported[0]) OVER (PARTITION BY carpark_no ORDER BY word) AS beyond")
+        .selectExpr("*", "array_append(slice(reported, 2, 64), beyond) AS following")
+        .selectExpr("carpark_no", "inline(arrays_zip(reported, following))")
+        .where("following > reported + 1")
+    )
+    for number, time in (("reported", "last_report_at"), ("following", "next_report_at")):
+        gaps = lookup(gaps, polls.toDF(time, number), [number], "left")
+    return gaps.selectExpr(
+        "carpark_no", "last_report_at", "next_report_at", "following - reported - 1 AS missed_polls"
     )

@@ -63,21 +63,6 @@ def ranked_times(rows: DataFrame, time: str, name: str) -> DataFrame:
     )
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add the key's next row in time as the struct `next`. Times must be unique within a key.
-
-    Each week of a key is ordered on its own; then only the last row of each week looks further.
-    """
-    row = F.struct(*(column for column in rows.columns if column not in keys))
-    in_week = Window.partitionBy(*keys, week_start(time)).orderBy(time)
-    across_weeks = Window.partitionBy(*keys).orderBy(time)
-    weekly = rows.withColumn("this", row).withColumns(
-        {"next": F.lead("this").over(in_week), "opening": F.first("this").over(in_week)}
-    )
-    closing = weekly.where("next IS NULL").withColumn("next", F.lead("opening").over(across_weeks))
-    return weekly.where("next IS NOT NULL").unionByName(closing).drop("this", "opening")
-
-
 def runs(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
     """The maximal runs of a key's rows, in time order, that have the same `state`.
 
@@ -94,9 +79,8 @@ def runs(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFra
         "cast(NULL AS timestamp_ntz) AS next_at",
     )
     weekly = _join_pieces(pieces.withColumn("week", week_start("first_at")), [*keys, "week"], state)
-    at_edge = F.expr("run = 1 OR next_at IS NULL")
-    joined = _join_pieces(weekly.where(at_edge), keys, state)
-    return weekly.where(~at_edge).drop("week").unionByName(joined).drop("run")
+    regrouped = weekly.withColumn("week", F.expr("if(run = 1 OR next_at IS NULL, NULL, week)"))
+    return _join_pieces(regrouped, [*keys, "week"], state).drop("week", "run")
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], state: str) -> DataFrame:

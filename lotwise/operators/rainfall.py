@@ -3,88 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION, is_within, on_ellipsoid
 from lotwise.operators.joins import lookup, never_broadcast
-from lotwise.operators.sites import gauge_readings
-from lotwise.operators.spacetime import Slots, with_active_span
+from lotwise.operators.spacetime import SPAN, Slots
 
-_MEAN = "coalesce(sum(amount) / sum(n_readings), 0) AS rainfall"
+_BENCH = 16
 
 
 class Gauges:
-    """The gauges that were ever near each observed position, and the mean of their readings.
+    """The gauges near each observed position, and the mean of their readings.
 
-    A gauge that moved counts with all its readings, wherever it took them, and only once. So
-    nearness is settled for each distinct position first: the gauges that reach a cell are given
-    numbered seats, and a position gets a bit mask of the seats near it. Readings then travel to
-    the cells that want them, where one bit says whether they count for an observation.
+    `readings` have an active span and name their `gauge`. A gauge is near if any of its positions
+    is, and then all its readings count, each once. So nearness is settled first, for distinct
+    positions only. The gauges that reach a cell get numbered seats on benches of 16, and an
+    observed position gets a bit mask of the seats near it. The readings of a bench then travel as
+    one row, so an observation meets a few rows and not one for every reading around it. Gauges
+    with the very same positions share a seat.
 
-    Columns named in `scope` tie observations to the rainfall rows with the same values.
+    Columns named in `scope` tie observations to the readings with the same values.
     """
 
     def __init__(
-        self, slots: Slots, observations: DataFrame, rainfall: DataFrame, scope: Sequence[str] = ()
+        self, slots: Slots, observations: DataFrame, readings: DataFrame, scope: Sequence[str] = ()
     ):
-        self._slots, self._scope = slots, scope
-        self._readings = gauge_readings(rainfall)
-        gauges = on_ellipsoid(self._readings.selectExpr(*scope, "station_id", *POSITION).distinct())
-        seats = slots.grid.cover(gauges.drop(*POSITION), slots.radius_m).selectExpr(
-            "*",
-            f"dense_rank() OVER (PARTITION BY cell ORDER BY {', '.join([*scope, 'station_id'])}) - 1"
-            " AS seat",
+        self._slots, self._readings = slots, readings
+        self._gauge, self._place = [*scope, "gauge"], [*scope, *POSITION]
+        gauges = on_ellipsoid(readings.selectExpr(*self._gauge, *POSITION).distinct())
+        of_gauge = f"OVER (PARTITION BY cell, {', '.join(self._gauge)})"
+        in_cell = f"OVER (PARTITION BY cell ORDER BY {', '.join([*scope, 'stand'])})"
+        seats = (
+            slots.grid.cover(gauges.drop(*POSITION), slots.radius_m)
+            .repartition("cell")
+            .selectExpr("*", f"(min(z) {of_gauge}, bit_xor(xxhash64(x, y, z)) {of_gauge}) AS stand")
+            .selectExpr("*", f"dense_rank() {in_cell} - 1 AS number")
         )
-        places = on_ellipsoid(observations.selectExpr(*scope, *POSITION).distinct())
+        places = on_ellipsoid(observations.selectExpr(*self._place).distinct())
         self._near = lookup(
             slots.grid.home(places).alias("place"),
-            never_broadcast(seats).alias("gauge"),
+            never_broadcast(seats).alias("seated"),
             [*scope, "cell"],
-            condition=is_within("place", "gauge", slots.radius_m),
-        ).selectExpr("*", "shiftright(seat, 6) AS word", "shiftleft(1L, seat & 63) AS bit")
+            condition=is_within("place", "seated", slots.radius_m),
+        ).selectExpr("*", f"int(number / {_BENCH}) AS bench", f"number % {_BENCH} AS seat")
 
     def with_mask(self, observations: DataFrame) -> DataFrame:
-        """Add `mask`, the bits of the near seats as an array of 64-bit words."""
-        place = [*self._scope, *POSITION]
+        """Add `mask`, an array with the bits of the near seats for each bench of the cell."""
+        by_bench = "transform(sequence(0, array_max(map_keys(bits))), bench -> bits[bench])"
         masks = (
-            self._near.repartition(*place)
-            .groupBy(*place, "word")
-            .agg(F.expr("bit_or(bit) AS bits"))
-            .groupBy(*place)
-            .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
-            .selectExpr(
-                *place, "transform(sequence(0, array_max(map_keys(words))), i -> words[i]) AS mask"
-            )
+            self._near.repartition(*self._place)
+            .groupBy(*self._place, "bench")
+            .agg(F.expr("bit_or(shiftleft(1, seat)) AS bits"))
+            .groupBy(*self._place)
+            .agg(F.expr("map_from_entries(collect_list(struct(bench, bits))) AS bits"))
+            .selectExpr(*self._place, f"{by_bench} AS mask")
+        )
+        return lookup(observations, masks, self._place, "left")
+
+    def with_mean(self, placed: DataFrame) -> DataFrame:
+        """Replace `mask` by `rainfall`: the plain mean of the active readings, or 0 without any."""
+        wanted = self._near.selectExpr(*self._gauge, "cell", "bench", "seat").distinct()
+        totals = (
+            self._readings.where("rainfall_amount IS NOT NULL")
+            .groupBy(*self._gauge, *SPAN)
+            .agg(F.expr("sum(rainfall_amount) AS amount"), F.expr("count(*) AS n"))
         )
-        return lookup(observations, masks, place, "left")
-
-    def with_mean(self, placed: DataFrame, lookback: timedelta, lookahead: timedelta) -> DataFrame:
-        """Replace `mask` by `rainfall`: the plain mean of the readings in the window, or 0."""
-        gauge = [*self._scope, "station_id"]
-        wanted = self._near.selectExpr(*gauge, "cell", "word", "bit").distinct()
-        totals = _totals(self._readings, [*gauge, "read_at"])
-        spans = with_active_span(totals, "read_at", lookback, lookahead)
-        readings = lookup(never_broadcast(spans), wanted, gauge).drop(*gauge)
-        # An equality of cells would become a second join key and cost another shuffle.
-        counts = F.expr("get(mask, word) & bit != 0 AND spot.cell ^ event.cell = 0")
-        return self._slots.aggregate(placed, readings, counts, F.expr(_MEAN), ["mask"])
-
 
-def with_known_rainfall(
-    slots: Slots, placed: DataFrame, rainfall: DataFrame, lookback: timedelta
-) -> DataFrame:
-    """Add `rainfall`: the mean of the readings taken nearby that had been polled by then, or 0."""
-    spans = with_active_span(rainfall, "read_at", lookback, once_polled=True)
-    readings = _totals(spans, [*POSITION, "active_from", "active_until"])
-    return slots.aggregate_near(placed, readings, F.expr(_MEAN))
+        def by_seat(total: str) -> str:
+            sums = (f"sum(if(seat = {seat}, {total}, 0))" for seat in range(_BENCH))
+            return f"array({', '.join(sums)}) AS {total}"
 
+        def over_near_seats(total: str) -> str:
+            terms = (f"getbit(mask[bench], {seat}) * {total}[{seat}]" for seat in range(_BENCH))
+            return f"sum({' + '.join(terms)})"
 
-def _totals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        readings.where("rainfall_amount IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.expr("sum(rainfall_amount) AS amount"), F.expr("count(*) AS n_readings"))
-    )
+        benches = (
+            lookup(never_broadcast(totals), wanted, self._gauge)
+            .repartition("cell", *SPAN)
+            .groupBy("cell", "bench", *SPAN)
+            .agg(F.expr(by_seat("amount")), F.expr(by_seat("n")))
+        )
+        # Written as an equality, the cell would become a second join key and cost a shuffle.
+        counts = F.expr("get(mask, bench) != 0 AND spot.cell ^ event.cell = 0")
+        mean = f"try_divide({over_near_seats('amount')}, {over_near_seats('n')})"
+        rainfall = F.expr(f"coalesce({mean}, 0) AS rainfall")
+        return self._slots.aggregate(placed, benches, counts, rainfall, spent=["mask"])

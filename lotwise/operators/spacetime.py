@@ -15,25 +15,27 @@ from lotwise.operators.joins import HotKeys, never_broadcast
 
 # Joins match on equal buckets of time. Any width is right; this one suits windows of some hours.
 TIME_BUCKET = timedelta(hours=6)
+SPAN = ("active_from", "active_until")
 
 
 def with_active_span(
     events: DataFrame,
     time: str,
     lookback: timedelta,
-    lookahead: timedelta = timedelta(0),
     once_polled: bool = False,
+    lookahead: timedelta = timedelta(0),
 ) -> DataFrame:
     """Add `active_from` and `active_until`: the observation times that an event counts for.
 
     With `once_polled` it counts only from its `ingested_at`, when a live system would know of it.
     """
-    start = F.col(time) - interval(lookahead)
-    span = {
-        "active_from": F.greatest(start, "ingested_at") if once_polled else start,
-        "active_until": F.col(time) + interval(lookback),
-    }
-    return events.withColumns(span).where("active_from <= active_until")
+    start = f"{time} - {interval(lookahead)}"
+    if once_polled:
+        start = f"greatest({start}, ingested_at)"
+    spans = events.selectExpr(
+        "*", f"{start} AS active_from", f"{time} + {interval(lookback)} AS active_until"
+    )
+    return spans.where("active_from <= active_until")
 
 
 class Slots:
@@ -103,16 +105,16 @@ class Slots:
         return self.grid.cover(on_ellipsoid(events).drop(*POSITION), self.radius_m)
 
     def _spread(self, events: DataFrame) -> DataFrame:
-        ends = (time_bucket(F.col(end), TIME_BUCKET) for end in ("active_from", "active_until"))
-        slotted = events.withColumn("bucket", F.explode(F.sequence(*ends))).selectExpr(
+        first, last = (time_bucket(end, TIME_BUCKET) for end in SPAN)
+        slotted = events.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket").selectExpr(
             "* EXCEPT (bucket)", "xxhash64(cell, bucket) AS slot"
         )
         return never_broadcast(self._hot.replicate(slotted)).alias("event")
 
     def _with_slot(self, observations: DataFrame) -> DataFrame:
         cells = self.grid.home(on_ellipsoid(observations, keep_all=True))
-        bucket = time_bucket(F.col("observed_at"), TIME_BUCKET)
-        return cells.withColumn("slot", F.xxhash64("cell", bucket))
+        bucket = time_bucket("observed_at", TIME_BUCKET)
+        return cells.selectExpr("*", f"xxhash64(cell, {bucket}) AS slot")
 
 
 def _meets(own_slot: Column) -> Column:

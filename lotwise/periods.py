@@ -13,6 +13,7 @@ from lotwise.functions.times import local_time
 
 HISTORY_START = date(2025, 1, 1)
 HOLDOUT = timedelta(days=3)
+DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
 
@@ -29,8 +30,10 @@ class Period:
 
     def holds(self, column: str) -> Column:
         """Whether the time in `column` lies in the period. A null time is in no period."""
-        moment = F.col(column)
-        return (moment >= local_time(self.start)) & (moment < local_time(self.end))
+        return F.expr(self.condition(column))
+
+    def condition(self, column: str) -> str:
+        return f"{column} >= {local_time(self.start)} AND {column} < {local_time(self.end)}"
 
     def padded(self, before: timedelta, after: timedelta) -> Period:
         return Period(
@@ -51,10 +54,34 @@ class Period:
         return f"[{self.start}, {self.end})"
 
 
-def span_of(rows: DataFrame, column: str) -> Period | None:
-    """The shortest period that holds every time in `column`; none if there is no time."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    return first and Period(first, last).padded(timedelta(0), timedelta.resolution)
+@dataclass(frozen=True)
+class Periods:
+    """Several periods taken together, such as those that a batch with some late rows touches."""
+
+    parts: tuple[Period, ...]
+
+    @classmethod
+    def of(cls, periods: Iterable[Period]) -> Periods:
+        """The periods in time order, with those that touch or overlap joined."""
+        parts = []
+        for period in sorted(periods):
+            if parts and period.start <= parts[-1].end:
+                parts[-1] = Period(parts[-1].start, max(parts[-1].end, period.end))
+            else:
+                parts.append(period)
+        return cls(tuple(parts))
+
+    def holds(self, column: str) -> Column:
+        return F.expr(" OR ".join(part.condition(column) for part in self.parts) or "false")
+
+    def padded(self, before: timedelta, after: timedelta) -> Periods:
+        return Periods.of(part.padded(before, after) for part in self.parts)
+
+
+def days_in(rows: DataFrame, time: str) -> list[Period]:
+    """The days on which the SQL expression `time` has values. The calendar bounds their number."""
+    (dates,) = rows.selectExpr(f"collect_set(date({time}))").first()
+    return [Period(midnight(day), midnight(day)).padded(timedelta(0), DAY) for day in sorted(dates)]
 
 
 def training_period(run_date: date, first_day: date = HISTORY_START) -> Period:
@@ -75,4 +102,4 @@ def update_period(
         return Period(midnight(logical_date) - WEEK, midnight(logical_date))
     if last_day < first_day:
         raise ValueError(f"the last day {last_day} is before the first day {first_day}")
-    return Period(midnight(first_day), midnight(last_day) + timedelta(days=1))
+    return Period(midnight(first_day), midnight(last_day) + DAY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.functions.geodesy import POSITION
 from lotwise.jobs.training import stored_matrix
 from lotwise.model.linear import Scaler
 from lotwise.operators import features
@@ -47,7 +48,8 @@ def mean_nearby_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_context_feature(store: Store, source: str, feature: str) -> DataFrame:
-    rows = features.with_context(store.read("availability"), store.read_all([source]), [feature])
+    observations = store.read("availability").select(*IDENTITY, *POSITION)
+    rows = features.with_context(observations, store.read_all([source]), [feature])
     return rows.select(*IDENTITY, feature)
 
 

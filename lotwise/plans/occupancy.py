@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import occupancy, sketches
-from lotwise.operators.features import feature_matrix, labelled_observations
+from lotwise.operators.features import enrich, labelled_observations
 from lotwise.plans import table
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.store import Store
@@ -18,7 +18,7 @@ def occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utilisation with and without rain, incidents, attractions, holidays and weekends."""
-    return occupancy.context_effects(feature_matrix(feature_inputs(Store(spark, data_dir))))
+    return occupancy.context_effects(enrich(feature_inputs(Store(spark, data_dir))))
 
 
 def full_spells(spark: SparkSession, data_dir: str) -> DataFrame:

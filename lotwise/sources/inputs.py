@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from lotwise.operators.cleaning import FEATURE_INPUTS, cars_only
 from lotwise.operators.features import DEFAULT_RULES, ContextRules
-from lotwise.periods import Period
+from lotwise.periods import Period, Periods
 from lotwise.sources.schemas import EVENT_TIME
 from lotwise.sources.store import Store
 
 
 def feature_inputs(
-    store: Store, period: Period | None = None, rules: ContextRules = DEFAULT_RULES
+    store: Store, period: Period | Periods | None = None, rules: ContextRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """The car observations in `period`, the context that can reach them, car tariffs and holidays.
 

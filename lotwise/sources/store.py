@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.errors import MissingTableError, SchemaConflictError
-from lotwise.periods import Period
+from lotwise.periods import DAY, Period, Periods
 from lotwise.sources.files import Location, OwnFolder
 from lotwise.sources.schemas import EVENT_TIME, SCHEMAS
 
@@ -39,21 +40,14 @@ class Store:
     """The tables under `root`.
 
     `history` names another folder to take the `NAME.parquet` files from, so that a store can
-    continue a read-only history without copying it. Tables in `event_time` are partitioned by the
-    date of that column.
+    continue a read-only history without copying it. Time series are partitioned by the date of
+    their event time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        history: str | None = None,
-        event_time: Mapping[str, str] = EVENT_TIME,
-    ):
+    def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(root))
         self._history = Location(spark, str(history or root))
-        self._event_time = event_time
 
     def names(self) -> list[str]:
         """The tables that can be read."""
@@ -80,7 +74,7 @@ class Store:
         first = max((batch.number for batch in batches if batch.overwrites), default=0)
         return [batch for batch in batches if batch.number >= first]
 
-    def read(self, name: str, during: Period | None = None) -> DataFrame:
+    def read(self, name: str, during: Period | Periods | None = None) -> DataFrame:
         """The table with every column that any write brought.
 
         `during` keeps the rows whose event time lies in that period, and opens only their days.
@@ -94,13 +88,13 @@ class Store:
             rows = earlier.unionByName(rows, allowMissingColumns=True) if batches else earlier
         if rows is None:
             raise MissingTableError(f"the store {self.root} lacks: {name}")
-        return rows.where(during.holds(self._event_time[name])) if during else rows
+        return rows.where(during.holds(EVENT_TIME[name])) if during else rows
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
     def read_batches(
-        self, name: str, batches: list[Batch], days: Period | None = None
+        self, name: str, batches: list[Batch], days: Period | Periods | None = None
     ) -> DataFrame:
         """The rows of some of the table's writes."""
         columns = _merged_schema(batches)
@@ -111,9 +105,8 @@ class Store:
             .parquet(*(str(batch.folder) for batch in batches))
         )
         if days:
-            rows = rows.where(
-                f"{_DAY} BETWEEN DATE '{days.start.date()}' AND DATE '{days.end.date()}'"
-            )
+            day_starts = days.padded(DAY - timedelta.resolution, timedelta(0))
+            rows = rows.where(day_starts.holds(f"cast({_DAY} AS timestamp_ntz)"))
         return rows.drop("batch", _DAY)
 
     def stream(self, name: str, max_files: int) -> DataFrame:
@@ -148,8 +141,8 @@ class Store:
         appends = not overwrite and self.exists(name)
         if appends:
             _check_types(name, self.read(name).schema, rows.schema)
-        if name in self._event_time:
-            rows = rows.withColumn(_DAY, F.col(self._event_time[name]).cast("date"))
+        if name in EVENT_TIME:
+            rows = rows.withColumn(_DAY, F.col(EVENT_TIME[name]).cast("date"))
         return publish(rows, self.root / name / folder_name, even_if_empty=not appends)
 
     def _history_of(self, name: str) -> Location:

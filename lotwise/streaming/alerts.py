@@ -17,7 +17,7 @@ from lotwise.functions.geodesy import POSITION
 from lotwise.operators.cleaning import is_car_observation
 from lotwise.operators.features import DEFAULT_RULES, IDENTITY, ContextRules
 from lotwise.operators.spacetime import Slots, with_active_span
-from lotwise.periods import span_of
+from lotwise.periods import Periods, days_in
 from lotwise.sources.keyed import GROWING, KeyedTable
 from lotwise.sources.store import Store
 from lotwise.streaming.runner import CATCH_UP, Pace, start
@@ -43,22 +43,19 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep `incident_alerts` current as a stored table.
 
-    Whichever of a pair is stored last finds the other, and finding a pair twice changes nothing.
+    New observations look for stored incidents, and new incidents for the observations that earlier
+    batches brought. Finding a pair twice changes nothing.
     """
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        span = span_of(batch.selectExpr("coalesce(observed_at, incident_time) AS time"), "time")
-        if span is None:
+        days = Periods.of(days_in(batch, "coalesce(observed_at, incident_time)"))
+        if not days.parts:
             return
-        found = incident_alerts(
-            batch, store.read("incidents", span.padded(rules.incident_lookback, timedelta(0))), rules
-        ).unionByName(
-            incident_alerts(
-                store.read("availability", span.padded(timedelta(0), rules.incident_lookback)),
-                batch,
-                rules,
-            )
-        )
+        earlier = store.read("incidents", days.padded(rules.incident_lookback, timedelta(0)))
+        later = store.read("availability", days.padded(timedelta(0), rules.incident_lookback))
+        found = incident_alerts(batch, earlier, rules)
+        if batch_id > 0:
+            found = found.unionByName(incident_alerts(later, batch, rules))
         _table(store).upsert(found, label=f"stream_{batch_id}")
 
     observations = _full(store.stream("availability", pace.max_files))

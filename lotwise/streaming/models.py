@@ -17,7 +17,7 @@ from lotwise.model.registry import ModelRegistry, SavedModel
 from lotwise.operators.cleaning import FEATURE_INPUTS, usable
 from lotwise.operators.features import DEFAULT_RULES, IDENTITY, LABEL, enrich, model_rows
 from lotwise.operators.sites import gauge_positions
-from lotwise.periods import WEEK, Period, span_of
+from lotwise.periods import WEEK, Period, Periods, days_in
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.scratch import materialise
 from lotwise.sources.store import Store
@@ -44,10 +44,10 @@ def start_scoring(store: Store, registry: ModelRegistry, pace: Pace = CATCH_UP)
     )
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        span = span_of(batch, "observed_at")
-        if span is None:
+        days = days_in(batch, "observed_at")
+        if not days:
             return
-        tables = feature_inputs(store, span) | {"availability": batch}
+        tables = feature_inputs(store, Periods.of(days)) | {"availability": batch}
         tables["rainfall"] = tables["rainfall"].unionByName(past_positions, allowMissingColumns=True)
         scored = model.score(model_rows(enrich(tables), model.usual_rate))
         store.write(SCORES, scored.select(*IDENTITY, LABEL, "prediction"), label=f"stream_{batch_id}")
@@ -96,19 +96,17 @@ def _observations(store: Store, pace: Pace) -> DataFrame:
 
 def _weekly_summaries(batch: DataFrame, store: Store, saved: SavedModel) -> dict[Period, Summary]:
     """The batch's statistics for each week, all in one pass."""
-    for period in saved.periods:
-        batch = batch.where(~period.holds("observed_at"))
-    span = span_of(batch, "observed_at")
-    if span is None:
+    batch = batch.where(~Periods.of(saved.periods).holds("observed_at"))
+    days = days_in(batch, "observed_at")
+    if not days:
         return {}
     origin = saved.after_training.start
 
     def week(number: int) -> Period:
         return Period(origin + number * WEEK, origin + (number + 1) * WEEK)
 
-    first, last = (week((moment - origin) // WEEK) for moment in (span.start, span.end))
-    tables = feature_inputs(store, Period(first.start, last.end))
-    tables["availability"] = batch.withColumn("week", time_bucket(F.col("observed_at"), WEEK, origin))
+    tables = feature_inputs(store, Periods.of(week((day.start - origin) // WEEK) for day in days))
+    tables["availability"] = batch.withColumn("week", F.expr(time_bucket("observed_at", WEEK, origin)))
     tables["rainfall"] = _in_each_week(tables["rainfall"], origin)
     summaries = summarise_by(enrich(tables, scope=["week"]), F.col("week"))
     return {week(number): summary for number, summary in summaries.items()}
@@ -120,6 +118,6 @@ def _in_each_week(rainfall: DataFrame, origin: datetime) -> DataFrame:
     A week knows a gauge only by the positions in its own slice, just as the weekly job does.
     """
     before, after = DEFAULT_RULES.padding
-    first = time_bucket(F.col("read_at") - interval(after), WEEK, origin)
-    last = time_bucket(F.col("read_at") + interval(before), WEEK, origin)
-    return rainfall.withColumn("week", F.explode(F.sequence(first, last)))
+    first = time_bucket(f"read_at - {interval(after)}", WEEK, origin)
+    last = time_bucket(f"read_at + {interval(before)}", WEEK, origin)
+    return rainfall.selectExpr("*", f"explode(sequence({first}, {last})) AS week")

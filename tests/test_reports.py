@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from lotwise.jobs.daily import run_daily
 from lotwise.jobs.reports import REPORTS, write_reports
 from lotwise.operators import sketches, trends
-from lotwise.operators.correlations import correlation_matrix, joined_correlation_matrix
+from lotwise.operators.correlations import joined_correlation_matrix
 from lotwise.operators.distributions import histogram, kernel_density
 from lotwise.plans import deliveries, expected_sql, occupancy
 from lotwise.sources.schemas import TABLES
@@ -70,10 +70,14 @@ def test_correlations_over_a_join_equal_those_of_the_joined_rows(spark):
     )
     right = spark.range(30).selectExpr("id * id % 6 AS key", "nullif(id % 4, 3) AS d")
 
-    matrix = joined_correlation_matrix("key", left, right)
+    matrix = joined_correlation_matrix("key", left, right).collect()
 
-    assert_same_rows(matrix, correlation_matrix(left.join(right, "key"), "abcd"))
-    undefined = {row.var_x + row.var_y for row in matrix.collect() if row.correlation is None}
+    joined = left.join(right, "key").toPandas().astype(float)
+    for x, y, n_rows, correlation in matrix:
+        assert n_rows == (joined[x] + joined[y]).count()
+        if correlation is not None:
+            assert correlation == pytest.approx(joined[x].corr(joined[y]))
+    undefined = {row.var_x + row.var_y for row in matrix if row.correlation is None}
     assert undefined == {"ab", "ba", "ac", "ca", "bc", "cb", "cc", "cd", "dc"}
 
 
