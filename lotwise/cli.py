@@ -35,13 +35,14 @@ SHOWN_ROWS = 50
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the landed documents that aren't stored yet."""
     extra_fields = {feed: dict(args.keep) for feed in args.feeds}
-    outcomes = ingest.load_feeds(_landing(spark, args), _store(spark, args), args.feeds, extra_fields)
+    deliveries, store = _landing(spark, args), _store(spark, args)
+    outcomes = ingest.load_feeds(deliveries, store, args.feeds, extra_fields)
     ingest.raise_on_error(outcomes)
     return ingest.load_report(spark, outcomes)
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Judge every landed document, and put the failed ones into the store's quarantine."""
+    """Check every landed document, and put the failed ones into the store's quarantine."""
     return ingest.validate_feeds(_landing(spark, args), _store(spark, args))
 
 
@@ -71,7 +72,7 @@ def train_from_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def update(spark: SparkSession, args: Namespace) -> DataFrame:
     """Teach the saved model the week before the date, or a range of days."""
-    saved, status = training.update(
+    outcome = training.update(
         _store(spark, args),
         args.date,
         _registry(spark, args),
@@ -79,7 +80,7 @@ def update(spark: SparkSession, args: Namespace) -> DataFrame:
         args.last_day,
         args.favour_recent,
     )
-    return training.model_terms(spark, saved).withColumn("status", F.lit(status))
+    return training.model_terms(spark, outcome.saved).withColumn("status", F.lit(outcome.status))
 
 
 def holdout(spark: SparkSession, args: Namespace) -> DataFrame:

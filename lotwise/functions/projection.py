@@ -58,10 +58,11 @@ def unproject(rows: DataFrame, grid: TransverseMercator = SVY21) -> DataFrame:
     radius = grid.scale * _RECTIFYING_RADIUS_M
     on_map = f"abs(easting) < {_REACH_M} AND abs(northing) < {_REACH_M}"
     origin = _rectifying_latitude(math.radians(grid.origin_latitude))
+    from_equator = f"(northing - {grid.false_northing}D) / {radius}D + {origin}D"
     return (
         rows.selectExpr(
             "* EXCEPT (easting, northing)",
-            f"if({on_map}, (northing - {grid.false_northing}D) / {radius}D + {origin}D, NULL) AS xi",
+            f"if({on_map}, {from_equator}, NULL) AS xi",
             f"(easting - {grid.false_easting}D) / {radius}D AS eta",
         )
         .selectExpr(

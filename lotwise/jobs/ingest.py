@@ -30,7 +30,7 @@ _NO_DOCUMENTS = Row(documents=0, rejected=0, first_id=0, last_id=0)
 @dataclass(frozen=True)
 class LoadOutcome:
     """What became of one feed. `rows_loaded` is the size of its table afterwards, and `sample`
-    holds a few rows that were read back from it."""
+    holds a few rows that were read back from its last write."""
 
     table_name: str
     status: str
@@ -110,13 +110,16 @@ def _tally(documents: DataFrame) -> DataFrame:
 
 
 def _load_feed(
-    documents: DataFrame, store: Store, name: str, tally: Row, extra_fields: Mapping[str, str] | None
+    documents: DataFrame,
+    store: Store,
+    name: str,
+    tally: Row,
+    extra_fields: Mapping[str, str] | None,
 ) -> LoadOutcome:
     try:
         new = _not_loaded(documents, store, name, tally)
         added = store.write(name, FEEDS[name].rows(new, _next_row_ord(store, name), extra_fields))
-        table = store.read(name)
-        size, sample = table.count(), table.take(SAMPLE_ROWS)
+        size, sample = store.size(name), _last_write(store, name).take(SAMPLE_ROWS)
     except Exception as error:
         log.exception("%s could not be loaded", name)
         return LoadOutcome(name, "error", tally.documents, tally.rejected, message=str(error))
@@ -137,6 +140,9 @@ def _next_row_ord(store: Store, name: str) -> int:
     """Row numbers rise from write to write, so the greatest is in the last one."""
     if not store.exists(name):
         return 0
-    last_write = store.live_batches(name)[-1:]
-    rows = store.read_batches(name, last_write) if last_write else store.read(name)
-    return rows.selectExpr("coalesce(max(row_ord) + 1, 0)").first()[0]
+    return _last_write(store, name).selectExpr("coalesce(max(row_ord) + 1, 0)").first()[0]
+
+
+def _last_write(store: Store, name: str) -> DataFrame:
+    last = store.batches(name)[-1:]
+    return store.read_batches(name, last) if last else store.read(name)

@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.parallel import side_by_side
 from lotwise.model import evaluation
 from lotwise.operators import rankings, trends
 from lotwise.operators.correlations import joined_correlation_matrix
@@ -18,12 +17,13 @@ from lotwise.operators.distributions import counts, histogram, kernel_density, s
 from lotwise.operators.features import LABEL, enrich
 from lotwise.operators.neighbours import nearest_distances
 from lotwise.operators.sites import first_listings, located_rows
-from lotwise.sources.files import Location
+from lotwise.parallel import side_by_side
+from lotwise.sources.files import Location, OwnFolder
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.schemas import TABLES
 from lotwise.sources.scratch import materialise
 from lotwise.sources.small import small_table
-from lotwise.sources.store import Store, publish
+from lotwise.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -149,10 +149,12 @@ def write_reports(
     dashboard = Dashboard(store)
 
     def write(report: str) -> ReportOutcome:
-        n_rows = publish(getattr(dashboard, report)(), folder / report)
-        log.info("%s has %d rows", report, n_rows)
-        if not n_rows:
-            return ReportOutcome(report, "empty", 0, None)
+        with OwnFolder.under(folder, "_pending") as pending:
+            n_rows = (pending / report).write_parquet(getattr(dashboard, report)())
+            log.info("%s has %d rows", report, n_rows)
+            if not n_rows:
+                return ReportOutcome(report, "empty", 0, None)
+            (pending / report).publish_as(folder / report)
         return ReportOutcome(report, "written", n_rows, str(folder / report))
 
     # Several reports start from the same few ranked rows, and Spark finds them in its cache.

@@ -12,14 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.errors import NoRowsError
-from lotwise.parallel import side_by_side
 from lotwise.model import descent
-from lotwise.model.evaluation import regression_metrics
+from lotwise.model.evaluation import baseline_errors, regression_metrics
 from lotwise.model.linear import PENALTY, TERMS_SCHEMA, Scaler, fit
 from lotwise.model.moments import COLUMNS, Moments, matrix_moments_by, summarise
 from lotwise.model.registry import ModelRegistry, SavedModel
 from lotwise.operators.cleaning import FEATURE_INPUTS, Tables
-from lotwise.operators.features import IDENTITY, LABEL, enrich, feature_matrix, model_rows
+from lotwise.operators.features import (
+    IDENTITY,
+    LABEL,
+    enrich,
+    feature_matrix,
+    labelled_observations,
+    model_rows,
+)
+from lotwise.parallel import side_by_side
 from lotwise.periods import Period, days_in, holdout_period, training_period, update_period
 from lotwise.sources.feeds import FEEDS
 from lotwise.sources.inputs import feature_inputs
@@ -32,10 +39,15 @@ log = logging.getLogger(__name__)
 
 
 class Update(NamedTuple):
-    """`status` is 'updated', or 'skipped' if there were no rows that the model hadn't seen."""
+    """`status` is 'updated', or 'skipped' if there were no rows that the model hadn't seen.
+
+    The errors are the mean squared errors on the new rows, before and after learning them.
+    """
 
     saved: SavedModel
     status: str
+    error_before: float | None = None
+    error_after: float | None = None
 
 
 def train(
@@ -124,12 +136,15 @@ def update(
             days.extend(by_day.values())
     if not days:
         return Update(saved, "skipped")
-    saved = replace(saved, learned=sum(days, saved.learned), periods=(*saved.periods, *periods))
+    new_rows, before = sum(days, Moments()), saved.model
+    saved = replace(saved, learned=saved.learned + new_rows, periods=(*saved.periods, *periods))
     if favour_recent:
-        saved = replace(saved, model=descent.nudge(saved.model, days, saved.penalty))
+        saved = replace(saved, model=descent.nudge(before, days, saved.penalty))
     else:
         saved = saved.refitted()
-    return Update(registry.save(saved), "updated")
+    errors = [model.mean_squared_error(new_rows) for model in (before, saved.model)]
+    log.info("the mean squared error on %d new rows went from %.6f to %.6f", new_rows.n, *errors)
+    return Update(registry.save(saved), "updated", *errors)
 
 
 def holdout_predictions(store: Store, test_date: date, penalty: float = PENALTY) -> DataFrame:
@@ -155,6 +170,15 @@ def holdout_metrics(store: Store, test_date: date, penalty: float = PENALTY) ->
     )
 
 
+def holdout_baselines(store: Store, test_date: date) -> DataFrame:
+    """The errors of plain averages over the same training and test rows as `holdout_metrics`."""
+    training, test = (
+        labelled_observations(store.read("availability", period(test_date)), store.read("tariffs"))
+        for period in (training_period, holdout_period)
+    )
+    return baseline_errors(training, test)
+
+
 def predict(store: Store, registry: ModelRegistry, period: Period | None = None) -> DataFrame:
     """Score the observations of `period`, by default all since the model's training period."""
     saved = registry.load()

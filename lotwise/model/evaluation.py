@@ -21,6 +21,7 @@ from lotwise.model.moments import (
     summarise_by,
 )
 from lotwise.operators.features import FEATURES, LABEL, model_rows
+from lotwise.operators.joins import lookup
 from lotwise.periods import Period
 from lotwise.sources.scratch import materialise
 from lotwise.sources.small import small_table
@@ -49,6 +50,32 @@ def errors_by_region(scored: DataFrame) -> DataFrame:
     return regression_metrics(regional, ["region", "hour_of_day"]).drop("r_squared")
 
 
+def baseline_errors(training: DataFrame, test: DataFrame) -> DataFrame:
+    """The errors of predicting by the training mean: overall, by site, and by site and hour.
+
+    A site or hour that training never saw gets the next coarser mean.
+    """
+    hour = F.expr("hour(observed_at) AS hour_of_day")
+    by_hour = materialise(
+        training.groupBy("carpark_no", hour).agg(
+            F.expr("count(*) AS n"), F.expr(f"avg({LABEL}) AS site_hour_mean")
+        )
+    )
+    mean = F.expr("sum(n * site_hour_mean) / sum(n)")
+    by_site = by_hour.groupBy("carpark_no").agg(mean.alias("site_mean"))
+    predictions = """explode(map(
+        'overall_mean', overall_mean,
+        'site_mean', coalesce(site_mean, overall_mean),
+        'site_hour_mean', coalesce(site_hour_mean, site_mean, overall_mean)))"""
+    scored = (
+        test.select("carpark_no", hour, LABEL, by_hour.agg(mean).scalar().alias("overall_mean"))
+        .transform(lookup, by_site, ["carpark_no"], "left")
+        .transform(lookup, by_hour, ["carpark_no", "hour_of_day"], "left")
+        .selectExpr(LABEL, f"{predictions} AS (baseline, prediction)")
+    )
+    return regression_metrics(scored, ["baseline"])
+
+
 def weekly_backtest(enriched: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """The errors of each week under a model fitted on all the weeks before it.
 
@@ -88,7 +115,8 @@ def regional_models(enriched: DataFrame, penalty: float = PENALTY) -> DataFrame:
         for region, moments in matrix_moments_by(enriched, report_region()).items()
         for term in fit(moments, penalty).terms()
     ]
-    return small_table(enriched.sparkSession, terms, f"region STRING, {TERMS_SCHEMA}, n_rows BIGINT")
+    schema = f"region STRING, {TERMS_SCHEMA}, n_rows BIGINT"
+    return small_table(enriched.sparkSession, terms, schema)
 
 
 def penalty_search(

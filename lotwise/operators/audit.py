@@ -44,3 +44,24 @@ def extents(tables: Tables) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, (extent(name, rows) for name, rows in tables.items()))
+
+
+def lateness(tables: Tables) -> DataFrame:
+    """The timed rows of each time series by the whole days between their event and their poll.
+
+    `complete_share` is the part of the table that had arrived by then. It tells how long to wait
+    before a period is learned, since a batch update never sees the rows that come after it.
+    """
+
+    def delays(name: str, rows: DataFrame) -> DataFrame:
+        days = f"greatest(0, extract(DAY FROM ingested_at - {EVENT_TIME[name]}))"
+        timed = rows.where(f"{EVENT_TIME[name]} IS NOT NULL")
+        return timed.selectExpr(f"'{name}' AS table_name", f"{days} AS days_late")
+
+    so_far = "sum(n_rows) OVER (PARTITION BY table_name ORDER BY days_late)"
+    return (
+        reduce(DataFrame.unionByName, (delays(name, rows) for name, rows in tables.items()))
+        .groupBy("table_name", "days_late")
+        .agg(F.expr("count(*) AS n_rows"))
+        .selectExpr("*", f"{so_far} / sum(n_rows) OVER (PARTITION BY table_name) AS complete_share")
+    )

@@ -41,7 +41,7 @@ def walking_clusters(sites: DataFrame, link_m: float = WALK_M) -> DataFrame:
     points = members.select(*POSITION, *AXES, "cube").distinct()
     roots = _component_roots(_linked_cubes(points, Grid(4 * cubes.side_m), link_m))
 
-    labelled = lookup(members, roots, ["cube"], "left").withColumn("root", F.coalesce("root", "cube"))
+    labelled = _to_roots(members.withColumnRenamed("cube", "root"), "root", roots)
     clusters = labelled.groupBy("root").agg(
         F.expr("min(carpark_no) AS cluster_id"),
         F.expr("count(*) AS n_sites"),

@@ -79,7 +79,9 @@ def kernel_density(
         .groupBy("grid_index")
         .agg(F.expr(f"{kernels} / {n * bandwidth * math.sqrt(2 * math.pi)}D AS estimate"))
         .selectExpr(
-            "grid_index", f"{at} AS value", f"if(estimate < {_LEAST_DENSITY}D, 0, estimate) AS density"
+            "grid_index",
+            f"{at} AS value",
+            f"if(estimate < {_LEAST_DENSITY}D, 0, estimate) AS density",
         )
         .selectExpr("*", f"density * {n * (greatest - least) / bins}D AS scaled_count")
     )

@@ -75,11 +75,16 @@ def utilisation() -> Column:
     )
 
 
+def sized_observations(availability: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Usable car observations of sites with a known capacity, with that as `total_lots`."""
+    sites = car_capacities(tariffs).select("carpark_no", "total_lots").dropna()
+    return lookup(usable("availability", availability), sites, ["carpark_no"])
+
+
 def labelled_observations(availability: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Usable car observations of sites with a positive capacity, with `total_lots` and label."""
-    sites = car_capacities(tariffs).where("total_lots > 0").select("carpark_no", "total_lots")
-    observations = lookup(usable("availability", availability), sites, ["carpark_no"])
-    return observations.withColumn(LABEL, utilisation())
+    """The `sized_observations` of sites with a positive capacity, with their label."""
+    sized = sized_observations(availability, tariffs)
+    return sized.where("total_lots > 0").withColumn(LABEL, utilisation())
 
 
 def priced_observations(availability: DataFrame, tariffs: DataFrame) -> DataFrame:

@@ -166,6 +166,9 @@ def _best_offers(
         .groupBy(*(f"seeker.{column}" for column in seekers.columns))
         .agg(F.min(merit).alias("best"))
         .selectExpr(
-            *seekers.columns, "best.free_carpark_no", "-best.lacking AS free_lots", "best.distance_m"
+            *seekers.columns,
+            "best.free_carpark_no",
+            "-best.lacking AS free_lots",
+            "best.distance_m",
         )
     )

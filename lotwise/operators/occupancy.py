@@ -88,11 +88,7 @@ def full_spells(availability: DataFrame) -> DataFrame:
 
     A snapshot with several counts is full only if all of them are.
     """
-    snapshots = (
-        car_counts(availability)
-        .groupBy("carpark_no", "observed_at")
-        .agg(F.expr("max(lots_available) <= 0 AS is_full"))
-    )
+    snapshots = _snapshots(availability).selectExpr("*", "lots_available <= 0 AS is_full")
     return (
         runs(snapshots, ["carpark_no"], "observed_at", "is_full")
         .where("is_full")
@@ -113,7 +109,7 @@ def reporting_gaps(availability: DataFrame) -> DataFrame:
     and hot sites before the shuffle, and leaves only the words to be put in order.
     """
     polls = materialise(ranked_times(availability, "observed_at", "poll"))
-    reports = lookup(availability.select("carpark_no", "observed_at").dropna(), polls, ["observed_at"])
+    reports = lookup(availability.where("carpark_no IS NOT NULL"), polls, ["observed_at"])
     gaps = (
         reports.groupBy("carpark_no", F.expr("poll & -64 AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(poll & 63))) AS bits"))
@@ -130,3 +126,31 @@ def reporting_gaps(availability: DataFrame) -> DataFrame:
     return gaps.selectExpr(
         "carpark_no", "last_report_at", "next_report_at", "following - reported - 1 AS missed_polls"
     )
+
+
+def stuck_counters(availability: DataFrame, min_snapshots: int = 6) -> DataFrame:
+    """Stretches in which a site kept reporting the same free lots, as a failed counter does.
+
+    A site that stays full is left to `full_spells`.
+    """
+    steady = runs(_snapshots(availability), ["carpark_no"], "observed_at", "lots_available")
+    return steady.where(f"n_rows >= {min_snapshots} AND lots_available > 0").selectExpr(
+        "carpark_no", "lots_available", "first_at", "last_at", "n_rows AS n_snapshots"
+    )
+
+
+def capacity_conflicts(sized: DataFrame) -> DataFrame:
+    """Sites that report more free lots than their capacity, which clipping the label hides."""
+    sites = sized.groupBy("carpark_no", "total_lots").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(lots_available > total_lots) AS n_above"),
+        F.expr("max(lots_available) AS most_lots"),
+        F.expr("max(if(lots_available > total_lots, observed_at, NULL)) AS last_above_at"),
+    )
+    return sites.where("n_above > 0")
+
+
+def _snapshots(availability: DataFrame) -> DataFrame:
+    """One count for each site and time: the greatest, if there are several."""
+    counts = car_counts(availability).groupBy("carpark_no", "observed_at")
+    return counts.agg(F.expr("max(lots_available) AS lots_available"))

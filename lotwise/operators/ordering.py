@@ -11,9 +11,9 @@ from lotwise.functions.times import week_start
 from lotwise.sources.schemas import LOAD_ORDER
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """The first row of each key, whole. As an aggregate it shrinks a hot key before the shuffle."""
-    return _pick_rows("min_by", rows, keys, order)
+def first_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row in load order. An aggregate shrinks a hot key before the shuffle."""
+    return _pick_rows("min_by", rows, keys, LOAD_ORDER)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
@@ -35,7 +35,7 @@ def as_sightings(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
 
 
 def merge_sightings(sightings: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """One row for each key that polls repeat: its first place in load order, last poll and count."""
+    """One row for each key that polls repeat, with its first place, last poll and count."""
     merged = sightings.groupBy(*keys).agg(
         F.expr("min(struct(first_seen, row_ord)) AS earliest"),
         F.expr("max(last_seen) AS last_seen"),
@@ -89,7 +89,9 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str], state: str) -> DataFram
     continues = f"lag(next_at IS NULL, 1, false) {over} AND lag({state}) {over} <=> {state}"
     return (
         pieces.selectExpr(
-            "*", f"{continues} AS continues", f"coalesce(next_at, lead(first_at) {over}) AS following"
+            "*",
+            f"{continues} AS continues",
+            f"coalesce(next_at, lead(first_at) {over}) AS following",
         )
         .withColumn("run", F.expr(f"count_if(NOT continues) {over}"))
         .groupBy(*keys, "run", state)

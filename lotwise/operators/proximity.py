@@ -39,7 +39,9 @@ def gauge_distances(sites: DataFrame, rainfall: DataFrame, radius_m: float = NEA
     return pairs.groupBy("carpark_no", "station_id").agg(distance_km.alias("distance_km"))
 
 
-def incident_exposure(sites: DataFrame, incidents: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
+def incident_exposure(
+    sites: DataFrame, incidents: DataFrame, radius_m: float = NEAR_M
+) -> DataFrame:
     """How many distinct incidents ever happened near each site, on how many days, and the last.
 
     Incidents are summed up in small tiles. A tile that lies wholly within a site's radius counts

@@ -17,9 +17,10 @@ _MERGE_TASKS = 256
 
 def utilisation_quantiles(labelled: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Low, typical and peak utilisation for each region and hour of the day."""
+    groups = (report_region().alias("region"), F.hour("observed_at").alias("hour_of_day"))
     quantiles = F.percentile_approx(LABEL, [0.1, 0.5, 0.9], math.ceil(1 / rank_error))
     return (
-        labelled.groupBy(report_region().alias("region"), F.hour("observed_at").alias("hour_of_day"))
+        labelled.groupBy(*groups)
         .agg(F.expr("count(*) AS n_rows"), quantiles.alias("q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
     )

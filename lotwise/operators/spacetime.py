@@ -69,7 +69,8 @@ class Slots:
         spans = events.groupBy(*POSITION, "active_until").agg(
             F.expr("min(active_from) AS active_from")
         )
-        found = self._spread(self._reach(spans)).where(_meets(F.col("spot.slot").outer()) & self._is_near)
+        counts = _meets(F.col("spot.slot").outer()) & self._is_near
+        found = self._spread(self._reach(spans)).where(counts)
         return placed.alias("spot").withColumn(flag, found.exists())
 
     def aggregate_near(self, placed: DataFrame, events: DataFrame, value: Column) -> DataFrame:
@@ -106,9 +107,8 @@ class Slots:
 
     def _spread(self, events: DataFrame) -> DataFrame:
         first, last = (time_bucket(end, TIME_BUCKET) for end in SPAN)
-        slotted = events.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket").selectExpr(
-            "* EXCEPT (bucket)", "xxhash64(cell, bucket) AS slot"
-        )
+        timed = events.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket")
+        slotted = timed.selectExpr("* EXCEPT (bucket)", "xxhash64(cell, bucket) AS slot")
         return never_broadcast(self._hot.replicate(slotted)).alias("event")
 
     def _with_slot(self, observations: DataFrame) -> DataFrame:

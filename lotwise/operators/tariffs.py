@@ -12,8 +12,7 @@ from lotwise.functions.text import billing_minutes, clock_seconds, hourly_rate
 from lotwise.functions.times import DAY_SECONDS, is_weekend, second_of_day
 from lotwise.operators.cleaning import is_car_tariff, usable
 from lotwise.operators.joins import lookup
-from lotwise.operators.ordering import as_sightings, first_rows, last_rows, merge_sightings, runs
-from lotwise.operators.sites import car_capacities
+from lotwise.operators.ordering import as_sightings, last_rows, merge_sightings, runs
 from lotwise.sources.schemas import LOAD_ORDER
 
 _LIMITS = ("start_time", "end_time")

@@ -28,7 +28,8 @@ def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The context features and the price as a live forecast would have known them."""
-    known = features.point_in_time_features(Store(spark, data_dir).read_all([*EVENT_TIME, "tariffs"]))
+    tables = Store(spark, data_dir).read_all([*EVENT_TIME, "tariffs"])
+    known = features.point_in_time_features(tables)
     return known.select(*IDENTITY, "is_traffic", "has_nearby_event", "rainfall", "parking_rate")
 
 
@@ -60,6 +61,13 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_calendar(timed.select("row_ord", "observed_at"), store.read("holidays"))
 
 
+def join_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable car observations of sites with a known capacity, with that capacity."""
+    store = Store(spark, data_dir)
+    sized = features.sized_observations(store.read("availability"), store.read("tariffs"))
+    return sized.select(*IDENTITY, "lots_available", "total_lots")
+
+
 def utilisation_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its site's capacity that each usable car observation has in use."""
     store = Store(spark, data_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from lotwise.jobs.ingest import load_feeds, load_report, raise_on_error
 from lotwise.operators import trends
 from lotwise.plans import deliveries, scratch_store, table
 from lotwise.sources import landing
+from lotwise.sources.feeds import FEEDS
 from lotwise.sources.scratch import fresh_folder
 
 # Fields that the tariff feed began to send later, under the columns that they are stored in.
@@ -100,3 +103,37 @@ def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each feed really sends, which shows columns that the store should add."""
     return landing.field_inventory(landing.open_documents(deliveries(spark, data_dir)))
+
+
+def scan_carpark_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the three car park feeds as they were sent, for every class of vehicle."""
+    fields = ("sent.* EXCEPT (geometries)", "get(sent.geometries, 0) AS first_geometry")
+    feeds = ("availability", "tariffs", "season_tariffs")
+    scans = (_as_sent(spark, data_dir, feed, *fields) for feed in feeds)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+
+def scan_rainfall_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rain readings as they were sent, including those without a station."""
+    return _as_sent(spark, data_dir, "rainfall", "sent.*")
+
+
+def scan_attraction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attraction search hits as they were sent, with their blanks and zeros."""
+    fields = ("sent.* EXCEPT (location, address)", "sent.location.*", "sent.address.*")
+    return _as_sent(spark, data_dir, "attractions", *fields)
+
+
+def scan_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic incidents as they were sent, with their whole messages."""
+    return _as_sent(spark, data_dir, "incidents", "sent.*")
+
+
+def scan_holiday_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of all holiday records, under the names that they were sent with."""
+    return _as_sent(spark, data_dir, "holidays", "explode(sent) AS (field, value)")
+
+
+def _as_sent(spark: SparkSession, data_dir: str, feed: str, *fields: str) -> DataFrame:
+    documents = landing.open_documents(deliveries(spark, data_dir), [feed])
+    return FEEDS[feed].as_sent(documents).selectExpr("feed", "poll_id", "pos", *fields)

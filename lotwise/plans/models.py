@@ -53,22 +53,33 @@ def fit_model_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model after it has learned the following week."""
-    return _updated(Store(spark, data_dir))
+    return _terms_after(spark, _update(Store(spark, data_dir)))
 
 
 def backfill_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model after it has learned a range of days that was chosen by hand."""
-    return _updated(Store(spark, data_dir), **BACKFILL_DAYS)
+    return _terms_after(spark, _update(Store(spark, data_dir), **BACKFILL_DAYS))
 
 
 def update_model_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trained model after one gradient pass over the following week, a step for each day."""
-    return _updated(Store(spark, data_dir), favour_recent=True)
+    """The trained model after one gradient pass over the following week, a step for each day.
 
+    It comes with the mean squared error on that week before and after the pass.
+    """
+    update = _update(Store(spark, data_dir), favour_recent=True)
+    errors = {
+        "error_before": F.lit(update.error_before).cast("double"),
+        "error_after": F.lit(update.error_after).cast("double"),
+    }
+    return _terms_after(spark, update).withColumns(errors)
 
-def _updated(store: Store, **options) -> DataFrame:
-    saved, status = training.update(store, UPDATE_DATE, trained_registry(store), **options)
-    return training.model_terms(store.spark, saved).withColumn("status", F.lit(status))
+
+def _update(store: Store, **options) -> training.Update:
+    return training.update(store, UPDATE_DATE, trained_registry(store), **options)
+
+
+def _terms_after(spark: SparkSession, update: training.Update) -> DataFrame:
+    return training.model_terms(spark, update.saved).withColumn("status", F.lit(update.status))
 
 
 def predict_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +95,13 @@ def holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_errors_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those errors for each region and hour of the day."""
-    return evaluation.errors_by_region(training.holdout_predictions(Store(spark, data_dir), RUN_DATE))
+    scored = training.holdout_predictions(Store(spark, data_dir), RUN_DATE)
+    return evaluation.errors_by_region(scored)
+
+
+def holdout_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout errors of plain averages, which a useful model has to beat."""
+    return training.holdout_baselines(Store(spark, data_dir), RUN_DATE)
 
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import occupancy, sketches
-from lotwise.operators.features import enrich, labelled_observations
+from lotwise.operators.features import enrich, labelled_observations, sized_observations
 from lotwise.plans import table
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.store import Store
@@ -31,6 +31,18 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.reporting_gaps(table(spark, data_dir, "availability"))
 
 
+def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of six or more snapshots in which a site's count of free lots didn't move."""
+    return occupancy.stuck_counters(table(spark, data_dir, "availability"))
+
+
+def capacity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites whose counts contradict the capacity that their labels rest on."""
+    store = Store(spark, data_dir)
+    sized = sized_observations(store.read("availability"), store.read("tariffs"))
+    return occupancy.capacity_conflicts(sized)
+
+
 def approx_utilisation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of low, typical and peak utilisation for each region and hour."""
     return sketches.utilisation_quantiles(_labelled(Store(spark, data_dir)))

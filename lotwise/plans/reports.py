@@ -24,6 +24,12 @@ def site_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.site_maxima(store.read("availability"), store.read("tariffs"))
 
 
+def utilisation_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full every site with a positive capacity was at its emptiest, in percent."""
+    store = Store(spark, data_dir)
+    return rankings.site_utilisation(store.read("availability"), store.read("tariffs"))
+
+
 def top_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sites with the most free lots ever observed."""
     return Dashboard(Store(spark, data_dir)).top_available()

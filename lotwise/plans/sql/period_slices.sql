@@ -3,8 +3,9 @@ WITH periods(period_name, starts, ends) AS (
            ('update', TIMESTAMP '2025-04-22', TIMESTAMP '2025-04-29'),
            ('holdout', TIMESTAMP '2025-04-22', TIMESTAMP '2025-04-25')
 ), slices AS (
-    SELECT *, unnest(['availability', 'tariffs', 'rainfall', 'attractions', 'incidents', 'holidays'])
-                  AS table_name
+    SELECT *,
+           unnest(['availability', 'tariffs', 'rainfall', 'attractions', 'incidents', 'holidays'])
+               AS table_name
     FROM periods
 ), inputs(source, time) AS (
     SELECT 'availability', observed_at FROM availability WHERE lot_type = 'C'

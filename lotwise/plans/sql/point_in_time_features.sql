@@ -1,4 +1,5 @@
-WITH seen AS $usable_observations, context(kind, latitude, longitude, time, hours, polled_at, amount) AS (
+WITH seen AS $usable_observations,
+context(kind, latitude, longitude, time, hours, polled_at, amount) AS (
     SELECT 'incident', latitude, longitude, incident_time, 3, ingested_at, NULL FROM incidents
     UNION ALL
     SELECT 'attraction', latitude, longitude, seen_at, 8, ingested_at, NULL FROM attractions

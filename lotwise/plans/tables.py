@@ -11,7 +11,7 @@ from lotwise.operators import audit, cleaning
 from lotwise.periods import holdout_period, training_period, update_period
 from lotwise.plans.models import RUN_DATE, UPDATE_DATE
 from lotwise.sources.inputs import feature_inputs
-from lotwise.sources.schemas import TABLES
+from lotwise.sources.schemas import EVENT_TIME, TABLES
 from lotwise.sources.store import Store
 
 DAILY_OVERVIEW = """
@@ -58,3 +58,8 @@ def clean_feature_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and missing values for every column of the seven stored tables."""
     return audit.null_counts(Store(spark, data_dir).read_all(TABLES))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the fact the rows of each time series were loaded."""
+    return audit.lateness(Store(spark, data_dir).read_all(EVENT_TIME))

@@ -193,10 +193,16 @@ class Feed:
     """
 
     name: str
+    record_schema: str
     curate: Callable[[DataFrame], DataFrame]
     split: Callable[[DataFrame], DataFrame] = landing.records
     place: tuple[str, ...] = ("pos",)
 
+    def as_sent(self, documents: DataFrame) -> DataFrame:
+        """Every record of this feed with its declared fields in `sent`, unfiltered and untyped."""
+        records = landing.records(documents.where(F.col("feed") == self.name))
+        return _parse(records, self.record_schema).drop("record")
+
     def rows(
         self,
         documents: DataFrame,
@@ -225,12 +231,18 @@ class Feed:
 FEEDS = {
     feed.name: feed
     for feed in (
-        Feed("availability", curate_availability),
-        Feed("tariffs", curate_tariffs),
-        Feed("season_tariffs", curate_season_tariffs),
-        Feed("rainfall", curate_rainfall, station_readings, ("station_pos", "reading_pos")),
-        Feed("attractions", curate_attractions),
-        Feed("incidents", curate_incidents),
-        Feed("holidays", curate_holidays),
+        Feed("availability", AVAILABILITY_RECORD, curate_availability),
+        Feed("tariffs", TARIFF_RECORD, curate_tariffs),
+        Feed("season_tariffs", SEASON_RECORD, curate_season_tariffs),
+        Feed(
+            "rainfall",
+            READING_RECORD,
+            curate_rainfall,
+            split=station_readings,
+            place=("station_pos", "reading_pos"),
+        ),
+        Feed("attractions", ATTRACTION_RECORD, curate_attractions),
+        Feed("incidents", INCIDENT_RECORD, curate_incidents),
+        Feed("holidays", HOLIDAY_RECORD, curate_holidays),
     )
 }

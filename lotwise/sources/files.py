@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -21,14 +22,10 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
-    @property
-    def parent(self) -> Location:
-        _, path = self._resolve()
-        return Location(self.spark, path.getParent().toString() or ".")
-
-    @property
-    def name(self) -> str:
-        return self.uri.rstrip("/").rpartition("/")[2]
+    def as_pattern(self) -> str:
+        """A glob for just this path. Unlike a path, it lets a stream read a single file."""
+        parent, slash, name = self.uri.rstrip("/").rpartition("/")
+        return f"{parent}{slash}{{{name}}}"
 
     def exists(self) -> bool:
         fs, path = self._resolve()
@@ -67,6 +64,13 @@ class Location:
         finally:
             stream.close()
 
+    def write_parquet(self, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Create this folder of Parquet files, and count the rows as they are written."""
+        seen = Observation()
+        counted = rows.observe(seen, F.expr("count(*) AS n"))
+        counted.write.parquet(self.uri, partitionBy=partition_by)
+        return seen.get["n"]
+
     def publish_as(self, target: Location) -> None:
         """Rename this file or folder, so that readers of `target` see all of it or nothing."""
         fs, path = self._resolve()

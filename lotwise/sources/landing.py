@@ -1,4 +1,4 @@
-"""Landed feed responses: reading them, judging them and finding their records."""
+"""Landed feed responses: reading them, checking them and finding their records."""
 
 from __future__ import annotations
 

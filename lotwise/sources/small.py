@@ -13,4 +13,5 @@ from pyspark.sql.types import StructType
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """Going through Arrow gives a local relation, which needs no Python workers to be read."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)

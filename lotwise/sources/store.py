@@ -15,8 +15,7 @@ from collections.abc import Iterable
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwise.errors import MissingTableError, SchemaConflictError
@@ -25,7 +24,8 @@ from lotwise.sources.files import Location, OwnFolder
 from lotwise.sources.schemas import EVENT_TIME, SCHEMAS
 
 _BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|overwrite)(?:-(\w+))?")
-_SCHEMA_FILE = "_schema.json"
+# The columns and the size of the table after a write. It spares reading every Parquet footer.
+_NOTE = "_table.json"
 _DAY = "event_day"
 
 
@@ -35,6 +35,9 @@ class Batch(NamedTuple):
     label: str | None
     folder: Location
 
+    def note(self) -> dict:
+        return json.loads((self.folder / _NOTE).read_text())
+
 
 class Store:
     """The tables under `root`.
@@ -62,6 +65,10 @@ class Store:
         if missing:
             raise MissingTableError(f"the store {self.root} lacks: {', '.join(missing)}")
 
+    def size(self, name: str) -> int:
+        batches = self.batches(name)
+        return batches[-1].note()["rows"] if batches else self.read(name).count()
+
     def batches(self, name: str) -> list[Batch]:
         """Every write to the table, oldest first."""
         table = self.root / name
@@ -97,7 +104,7 @@ class Store:
         self, name: str, batches: list[Batch], days: Period | Periods | None = None
     ) -> DataFrame:
         """The rows of some of the table's writes."""
-        columns = _merged_schema(batches)
+        columns = StructType.fromJson(batches[-1].note()["columns"])
         stored = StructType(list(columns)).add(_DAY, "date") if days else columns
         rows = (
             self.spark.read.schema(stored)
@@ -118,8 +125,7 @@ class Store:
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(
             recursiveFileLookup=True, maxFilesPerTrigger=max_files
         )
-        # Patterns, unlike plain paths, may name a single file or something that isn't there yet.
-        history = reader.parquet(str(self._history / f"{{{name}.parquet}}"))
+        history = reader.parquet(self._history_of(name).as_pattern())
         return history.unionByName(reader.parquet(str(self.root / name / "batch=*")))
 
     def write(
@@ -139,43 +145,30 @@ class Store:
         if not _BATCH_FOLDER.fullmatch(folder_name):
             raise ValueError(f"a label has only letters, digits and underscores, unlike {label!r}")
         appends = not overwrite and self.exists(name)
-        if appends:
-            _check_types(name, self.read(name).schema, rows.schema)
+        columns = _widened(name, self.read(name).schema, rows.schema) if appends else rows.schema
         if name in EVENT_TIME:
-            rows = rows.withColumn(_DAY, F.col(EVENT_TIME[name]).cast("date"))
-        return publish(rows, self.root / name / folder_name, even_if_empty=not appends)
+            rows = rows.selectExpr("*", f"date({EVENT_TIME[name]}) AS {_DAY}")
+
+        with OwnFolder.under(self.root / name, "_pending") as pending:
+            draft = pending / "rows"
+            written = draft.write_parquet(rows, _DAY if name in EVENT_TIME else None)
+            if written or not appends:
+                size = written + (self.size(name) if appends else 0)
+                note = {"columns": columns.jsonValue(), "rows": size}
+                (draft / _NOTE).write_text(json.dumps(note))
+                draft.publish_as(self.root / name / folder_name)
+        return written
 
     def _history_of(self, name: str) -> Location:
         return self._history / f"{name}.parquet"
 
 
-def publish(rows: DataFrame, target: Location, even_if_empty: bool = False) -> int:
-    """Write `rows` as a new Parquet folder that appears whole or not at all, and count them."""
-    seen = Observation()
-    writer = rows.observe(seen, F.count("*").alias("rows")).write
-    with OwnFolder.under(target.parent, "_pending") as pending:
-        draft = pending / "rows"
-        writer.parquet(str(draft), partitionBy=_DAY if _DAY in rows.columns else None)
-        written = seen.get["rows"]
-        if written or even_if_empty:
-            (draft / _SCHEMA_FILE).write_text(rows.drop(_DAY).schema.json())
-            draft.publish_as(target)
-    return written
-
-
-def _merged_schema(batches: list[Batch]) -> StructType:
-    """One small file for each write spares reading the footer of every Parquet file."""
-    fields = {}
-    for batch in batches:
-        for field in StructType.fromJson(json.loads((batch.folder / _SCHEMA_FILE).read_text())):
-            fields.setdefault(field.name.lower(), field)
-    return StructType(list(fields.values()))
-
-
-def _check_types(name: str, stored: StructType, incoming: StructType) -> None:
-    types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+def _widened(name: str, stored: StructType, incoming: StructType) -> StructType:
+    """The stored columns followed by the new ones. A known column must keep its type."""
+    fields = {field.name.lower(): field for field in stored}
     for field in incoming:
+        old = fields.setdefault(field.name.lower(), field).dataType.simpleString()
         new = field.dataType.simpleString()
-        old = types.get(field.name.lower(), new)
         if old != new:
             raise SchemaConflictError(f"{name}.{field.name} is {old}; the new rows have {new}")
+    return StructType(list(fields.values()))

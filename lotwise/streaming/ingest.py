@@ -22,13 +22,11 @@ def start_ingest(
     If a table can't be written the stream stops, so that its batch is tried again.
     """
     source = Location(store.spark, str(landing_path))
-    if source.is_file():
-        source = source.parent / f"{{{source.name}}}"
     deliveries = (
         store.spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", pace.max_files)
         .format(file_format)
-        .load(str(source))
+        .load(source.as_pattern() if source.is_file() else str(source))
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -37,7 +37,7 @@ def start_scoring(store: Store, registry: ModelRegistry, pace: Pace = CATCH_UP)
     """
     model = registry.load().model
     store.require(FEATURE_INPUTS)
-    past_positions = materialise(
+    positions = materialise(
         gauge_positions(store.read("rainfall")).selectExpr(
             "station_id", *POSITION, "first_read_at AS read_at"
         )
@@ -48,9 +48,10 @@ def start_scoring(store: Store, registry: ModelRegistry, pace: Pace = CATCH_UP)
         if not days:
             return
         tables = feature_inputs(store, Periods.of(days)) | {"availability": batch}
-        tables["rainfall"] = tables["rainfall"].unionByName(past_positions, allowMissingColumns=True)
+        tables["rainfall"] = tables["rainfall"].unionByName(positions, allowMissingColumns=True)
         scored = model.score(model_rows(enrich(tables), model.usual_rate))
-        store.write(SCORES, scored.select(*IDENTITY, LABEL, "prediction"), label=f"stream_{batch_id}")
+        scores = scored.select(*IDENTITY, LABEL, "prediction")
+        store.write(SCORES, scores, label=f"stream_{batch_id}")
 
     return start(_observations(store, pace), score, store.root, SCORES, pace, reused=True)
 
@@ -106,7 +107,8 @@ def _weekly_summaries(batch: DataFrame, store: Store, saved: SavedModel) -> dict
         return Period(origin + number * WEEK, origin + (number + 1) * WEEK)
 
     tables = feature_inputs(store, Periods.of(week((day.start - origin) // WEEK) for day in days))
-    tables["availability"] = batch.withColumn("week", F.expr(time_bucket("observed_at", WEEK, origin)))
+    own_week = time_bucket("observed_at", WEEK, origin)
+    tables["availability"] = batch.selectExpr("*", f"{own_week} AS week")
     tables["rainfall"] = _in_each_week(tables["rainfall"], origin)
     summaries = summarise_by(enrich(tables, scope=["week"]), F.col("week"))
     return {week(number): summary for number, summary in summaries.items()}

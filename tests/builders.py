@@ -91,7 +91,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for _ in range(count)
         ]
 
-    codes = ["KERB"] * 8 + ["", "a", "A", "A ", "É", "😀", "￿", *(f"S{i}" for i in range(9))]
+    codes = ["KERB"] * 8 + ["", "a", "A", "A ", "É", "😀", "\uffff", *(f"S{i}" for i in range(9))]
     spots = places(22) + [{"latitude": 1.4, "longitude": 103.95}]
     impossible = [{"latitude": 103.83, "longitude": 1.3}, {"latitude": 0.0, "longitude": 0.0}]
     days = [date(2024, 12, 30), *(date(2025, 1, 1) + timedelta(11 * i) for i in range(10))]
@@ -102,9 +102,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         for day in days
         for minute in (0, 150, *rng.sample([420, 719, 1020, 1350, 1439], 2))
     )
-    edges = [
-        timedelta(hours=hours, microseconds=off) for hours in (-8, -3, -1, 0, 1) for off in (-1, 0, 1)
-    ]
+    edges = [timedelta(hours=h, microseconds=us) for h in (-8, -3, -1, 0, 1) for us in (-1, 0, 1)]
     limits = ["07.00 AM", "7:00 am", "05.00 PM", "10.30 PM", "12.00 AM", "12:0  PM", "13:00 PM"]
     units = ["30 mins", "30 mins", " 60  mins", "7.5", "0 mins", "30mins", "per entry"]
     list_polls = [polls[0], polls[20], polls[41], polls[60]]
@@ -112,7 +110,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def event(column: str, among: list[dict]) -> dict:
         poll = pick(polls)
-        return {column: poll + pick(edges), "ingested_at": pick([poll, poll, polls[-1]]), **pick(among)}
+        times = {column: poll + pick(edges), "ingested_at": pick([poll, poll, polls[-1]])}
+        return times | pick(among)
 
     def listing() -> dict:
         return {

@@ -51,6 +51,14 @@ def verdict(document: dict) -> str:
     return "no_list" if records is None else "ok" if records else "empty"
 
 
+def region(latitude: float | None, longitude: float | None) -> str:
+    if latitude is None or longitude <= 103.825:
+        return "West"
+    if 1.27 <= latitude <= 1.356:
+        return "East" if longitude > 103.9 else "West"
+    return "North" if latitude > 1.356 else "South"
+
+
 def rows_of(document: dict) -> Iterator[dict]:
     """The stored rows. Car park rows have their map `metres` in place of a position."""
     for pos, record in enumerate(record_list(document) or []):
@@ -69,7 +77,8 @@ def _price(value) -> float | None:
 
 
 def _metres(record: dict) -> tuple | None:
-    parts = [_number(part) for part in (dig(record, "geometries", 0, "coordinates") or "").split(",")]
+    coordinates = dig(record, "geometries", 0, "coordinates") or ""
+    parts = [_number(part) for part in coordinates.split(",")]
     return tuple(parts) if len(parts) == 2 and None not in parts else None
 
 

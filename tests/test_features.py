@@ -137,7 +137,11 @@ def test_live_features_use_only_what_had_been_polled(spark):
         availability=[{"observed_at": NOON + hours * HOUR} for hours in (-1, 0, 1, 2)],
         incidents=[later],
         rainfall=[{}, {"rainfall_amount": 3.0, "station_id": None, **later}],
-        tariffs=[{}, {"weekday_rate": 1.0, **later}, {"end_time": "", "ingested_at": NOON + 2 * HOUR}],
+        tariffs=[
+            {},
+            {"weekday_rate": 1.0, **later},
+            {"end_time": "", "ingested_at": NOON + 2 * HOUR},
+        ],
     )
     known = point_in_time_features(tables).selectExpr(
         "row_ord", "struct(is_traffic, rainfall, parking_rate) AS known"

@@ -156,7 +156,9 @@ def test_unproject_gives_both_coordinates_or_neither(spark):
 )
 def test_distances_are_right_to_a_tenth_of_a_millimetre(spark, earth, distance):
     starts = [(1.3, 103.8), (-45.0, 179.995), (78.0, -20.0)]
-    ends = [(lat + 0.018 * math.cos(lat), lon + 0.018 * math.sin(lat) + 0.02) for lat, lon in starts]
+    ends = [
+        (lat + 0.018 * math.cos(lat), lon + 0.018 * math.sin(lat) + 0.02) for lat, lon in starts
+    ]
 
     def points(positions, alias):
         rows = [dict(id=i, latitude=lat, longitude=lon) for i, (lat, lon) in enumerate(positions)]
@@ -165,6 +167,7 @@ def test_distances_are_right_to_a_tenth_of_a_millimetre(spark, earth, distance):
 
     pairs = points(starts, "a").join(points(ends, "b"), "id").orderBy("id")
     measures = (geodesy.surface_m(geodesy.squared_chord("a", "b")), geodesy.haversine_m("a", "b"))
-    for (by_chord, by_haversine), start, end in zip(pairs.select(*measures).collect(), starts, ends):
+    measured = pairs.select(*measures).collect()
+    for (by_chord, by_haversine), start, end in zip(measured, starts, ends):
         assert by_chord == pytest.approx(distance(start, end), abs=1e-4)
         assert by_haversine == pytest.approx(great_circle_m(start, end), abs=1e-4)

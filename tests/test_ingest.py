@@ -43,7 +43,10 @@ ODD_DELIVERIES = [
         15,
         "rainfall",
         {
-            "items": [{"readings": READINGS, "timestamp": "2025-03-08T18:30:00Z"}, {"readings": []}],
+            "items": [
+                {"readings": READINGS, "timestamp": "2025-03-08T18:30:00Z"},
+                {"readings": []},
+            ],
             "metadata": {"stations": STATIONS},
         },
     ),
@@ -90,7 +93,8 @@ def test_feed_is_loaded_by_its_rules(spark, landed, landing_dir, feed):
     for got, wanted in zip(sorted(actual, key=place), sorted(expected, key=place), strict=True):
         if "metres" in wanted:
             position, metres = (got.pop("latitude"), got.pop("longitude")), wanted.pop("metres")
-            assert got.pop("region", "West") in ("North", "South", "East", "West")
+            if feed != "season_tariffs":
+                assert got.pop("region") == plain_feeds.region(*position)
             if metres:
                 assert to_map_grid(*position) == pytest.approx(metres, abs=1e-4)
             else:
@@ -143,6 +147,31 @@ def test_every_document_gets_a_verdict(spark, landed, landing_dir, store):
     assert {r.poll_id: (r.verdict, r.body) for r in store.read(QUARANTINE).collect()} == failed
 
 
+@pytest.mark.parametrize(
+    ("query", "names", "field"),
+    [
+        (feeds.scan_carpark_feeds, ("availability", "tariffs", "season_tariffs"), "vehCat"),
+        (feeds.scan_rainfall_feed, ("rainfall",), "station_id"),
+        (feeds.scan_attraction_feed, ("attractions",), "name"),
+        (feeds.scan_incident_feed, ("incidents",), "Message"),
+    ],
+)
+def test_scans_give_every_record_as_sent(spark, landed, landing_dir, query, names, field):
+    expected = [
+        (document["poll_id"], pos, plain_feeds.dig(record, field))
+        for name in names
+        for document in documents(landed, name)
+        for pos, record in enumerate(plain_feeds.record_list(document) or [])
+    ]
+    scanned = query(spark, landing_dir).collect()
+    assert Counter((row.poll_id, row.pos, row[field]) for row in scanned) == Counter(expected)
+
+
+def test_holiday_fields_keep_their_spelling(spark, landing_dir):
+    scanned = feeds.scan_holiday_feeds(spark, landing_dir).where("poll_id = 19").collect()
+    assert [(row.field, row.value) for row in scanned] == [("DaTe", None), ("date", "2025-01-01")]
+
+
 def test_field_inventory(spark, landed, landing_dir):
     sightings = {}
     for document in (d for d in documents(landed) if d["feed"] in TABLES):
@@ -188,7 +217,8 @@ def files_of(store: Store) -> set[Path]:
 
 
 def test_a_rerun_loads_only_what_is_missing(spark, tmp_path):
-    history = write_tables(tmp_path / "history", availability=[{"row_ord": 40, "carpark_no": "old"}])
+    old = {"row_ord": 40, "carpark_no": "old"}
+    history = write_tables(tmp_path / "history", availability=[old])
     store = Store(spark, str(tmp_path / "store"), history)
     first = [poll(9, "c", "d"), poll(2, "a", "b"), delivery(3, "availability", None)]
 
@@ -202,7 +232,8 @@ def test_a_rerun_loads_only_what_is_missing(spark, tmp_path):
     assert files_of(store) == before
 
     outcome = load("later", [poll(9, "c", "d"), poll(5, "e", hours=30)])
-    assert (outcome.documents, outcome.rejected, len(outcome.sample)) == (4, 1, 5)
+    assert (outcome.documents, outcome.rejected, outcome.rows_loaded) == (4, 1, 6)
+    assert [row.carpark_no for row in outcome.sample] == ["e"]
     stored = store.read("availability").orderBy("row_ord").collect()
     assert [row.carpark_no for row in stored] == ["old", "a", "b", "c", "d", "e"]
     assert len({row.row_ord for row in stored}) == 6

@@ -56,7 +56,7 @@ def test_training_on_feeds_equals_training_on_their_stored_rows(spark, data_dir,
 
 
 def test_constant_features_get_scale_one_and_no_weight(spark, tmp_path):
-    seen = [{"observed_at": NOON.replace(hour=i % 24), "lots_available": i % 24} for i in range(999)]
+    seen = [{"observed_at": NOON.replace(hour=h), "lots_available": h} for h in range(24)] * 41
     folder = write_tables(tmp_path, availability=seen, tariffs=[{"weekday_rate": 0.35}])
 
     hour, *constant, _ = models.train_job(spark, folder).collect()
@@ -143,7 +143,8 @@ def test_backtest_scores_each_week_with_the_weeks_before(spark, odd_dir, whole):
     assert [row.week_start for row in results] == sorted(set(weeks))[1:]
     for week, *got in results:
         before, during = whole[weeks < week], whole[weeks == week]
-        assert got == pytest.approx([len(before), len(during), *metrics(PlainModel(before), during)])
+        errors = metrics(PlainModel(before), during)
+        assert got == pytest.approx([len(before), len(during), *errors])
 
 
 def test_each_region_gets_its_own_model(spark, odd_dir, whole):

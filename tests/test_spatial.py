@@ -66,10 +66,12 @@ def test_clusters_follow_chains_of_any_length(spark):
     while unvisited:
         members = [unvisited.pop()]
         for member in members:
-            linked = {i for i in unvisited if great_circle_m(positions[member], positions[i]) <= 250}
+            here = positions[member]
+            linked = {i for i in unvisited if great_circle_m(here, positions[i]) <= 250}
             unvisited -= linked
             members += linked
-        expected |= dict.fromkeys(members, (f"{min(members):04d}", len(members), 100 * len(members)))
+        cluster = (f"{min(members):04d}", len(members), 100 * len(members))
+        expected |= dict.fromkeys(members, cluster)
 
     found = walking_clusters(sites_at(spark, positions)).collect()
     assert {int(row[0]): tuple(row[1:]) for row in found} == expected

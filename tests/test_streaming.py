@@ -1,6 +1,7 @@
 """Streams end where the batch result is, whatever the arrival order, batches and restarts."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -68,7 +69,8 @@ def test_alerts_whichever_side_comes_first(spark, tmp_path, odd_dir):
 
 
 def test_scores_do_not_depend_on_the_batch(spark, tmp_path, odd_dir, trained):
-    store = arrive_in_two_parts(spark, tmp_path, ["availability"], lambda s: start_scoring(s, trained))
+    start = partial(start_scoring, registry=trained)
+    store = arrive_in_two_parts(spark, tmp_path, ["availability"], start)
 
     model, rows = PlainModel(matrix_of(odd_dir, TRAINING)), matrix_of(odd_dir)
     rows.loc[rows["imputed"], "parking_rate"] = model.centre[-1]
@@ -80,7 +82,8 @@ def test_scores_do_not_depend_on_the_batch(spark, tmp_path, odd_dir, trained):
 
 def test_learning_equals_weekly_updates(spark, tmp_path, odd_dir, trained):
     training.update(Store(spark, odd_dir), UPDATE_DATE + 2 * WEEK, trained)
-    store = arrive_in_two_parts(spark, tmp_path, ["availability"], lambda s: start_learning(s, trained))
+    start = partial(start_learning, registry=trained)
+    store = arrive_in_two_parts(spark, tmp_path, ["availability"], start)
 
     history = matrix_of(odd_dir, TRAINING)
     starts = [TRAINING.end + number * WEEK for number in range(4)]
