@@ -1,8 +1,9 @@
-"""Typed values from the loosely written text of the feeds. Bad text gives null, never an error."""
+"""Typed values from the loosely written text of the feeds. Bad text gives null, never an error.
 
-from __future__ import annotations
+Arguments are column names or other SQL expressions.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,73 +19,74 @@ _CLOCK = r"^(?:0?[1-9]|1[0-2])[.:][0-5]?\d +[AaPp][Mm]\z"
 _TRAFFIC_MESSAGE = r"^\((\d+)/(\d+)\)(\d\d):(\d\d) ([^\n]+)"
 
 
-def number(text: Column) -> Column:
+def number(text: str) -> Column:
     """The finite number that the text spells."""
-    return _matched_number(text, _NUMBER)
+    return F.expr(_number(text))
 
 
-def _matched_number(text: Column | str, pattern: str) -> Column:
-    value = F.regexp_substr(text, F.lit(pattern)).cast("double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+def nonzero_number(text: str) -> Column:
+    """The number, for feeds that send 0 for unknown."""
+    return F.expr(f"nullifzero({_number(text)})")
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str, otherwise: int | None = None) -> Column:
     """The number truncated toward zero. Integers keep all their digits."""
-    truncated = F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
-    return F.when(text.rlike(_NUMBER), truncated)
+    truncated = f"coalesce(try_cast({text} AS bigint), try_cast(double({text}) AS bigint))"
+    value = f"if({text} RLIKE r'{_NUMBER}', {truncated}, NULL)"
+    return F.expr(value if otherwise is None else f"coalesce({value}, {otherwise})")
 
 
-def count_or_zero(text: Column) -> Column:
-    return F.coalesce(whole_number(text), F.lit(0))
-
-
-def money(text: Column) -> Column:
+def money(text: str) -> Column:
     """A price such as '$1.20'. The feeds leave the amount out where parking is free."""
-    amount = F.trim(F.translate(text, "$", ""))
-    return F.when(amount == "", 0.0).otherwise(number(amount))
-
+    amount = f"trim(replace({text}, '$'))"
+    return F.expr(f"if({amount} = '', 0, {_number(amount)})")
 
-def blank_to_null(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
 
-
-def nonzero_number(text: Column) -> Column:
-    """The number, for feeds that send 0 for unknown."""
-    return F.nullifzero(number(text))
+def blank_to_null(text: str) -> Column:
+    return F.expr(f"nullif({text}, '')")
 
 
-def calendar_date(text: Column) -> Column:
+def calendar_date(text: str) -> Column:
     """A date written yyyy-MM-dd."""
-    return F.when(text.rlike(_CALENDAR_DATE), text.try_cast("date"))
+    return F.expr(f"try_cast(regexp_substr({text}, r'{_CALENDAR_DATE}') AS date)")
 
 
-def clock_seconds(column: str) -> Column:
+def clock_seconds(text: str) -> Column:
     """A twelve-hour clock text as seconds after midnight."""
-    clock = f"replace(substring_index({column}, ' ', 1), '.', ':')"
-    hour, minute = (f"int(substring_index({clock}, ':', {end}))" for end in (1, -1))
-    afternoon = f"if(substr({column}, -2, 1) IN ('P', 'p'), 12, 0)"
+    clock = f"replace(substring_index({text}, ' ', 1), '.', ':')"
+    hour, minute = (f"try_cast(substring_index({clock}, ':', {end}) AS int)" for end in (1, -1))
+    afternoon = f"if(substr({text}, -2, 1) IN ('P', 'p'), 12, 0)"
     seconds = f"({hour} % 12 + {afternoon}) * 3600 + {minute} * 60"
-    return F.expr(f"if({column} RLIKE r'{_CLOCK}', {seconds}, NULL)")
+    return F.expr(f"if({text} RLIKE r'{_CLOCK}', {seconds}, NULL)")
 
 
-def billing_minutes(column: str) -> Column:
+def billing_minutes(text: str) -> Column:
     """The minutes of a billing unit: its first word, so '30 mins' is 30 and '30mins' is null."""
-    return _matched_number(column, _FIRST_WORD_NUMBER)
+    return F.expr(_number(text, _FIRST_WORD_NUMBER))
 
 
-def hourly_rate(rate: Column, minutes: Column) -> Column:
+def hourly_rate(rate: str, minutes: str) -> Column:
     """A price per billing unit as a price per hour; null for a unit of no length."""
-    return F.try_divide(rate * 60, minutes)
+    return F.expr(f"try_divide({rate} * 60, {minutes})")
 
 
-def message_time(message: Column, year: Column) -> Column:
+def message_time(message: str, year: str) -> Column:
     """When a traffic message says its incident began. Messages name no year."""
     day, month, hour, minute = (
-        F.regexp_extract(message, _TRAFFIC_MESSAGE, group).try_cast("int") for group in (1, 2, 3, 4)
+        f"try_cast({_message_part(message, group)} AS int)" for group in (1, 2, 3, 4)
     )
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return F.expr(f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0)")
 
 
-def message_description(message: Column) -> Column:
+def message_description(message: str) -> Column:
     """The line after a traffic message's time, or the whole message if it has no time."""
-    return F.coalesce(blank_to_null(F.regexp_extract(message, _TRAFFIC_MESSAGE, 5)), message)
+    return F.expr(f"coalesce({_message_part(message, 5)}, {message})")
+
+
+def _number(text: str, pattern: str = _NUMBER) -> str:
+    value = f"double(regexp_substr({text}, r'{pattern}'))"
+    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+
+
+def _message_part(message: str, group: int) -> str:
+    return f"nullif(regexp_extract({message}, r'{_TRAFFIC_MESSAGE}', {group}), '')"

@@ -38,14 +38,13 @@ def time_bucket(moment: str, width: timedelta, origin: datetime = EPOCH) -> str:
     return f"floor(bigint({moment} - {local_time(origin)}) / {width.total_seconds()}D)"
 
 
-def localise(text: Column, zone: str = LOCAL_ZONE) -> Column:
+def localise(text: str, zone: str = LOCAL_ZONE) -> Column:
     """ISO 8601 text as local time: converted if it names a zone, null if unreadable."""
-    clock, stated_zone = (F.regexp_extract(F.trim(text), _ISO_8601, group) for group in (1, 2))
-    return F.convert_timezone(
-        F.when(stated_zone != "", stated_zone).otherwise(zone),
-        F.lit(zone),
-        clock.try_cast("timestamp_ntz"),
+    clock, stated_zone = (
+        f"nullif(regexp_extract(trim({text}), r'{_ISO_8601}', {group}), '')" for group in (1, 2)
     )
+    moment = f"try_cast({clock} AS timestamp_ntz)"
+    return F.expr(f"convert_timezone(coalesce({stated_zone}, '{zone}'), '{zone}', {moment})")
 
 
 def second_of_day(column: str) -> Column:

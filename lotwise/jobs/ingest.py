@@ -15,7 +15,7 @@ from lotwise.parallel import side_by_side
 from lotwise.sources import landing
 from lotwise.sources.feeds import FEEDS
 from lotwise.sources.schemas import TABLES
-from lotwise.sources.scratch import cached, materialise
+from lotwise.sources.scratch import materialise, staged
 from lotwise.sources.small import small_table
 from lotwise.sources.store import Store
 
@@ -56,7 +56,7 @@ def load_feeds(
     unknown = [feed for feed in feeds if feed not in FEEDS]
     if unknown:
         raise ValueError(f"unknown feeds: {', '.join(unknown)}")
-    with cached(landing.open_documents(deliveries, feeds)) as documents:
+    with staged(landing.open_documents(deliveries, feeds), "feed") as documents:
         tallies = {tally.feed: tally for tally in _tally(documents).collect()}
         loads = [
             partial(
@@ -75,7 +75,7 @@ def load_feeds(
 
 def validate_feeds(deliveries: DataFrame, store: Store) -> DataFrame:
     """A verdict on every document, without loading any. The failed ones are set aside."""
-    with cached(landing.open_documents(deliveries)) as documents:
+    with staged(landing.open_documents(deliveries), "verdict") as documents:
         _set_aside(documents, store)
         return materialise(landing.verdicts(documents))
 

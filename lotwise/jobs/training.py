@@ -31,7 +31,7 @@ from lotwise.periods import Period, days_in, holdout_period, training_period, up
 from lotwise.sources.feeds import FEEDS
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.landing import open_documents
-from lotwise.sources.scratch import cached, materialise
+from lotwise.sources.scratch import materialise, staged
 from lotwise.sources.small import small_table
 from lotwise.sources.store import Store
 
@@ -66,7 +66,7 @@ def train_from_feeds(
     def curated(name: str) -> DataFrame:
         return materialise(FEEDS[name].rows(documents))
 
-    with cached(open_documents(deliveries, FEATURE_INPUTS)) as documents:
+    with staged(open_documents(deliveries, FEATURE_INPUTS), "feed") as documents:
         loads = [partial(curated, name) for name in FEATURE_INPUTS]
         tables = dict(zip(FEATURE_INPUTS, side_by_side(deliveries.sparkSession, loads)))
     days = days_in(tables["availability"], "observed_at")

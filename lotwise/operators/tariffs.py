@@ -38,7 +38,7 @@ def with_hourly_rates(tariffs: DataFrame) -> DataFrame:
         "satday_minutes": billing_minutes("satday_min"),
     }
     hourly = {
-        f"{day}_hourly": hourly_rate(F.col(f"{day}_rate"), F.col(f"{day}_minutes"))
+        f"{day}_hourly": hourly_rate(f"{day}_rate", f"{day}_minutes")
         for day in ("weekday", "satday")
     }
     return tariffs.withColumns(parsed).withColumns(hourly)

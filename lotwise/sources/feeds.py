@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions import text
@@ -45,7 +45,7 @@ def curate_availability(records: DataFrame) -> DataFrame:
     columns = {
         "carpark_no": F.col("sent.carparkNo"),
         "lot_type": F.col("sent.lotType"),
-        "lots_available": text.whole_number(F.col("sent.lotsAvailable")),
+        "lots_available": text.whole_number("sent.lotsAvailable"),
     }
     snapshot = {
         "observed_at": whole_second("ingested_at"),
@@ -62,12 +62,12 @@ def curate_tariffs(records: DataFrame) -> DataFrame:
     columns = {
         "start_time": F.col("sent.startTime"),
         "end_time": F.col("sent.endTime"),
-        "weekday_rate": text.money(F.col("sent.weekdayRate")),
+        "weekday_rate": text.money("sent.weekdayRate"),
         "weekday_min": F.col("sent.weekdayMin"),
-        "satday_rate": text.money(F.col("sent.satdayRate")),
+        "satday_rate": text.money("sent.satdayRate"),
         "satday_min": F.col("sent.satdayMin"),
-        "sun_ph_rate": text.money(F.col("sent.sunPHRate")),
-        "park_capacity": text.count_or_zero(F.col("sent.parkCapacity")),
+        "sun_ph_rate": text.money("sent.sunPHRate"),
+        "park_capacity": text.whole_number("sent.parkCapacity", otherwise=0),
     }
     bands = _car_offers(records, TARIFF_RECORD).withColumns(columns)
     return _with_position(bands).withColumn("region", stored_region()).drop("sent")
@@ -75,7 +75,7 @@ def curate_tariffs(records: DataFrame) -> DataFrame:
 
 def curate_season_tariffs(records: DataFrame) -> DataFrame:
     """Monthly offers for cars."""
-    monthly_rate = text.count_or_zero(F.col("sent.monthlyRate"))
+    monthly_rate = text.whole_number("sent.monthlyRate", otherwise=0)
     offers = _car_offers(records, SEASON_RECORD).withColumn("monthly_rate", monthly_rate)
     return _with_position(offers).drop("sent")
 
@@ -90,7 +90,7 @@ def station_readings(documents: DataFrame) -> DataFrame:
             "header.metadata.*",
             "from_json(get(header.items, 0), 'timestamp STRING').timestamp AS read_at",
         )
-        .withColumn("read_at", localise(F.col("read_at")))
+        .withColumn("read_at", localise("read_at"))
         .selectExpr("* EXCEPT (stations)", "posexplode(stations) AS (station_pos, record)")
         .transform(_parse, STATION_RECORD)
         .selectExpr("* EXCEPT (record, sent)", "sent.id AS station_id", "sent AS station")
@@ -105,9 +105,9 @@ def curate_rainfall(pairs: DataFrame) -> DataFrame:
     """Readings with the name and position of their gauge."""
     columns = {
         "station_name": F.col("station.name"),
-        "latitude": text.number(F.col("station.location.latitude")),
-        "longitude": text.number(F.col("station.location.longitude")),
-        "rainfall_amount": text.number(F.col("value")),
+        "latitude": text.number("station.location.latitude"),
+        "longitude": text.number("station.location.longitude"),
+        "rainfall_amount": text.number("value"),
     }
     return pairs.withColumns(columns).drop("station", "value")
 
@@ -115,18 +115,18 @@ def curate_rainfall(pairs: DataFrame) -> DataFrame:
 def curate_attractions(records: DataFrame) -> DataFrame:
     """Search hits. This feed sends empty text and 0 for what it doesn't know."""
     columns = {
-        "attraction_name": text.blank_to_null(F.col("sent.name")),
-        "attraction_type": text.blank_to_null(F.col("sent.type")),
-        "description": text.blank_to_null(F.col("sent.description")),
-        "latitude": text.nonzero_number(F.col("sent.location.latitude")),
-        "longitude": text.nonzero_number(F.col("sent.location.longitude")),
-        "street": text.blank_to_null(F.col("sent.address.streetName")),
-        "postal_code": text.blank_to_null(F.col("sent.address.postalCode")),
-        "rating": text.nonzero_number(F.col("sent.rating")),
-        "nearest_mrt": text.blank_to_null(F.col("sent.nearestMrtStation")),
-        "admission_info": text.blank_to_null(F.col("sent.admissionInfo")),
-        "ticketed": text.blank_to_null(F.col("sent.ticketed")),
-        "official_website": text.blank_to_null(F.col("sent.officialWebsite")),
+        "attraction_name": text.blank_to_null("sent.name"),
+        "attraction_type": text.blank_to_null("sent.type"),
+        "description": text.blank_to_null("sent.description"),
+        "latitude": text.nonzero_number("sent.location.latitude"),
+        "longitude": text.nonzero_number("sent.location.longitude"),
+        "street": text.blank_to_null("sent.address.streetName"),
+        "postal_code": text.blank_to_null("sent.address.postalCode"),
+        "rating": text.nonzero_number("sent.rating"),
+        "nearest_mrt": text.blank_to_null("sent.nearestMrtStation"),
+        "admission_info": text.blank_to_null("sent.admissionInfo"),
+        "ticketed": text.blank_to_null("sent.ticketed"),
+        "official_website": text.blank_to_null("sent.officialWebsite"),
         "seen_at": F.col("ingested_at"),
     }
     return _parse(records, ATTRACTION_RECORD).withColumns(columns).drop("sent")
@@ -134,13 +134,12 @@ def curate_attractions(records: DataFrame) -> DataFrame:
 
 def curate_incidents(records: DataFrame) -> DataFrame:
     """Road incidents, dated in the year of their poll."""
-    message = F.col("sent.Message")
     columns = {
         "incident_type": F.col("sent.Type"),
-        "latitude": text.number(F.col("sent.Latitude")),
-        "longitude": text.number(F.col("sent.Longitude")),
-        "incident_time": text.message_time(message, F.year("ingested_at")),
-        "incident_description": text.message_description(message),
+        "latitude": text.number("sent.Latitude"),
+        "longitude": text.number("sent.Longitude"),
+        "incident_time": text.message_time("sent.Message", "year(ingested_at)"),
+        "incident_description": text.message_description("sent.Message"),
     }
     return _parse(records, INCIDENT_RECORD).withColumns(columns).drop("sent")
 
@@ -149,7 +148,7 @@ def curate_holidays(records: DataFrame) -> DataFrame:
     """Public holidays. One with an unreadable date stays, with a null date."""
     columns = {
         "holiday_date": text.calendar_date(_value_in_any_case("date")),
-        "holiday_name": _value_in_any_case("holiday"),
+        "holiday_name": F.expr(_value_in_any_case("holiday")),
     }
     return _parse(records, HOLIDAY_RECORD).withColumns(columns).drop("sent")
 
@@ -160,7 +159,7 @@ def _parse(records: DataFrame, schema: str) -> DataFrame:
     It comes from a generator so that it is parsed once: as a plain column, Spark would copy the
     parse into every filter on one of its fields.
     """
-    return records.withColumn("sent", F.explode(F.array(F.from_json("record", schema))))
+    return records.selectExpr("*", f"explode(array(from_json(record, '{schema}'))) AS sent")
 
 
 def _car_offers(records: DataFrame, schema: str) -> DataFrame:
@@ -174,14 +173,14 @@ def _with_position(rows: DataFrame) -> DataFrame:
     """Add `latitude` and `longitude` from the 'easting,northing' of the first geometry."""
     parts = F.expr("split(get_json_object(get(sent.geometries, 0), '$.coordinates'), ',')")
     metres = {
-        name: text.number(F.expr(f"if(array_size(parts) = 2, parts[{index}], NULL)"))
+        name: text.number(f"if(array_size(parts) = 2, parts[{index}], NULL)")
         for index, name in enumerate(("easting", "northing"))
     }
     return unproject(rows.withColumn("parts", parts).withColumns(metres).drop("parts"))
 
 
-def _value_in_any_case(key: str) -> Column:
-    return F.expr(f"get(filter(map_entries(sent), entry -> lower(entry.key) = '{key}'), 0).value")
+def _value_in_any_case(key: str) -> str:
+    return f"get(filter(map_entries(sent), entry -> lower(entry.key) = '{key}'), 0).value"
 
 
 @dataclass(frozen=True)

@@ -23,11 +23,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, a Parquet table keeps column pruning and tells Spark its true size.
     It is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
+    folder = fresh_folder(rows.sparkSession, "step")
     folder.remove_at_exit()
-    rows.write.parquet(str(folder / "rows"))
-    return spark.read.schema(rows.schema).parquet(str(folder / "rows"))
+    return _write_and_read(rows, folder / "rows")
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """`materialise` for the block only, split so that each reader opens just its own part."""
+    with fresh_folder(rows.sparkSession, "step") as folder:
+        yield _write_and_read(rows, folder / "rows", partition_by)
 
 
 @contextmanager
@@ -39,6 +44,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, table: Location, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(str(table), partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(table))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -27,18 +27,18 @@ def check(spark, column, cases: dict, schema: str = "v STRING") -> None:
 def test_number(spark):
     good = {"007": 7.0, " -2.5 ": -2.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0}
     bad = [None, "", "NaN", "Infinity", "1e999", "12d", "1,200", "1 2", "12\n", "0x10", "٣"]
-    check(spark, text.number(F.col("v")), good | dict.fromkeys(bad))
+    check(spark, text.number("v"), good | dict.fromkeys(bad))
 
 
 def test_counts_are_truncated_toward_zero(spark):
     cases = {"12.7": 12, "-3.9": -3, " 8 ": 8, "9007199254740993": 9007199254740993}
-    check(spark, text.whole_number(F.col("v")), cases | {"n/a": None, "1e30": None})
-    check(spark, text.count_or_zero(F.col("v")), cases | {"n/a": 0, None: 0})
+    check(spark, text.whole_number("v"), cases | {"n/a": None, "1e30": None})
+    check(spark, text.whole_number("v", otherwise=0), cases | {"n/a": 0, None: 0})
 
 
 def test_money(spark):
     good = {"$1.20": 1.2, " $ 0.5 ": 0.5, "2": 2.0, "$": 0.0, "": 0.0, " ": 0.0}
-    check(spark, text.money(F.col("v")), good | dict.fromkeys(["free", "NaN", "$1,200.00", None]))
+    check(spark, text.money("v"), good | dict.fromkeys(["free", "NaN", "$1,200.00", None]))
 
 
 def test_clock_seconds(spark):
@@ -47,15 +47,19 @@ def test_clock_seconds(spark):
     check(spark, text.clock_seconds("v"), good | dict.fromkeys(bad))
 
 
+def test_billing_minutes(spark):
+    cases = {"30 mins": 30, "\t60  mins": 60, "7.5": 7.5, "0 mins": 0}
+    bad = ["30mins", "per entry", "NaN mins", "", None]
+    check(spark, text.billing_minutes("v"), cases | dict.fromkeys(bad))
+
+
 def test_hourly_rate(spark):
-    cases = {"30 mins": 1.2, "\t60  mins": 0.6, "120": 0.3}
-    cases |= dict.fromkeys(["0 mins", "30mins", "per entry", "", None])
-    check(spark, text.hourly_rate(F.lit(0.6), text.billing_minutes("v")), cases)
+    cases = {(0.6, 30.0): 1.2, (0.0, 30.0): 0.0, (0.6, 0.0): None, (None, 30.0): None}
+    check(spark, text.hourly_rate("rate", "minutes"), cases, "rate DOUBLE, minutes DOUBLE")
 
 
 def test_traffic_messages(spark):
-    message = F.col("v")
-    parts = F.struct(text.message_time(message, F.lit(2025)), text.message_description(message))
+    parts = F.struct(text.message_time("v", "2025"), text.message_description("v"))
     cases = {
         "(3/4)08:15 Lane closed": (datetime(2025, 4, 3, 8, 15), "Lane closed"),
         "(009/03)02:30  two\nlines": (datetime(2025, 3, 9, 2, 30), " two"),
@@ -72,7 +76,7 @@ def test_traffic_messages(spark):
 def test_calendar_date(spark):
     bad = ["2025-02-30", "2025-1-1", "2025-01-01T00:00", "0000-01-01", "01/02/2025", None]
     cases = {" 2024-02-29 ": date(2024, 2, 29)} | dict.fromkeys(bad)
-    check(spark, text.calendar_date(F.col("v")), cases)
+    check(spark, text.calendar_date("v"), cases)
 
 
 def test_localise_ignores_the_session_zone(spark):
@@ -81,7 +85,7 @@ def test_localise_ignores_the_session_zone(spark):
     same += ["2025-03-08T13:00:00.000-0530"]
     bad = ["pending", "2025-02-30T00:00:00Z", "2025-03-09T02:30:00+99:00", "2025", None]
     cases = dict.fromkeys(same, skipped_in_new_york) | dict.fromkeys(bad)
-    check(spark, times.localise(F.col("v")), cases)
+    check(spark, times.localise("v"), cases)
 
 
 def test_parts_of_a_time_ignore_the_session_zone(spark):
