@@ -29,7 +29,7 @@ SVY21 = TransverseMercator(1 + 22 / 60, 103 + 50 / 60, 1.0, 28_001.642, 38_744.5
 _N = WGS84.flattening / (2 - WGS84.flattening)
 _RECTIFYING_RADIUS_M = WGS84.semi_major_m / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
 
-# Coefficients of sin 2θ, sin 4θ, sin 6θ and sin 8θ in three series of the third flattening.
+# Coefficients of sin 2θ, sin 4θ and so on, in three series of the third flattening.
 _GEODETIC_TO_RECTIFYING = (
     -3 / 2 * _N + 9 / 16 * _N**3,
     15 / 16 * _N**2 - 15 / 32 * _N**4,
@@ -40,7 +40,6 @@ _PLANE_TO_SPHERE = (
     1 / 2 * _N - 2 / 3 * _N**2 + 37 / 96 * _N**3 - 1 / 360 * _N**4,
     1 / 48 * _N**2 + 1 / 15 * _N**3 - 437 / 1440 * _N**4,
     17 / 480 * _N**3 - 37 / 840 * _N**4,
-    4397 / 161280 * _N**4,
 )
 _CONFORMAL_TO_GEODETIC = (
     2 * _N - 2 / 3 * _N**2 - 2 * _N**3 + 116 / 45 * _N**4,

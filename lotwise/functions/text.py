@@ -38,8 +38,8 @@ def whole_number(text: str, otherwise: int | None = None) -> Column:
 
 def money(text: str) -> Column:
     """A price such as '$1.20'. The feeds leave the amount out where parking is free."""
-    amount = f"trim(replace({text}, '$'))"
-    return F.expr(f"if({amount} = '', 0, {_number(amount)})")
+    amount = f"replace({text}, '$')"
+    return F.expr(f"if(trim({amount}) = '', 0, {_number(amount)})")
 
 
 def blank_to_null(text: str) -> Column:
@@ -84,8 +84,8 @@ def message_description(message: str) -> Column:
 
 
 def _number(text: str, pattern: str = _NUMBER) -> str:
-    value = f"double(regexp_substr({text}, r'{pattern}'))"
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    # The remainder by infinity is the number itself, or NaN for one that overflowed.
+    return f"nanvl(double(regexp_substr({text}, r'{pattern}')) % double('inf'), NULL)"
 
 
 def _message_part(message: str, group: int) -> str:
