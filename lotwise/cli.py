@@ -36,7 +36,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the landed documents that aren't stored yet."""
     extra_fields = {feed: dict(args.keep) for feed in args.feeds}
     deliveries, store = _landing(spark, args), _store(spark, args)
-    outcomes = ingest.load_feeds(deliveries, store, args.feeds, extra_fields)
+    outcomes = ingest.load_feeds(deliveries, store, args.feeds, extra_fields, args.overwrite)
     ingest.raise_on_error(outcomes)
     return ingest.load_report(spark, outcomes)
 
@@ -60,7 +60,11 @@ def daily(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save a model on the history up to three days before the date."""
-    saved = training.train(_store(spark, args), args.date, _registry(spark, args), args.penalty)
+    job = (_store(spark, args), args.date, _registry(spark, args), args.penalty)
+    if args.max_passes:
+        saved, _ = training.train_by_passes(*job, args.max_passes)
+    else:
+        saved = training.train(*job)
     return training.model_terms(spark, saved)
 
 
@@ -160,6 +164,7 @@ _ARGUMENTS = {
     "--format": {"default": "parquet", "choices": ("parquet", "orc", "json")},
     "--feeds": {"nargs": "+", "default": TABLES, "choices": TABLES},
     "--keep": {**_ASSIGNMENTS, "metavar": "COLUMN=FIELD", "help": "store a further record field"},
+    "--overwrite": {"action": "store_true", "help": "replace the tables, don't append"},
     "--reports": {"required": True, "help": "folder that gets a subfolder for each run"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--date": {**_DAY, "required": True},
@@ -167,6 +172,7 @@ _ARGUMENTS = {
     "--last-day": _DAY,
     "--favour-recent": {"action": "store_true", "help": "nudge the coefficients, don't refit"},
     "--penalty": {"type": float, "default": PENALTY},
+    "--max-passes": {"type": int, "help": "train by descent within this many passes"},
     "--set": {**_ASSIGNMENTS, "metavar": "NAME=VALUE", "help": "text for the parameter :NAME"},
     "--minutes": {"type": float, "default": 60, "help": "time between batches"},
     "--catch-up": {"action": "store_true", "help": "stop once all present input is done"},
@@ -180,11 +186,11 @@ _STORE = ("--store", "--history")
 _LANDING = ("--landing", "--format")
 _PACE = ("--minutes", "--catch-up")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[str]] = {
-    load: (*_LANDING, *_STORE, "--feeds", "--keep", "--out"),
+    load: (*_LANDING, *_STORE, "--feeds", "--keep", "--overwrite", "--out"),
     validate: (*_LANDING, *_STORE, "--out"),
     report: (*_STORE, "--reports", "--out"),
     daily: (*_LANDING, *_STORE, "--reports", "--out"),
-    train: (*_STORE, "--model", "--date", "--penalty", "--out"),
+    train: (*_STORE, "--model", "--date", "--penalty", "--max-passes", "--out"),
     train_from_feeds: (*_LANDING, "--model", "--penalty", "--out"),
     update: (*_STORE, "--model", "--date", "--first-day", "--last-day", "--favour-recent", "--out"),
     holdout: (*_STORE, "--date", "--penalty", "--out"),

@@ -46,29 +46,26 @@ def load_feeds(
     store: Store,
     feeds: Sequence[str] = TABLES,
     extra_fields: Mapping[str, Mapping[str, str]] | None = None,
+    overwrite: bool = False,
 ) -> list[LoadOutcome]:
     """Append each feed's new documents to its table, and set failed documents aside.
 
     A table gets all its new rows or none, and documents that it already has rows from are left
     out, so a rerun loads only what is missing. A table that fails doesn't stop the others.
     `extra_fields` maps a feed to further text columns and the record fields that fill them.
+    With `overwrite`, these documents replace all that the tables held.
     """
     unknown = [feed for feed in feeds if feed not in FEEDS]
     if unknown:
         raise ValueError(f"unknown feeds: {', '.join(unknown)}")
     with staged(landing.open_documents(deliveries, feeds), "feed") as documents:
         tallies = {tally.feed: tally for tally in _tally(documents).collect()}
-        loads = [
-            partial(
-                _load_feed,
-                documents,
-                store,
-                feed,
-                tallies.get(feed, _NO_DOCUMENTS),
-                (extra_fields or {}).get(feed),
-            )
-            for feed in dict.fromkeys(feeds)
-        ]
+
+        def load(feed: str) -> LoadOutcome:
+            tally, extra = tallies.get(feed, _NO_DOCUMENTS), (extra_fields or {}).get(feed)
+            return _load_feed(documents, store, feed, tally, extra, overwrite)
+
+        loads = [partial(load, feed) for feed in dict.fromkeys(feeds)]
         *outcomes, _ = side_by_side(store.spark, [*loads, partial(_set_aside, documents, store)])
     return outcomes
 
@@ -115,10 +112,12 @@ def _load_feed(
     name: str,
     tally: Row,
     extra_fields: Mapping[str, str] | None,
+    overwrite: bool,
 ) -> LoadOutcome:
     try:
-        new = _not_loaded(documents, store, name, tally)
-        added = store.write(name, FEEDS[name].rows(new, _next_row_ord(store, name), extra_fields))
+        new = documents if overwrite else _not_loaded(documents, store, name, tally)
+        rows = FEEDS[name].rows(new, _next_row_ord(store, name), extra_fields)
+        added = store.write(name, rows, overwrite=overwrite)
         size, sample = store.size(name), _last_write(store, name).take(SAMPLE_ROWS)
     except Exception as error:
         log.exception("%s could not be loaded", name)

@@ -100,6 +100,7 @@ def train_by_passes(
     store: Store,
     run_date: date,
     registry: ModelRegistry,
+    penalty: float = PENALTY,
     max_passes: int = descent.MAX_PASSES,
     tolerance: float = descent.TOLERANCE,
 ) -> tuple[SavedModel, descent.Descent]:
@@ -108,8 +109,9 @@ def train_by_passes(
     matrix, moments = stored_matrix(feature_inputs(store, period))
     if not moments.n:
         raise NoRowsError(f"there are no rows to train on in {period}")
-    result = descent.fit_by_passes(matrix, Scaler.of(moments), PENALTY, max_passes, tolerance)
-    return registry.save(SavedModel(result.model, PENALTY, moments, (period,))), result
+    result = descent.fit_by_passes(matrix, Scaler.of(moments), penalty, max_passes, tolerance)
+    log.info("%d passes reached an objective of %.6f", result.passes, result.objective)
+    return registry.save(SavedModel(result.model, penalty, moments, (period,))), result
 
 
 def update(

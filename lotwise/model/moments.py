@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Hashable
 from dataclasses import dataclass, field, replace
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -19,7 +20,12 @@ from lotwise.operators.features import FEATURES, LABEL
 COLUMNS = (*FEATURES, LABEL)
 _SIZE = len(COLUMNS)
 _RATE = COLUMNS.index("parking_rate")
-_UPPER = np.triu_indices(_SIZE)
+
+# Rows are grouped by the features with few values, 56 combinations in all. That leaves Spark a
+# third of the sums to keep for each row.
+_GROUPED = ("day_of_week", "is_weekend", "is_holiday", "is_traffic", "has_nearby_event")
+_SUMMED = [index for index, name in enumerate(COLUMNS) if name not in _GROUPED]
+_PAIRS = list(combinations_with_replacement(_SUMMED, 2))
 
 
 @dataclass(frozen=True, eq=False)
@@ -112,20 +118,19 @@ def summarise_by(enriched: DataFrame, key: Column) -> dict[Hashable, Summary]:
         "key", part, *(f"{value} AS {name}" for name, value in values.items())
     )
     aggregates = {
-        "sums": [f"sum({name})" for name in COLUMNS],
-        "products": [f"sum({COLUMNS[i]} * {COLUMNS[j]})" for i, j in zip(*_UPPER)],
-        "low": [f"min({name})" for name in COLUMNS],
-        "high": [f"max({name})" for name in COLUMNS],
+        function: [name if name in _GROUPED else f"{function}({name})" for name in COLUMNS]
+        for function in ("avg", "min", "max")
     }
-    groups = numbers.groupBy("key", "part").agg(
+    aggregates["products"] = [f"sum({COLUMNS[i]} * {COLUMNS[j]})" for i, j in _PAIRS]
+    groups = numbers.groupBy("key", "part", *_GROUPED).agg(
         F.expr("count(*) AS n"),
         *(F.expr(f"array({', '.join(terms)}) AS {name}") for name, terms in aggregates.items()),
     )
-    parts = defaultdict(dict)
+    summaries = defaultdict(Summary)
     for group in groups.collect():
         if group.part:
-            parts[group.key][group.part] = _from_sums(group)
-    return {value: Summary(**parts[value]) for value in sorted(parts)}
+            summaries[group.key] += Summary(**{group.part: _from_sums(group)})
+    return {value: summaries[value] for value in sorted(summaries)}
 
 
 def matrix_moments_by(enriched: DataFrame, key: Column) -> dict[Hashable, Moments]:
@@ -141,10 +146,9 @@ def fill_together(summaries: dict[Hashable, Summary]) -> dict[Hashable, Moments]
 
 def _from_sums(group: Row) -> Moments:
     """Rounding in the sums must not give a constant column a spread, so its range decides."""
-    low, high = np.array(group.low), np.array(group.high)
-    mean = np.clip(np.array(group.sums) / group.n, low, high)
-    products = np.zeros((_SIZE, _SIZE))
-    products[_UPPER] = products.T[_UPPER] = group.products
-    varies = low < high
-    scatter = (products - group.n * np.outer(mean, mean)) * np.outer(varies, varies)
+    low, high = np.array(group.min), np.array(group.max)
+    mean, scatter = np.clip(group.avg, low, high), np.zeros((_SIZE, _SIZE))
+    for (i, j), product in zip(_PAIRS, group.products):
+        if low[i] < high[i] and low[j] < high[j]:
+            scatter[i, j] = scatter[j, i] = product - group.n * mean[i] * mean[j]
     return Moments(group.n, mean, scatter, low, high)

@@ -185,9 +185,7 @@ def model_rows(enriched: DataFrame, rate: float | None) -> DataFrame:
     return fill_rates(enriched, rate).where("total_lots > 0 AND parking_rate IS NOT NULL")
 
 
-def feature_matrix(
-    tables: Tables, context: Sequence[str] = CONTEXT, rules: ContextRules = DEFAULT_RULES
-) -> DataFrame:
+def feature_matrix(tables: Tables, rules: ContextRules = DEFAULT_RULES) -> DataFrame:
     """The rows that the model learns from, with missing prices filled by the mean price.
 
     The mean takes one pass that joins only the tariffs. It includes the observations of sites
@@ -196,7 +194,7 @@ def feature_matrix(
     require_tables(tables)
     priced = priced_observations(tables["availability"], tables["tariffs"])
     rate, enriched = side_by_side(
-        priced.sparkSession, [lambda: mean_rate(priced), lambda: enrich(tables, context, rules)]
+        priced.sparkSession, [lambda: mean_rate(priced), lambda: enrich(tables, rules=rules)]
     )
     return model_rows(enriched, rate)
 

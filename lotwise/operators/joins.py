@@ -26,6 +26,9 @@ def lookup(
     whole hot key to one task. Joining on the keys' hash as well forces that small shuffle, and
     still lets Spark broadcast a dimension that it finds to be small.
     """
+    own_types, their_types = dict(facts.dtypes), dict(dimension.dtypes)
+    if any(own_types[key] != their_types[key] for key in keys):
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
     theirs = [f"looked_up_{key}" for key in keys]
     same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})"
     on = F.expr(" AND ".join([same_hash, *(f"{a} = {b}" for a, b in zip(keys, theirs))]))

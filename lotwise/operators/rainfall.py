@@ -50,7 +50,10 @@ class Gauges:
         ).selectExpr("*", f"int(number / {_BENCH}) AS bench", f"number % {_BENCH} AS seat")
 
     def with_mask(self, observations: DataFrame) -> DataFrame:
-        """Add `mask`, an array with the bits of the near seats for each bench of the cell."""
+        """Add `mask`, an array with the bits of the near seats for each bench of the cell.
+
+        It has one number for 16 gauges, however many rows the position or the gauges have.
+        """
         by_bench = "transform(sequence(0, array_max(map_keys(bits))), bench -> bits[bench])"
         masks = (
             self._near.repartition(*self._place)

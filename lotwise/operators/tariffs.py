@@ -20,12 +20,12 @@ _PRICES = ("weekday_rate", "weekday_min", "satday_rate", "satday_min")
 BAND_KEY = ("carpark_no", "veh_cat", *_LIMITS)
 
 # The next three are SQL over `bands`, an array of structs with `start_second` and `end_second`.
-# The day is cut at every limit, so within a slot the same bands hold throughout.
+# The day is cut at every limit, so within a part the same bands hold throughout.
 _CUTS = f"""sort_array(array_except(
     concat(array(0, {DAY_SECONDS}), bands.start_second, bands.end_second), array(int(NULL))))"""
-_SLOTS = """transform(sequence(1, array_size(cuts) - 1),
+_PARTS = """transform(sequence(1, array_size(cuts) - 1),
     i -> struct(cuts[i - 1] AS from_second, cuts[i] AS to_second))"""
-_BAND_HOLDS_SLOT = f"""pmod(slot.from_second - band.start_second, {DAY_SECONDS})
+_BAND_HOLDS_PART = f"""pmod(part.from_second - band.start_second, {DAY_SECONDS})
     < pmod(band.end_second - band.start_second, {DAY_SECONDS})"""
 
 
@@ -44,27 +44,10 @@ def with_hourly_rates(tariffs: DataFrame) -> DataFrame:
     return tariffs.withColumns(parsed).withColumns(hourly)
 
 
-def _priced_bands(tariffs: DataFrame) -> DataFrame:
-    """A row for each kind of day on which a band has limits and a price.
-
-    Sundays take the Saturday price, and public holidays that of their day of the week.
-    """
-    by_day = """inline(array(
-            struct(false AS weekend, weekday_rate AS rate, weekday_minutes AS minutes,
-                   weekday_hourly AS hourly, start_second, end_second),
-            struct(true AS weekend, satday_rate AS rate, satday_minutes AS minutes,
-                   satday_hourly AS hourly, start_second, end_second)))"""
-    return (
-        with_hourly_rates(tariffs.where("carpark_no IS NOT NULL"))
-        .selectExpr("carpark_no", *LOAD_ORDER, by_day)
-        .where("hourly IS NOT NULL AND start_second != end_second")
-    )
-
-
 def price_lists(tariffs: DataFrame, keys: Sequence[str] = ("carpark_no",)) -> DataFrame:
     """The located car rows of each key as its `total_lots` and its `schedule`.
 
-    `total_lots` is the capacity on the first row in load order. The schedule's slots divide the
+    `total_lots` is the capacity on the first row in load order. The schedule's parts divide the
     day without overlap, and each has the weekday and the weekend price of the first band that
     holds it and has such a price. Of bands with equal limits only the first can ever apply, so
     the arrays are bounded by the clock, however many rows a site has.
@@ -76,10 +59,10 @@ def price_lists(tariffs: DataFrame, keys: Sequence[str] = ("carpark_no",)) -> Da
         return F.expr(f"min(struct({order}, {day}_hourly AS hourly)) {priced} AS {day}")
 
     def price(day: str) -> str:
-        return f"array_min(filter(bands, band -> {_BAND_HOLDS_SLOT}).{day}).hourly"
+        return f"array_min(filter(bands, band -> {_BAND_HOLDS_PART}).{day}).hourly"
 
-    schedule = f"""transform({_SLOTS}, slot -> struct(
-        slot.from_second AS from_second, slot.to_second AS to_second,
+    schedule = f"""transform({_PARTS}, part -> struct(
+        part.from_second AS from_second, part.to_second AS to_second,
         {price("weekday")} AS weekday_price, {price("satday")} AS weekend_price))"""
     return (
         with_hourly_rates(usable("tariffs", tariffs).where("carpark_no IS NOT NULL"))
@@ -123,15 +106,15 @@ def with_known_parking_rate(observations: DataFrame, tariffs: DataFrame) -> Data
 def _join_schedules(
     observations: DataFrame, sites: DataFrame, how: str = "inner", in_force: str = "true"
 ) -> DataFrame:
-    """Slots don't overlap, so the join finds at most one and never multiplies an observation."""
-    slots = sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)")
-    in_slot = "clock >= from_second AND clock < to_second"
+    """Parts don't overlap, so the join finds at most one and never multiplies an observation."""
+    parts = sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)")
+    in_part = "clock >= from_second AND clock < to_second"
     timed = observations.withColumn("clock", second_of_day("observed_at"))
     price = F.when(is_weekend("observed_at"), F.col("weekend_price")).otherwise(
         F.col("weekday_price")
     )
     return (
-        lookup(timed, slots, ["carpark_no"], how, F.expr(f"{in_slot} AND {in_force}"))
+        lookup(timed, parts, ["carpark_no"], how, F.expr(f"{in_part} AND {in_force}"))
         .withColumn("parking_rate", price)
         .drop("clock", "from_second", "to_second", "weekday_price", "weekend_price")
     )
@@ -181,19 +164,19 @@ def price_coverage(tariffs: DataFrame) -> DataFrame:
         .groupBy("carpark_no")
         .agg(F.expr(f"collect_list(struct({', '.join(limits)}, prices)) AS bands"))
     )
-    depths = f"""transform({_SLOTS}, slot -> struct(
-        int((slot.to_second - slot.from_second) / 60) AS minutes,
+    depths = f"""transform({_PARTS}, part -> struct(
+        int((part.to_second - part.from_second) / 60) AS minutes,
         aggregate(bands, 0, (n, band) ->
-            n + if(band.weekend = weekend AND {_BAND_HOLDS_SLOT}, band.prices, 0)) AS prices))"""
+            n + if(band.weekend = weekend AND {_BAND_HOLDS_PART}, band.prices, 0)) AS prices))"""
 
     def minutes(test: str) -> str:
-        total = f"aggregate(slots, 0, (n, slot) -> n + if(slot.prices {test}, slot.minutes, 0))"
+        total = f"aggregate(parts, 0, (n, part) -> n + if(part.prices {test}, part.minutes, 0))"
         return f"coalesce({total}, 0)"
 
     return (
         newest.join(bands, "carpark_no", "left")
         .selectExpr("*", f"{_CUTS} AS cuts", "explode(array(false, true)) AS weekend")
-        .selectExpr("*", f"{depths} AS slots")
+        .selectExpr("*", f"{depths} AS parts")
         .selectExpr(
             "carpark_no",
             "if(weekend, 'weekend', 'weekday') AS day_type",
@@ -202,3 +185,17 @@ def price_coverage(tariffs: DataFrame) -> DataFrame:
             f"{minutes('> 1')} AS overlap_minutes",
         )
     )
+
+
+def _priced_bands(tariffs: DataFrame) -> DataFrame:
+    """A row for each kind of day on which a band has limits and a price."""
+    by_day = """inline(array(
+            struct(false AS weekend, weekday_rate AS rate, weekday_minutes AS minutes,
+                   weekday_hourly AS hourly, start_second, end_second),
+            struct(true AS weekend, satday_rate AS rate, satday_minutes AS minutes,
+                   satday_hourly AS hourly, start_second, end_second)))"""
+    return (
+        with_hourly_rates(tariffs.where("carpark_no IS NOT NULL"))
+        .selectExpr("carpark_no", *LOAD_ORDER, by_day)
+        .where("hourly IS NOT NULL AND start_second != end_second")
+    )

@@ -62,7 +62,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A folder with all seven tables, of which those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(name, tables.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=500)
     write_landing(folder / "feed_polls.parquet", [])
     return str(folder)
 

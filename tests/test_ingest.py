@@ -239,6 +239,16 @@ def test_a_rerun_loads_only_what_is_missing(spark, tmp_path):
     assert len({row.row_ord for row in stored}) == 6
 
 
+def test_an_overwrite_leaves_only_the_given_documents(spark, tmp_path, store):
+    def load(name: str, *landed: dict, **options):
+        landing = read_landing(spark, write_landing(tmp_path / name, list(landed)))
+        return load_feeds(landing, store, ["availability"], **options)[0]
+
+    assert load("both", poll(1, "a"), poll(2, "b")).rows_loaded == 2
+    assert load("one", poll(2, "b"), overwrite=True).rows_loaded == 1
+    assert [row.carpark_no for row in store.read("availability").collect()] == ["b"]
+
+
 def test_a_failing_table_does_not_stop_the_others(spark, tmp_path, store):
     clashing = frame(spark, "incidents", [{}]).selectExpr("* EXCEPT (latitude)", "'N' AS latitude")
     store.write("incidents", clashing)

@@ -87,12 +87,12 @@ def test_updates_never_count_a_period_twice(spark, odd_dir, history, trained):
     store, day = Store(spark, odd_dir), date(2025, 4, 29)
     training.update(store, day, trained)
     assert training.update(store, day, trained).status == "skipped"
-    saved, status = training.update(store, day, trained, date(2025, 4, 1), date(2025, 5, 12))
+    backfill = training.update(store, day, trained, date(2025, 4, 1), date(2025, 5, 12))
 
     rest = Period(datetime(2025, 4, 29), datetime(2025, 5, 13))
     rows = pd.concat([history, matrix_of(odd_dir, WEEK_AFTER), matrix_of(odd_dir, rest)])
-    assert (status, trained.versions()) == ("updated", [1, 2, 3])
-    assert_terms(training.model_terms(spark, saved), PlainModel(rows, scaled_by=history))
+    assert (backfill.status, trained.versions()) == ("updated", [1, 2, 3])
+    assert_terms(training.model_terms(spark, backfill.saved), PlainModel(rows, scaled_by=history))
 
 
 def test_a_week_without_rows_changes_nothing(spark, odd_dir, trained):
@@ -112,7 +112,10 @@ def test_one_pass_takes_a_gradient_step_for_each_day(spark, odd_dir, history, tr
 
     model = update.saved.model
     np.testing.assert_allclose([*model.coefficients, model.intercept], weights, atol=1e-9)
-    assert start.objective(week, weights) < start.objective(week, start.weights)
+    inputs = start.inputs(week)
+    errors = [((inputs @ w - week[LABEL]) ** 2).mean() for w in (start.weights, weights)]
+    assert [update.error_before, update.error_after] == pytest.approx(errors)
+    assert update.error_after < update.error_before
 
 
 def test_predictions_come_from_the_saved_model(spark, odd_dir, history, trained):

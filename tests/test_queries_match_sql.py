@@ -1,5 +1,6 @@
 """Every named query that has SQL gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -14,18 +15,32 @@ WITH_SQL = [
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folder):
+    """The plan and the rows of each query. They run side by side, as one leaves cores idle."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, folder)
+        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in WITH_SQL}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(folder, runs, name):
+    plan, rows = runs[name].result()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_same_rows(result, duckdb_over(folder).sql(expected_sql(name)).to_arrow_table())
+    assert_same_rows(rows, duckdb_over(folder).sql(expected_sql(name)).to_arrow_table())
 
 
-def test_timeline_is_in_total_order(spark, odd_dir):
-    expected = duckdb_over(odd_dir).sql(expected_sql("availability_timeline")).to_arrow_table()
-    actual = QUERIES["availability_timeline"](spark, odd_dir).toArrow()
-    assert actual["row_ord"].to_pylist() == expected["row_ord"].to_pylist()
+def test_timeline_is_in_total_order(folder, runs):
+    expected = duckdb_over(folder).sql(expected_sql("availability_timeline")).to_arrow_table()
+    _, rows = runs["availability_timeline"].result()
+    assert rows["row_ord"].to_pylist() == expected["row_ord"].to_pylist()

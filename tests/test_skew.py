@@ -42,6 +42,20 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
     assert largest_task_share(joins.lookup(facts, dimension, ["key"])) < 1 / 8
 
 
+def test_lookup_refuses_keys_whose_hashes_would_differ(spark):
+    with pytest.raises(TypeError):
+        joins.lookup(spark.range(1), spark.sql("SELECT 0 AS id"), ["id"])
+
+
+@pytest.mark.parametrize("name", ["join_tariff", "utilisation_label", "feature_matrix"])
+def test_the_join_on_a_flooding_site_code_is_split(spark, configure, odd_dir, name):
+    configure(AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "4k"})
+    result = QUERIES[name](spark, odd_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true) [xxhash64(carpark_no" in plan
+
+
 def test_salt_spreads_a_hot_key_and_keeps_every_match(spark):
     facts = a_third_on_one_key(spark)
     hot = joins.HotKeys(facts, "key", rows_per_task=500)
