@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.sources.small import small_table
+
 BINS = 30
 CURVE_POINTS = 200
 _LEAST_DENSITY = 1e-12
@@ -68,7 +70,7 @@ def kernel_density(
     ).first()
     if least == greatest:
         schema = "grid_index INT, value DOUBLE, density DOUBLE, scaled_count DOUBLE"
-        return rows.sparkSession.createDataFrame([], schema)
+        return small_table(rows.sparkSession, [], schema)
     bandwidth = deviation * n ** (-1 / 5)
     step = (greatest - least) / (points - 1)
     at = f"if(grid_index = {points - 1}, {greatest}D, {least}D + grid_index * {step}D)"

@@ -139,13 +139,10 @@ def _best_offers(
     """
     grid = Grid.for_radius(radius_m)
     is_flood = F.col("carpark_no").eqNullSafe(flood_code)
-    lanes = F.when(is_flood | F.lit(flood_code is None), F.lit([False])).otherwise(
-        F.lit([False, True])
-    )
+    skips_flood = is_flood | F.lit(flood_code is None)
+    lanes = F.explode(F.when(skips_flood, F.lit([False])).otherwise(F.lit([False, True])))
     slot = F.xxhash64("observed_at", "cell", "lane")
-    sought = grid.cover(with_cartesian(seekers, SPHERE), radius_m).withColumn(
-        "lane", F.explode(lanes)
-    )
+    sought = grid.cover(with_cartesian(seekers, SPHERE), radius_m).withColumn("lane", lanes)
     offered = grid.home(offers).withColumn("lane", is_flood)
     matches = F.expr(
         """seeker.slot = offer.slot AND seeker.observed_at = offer.observed_at

@@ -20,6 +20,7 @@ from lotwise.operators.sites import gauge_positions
 from lotwise.periods import WEEK, Period, Periods, days_in
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.scratch import materialise
+from lotwise.sources.small import small_table
 from lotwise.sources.store import Store
 from lotwise.streaming.runner import CATCH_UP, Pace, start
 
@@ -60,7 +61,7 @@ def read_scores(store: Store) -> DataFrame:
     """The scores as of the last finished batch; none before the first."""
     if store.exists(SCORES):
         return store.read(SCORES)
-    return store.spark.createDataFrame([], _SCORES_SCHEMA)
+    return small_table(store.spark, [], _SCORES_SCHEMA)
 
 
 def start_learning(store: Store, registry: ModelRegistry, pace: Pace = CATCH_UP) -> StreamingQuery:

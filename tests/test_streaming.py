@@ -62,6 +62,19 @@ def test_live_tables(spark, tmp_path, odd_dir, table, sql):
     assert_same_rows(table.read(store).select(expected.column_names), expected)
 
 
+def test_a_history_of_many_files_is_streamed_in_bounded_batches(spark, tmp_path, odd_dir):
+    incidents = Store(spark, odd_dir).read("incidents")
+    incidents.repartition(3).write.parquet(str(tmp_path / "incidents.parquet"))
+    store, table = Store(spark, tmp_path), live.DISTINCT_INCIDENTS
+    assert table.read(store).isEmpty() and read_scores(store).isEmpty()
+
+    table.start(store, Pace(max_files=1)).awaitTermination()
+
+    expected = duckdb_over(odd_dir).sql(expected_sql("stream_distinct_incidents")).to_arrow_table()
+    assert_same_rows(table.read(store), expected)
+    assert len(store.batches(table.name)) == 3
+
+
 def test_alerts_whichever_side_comes_first(spark, tmp_path, odd_dir):
     store = arrive_in_two_parts(spark, tmp_path, ["availability", "incidents"], start_alerts)
     expected = duckdb_over(odd_dir).sql(expected_sql("stream_incident_alerts")).to_arrow_table()
