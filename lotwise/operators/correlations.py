@@ -34,48 +34,20 @@ def joined_correlation_matrix(key: str, *tables: DataFrame) -> DataFrame:
     and table, weighted by the product of the row counts, give the same sums. `n_rows` is null if
     it doesn't fit in 64 bits.
     """
-    variables = [[column for column in table.columns if column != key] for table in tables]
-    aggregates = [{} for _ in tables]
-
-    def pair(x: str, y: str) -> str:
-        def of_table(index: int, aggregate: str) -> str:
-            present = [f"{name} IS NOT NULL" for name in variables[index] if name in (x, y)]
-            filtered = f"{aggregate} FILTER (WHERE {' AND '.join(present) or 'true'})"
-            return aggregates[index].setdefault(filtered, f"stat_{index}_{len(aggregates[index])}")
-
-        def of(name: str, aggregate: str) -> str:
-            index = next(i for i, names in enumerate(variables) if name in names)
-            return of_table(index, aggregate.format(v=f"double({name})"))
-
-        sizes = [of_table(index, "count(*)") for index in range(len(tables))]
-        if any(x in names and y in names for names in variables):
-            product = of(x, f"avg({{v}} * double({y}))")
-        else:
-            product = f"{of(x, 'avg({v})')} * {of(y, 'avg({v})')}"
-        sides = (
-            f"""{of(name, "avg({v})")} AS {side}, {of(name, "avg({v} * {v})")} AS {side}{side},
-                {of(name, "min({v})")} AS min_{side}, {of(name, "max({v})")} AS max_{side}"""
-            for side, name in (("x", x), ("y", y))
-        )
-        return f"""struct('{x}' AS var_x, '{y}' AS var_y, 1BD * {" * ".join(sizes)} AS n,
-                          {product} AS xy, {", ".join(sides)})"""
-
-    names = [name for group in variables for name in group]
-    pairs = ", ".join(pair(x, y) for x, y in combinations_with_replacement(names, 2))
-    by_key = [
-        table.groupBy(key).agg(*(F.expr(f"{sql} AS {alias}") for sql, alias in wanted.items()))
-        for table, wanted in zip(tables, aggregates)
-    ]
-    means = ("x", "y", "xx", "yy", "xy")
+    sources = [_KeyAggregates(table, key, f"table{index}") for index, table in enumerate(tables)]
+    variables = [name for source in sources for name in source.variables]
+    pairs = list(combinations_with_replacement(variables, 2))
+    statistics = ", ".join(_pair_statistics(sources, x, y) for x, y in pairs)
+    by_key = reduce(lambda left, right: left.join(right, key), (s.compute() for s in sources))
     # These make every pair appear even if the join is empty.
     weightless = small_table(
-        tables[0].sparkSession,
-        [{"var_x": x, "var_y": y, "n": 0} for x, y in combinations_with_replacement(names, 2)],
+        by_key.sparkSession,
+        [{"var_x": x, "var_y": y, "n": 0} for x, y in pairs],
         "var_x STRING, var_y STRING, n INT",
     )
+    means = ("x", "y", "xx", "yy", "xy")
     return _mirrored(
-        reduce(lambda left, right: left.join(right, key), by_key)
-        .selectExpr(f"inline(array({pairs}))")
+        by_key.selectExpr(f"inline(array({statistics}))")
         .unionByName(weightless, allowMissingColumns=True)
         .groupBy("var_x", "var_y")
         .agg(
@@ -94,6 +66,48 @@ def joined_correlation_matrix(key: str, *tables: DataFrame) -> DataFrame:
     )
 
 
+class _KeyAggregates:
+    """Gathers the aggregates that are wanted from one table, to compute them in a single pass."""
+
+    def __init__(self, table: DataFrame, key: str, prefix: str):
+        self.variables = [column for column in table.columns if column != key]
+        self._grouped, self._prefix = table.groupBy(key), prefix
+        self._columns: dict[str, str] = {}
+
+    def column(self, aggregate: str, pair: tuple[str, str]) -> str:
+        """The name of the column for `aggregate` over the rows in which the pair has no null."""
+        present = [f"{name} IS NOT NULL" for name in self.variables if name in pair]
+        filtered = f"{aggregate} FILTER (WHERE {' AND '.join(present) or 'true'})"
+        return self._columns.setdefault(filtered, f"{self._prefix}_{len(self._columns)}")
+
+    def compute(self) -> DataFrame:
+        aggregates = (F.expr(f"{sql} AS {name}") for sql, name in self._columns.items())
+        return self._grouped.agg(*aggregates)
+
+
+def _pair_statistics(sources: list[_KeyAggregates], x: str, y: str) -> str:
+    """SQL for a struct of one key's joined rows: their number, and the pair's means and ranges."""
+    owner = {name: source for source in sources for name in source.variables}
+
+    def mean(*factors: str) -> str:
+        product = " * ".join(f"double({name})" for name in factors)
+        return owner[factors[0]].column(f"avg({product})", (x, y))
+
+    fields = {
+        "n": " * ".join(["1BD", *(source.column("count(*)", (x, y)) for source in sources)]),
+        "xy": mean(x, y) if owner[x] is owner[y] else f"{mean(x)} * {mean(y)}",
+    }
+    for side, name in (("x", x), ("y", y)):
+        fields |= {
+            f"var_{side}": f"'{name}'",
+            side: mean(name),
+            side * 2: mean(name, name),
+            f"min_{side}": owner[name].column(f"min(double({name}))", (x, y)),
+            f"max_{side}": owner[name].column(f"max(double({name}))", (x, y)),
+        }
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
+
+
 def _mirrored(pairs: DataFrame) -> DataFrame:
     """The full matrix from its upper triangle."""
     correlation = """CASE WHEN varies AND var_x = var_y THEN 1D

@@ -32,22 +32,14 @@ class Gauges:
     ):
         self._slots, self._readings = slots, readings
         self._gauge, self._place = [*scope, "gauge"], [*scope, *POSITION]
-        gauges = on_ellipsoid(readings.selectExpr(*self._gauge, *POSITION).distinct())
-        of_gauge = f"OVER (PARTITION BY cell, {', '.join(self._gauge)})"
-        in_cell = f"OVER (PARTITION BY cell ORDER BY {', '.join([*scope, 'stand'])})"
-        seats = (
-            slots.grid.cover(gauges.drop(*POSITION), slots.radius_m)
-            .repartition("cell")
-            .selectExpr("*", f"(min(z) {of_gauge}, bit_xor(xxhash64(x, y, z)) {of_gauge}) AS stand")
-            .selectExpr("*", f"dense_rank() {in_cell} - 1 AS number")
-        )
+        seats = _seats(readings.selectExpr(*self._gauge, *POSITION).distinct(), slots, scope)
         places = on_ellipsoid(observations.selectExpr(*self._place).distinct())
         self._near = lookup(
             slots.grid.home(places).alias("place"),
             never_broadcast(seats).alias("seated"),
             [*scope, "cell"],
             condition=is_within("place", "seated", slots.radius_m),
-        ).selectExpr("*", f"int(number / {_BENCH}) AS bench", f"number % {_BENCH} AS seat")
+        )
 
     def with_mask(self, observations: DataFrame) -> DataFrame:
         """Add `mask`, an array with the bits of the near seats for each bench of the cell.
@@ -93,3 +85,21 @@ class Gauges:
         mean = f"try_divide({over_near_seats('amount')}, {over_near_seats('n')})"
         rainfall = F.expr(f"coalesce({mean}, 0) AS rainfall")
         return self._slots.aggregate(placed, benches, counts, rainfall, spent=["mask"])
+
+
+def _seats(positions: DataFrame, slots: Slots, scope: Sequence[str]) -> DataFrame:
+    """Each position of a gauge in every `cell` that it reaches, with its `bench` and `seat` there.
+
+    Seats go to the distinct sets of positions, from south to north, so that the gauges near an
+    observation sit on few benches.
+    """
+    of_gauge = f"OVER (PARTITION BY {', '.join(['cell', *scope, 'gauge'])})"
+    position_set = f"(min(z) {of_gauge}, bit_xor(xxhash64(x, y, z)) {of_gauge})"
+    in_cell = f"OVER (PARTITION BY cell ORDER BY {', '.join([*scope, 'position_set'])})"
+    return (
+        slots.grid.cover(on_ellipsoid(positions).drop(*POSITION), slots.radius_m)
+        .repartition("cell")
+        .selectExpr("*", f"{position_set} AS position_set")
+        .selectExpr("*", f"dense_rank() {in_cell} - 1 AS number")
+        .selectExpr("*", f"int(number / {_BENCH}) AS bench", f"number % {_BENCH} AS seat")
+    )

@@ -134,7 +134,7 @@ def unprojected(spark, metres) -> list:
 
 
 def test_unproject_gives_known_positions(spark):
-    # Points of EPSG:3414 with their published degrees; the first is the grid's origin.
+    # Points of EPSG:3414 with their known degrees; the first is the grid's origin.
     known = {
         (28001.642, 38744.572): (1 + 22 / 60, 103 + 50 / 60),
         (38758.9630, 32135.3705): (1.30689352070, 103.92999292150),
