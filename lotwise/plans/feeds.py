@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lotwise.functions.geodesy import POSITION
 from lotwise.jobs import ingest
 from lotwise.jobs.daily import run_daily
-from lotwise.jobs.ingest import load_feeds, load_report, raise_on_error
 from lotwise.operators import trends
 from lotwise.plans import deliveries, scratch_store, table
 from lotwise.sources import landing
@@ -27,7 +26,8 @@ NEW_TARIFF_FIELDS = {
 
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed document into an empty store, and report on each of the seven tables."""
-    return load_report(spark, load_feeds(deliveries(spark, data_dir), scratch_store(spark)))
+    outcomes = ingest.load_feeds(deliveries(spark, data_dir), scratch_store(spark))
+    return ingest.load_report(spark, outcomes)
 
 
 def ingest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def ingest_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     store = scratch_store(spark)
-    raise_on_error(load_feeds(deliveries(spark, data_dir), store, [feed]))
+    ingest.raise_on_error(ingest.load_feeds(deliveries(spark, data_dir), store, [feed]))
     return store.read(feed).selectExpr("* EXCEPT (row_ord, ingested_at)", "ingested_at")
 
 
@@ -82,7 +82,8 @@ def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     store.write("tariffs", table(spark, data_dir, "tariffs"))
     extra_fields = {"tariffs": NEW_TARIFF_FIELDS}
-    raise_on_error(load_feeds(deliveries(spark, data_dir), store, ["tariffs"], extra_fields))
+    outcomes = ingest.load_feeds(deliveries(spark, data_dir), store, ["tariffs"], extra_fields)
+    ingest.raise_on_error(outcomes)
     band = ("carpark_no", "veh_cat", "start_time", "end_time", "weekday_rate", "park_capacity")
     return store.read("tariffs").select(*band, "ingested_at", "region", *NEW_TARIFF_FIELDS)
 
@@ -91,7 +92,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new polls to the history and save all reports; gives the refreshed regional trend."""
     store = scratch_store(spark, history=data_dir)
     run = run_daily(deliveries(spark, data_dir), store, str(fresh_folder(spark, "reports")))
-    raise_on_error(run.loads)
+    ingest.raise_on_error(run.loads)
     return trends.regional_trend(store.read("availability"))
 
 

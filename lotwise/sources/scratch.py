@@ -35,15 +35,6 @@ def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder / "rows", partition_by)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions inside the block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _write_and_read(rows: DataFrame, table: Location, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(str(table), partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(table))

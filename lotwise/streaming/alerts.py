@@ -61,7 +61,7 @@ def start_alerts(
     observations = _full(store.stream("availability", pace.max_files))
     incidents = store.stream("incidents", pace.max_files).select(*POSITION, "incident_time")
     both = observations.unionByName(incidents, allowMissingColumns=True)
-    return start(both, match, store.root, ALERTS, pace, reused=True)
+    return start(both, match, store.root, ALERTS, pace)
 
 
 def read_alerts(store: Store) -> DataFrame:

@@ -54,7 +54,7 @@ def start_scoring(store: Store, registry: ModelRegistry, pace: Pace = CATCH_UP)
         scores = scored.select(*IDENTITY, LABEL, "prediction")
         store.write(SCORES, scores, label=f"stream_{batch_id}")
 
-    return start(_observations(store, pace), score, store.root, SCORES, pace, reused=True)
+    return start(_observations(store, pace), score, store.root, SCORES, pace)
 
 
 def read_scores(store: Store) -> DataFrame:
@@ -89,7 +89,7 @@ def start_learning(store: Store, registry: ModelRegistry, pace: Pace = CATCH_UP)
             registry.save(replace(saved, streamed=weeks, stream_batch=batch_id).refitted())
 
     observations = _observations(store, pace).where(trained.after_training.holds("observed_at"))
-    return start(observations, learn, registry.folder, trained.lineage, pace, reused=True)
+    return start(observations, learn, registry.folder, trained.lineage, pace)
 
 
 def _observations(store: Store, pace: Pace) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.sources.files import Location
-from lotwise.sources.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -35,25 +34,18 @@ def start(
     name: str,
     pace: Pace,
     output_mode: str = "append",
-    reused: bool = False,
 ) -> StreamingQuery:
     """Run `handle` on each batch. After a stop it may see its last batch again, with the same id.
 
     The checkpoint is kept in `home`, the folder that the results go to, so that the batch ids
-    recorded with the results always belong to this checkpoint. `reused` caches each batch for a
-    handler that reads it several times.
+    recorded with the results always belong to this checkpoint.
     """
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            handle(batch, batch_id)
-
     if pace.every is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{pace.every.total_seconds():.3f} seconds"}
     return (
-        stream.writeStream.foreachBatch(handle_cached if reused else handle)
+        stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", str(home / "_checkpoints" / name))
         .trigger(**trigger)

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -13,9 +14,10 @@ from lotwise.jobs.reports import REPORTS, write_reports
 from lotwise.operators import sketches, trends
 from lotwise.operators.correlations import joined_correlation_matrix
 from lotwise.operators.distributions import histogram, kernel_density
-from lotwise.plans import deliveries, expected_sql, occupancy
+from lotwise.plans import LANDING, deliveries, expected_sql, feeds, occupancy
 from lotwise.sources.schemas import TABLES
 from lotwise.sources.store import Store
+from tests import plain_feeds
 from tests.builders import write_tables
 from tests.compare import assert_same_rows, duckdb_over
 
@@ -39,6 +41,19 @@ def test_the_daily_run_reports_on_history_and_new_polls_together(spark, data_dir
     assert {file: file.stat().st_mtime for file in Path(data_dir).iterdir()} == given
 
 
+def test_the_daily_trend_counts_stored_and_new_observations(spark, data_dir):
+    landed = {d["poll_id"]: d for d in pq.read_table(Path(data_dir) / LANDING).to_pylist()}
+    polls = [document for document in landed.values() if document["feed"] == "availability"]
+    rows = [row for document in polls for row in plain_feeds.rows_of(document)]
+    rows += pq.read_table(Path(data_dir) / "availability.parquet").to_pylist()
+
+    counted = Counter()
+    for row in feeds.daily_run(spark, data_dir).collect():
+        counted[row.observed_at] += row.n_rows
+
+    assert counted == Counter(row["observed_at"] for row in rows if row["observed_at"])
+
+
 def test_empty_reports_are_not_saved_and_earlier_runs_stay(spark, tmp_path):
     store = Store(spark, write_tables(tmp_path / "store", rainfall=[{}]))
     for day in (1, 2):
