@@ -17,6 +17,7 @@ from lotwise.llm.components import merge_labels
 from lotwise.llm.documents import HASHING_BYTES, KEY, attach, per_text, row_key, whole_text
 from lotwise.llm.minhash import BYTES_PER_HASH, SKETCH, Similarity
 from lotwise.llm.workspace import Workspace, workspace
+from lotwise.operators.joins import lookup
 from lotwise.sources.scratch import materialise
 
 BLOCK_NODES = 500
@@ -76,7 +77,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
         labels = _Search(nodes, texts, similarity, block_nodes, work).labels()
         nodes = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         keepers = nodes.groupBy("label").agg(F.min("first").alias("keeper"))
-        by_digest = nodes.join(keepers, "label").select("digest", "keeper")
+        by_digest = lookup(nodes, keepers, ["label"]).select("digest", "keeper")
         found = sketches.drop("signature").distinct().join(by_digest, "digest", "left")
         keeper = F.coalesce("keeper", own).alias("keeper")
         return materialise(found.select(*KEY, "n_shingles", keeper))
@@ -89,7 +90,7 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = f"xxhash64(band, substring(signature, band * {size} + 1, {size})) AS bucket"
     members = bands.selectExpr("node", bucket)
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    return members.join(buckets.where("n > 1"), "bucket")
+    return lookup(members, buckets.where("n > 1"), ["bucket"])
 
 
 def _suspects(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ class _Search:
         sizes = guests.groupBy("home").agg(self._n_blocks("weight").alias("n_blocks"))
         tile = "array(home, deal, pmod(xxhash64(node, deal), n_blocks)) AS tile"
         return (
-            guests.join(sizes, "home")
+            lookup(guests, sizes, ["home"])
             .withColumn("deal", F.expr("explode(sequence(1, least(n_blocks, 2)))"))
             .selectExpr(tile, "node", "node AS label")
         )
@@ -143,14 +144,14 @@ class _Search:
         Buckets with the same core are pooled if they are large or have the same pivot, so that a
         node isn't sent again for each band.
         """
-        sized = labels.join(labels.groupBy("label").count(), "label")
+        sized = lookup(labels, labels.groupBy("label").count(), ["label"])
         members = self._work.save(self._members.join(sized, "node"))
         buckets = members.groupBy("bucket").agg(
             F.expr("max_by(label, struct(count, -label)) AS core"),
             F.expr("min(label) < max(label) AS is_mixed"),
         )
         pool = f"if(n > {self._block_nodes}, -1L, pivot) AS pool"
-        unsettled = members.join(buckets.where("is_mixed"), "bucket")
+        unsettled = lookup(members, buckets.where("is_mixed"), ["bucket"])
         return unsettled.selectExpr("core", pool, "node", "label", "weight").distinct()
 
     def _tiles_of(self, pools: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ class _Search:
         others = "sequence(0, n_rest - 1 + if(label = core, 0, n_core))"
         tile = "array(core, pool, least(block, other), greatest(block, other)) AS tile"
         return (
-            pools.join(sizes, ["core", "pool"])
+            lookup(pools, sizes, ["core", "pool"])
             .repartition("node")
             .selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
             .where("other != block")
