@@ -1,7 +1,8 @@
 """Sufficient statistics of the feature matrix.
 
-A linear model needs only the count, the means and the products of its columns. Spark sums those in
-one pass over any number of rows, and sets of rows are combined by adding their statistics.
+A linear model needs only the count, the means and the covariances of its columns. Spark gathers
+those in one pass over any number of rows, and sets of rows are combined by adding their statistics.
+All of them are centred, so a large mean costs a small spread no precision.
 """
 
 from __future__ import annotations
@@ -121,7 +122,10 @@ def summarise_by(enriched: DataFrame, key: Column) -> dict[Hashable, Summary]:
         function: [name if name in _GROUPED else f"{function}({name})" for name in COLUMNS]
         for function in ("avg", "min", "max")
     }
-    aggregates["products"] = [f"sum({COLUMNS[i]} * {COLUMNS[j]})" for i, j in _PAIRS]
+    aggregates["covariances"] = [
+        f"var_pop({COLUMNS[i]})" if i == j else f"covar_pop({COLUMNS[i]}, {COLUMNS[j]})"
+        for i, j in _PAIRS
+    ]
     groups = numbers.groupBy("key", "part", *_GROUPED).agg(
         F.expr("count(*) AS n"),
         *(F.expr(f"array({', '.join(terms)}) AS {name}") for name, terms in aggregates.items()),
@@ -129,7 +133,7 @@ def summarise_by(enriched: DataFrame, key: Column) -> dict[Hashable, Summary]:
     summaries = defaultdict(Summary)
     for group in groups.collect():
         if group.part:
-            summaries[group.key] += Summary(**{group.part: _from_sums(group)})
+            summaries[group.key] += Summary(**{group.part: _of_group(group)})
     return {value: summaries[value] for value in sorted(summaries)}
 
 
@@ -144,11 +148,11 @@ def fill_together(summaries: dict[Hashable, Summary]) -> dict[Hashable, Moments]
     return {key: moments for key, moments in filled.items() if moments.n}
 
 
-def _from_sums(group: Row) -> Moments:
-    """Rounding in the sums must not give a constant column a spread, so its range decides."""
+def _of_group(group: Row) -> Moments:
+    """Rounding must not give a constant column a spread, so its range decides."""
     low, high = np.array(group.min), np.array(group.max)
     mean, scatter = np.clip(group.avg, low, high), np.zeros((_SIZE, _SIZE))
-    for (i, j), product in zip(_PAIRS, group.products):
+    for (i, j), covariance in zip(_PAIRS, group.covariances):
         if low[i] < high[i] and low[j] < high[j]:
-            scatter[i, j] = scatter[j, i] = product - group.n * mean[i] * mean[j]
+            scatter[i, j] = scatter[j, i] = group.n * covariance
     return Moments(group.n, mean, scatter, low, high)

@@ -5,17 +5,21 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.joins import lookup
+from lotwise.sources.scratch import materialise
 from lotwise.sources.small import small_table
 
+_PAIR = ["var_x", "var_y"]
+
 
 def joined_counts(key: str, *tables: DataFrame) -> DataFrame:
     """The inner join of the tables on `key`, as its distinct rows with their number in `n_rows`.
 
-    Each table is counted first, so repeated rows multiply as numbers and not as rows.
+    Each table is counted first, so repeated rows multiply as numbers and not as rows. `n_rows` is
+    null if it doesn't fit in 64 bits.
     """
     counted = [
         table.groupBy(*table.columns).agg(F.expr(f"count(*) AS n_{index}"))
@@ -23,16 +27,16 @@ def joined_counts(key: str, *tables: DataFrame) -> DataFrame:
     ]
     factors = [f"n_{index}" for index in range(len(tables))]
     joined = reduce(lambda left, right: lookup(right, left, [key]), counted)
-    return joined.withColumn("n_rows", F.expr(" * ".join(factors))).drop(*factors)
+    return joined.withColumn("n_rows", reduce(F.try_multiply, map(F.col, factors))).drop(*factors)
 
 
 def joined_correlation_matrix(key: str, *tables: DataFrame) -> DataFrame:
     """Pearson's coefficient for each ordered pair of the other columns over the join on `key`.
 
     Nulls are left out pair by pair, and a pair with a constant column has no coefficient.
-    The join is never formed. Within a key the tables are independent, so a few means for each key
-    and table, weighted by the product of the row counts, give the same sums. `n_rows` is null if
-    it doesn't fit in 64 bits.
+    The join is never formed. Within a key the tables are independent, so centred moments for each
+    key and table, weighted by the product of the row counts, give the covariance within the keys,
+    and the keys' means that between them. `n_rows` is null if it doesn't fit in 64 bits.
     """
     sources = [_KeyAggregates(table, key, f"table{index}") for index, table in enumerate(tables)]
     variables = [name for source in sources for name in source.variables]
@@ -45,27 +49,29 @@ def joined_correlation_matrix(key: str, *tables: DataFrame) -> DataFrame:
         [{"var_x": x, "var_y": y, "n": 0} for x, y in pairs],
         "var_x STRING, var_y STRING, n INT",
     )
-    means = ("x", "y", "xx", "yy", "xy")
+    keys = materialise(by_key).selectExpr(f"inline(array({statistics}))").where("n > 0")
+    # One row for each pair of columns.
+    centres = F.broadcast(keys.groupBy(*_PAIR).agg(_mean("x", "mean_x"), _mean("y", "mean_y")))
     return _mirrored(
-        by_key.selectExpr(f"inline(array({statistics}))")
+        keys.join(centres, _PAIR)
         .unionByName(weightless, allowMissingColumns=True)
-        .groupBy("var_x", "var_y")
+        .groupBy(*_PAIR)
         .agg(
             F.expr("try_cast(sum(n) AS bigint) AS n_rows"),
-            F.expr("min(min_x) FILTER (WHERE n > 0) < max(max_x) FILTER (WHERE n > 0) AS x_varies"),
-            F.expr("min(min_y) FILTER (WHERE n > 0) < max(max_y) FILTER (WHERE n > 0) AS y_varies"),
-            *(F.expr(f"try_divide(sum(double(n) * {m}), sum(double(n))) AS {m}") for m in means),
-        )
-        .selectExpr(
-            "var_x",
-            "var_y",
-            "n_rows",
-            "x_varies AND y_varies AS varies",
-            "try_divide(xy - x * y, sqrt((xx - x * x) * (yy - y * y))) AS ratio",
+            F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y) AS varies"),
+            *(
+                _mean(f"{a}{b} + ({a} - mean_{a}) * ({b} - mean_{b})", a + b)
+                for a, b in ("xx", "yy", "xy")
+            ),
         )
+        .selectExpr(*_PAIR, "n_rows", "varies", "try_divide(xy, sqrt(xx) * sqrt(yy)) AS ratio")
     )
 
 
+def _mean(value: str, name: str) -> Column:
+    return F.expr(f"try_divide(sum(double(n) * ({value})), sum(double(n))) AS {name}")
+
+
 class _KeyAggregates:
     """Gathers the aggregates that are wanted from one table, to compute them in a single pass."""
 
@@ -86,24 +92,24 @@ class _KeyAggregates:
 
 
 def _pair_statistics(sources: list[_KeyAggregates], x: str, y: str) -> str:
-    """SQL for a struct of one key's joined rows: their number, and the pair's means and ranges."""
+    """SQL for a struct of one key's joined rows: their number, the pair's moments and ranges."""
     owner = {name: source for source in sources for name in source.variables}
 
-    def mean(*factors: str) -> str:
-        product = " * ".join(f"double({name})" for name in factors)
-        return owner[factors[0]].column(f"avg({product})", (x, y))
+    def moment(function: str, *names: str) -> str:
+        arguments = ", ".join(f"double({name})" for name in names)
+        return owner[names[0]].column(f"{function}({arguments})", (x, y))
 
     fields = {
         "n": " * ".join(["1BD", *(source.column("count(*)", (x, y)) for source in sources)]),
-        "xy": mean(x, y) if owner[x] is owner[y] else f"{mean(x)} * {mean(y)}",
+        "xy": moment("covar_pop", x, y) if owner[x] is owner[y] else "0D",
     }
     for side, name in (("x", x), ("y", y)):
         fields |= {
             f"var_{side}": f"'{name}'",
-            side: mean(name),
-            side * 2: mean(name, name),
-            f"min_{side}": owner[name].column(f"min(double({name}))", (x, y)),
-            f"max_{side}": owner[name].column(f"max(double({name}))", (x, y)),
+            side: moment("avg", name),
+            side * 2: moment("var_pop", name),
+            f"min_{side}": moment("min", name),
+            f"max_{side}": moment("max", name),
         }
     return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
 
