@@ -44,14 +44,14 @@ class Cutter:
     n_buckets: int
 
     def loads(self, fragments: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that each batch would send to each slot."""
+        """The bytes that this task would send to each slot."""
+        slots, totals = np.empty((2, 0), np.int64)
         for batch in fragments:
-            cuts = [(header["key"], stop - start) for header, _, start, stop in self._cuts(batch)]
-            if cuts:
-                keys, sizes = map(np.concatenate, zip(*cuts))
-                slots, numbers = np.unique(keys // KEYS_PER_SLOT, return_inverse=True)
-                totals = np.bincount(numbers, sizes).astype(np.int64)
-                yield pa.record_batch({"slot": slots, "n_bytes": totals})
+            cuts = [(head["key"] // KEYS_PER_SLOT, b - a) for head, _, a, b in self._cuts(batch)]
+            reached, sizes = map(np.concatenate, zip((slots, totals), *cuts))
+            slots, numbers = np.unique(reached, return_inverse=True)
+            totals = np.bincount(numbers, sizes).astype(np.int64)
+        yield pa.record_batch({"slot": slots, "n_bytes": totals})
 
     def stretches(
         self, fragments: Iterable[pa.RecordBatch], slots: np.ndarray, invert: bool = False
