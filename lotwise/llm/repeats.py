@@ -32,6 +32,7 @@ from lotwise.llm.documents import (
 from lotwise.llm.stretches import LOAD, PARCEL, STRETCH, Cutter, growth, shards
 from lotwise.llm.texts import Texts, Words
 from lotwise.llm.workspace import Workspace, workspace
+from lotwise.operators.joins import lookup
 from lotwise.sources.scratch import materialise
 
 BUCKET_BYTES = 2**24
@@ -126,7 +127,7 @@ def _settle_copies(
     copies = stretches.groupBy("text").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     goes = F.expr("rank > first.rank" if keeps_first else "n > 1")
     to_compare = F.when(~goes | (place == F.col("first")), F.col("text")).alias("text")
-    joined = stretches.join(copies, "text")
+    joined = lookup(stretches, copies, ["text"])
     marked = work.save(joined.select(*KEY, "start", "length", goes.alias("goes"), to_compare))
     settled = marked.where("goes").selectExpr(*KEY, "shiftleft(start, 32) + start + length AS span")
     return settled, work.save(marked.select(*KEY, "start", "text").dropna().distinct())
