@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.errors import LotwiseError
-from lotwise.jobs import ingest, reports, training
+from lotwise.jobs import forecasting, ingest, reports, training
 from lotwise.jobs.adhoc import run_sql
 from lotwise.jobs.daily import run_daily
 from lotwise.model.linear import PENALTY
@@ -32,13 +32,12 @@ log = logging.getLogger("lotwise")
 SHOWN_ROWS = 50
 
 
-def load(spark: SparkSession, args: Namespace) -> DataFrame:
+def load(spark: SparkSession, args: Namespace) -> None:
     """Append the landed documents that aren't stored yet."""
-    extra_fields = {feed: dict(args.keep) for feed in args.feeds}
     deliveries, store = _landing(spark, args), _store(spark, args)
-    outcomes = ingest.load_feeds(deliveries, store, args.feeds, extra_fields, args.overwrite)
+    outcomes = ingest.load_feeds(deliveries, store, args.feeds, _named_fields(args), args.overwrite)
+    _deliver(ingest.load_report(spark, outcomes), args.out)
     ingest.raise_on_error(outcomes)
-    return ingest.load_report(spark, outcomes)
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -51,11 +50,13 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.report_listing(spark, reports.write_reports(_store(spark, args), args.reports))
 
 
-def daily(spark: SparkSession, args: Namespace) -> DataFrame:
+def daily(spark: SparkSession, args: Namespace) -> None:
     """Load the new polls, then save all reports."""
-    run = run_daily(_landing(spark, args), _store(spark, args), args.reports)
+    job = (_landing(spark, args), _store(spark, args), args.reports)
+    run = run_daily(*job, extra_fields=_named_fields(args))
+    _deliver(ingest.load_report(spark, run.loads), out=None)
+    _deliver(reports.report_listing(spark, run.reports), args.out)
     ingest.raise_on_error(run.loads)
-    return reports.report_listing(spark, run.reports)
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -97,6 +98,16 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return training.predict(_store(spark, args), _registry(spark, args))
 
 
+def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast and store every site's free lots for each hour after the issue time."""
+    return forecasting.forecast(_store(spark, args), _registry(spark, args), args.at, args.hours)
+
+
+def train_site_offsets(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train, save and test a model of the excess over each site's hourly norm."""
+    return training.train_site_offsets(_store(spark, args), args.date, args.model, args.penalty)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement over the stored tables."""
     return run_sql(_store(spark, args), args.statement, dict(args.set))
@@ -109,7 +120,8 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load each document as it lands."""
-    start_ingest(args.landing, _store(spark, args), _pace(args), args.format).awaitTermination()
+    job = (args.landing, _store(spark, args), _pace(args), args.format)
+    start_ingest(*job, _named_fields(args)).awaitTermination()
 
 
 def stream_table(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +156,17 @@ def _registry(spark: SparkSession, args: Namespace) -> ModelRegistry:
     return ModelRegistry(spark, args.model)
 
 
+def _named_fields(args: Namespace) -> ingest.ExtraFields:
+    return dict.fromkeys(TABLES, dict(args.keep))
+
+
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
 def _pace(args: Namespace) -> Pace:
     return Pace(None if args.catch_up else timedelta(minutes=args.minutes))
 
@@ -168,6 +191,8 @@ _ARGUMENTS = {
     "--reports": {"required": True, "help": "folder that gets a subfolder for each run"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--date": {**_DAY, "required": True},
+    "--at": {"type": datetime.fromisoformat, "required": True, "help": "local issue time"},
+    "--hours": {"type": int, "default": forecasting.WEEK_HOURS},
     "--first-day": _DAY,
     "--last-day": _DAY,
     "--favour-recent": {"action": "store_true", "help": "nudge the coefficients, don't refit"},
@@ -189,15 +214,17 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[
     load: (*_LANDING, *_STORE, "--feeds", "--keep", "--overwrite", "--out"),
     validate: (*_LANDING, *_STORE, "--out"),
     report: (*_STORE, "--reports", "--out"),
-    daily: (*_LANDING, *_STORE, "--reports", "--out"),
+    daily: (*_LANDING, *_STORE, "--keep", "--reports", "--out"),
     train: (*_STORE, "--model", "--date", "--penalty", "--max-passes", "--out"),
     train_from_feeds: (*_LANDING, "--model", "--penalty", "--out"),
     update: (*_STORE, "--model", "--date", "--first-day", "--last-day", "--favour-recent", "--out"),
     holdout: (*_STORE, "--date", "--penalty", "--out"),
     predict: (*_STORE, "--model", "--out"),
+    forecast: (*_STORE, "--model", "--at", "--hours", "--out"),
+    train_site_offsets: (*_STORE, "--model", "--date", "--penalty", "--out"),
     sql: ("statement", *_STORE, "--set", "--out"),
     query: ("name", "--store", "--out"),
-    stream_load: (*_LANDING, *_STORE, *_PACE),
+    stream_load: (*_LANDING, *_STORE, "--keep", *_PACE),
     stream_table: ("table", *_STORE, *_PACE),
     stream_alerts: (*_STORE, *_PACE),
     stream_scores: (*_STORE, "--model", *_PACE),
@@ -227,8 +254,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except LotwiseError as error:
         log.error("%s", error)
         return 1
-    if result is not None and args.out:
-        result.write.parquet(args.out)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+    if result is not None:
+        _deliver(result, args.out)
     return 0

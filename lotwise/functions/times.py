@@ -16,11 +16,13 @@ LOCAL_ZONE = "+08:00"
 EPOCH = datetime(1970, 1, 1)
 DAY_SECONDS = 86_400
 
-# ISO 8601: group 1 is the date with its optional clock time, group 2 the optional zone.
+# ISO 8601, with or without separators.
 _ISO_8601 = (
-    r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
+    r"^(\d{4})-?(?:(\d\d)-?(\d\d)|(\d{3})|W(\d\d)-?([1-7]))"
+    r"(?:[T ]([01]\d|2[0-3]|24(?![:.,0]*[1-9]))(?::?([0-5]\d)(?::?([0-5]\d))?)?(?:[.,](\d+))?)?"
     r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?\z"
 )
+_ISO_PARTS = "year month day ordinal week weekday hour minute second fraction zone".split()
 
 
 def local_time(moment: datetime) -> str:
@@ -40,11 +42,24 @@ def time_bucket(moment: str, width: timedelta, origin: datetime = EPOCH) -> str:
 
 def localise(text: str, zone: str = LOCAL_ZONE) -> Column:
     """ISO 8601 text as local time: converted if it names a zone, null if unreadable."""
-    clock, stated_zone = (
-        f"nullif(regexp_extract(trim({text}), r'{_ISO_8601}', {group}), '')" for group in (1, 2)
+    groups = (
+        f"nullif(regexp_extract(trim({text}), r'{_ISO_8601}', {number}), '') AS {name}"
+        for number, name in enumerate(_ISO_PARTS, 1)
     )
-    moment = f"try_cast({clock} AS timestamp_ntz)"
-    return F.expr(f"convert_timezone(coalesce({stated_zone}, '{zone}'), '{zone}', {moment})")
+    new_year = "make_date(t.year, 1, 1)"
+    nth_day = f"date_add({new_year}, int(t.ordinal) - 1)"
+    first_monday = f"date_sub(next_day(date_add({new_year}, 3), 'MO'), 7)"
+    week_day = f"date_add({first_monday}, 7 * int(t.week) + int(t.weekday) - 8)"
+    day = f"""CASE WHEN year({nth_day}) = t.year THEN {nth_day}
+                   WHEN weekofyear({week_day}) = t.week THEN {week_day}
+                   ELSE try_cast(t.year || '-' || t.month || '-' || t.day AS date) END"""
+    unit = "CASE WHEN t.minute IS NULL THEN 3600 WHEN t.second IS NULL THEN 60 ELSE 1 END"
+    seconds = f"""3600 * zeroifnull(int(t.hour)) + 60 * zeroifnull(int(t.minute))
+        + zeroifnull(int(t.second))
+        + {unit} * zeroifnull(cast('0.' || left(t.fraction, 6) AS decimal(6, 6)))"""
+    moment = f"cast({day} AS timestamp_ntz) + cast({seconds} AS interval second)"
+    local = f"convert_timezone(coalesce(t.zone, '{zone}'), '{zone}', {moment})"
+    return F.expr(f"transform(array(struct({', '.join(groups)})), t -> {local})[0]")
 
 
 def second_of_day(column: str) -> Column:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lotwise.jobs.ingest import LoadOutcome, load_feeds
+from lotwise.jobs.ingest import ExtraFields, LoadOutcome, load_feeds
 from lotwise.jobs.reports import ReportOutcome, write_reports
 from lotwise.sources.store import Store
 
@@ -18,11 +18,15 @@ class DailyRun(NamedTuple):
 
 
 def run_daily(
-    deliveries: DataFrame, store: Store, output: str, run_at: datetime | None = None
+    deliveries: DataFrame,
+    store: Store,
+    output: str,
+    run_at: datetime | None = None,
+    extra_fields: ExtraFields | None = None,
 ) -> DailyRun:
     """Append the new polls to the store, then rebuild every report from that same store.
 
     If a table can't be loaded, its outcome says so and the reports use what it held before.
     """
-    loads = load_feeds(deliveries, store)
+    loads = load_feeds(deliveries, store, extra_fields=extra_fields)
     return DailyRun(loads, write_reports(store, output, run_at))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,29 +14,35 @@ from pyspark.sql import functions as F
 from lotwise.errors import LoadError
 from lotwise.parallel import side_by_side
 from lotwise.sources import landing
-from lotwise.sources.feeds import FEEDS
+from lotwise.sources.extra_fields import name_columns, with_fields
+from lotwise.sources.feeds import FEEDS, Feed, opened_documents
 from lotwise.sources.schemas import TABLES
-from lotwise.sources.scratch import materialise, staged
+from lotwise.sources.scratch import materialise, staged, working_tables
 from lotwise.sources.small import small_table
-from lotwise.sources.store import Store
+from lotwise.sources.store import RESERVED_COLUMNS, Store
 
 log = logging.getLogger(__name__)
 
+ExtraFields = Mapping[str, Mapping[str, str]]
+
 QUARANTINE = "quarantine"
 SAMPLE_ROWS = 5
+# A feed that sends more new fields than this at once has data in its keys, and its load fails.
+MAX_NEW_FIELDS = 1_000
 
-_NO_DOCUMENTS = Row(documents=0, rejected=0, first_id=0, last_id=0)
+_HANDLED = "poll_id BIGINT, verdict STRING"
 
 
 @dataclass(frozen=True)
 class LoadOutcome:
-    """What became of one feed. `rows_loaded` is the size of its table afterwards, and `sample`
-    holds a few rows that were read back from its last write."""
+    """What became of one table. `rows_loaded` is its size afterwards, and `sample` holds a few of
+    the `rows_added`, as read back. `documents` and `rejected` count all that was delivered."""
 
     table_name: str
     status: str
     documents: int
     rejected: int
+    rows_added: int = 0
     rows_loaded: int | None = None
     message: str | None = None
     sample: Sequence[Row] = ()
@@ -45,29 +52,39 @@ def load_feeds(
     deliveries: DataFrame,
     store: Store,
     feeds: Sequence[str] = TABLES,
-    extra_fields: Mapping[str, Mapping[str, str]] | None = None,
+    extra_fields: ExtraFields | None = None,
     overwrite: bool = False,
 ) -> list[LoadOutcome]:
     """Append each feed's new documents to its table, and set failed documents aside.
 
-    A table gets all its new rows or none, and documents that it already has rows from are left
-    out, so a rerun loads only what is missing. A table that fails doesn't stop the others.
-    `extra_fields` maps a feed to further text columns and the record fields that fill them.
+    Gives an outcome for each feed and then one for the quarantine; none that fails stops another.
+    A table gets all its new rows or none, together with a ledger of their documents. A rerun
+    compares ids with the ledgers, and neither parses old documents nor opens old rows.
+
+    New fields of the car park and holiday feeds become text columns by themselves. `extra_fields`
+    maps a feed to columns of the caller's naming and the record fields that fill them from now on.
     With `overwrite`, these documents replace all that the tables held.
     """
     unknown = [feed for feed in feeds if feed not in FEEDS]
     if unknown:
         raise ValueError(f"unknown feeds: {', '.join(unknown)}")
-    with staged(landing.open_documents(deliveries, feeds), "feed") as documents:
-        tallies = {tally.feed: tally for tally in _tally(documents).collect()}
+    feeds = list(dict.fromkeys(feeds))
+    ledgers = [store.ledger(name, _HANDLED) for name in [QUARANTINE, *([] if overwrite else feeds)]]
+    with working_tables():
+        unhandled, earlier = _unhandled(deliveries.where(F.col("feed").isin(feeds)), ledgers)
+        with opened_documents(unhandled, feeds) as (documents, places):
+            load = _Load(documents, places, store, overwrite)
+            named = extra_fields or {}
+            writes = {name: partial(load.append, name, named.get(name, {})) for name in feeds}
+            writes[QUARANTINE] = partial(_set_aside, documents, store)
+            tally = earlier + load.tally
+            attempts = (partial(_attempt, store, *write, tally) for write in writes.items())
+            return side_by_side(store.spark, attempts)
 
-        def load(feed: str) -> LoadOutcome:
-            tally, extra = tallies.get(feed, _NO_DOCUMENTS), (extra_fields or {}).get(feed)
-            return _load_feed(documents, store, feed, tally, extra, overwrite)
 
-        loads = [partial(load, feed) for feed in dict.fromkeys(feeds)]
-        *outcomes, _ = side_by_side(store.spark, [*loads, partial(_set_aside, documents, store)])
-    return outcomes
+def kept_fields(store: Store, name: str) -> dict[str, str]:
+    """The table's further columns, each with the record field that fills it, as that is sent."""
+    return next((note["fields"] for note in store.notes(name) if "fields" in note), {})
 
 
 def validate_feeds(deliveries: DataFrame, store: Store) -> DataFrame:
@@ -93,52 +110,88 @@ def raise_on_error(outcomes: Sequence[LoadOutcome]) -> None:
 
 def load_report(spark: SparkSession, outcomes: Sequence[LoadOutcome]) -> DataFrame:
     schema = """table_name STRING, status STRING, documents BIGINT, rejected BIGINT,
-                rows_loaded BIGINT, message STRING"""
+                rows_added BIGINT, rows_loaded BIGINT, message STRING"""
     return small_table(spark, map(vars, outcomes), schema)
 
 
-def _tally(documents: DataFrame) -> DataFrame:
-    return documents.groupBy("feed").agg(
-        F.count("*").alias("documents"),
-        F.count_if(F.col("verdict").isin(*landing.UNREADABLE)).alias("rejected"),
-        F.min("poll_id").alias("first_id"),
-        F.max("poll_id").alias("last_id"),
-    )
+def _unhandled(deliveries: DataFrame, ledgers: Sequence[DataFrame]) -> tuple[DataFrame, Counter]:
+    """The deliveries that no ledger lists, and the other documents by feed and verdict.
 
-
-def _load_feed(
-    documents: DataFrame,
-    store: Store,
-    name: str,
-    tally: Row,
-    extra_fields: Mapping[str, str] | None,
-    overwrite: bool,
-) -> LoadOutcome:
+    Only ids are compared. The range of the new ones reaches the scan, which skips older bodies.
+    """
+    if all(ledger.isLocal() for ledger in ledgers):
+        return deliveries, Counter()
+    handled = reduce(DataFrame.union, ledgers).fillna("ok", ["verdict"]).distinct()
+    delivered = deliveries.select("feed", "poll_id").distinct()
+    ids = materialise(delivered.join(handled, "poll_id", "left"))
+    new = ids.where("verdict IS NULL").select("poll_id")
+    in_range = F.col("poll_id").between(*new.agg(F.min("poll_id"), F.max("poll_id")).first())
+    earlier = ids.dropna().groupBy("feed", "verdict").count().collect()
+    tally = Counter({(feed, verdict): n for feed, verdict, n in earlier})
+    return deliveries.where(in_range).join(new, "poll_id", "left_semi"), tally
+
+
+def _attempt(store: Store, name: str, write: Callable[[], int], tally: Counter) -> LoadOutcome:
+    own = Counter()
+    for (feed, verdict), n in tally.items():
+        if feed == name or (name == QUARANTINE and verdict not in landing.SOUND):
+            own[verdict] += n
+    outcome = LoadOutcome(name, "success", own.total(), sum(own[v] for v in landing.UNREADABLE))
     try:
-        new = documents if overwrite else _not_loaded(documents, store, name, tally)
-        rows = FEEDS[name].rows(new, _next_row_ord(store, name), extra_fields)
-        added = store.write(name, rows, overwrite=overwrite)
-        size, sample = store.size(name), _last_write(store, name).take(SAMPLE_ROWS)
+        outcome = replace(outcome, rows_added=write(), rows_loaded=store.size(name))
+        sample = _last_write(store, name).take(SAMPLE_ROWS) if outcome.rows_added else ()
     except Exception as error:
         log.exception("%s could not be loaded", name)
-        return LoadOutcome(name, "error", tally.documents, tally.rejected, message=str(error))
-    log.info("%s: %d rows added, %d in all, such as %s", name, added, size, sample[:1])
-    return LoadOutcome(name, "success", tally.documents, tally.rejected, size, sample=sample)
-
-
-def _not_loaded(documents: DataFrame, store: Store, name: str, tally: Row) -> DataFrame:
-    """The range of the new ids reaches the scan, so files of older documents are skipped."""
-    table = store.read(name) if store.exists(name) else None
-    if table is None or "poll_id" not in table.columns:
-        return documents
-    loaded = table.select("poll_id").where(F.col("poll_id").between(tally.first_id, tally.last_id))
-    return documents.join(loaded.distinct(), "poll_id", "left_anti")
+        return replace(outcome, status="error", message=str(error) or repr(error))
+    log.info("%s: %d rows added, such as %.300s", name, outcome.rows_added, sample[:1])
+    return replace(outcome, sample=sample)
+
+
+class _Load:
+    """New documents on their way into the tables."""
+
+    def __init__(self, documents: DataFrame, places: DataFrame, store: Store, overwrite: bool):
+        self._sound = documents.where(F.col("verdict").isin(*landing.SOUND))
+        self._places, self._store, self._overwrite = places, store, overwrite
+        self.tally, self._n_places = Counter(), Counter()
+        totals = documents.groupBy("feed", "verdict").agg(F.count("*"), F.sum("n_places"))
+        for feed, verdict, n_documents, n_places in totals.collect():
+            self.tally[feed, verdict] = n_documents
+            self._n_places[feed] += n_places
+
+    def append(self, name: str, named: Mapping[str, str]) -> int:
+        feed, store = FEEDS[name], self._store
+        continues = not self._overwrite and store.exists(name)
+        if continues and not any(self.tally[name, verdict] for verdict in landing.SOUND):
+            return 0
+        first_row_ord = _next_row_ord(store, name)
+        rows = feed.rows(self._sound, self._places, first_row_ord)
+        columns = {**(kept_fields(store, name) if continues else {}), **named}
+        if feed.known_fields:
+            stored = store.read(name).columns if continues else []
+            taken = [*rows.columns, *stored, *columns, *RESERVED_COLUMNS]
+            columns |= name_columns(_new_fields(feed, self._sound, list(columns.values())), taken)
+        return store.write(
+            name,
+            with_fields(rows, columns),
+            overwrite=self._overwrite,
+            ledger=feed.own(self._sound).select("poll_id", "verdict").hint("rebalance"),
+            note={"fields": columns, "next_row_ord": first_row_ord + self._n_places[name]},
+        )
+
+
+def _new_fields(feed: Feed, documents: DataFrame, kept: list[str]) -> list[str]:
+    found = feed.new_fields(documents).where(~F.col("field").isin(kept)).take(MAX_NEW_FIELDS + 1)
+    if len(found) > MAX_NEW_FIELDS:
+        raise LoadError(f"the {feed.name} feed sends more than {MAX_NEW_FIELDS} new fields")
+    return [row.field for row in found]
 
 
 def _next_row_ord(store: Store, name: str) -> int:
-    """Row numbers rise from write to write, so the greatest is in the last one."""
-    if not store.exists(name):
-        return 0
+    """Row numbers rise from write to write. A load notes where the next one starts."""
+    noted = next(store.notes(name), {}).get("next_row_ord")
+    if noted is not None or not store.exists(name):
+        return noted or 0
     return _last_write(store, name).selectExpr("coalesce(max(row_ord) + 1, 0)").first()[0]
 
 

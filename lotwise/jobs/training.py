@@ -8,14 +8,15 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotwise.errors import NoRowsError
 from lotwise.model import descent
 from lotwise.model.evaluation import baseline_errors, regression_metrics
 from lotwise.model.linear import PENALTY, TERMS_SCHEMA, Scaler, fit
-from lotwise.model.moments import COLUMNS, Moments, matrix_moments_by, summarise
+from lotwise.model.moments import COLUMNS, Day, summarise, summarise_days, total
+from lotwise.model.norms import SiteOffsetModel
 from lotwise.model.registry import ModelRegistry, SavedModel
 from lotwise.operators.cleaning import FEATURE_INPUTS, Tables
 from lotwise.operators.features import (
@@ -28,10 +29,9 @@ from lotwise.operators.features import (
 )
 from lotwise.parallel import side_by_side
 from lotwise.periods import Period, days_in, holdout_period, training_period, update_period
-from lotwise.sources.feeds import FEEDS
+from lotwise.sources.feeds import FEEDS, opened_documents
 from lotwise.sources.inputs import feature_inputs
-from lotwise.sources.landing import open_documents
-from lotwise.sources.scratch import materialise, staged
+from lotwise.sources.scratch import materialise
 from lotwise.sources.small import small_table
 from lotwise.sources.store import Store
 
@@ -41,7 +41,7 @@ log = logging.getLogger(__name__)
 class Update(NamedTuple):
     """`status` is 'updated', or 'skipped' if there were no rows that the model hadn't seen.
 
-    The errors are the mean squared errors on the new rows, before and after learning them.
+    The errors are the mean squared errors on the period's rows, before and after learning them.
     """
 
     saved: SavedModel
@@ -64,9 +64,9 @@ def train_from_feeds(
     """Fit and save a first model on landed documents alone, before there is any stored history."""
 
     def curated(name: str) -> DataFrame:
-        return materialise(FEEDS[name].rows(documents))
+        return materialise(FEEDS[name].rows(*opened).drop("record"))
 
-    with staged(open_documents(deliveries, FEATURE_INPUTS), "feed") as documents:
+    with opened_documents(deliveries, FEATURE_INPUTS) as opened:
         loads = [partial(curated, name) for name in FEATURE_INPUTS]
         tables = dict(zip(FEATURE_INPUTS, side_by_side(deliveries.sparkSession, loads)))
     days = days_in(tables["availability"], "observed_at")
@@ -78,22 +78,19 @@ def train_from_feeds(
 def _fit_and_save(
     tables: Tables, period: Period, registry: ModelRegistry, penalty: float
 ) -> SavedModel:
-    moments = _matrix_moments(tables)
-    return registry.save(SavedModel(fit(moments, penalty), penalty, moments, (period,)))
+    days = summarise_days(enrich(tables))
+    moments = total(days)
+    n_unpriced = sum(day.summary.unpriced.n for day in days.values())
+    log.info("%d feature rows, %d without a price of their own", moments.n, n_unpriced)
+    return registry.save(SavedModel(fit(moments, penalty), penalty, period, days))
 
 
-def _matrix_moments(tables: Tables) -> Moments:
-    summary = summarise(enrich(tables))
-    moments = summary.filled()
-    log.info("%d feature rows, %d without a price of their own", moments.n, summary.unpriced.n)
-    return moments
-
-
-def stored_matrix(tables: Tables) -> tuple[DataFrame, Moments]:
-    """The feature matrix, computed once for work that reads it again, and its moments."""
-    enriched = materialise(enrich(tables).select("row_ord", *COLUMNS))
-    summary = summarise(enriched)
-    return model_rows(enriched, summary.mean_rate).drop("imputed"), summary.filled()
+def stored_matrix(tables: Tables) -> tuple[DataFrame, dict[date, Day]]:
+    """The feature matrix, computed once for work that reads it again, and its days."""
+    enriched = materialise(enrich(tables).select(*IDENTITY, *COLUMNS))
+    days = summarise_days(enriched)
+    rate = next((day.rate for day in days.values()), None)
+    return model_rows(enriched, rate).drop("imputed"), days
 
 
 def train_by_passes(
@@ -106,12 +103,13 @@ def train_by_passes(
 ) -> tuple[SavedModel, descent.Descent]:
     """As `train`, but by descent within a budget of passes over the rows."""
     period = training_period(run_date)
-    matrix, moments = stored_matrix(feature_inputs(store, period))
+    matrix, days = stored_matrix(feature_inputs(store, period))
+    moments = total(days)
     if not moments.n:
         raise NoRowsError(f"there are no rows to train on in {period}")
     result = descent.fit_by_passes(matrix, Scaler.of(moments), penalty, max_passes, tolerance)
     log.info("%d passes reached an objective of %.6f", result.passes, result.objective)
-    return registry.save(SavedModel(result.model, penalty, moments, (period,))), result
+    return registry.save(SavedModel(result.model, penalty, period, days)), result
 
 
 def update(
@@ -124,28 +122,31 @@ def update(
 ) -> Update:
     """Teach the saved model the week before `logical_date`, or `first_day` to `last_day`.
 
-    Only the parts of the period that the model hasn't seen are read, so neither a retry nor an
-    overlapping backfill counts a row twice. The result is the exact fit to all rows seen, each
-    weighing the same. With `favour_recent` the coefficients are instead nudged by one gradient
-    pass over the new days.
+    The period's rows replace whatever the model had learned of its days. So a rerun learns late
+    rows, and neither a retry nor an overlapping backfill counts a row twice. The result is the
+    exact fit to all rows seen, each weighing the same. With `favour_recent` the coefficients are
+    instead nudged by one gradient pass over the days that changed, until the next exact update.
     """
     saved = registry.load()
-    periods, days = [], []
-    for part in saved.unseen_parts(update_period(logical_date, first_day, last_day)):
-        by_day = matrix_moments_by(enrich(feature_inputs(store, part)), F.expr("date(observed_at)"))
-        if by_day:
-            periods.append(part)
-            days.extend(by_day.values())
-    if not days:
+    period = update_period(logical_date, first_day, last_day)
+    known, days = saved.days_of(period), summarise_days(enrich(feature_inputs(store, period)))
+    changed = [
+        days.get(when, Day()).moments
+        for when in sorted({*known, *days})
+        if not days.get(when, Day()).moments.is_close(known.get(when, Day()).moments)
+    ]
+    rows, before = total(days), saved.model
+    if not (changed and rows.n):
         return Update(saved, "skipped")
-    new_rows, before = sum(days, Moments()), saved.model
-    saved = replace(saved, learned=saved.learned + new_rows, periods=(*saved.periods, *periods))
     if favour_recent:
-        saved = replace(saved, model=descent.nudge(before, days, saved.penalty))
+        nudged = descent.nudge(before, [day for day in changed if day.n], saved.penalty)
+        saved = replace(saved.replacing(period, days), model=nudged)
     else:
-        saved = saved.refitted()
-    errors = [model.mean_squared_error(new_rows) for model in (before, saved.model)]
-    log.info("the mean squared error on %d new rows went from %.6f to %.6f", new_rows.n, *errors)
+        if not np.allclose(saved.refitted().model.coefficients, before.coefficients):
+            log.warning("the exact fit replaces coefficients that gradient steps had moved")
+        saved = saved.replacing(period, days).refitted()
+    errors = [model.mean_squared_error(rows) for model in (before, saved.model)]
+    log.info("the mean squared error on %d rows went from %.6f to %.6f", rows.n, *errors)
     return Update(registry.save(saved), "updated", *errors)
 
 
@@ -157,12 +158,13 @@ def holdout_predictions(store: Store, test_date: date, penalty: float = PENALTY)
     training, test = (
         feature_inputs(store, period(test_date)) for period in (training_period, holdout_period)
     )
-    moments, rows = side_by_side(
-        store.spark, [partial(_matrix_moments, training), lambda: materialise(feature_matrix(test))]
+    summary, rows = side_by_side(
+        store.spark,
+        [lambda: summarise(enrich(training)), lambda: materialise(feature_matrix(test))],
     )
     if rows.isEmpty():
         raise NoRowsError(f"there are no rows to test on in {holdout_period(test_date)}")
-    return fit(moments, penalty).score(rows)
+    return fit(summary.filled(), penalty).score(rows)
 
 
 def holdout_metrics(store: Store, test_date: date, penalty: float = PENALTY) -> DataFrame:
@@ -181,6 +183,33 @@ def holdout_baselines(store: Store, test_date: date) -> DataFrame:
     return baseline_errors(training, test)
 
 
+def train_site_offsets(
+    store: Store, run_date: date, model_path: str, penalty: float = PENALTY
+) -> DataFrame:
+    """Fit and save a model of the excess over each site's hourly norm, and test it as loaded back.
+
+    Gives its terms, each with the errors on the three days before `run_date`.
+    """
+    training, test = (
+        feature_inputs(store, period(run_date)) for period in (training_period, holdout_period)
+    )
+    (matrix, _), (rows, test_days) = side_by_side(
+        store.spark, [partial(stored_matrix, training), partial(stored_matrix, test)]
+    )
+    fitted = SiteOffsetModel.fit(matrix, penalty)
+    if not total(test_days).n:
+        raise NoRowsError(f"there are no rows to test on in {holdout_period(run_date)}")
+    folder = Store(store.spark, model_path)
+    fitted.save(folder)
+
+    model = SiteOffsetModel.load(folder)
+    errors = regression_metrics(model.score(rows)).first()
+    shared = {**errors.asDict(), "n_rows": model.n_rows, "n_test": errors.sample_count}
+    schema = f"""{TERMS_SCHEMA}, n_rows BIGINT, n_test BIGINT,
+                 mean_squared_error DOUBLE, mean_absolute_error DOUBLE"""
+    return small_table(store.spark, [term | shared for term in model.excess.terms()], schema)
+
+
 def predict(store: Store, registry: ModelRegistry, period: Period | None = None) -> DataFrame:
     """Score the observations of `period`, by default all since the model's training period."""
     saved = registry.load()

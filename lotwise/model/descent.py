@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,16 +67,18 @@ def fit_by_passes(
 
 
 def nudge(
-    model: LinearModel, batches: Iterable[Moments], penalty: float = PENALTY, step: float = STEP
+    model: LinearModel, batches: Sequence[Moments], penalty: float = PENALTY, step: float = STEP
 ) -> LinearModel:
     """One gradient step for each batch, in the order given, so the last batches weigh the most.
 
     Features are standardised by the model's own scaler. `step` is a share of the longest step that
     the batch's curvature makes safe, so the weights can't diverge however far features drift.
+    The largest batch takes that step, and the others shorter ones in proportion to their rows.
     """
     scaler = model.scaler
     scales = np.append(scaler.scale, 1.0)
     weights = np.append(model.coefficients, model.intercept)
+    most_rows = max((batch.n for batch in batches), default=0)
     for batch in batches:
         # The second moments of the standardised features, a constant 1 and the label.
         mean = np.insert((batch.mean - np.append(scaler.centre, 0.0)) / scales, -1, 1.0)
@@ -85,5 +87,5 @@ def nudge(
         second += np.outer(mean, mean)
         curvature = second[:-1, :-1] + penalty * np.diag(_IS_PENALISED)
         slope = curvature @ weights - second[:-1, -1]
-        weights = weights - step * slope / np.linalg.eigvalsh(curvature)[-1]
+        weights = weights - step * batch.n / most_rows * slope / np.linalg.eigvalsh(curvature)[-1]
     return LinearModel(scaler, weights[:-1], float(weights[-1]))

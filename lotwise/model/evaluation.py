@@ -20,8 +20,8 @@ from lotwise.model.moments import (
     summarise,
     summarise_by,
 )
+from lotwise.model.norms import hourly_norms, with_norms
 from lotwise.operators.features import FEATURES, LABEL, model_rows
-from lotwise.operators.joins import lookup
 from lotwise.periods import Period
 from lotwise.sources.scratch import materialise
 from lotwise.sources.small import small_table
@@ -55,24 +55,13 @@ def baseline_errors(training: DataFrame, test: DataFrame) -> DataFrame:
 
     A site or hour that training never saw gets the next coarser mean.
     """
-    hour = F.expr("hour(observed_at) AS hour_of_day")
-    by_hour = materialise(
-        training.groupBy("carpark_no", hour).agg(
-            F.expr("count(*) AS n"), F.expr(f"avg({LABEL}) AS site_hour_mean")
-        )
-    )
-    mean = F.expr("sum(n * site_hour_mean) / sum(n)")
-    by_site = by_hour.groupBy("carpark_no").agg(mean.alias("site_mean"))
+    hour = {"hour_of_day": F.hour("observed_at")}
+    normed = with_norms(test.withColumns(hour), hourly_norms(training.withColumns(hour)))
     predictions = """explode(map(
         'overall_mean', overall_mean,
         'site_mean', coalesce(site_mean, overall_mean),
         'site_hour_mean', coalesce(site_hour_mean, site_mean, overall_mean)))"""
-    scored = (
-        test.select("carpark_no", hour, LABEL, by_hour.agg(mean).scalar().alias("overall_mean"))
-        .transform(lookup, by_site, ["carpark_no"], "left")
-        .transform(lookup, by_hour, ["carpark_no", "hour_of_day"], "left")
-        .selectExpr(LABEL, f"{predictions} AS (baseline, prediction)")
-    )
+    scored = normed.selectExpr(LABEL, f"{predictions} AS (baseline, prediction)")
     return regression_metrics(scored, ["baseline"])
 
 

@@ -46,6 +46,18 @@ class LinearModel:
     coefficients: np.ndarray
     intercept: float
 
+    @classmethod
+    def of_terms(cls, rows: list[dict]) -> LinearModel:
+        """The model that gave these `terms`."""
+        *terms, intercept = rows
+        if tuple(term["term"] for term in terms) != FEATURES:
+            raise ValueError("it has other features")
+        centre, scale, coefficients = (
+            np.array([float(term[name]) for term in terms])
+            for name in ("centre", "scale", "coefficient")
+        )
+        return cls(Scaler(centre, scale), coefficients, float(intercept["coefficient"]))
+
     @property
     def usual_rate(self) -> float:
         """The mean price in training. Filling it in makes a missing price add nothing."""

@@ -8,8 +8,9 @@ All of them are centred, so a large mean costs a small spread no precision.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Hashable
+from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -21,6 +22,7 @@ from lotwise.operators.features import FEATURES, LABEL
 COLUMNS = (*FEATURES, LABEL)
 _SIZE = len(COLUMNS)
 _RATE = COLUMNS.index("parking_rate")
+_ROUNDING = 1e-11
 
 # Rows are grouped by the features with few values, 56 combinations in all. That leaves Spark a
 # third of the sums to keep for each row.
@@ -56,6 +58,18 @@ class Moments:
     def covariance(self) -> np.ndarray:
         return self.scatter / self.n
 
+    def is_close(self, other: Moments) -> bool:
+        """Whether both can come from the same rows, summed in another order."""
+        if self.n != other.n or not self.n:
+            return self.n == other.n
+        spread = np.sqrt(self.covariance.diagonal())
+        rounding = _ROUNDING * (spread + np.abs(self.mean))
+        slack = np.outer(rounding, spread + rounding)
+        return bool(
+            (np.abs(self.mean - other.mean) <= rounding).all()
+            and (np.abs(self.covariance - other.covariance) <= slack + slack.T).all()
+        )
+
     def correlation(self, x: str, y: str) -> float | None:
         """Pearson's coefficient of two columns; none if either is constant."""
         i, j = COLUMNS.index(x), COLUMNS.index(y)
@@ -102,6 +116,37 @@ class Summary:
         return Moments() if rate is None else self.priced + self.unpriced.with_rate(rate)
 
 
+@dataclass(frozen=True, eq=False)
+class Day:
+    """What a model has learned from one day: its rows, and the `rate` that fills their gaps.
+
+    `is_streamed` says that all these rows came through the stream, which can then add to them.
+    """
+
+    summary: Summary = Summary()
+    rate: float | None = None
+    is_streamed: bool = False
+
+    @property
+    def moments(self) -> Moments:
+        return self.summary.filled(self.rate)
+
+
+def summarise_days(enriched: DataFrame) -> dict[date, Day]:
+    """The days of one feature matrix, which share its mean price."""
+    summaries = summarise_by(enriched, F.expr("date(observed_at)"))
+    return sharing_a_rate({when: Day(summary) for when, summary in summaries.items()})
+
+
+def sharing_a_rate(days: Mapping[date, Day]) -> dict[date, Day]:
+    rate = sum((day.summary for day in days.values()), Summary()).mean_rate
+    return {when: replace(day, rate=rate) for when, day in days.items()}
+
+
+def total(days: Mapping[date, Day]) -> Moments:
+    return sum((days[when].moments for when in sorted(days)), Moments())
+
+
 def summarise(enriched: DataFrame) -> Summary:
     return summarise_by(enriched, F.lit(0)).get(0, Summary())
 

@@ -7,51 +7,59 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, fields, replace
-from datetime import datetime
+from datetime import date, datetime
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 from lotwise.errors import InvalidModelError, MissingModelError
-from lotwise.model.linear import LinearModel, Scaler, fit
-from lotwise.model.moments import COLUMNS, Moments, Summary
-from lotwise.operators.features import FEATURES
-from lotwise.periods import Period
+from lotwise.model.linear import LinearModel, fit
+from lotwise.model.moments import COLUMNS, Day, Moments, Summary, total
+from lotwise.periods import Period, midnight
 from lotwise.sources.files import Location, OwnFolder
 
-KIND = "lotwise.utilisation.v1"
+KIND = "lotwise.utilisation.v2"
 _VERSION_FILE = re.compile(r"version-(\d{8})\.json")
 
 
 @dataclass(frozen=True, eq=False)
 class SavedModel:
-    """A model together with what it has learned from, so that updates need only the new rows.
+    """A model with the statistics of all `days` that it has learned, so that any can be replaced.
 
-    `learned` holds the rows of `periods`, which batch jobs have added. `streamed` holds the weeks
-    that the stream has added to up to its batch `stream_batch`; late rows may still change those.
-    `lineage` is the same for all versions that descend from one training.
+    `training` is the period of its first fit, and `stream_batch` the last batch that the stream
+    has added. `lineage` is the same for all versions that descend from one training.
     """
 
     model: LinearModel
     penalty: float
-    learned: Moments
-    periods: tuple[Period, ...]
-    streamed: Mapping[Period, Summary] = field(default_factory=dict)
+    training: Period
+    days: Mapping[date, Day]
     stream_batch: int = -1
     lineage: str = field(default_factory=lambda: uuid.uuid4().hex)
     version: int | None = None
 
     @property
     def after_training(self) -> Period:
-        return Period(start=self.periods[0].end)
+        return Period(start=self.training.end)
 
-    @property
+    @cached_property
     def moments(self) -> Moments:
         """The moments of every row that the model has seen."""
-        return sum((week.filled() for week in self.streamed.values()), self.learned)
+        return total(self.days)
+
+    def days_of(self, period: Period) -> dict[date, Day]:
+        return {
+            when: day
+            for when, day in self.days.items()
+            if period.start <= midnight(when) < period.end
+        }
 
-    def unseen_parts(self, period: Period) -> list[Period]:
-        return period.without([*self.periods, *self.streamed])
+    def replacing(self, period: Period, days: Mapping[date, Day]) -> SavedModel:
+        """With these days in place of all that it had learned of the period."""
+        outdated = self.days_of(period)
+        kept = {when: day for when, day in self.days.items() if when not in outdated}
+        return replace(self, days=kept | dict(days))
 
     def refitted(self) -> SavedModel:
         """With the best coefficients for all rows seen. The scaling stays as it was trained."""
@@ -95,24 +103,26 @@ class ModelRegistry:
 
 
 def _encode(saved: SavedModel) -> dict:
-    def bounds(period: Period) -> list[str]:
-        return [period.start.isoformat(), period.end.isoformat()]
+    def day(learned: Day) -> dict:
+        parts = {name: part for name, part in asdict(learned.summary).items() if part["n"]}
+        return {"summary": parts, "rate": learned.rate, "is_streamed": learned.is_streamed}
 
     return {
         "kind": KIND,
         "terms": saved.model.terms(),
         "penalty": saved.penalty,
-        "learned": asdict(saved.learned),
-        "periods": [bounds(period) for period in saved.periods],
-        "streamed": [[bounds(week), asdict(summary)] for week, summary in saved.streamed.items()],
+        "training": [saved.training.start.isoformat(), saved.training.end.isoformat()],
+        "days": {when.isoformat(): day(saved.days[when]) for when in sorted(saved.days)},
         "stream_batch": saved.stream_batch,
         "lineage": saved.lineage,
     }
 
 
 def _decode(document: dict) -> SavedModel:
-    def period(bounds: list[str]) -> Period:
-        return Period(*map(datetime.fromisoformat, bounds))
+    def day(stored: dict) -> Day:
+        parts = {name: moments(part) for name, part in stored["summary"].items()}
+        rate = None if stored["rate"] is None else float(stored["rate"])
+        return Day(Summary(**parts), rate, bool(stored["is_streamed"]))
 
     def moments(stored: dict) -> Moments:
         arrays = {part.name: np.array(stored[part.name], float) for part in fields(Moments)[1:]}
@@ -122,22 +132,11 @@ def _decode(document: dict) -> SavedModel:
 
     if document["kind"] != KIND:
         raise ValueError(f"its kind is {document['kind']}")
-    *terms, intercept = document["terms"]
-    if tuple(term["term"] for term in terms) != FEATURES:
-        raise ValueError("it has other features")
-    centre, scale, coefficients = (
-        np.array([float(term[name]) for term in terms])
-        for name in ("centre", "scale", "coefficient")
-    )
     return SavedModel(
-        LinearModel(Scaler(centre, scale), coefficients, float(intercept["coefficient"])),
+        LinearModel.of_terms(document["terms"]),
         float(document["penalty"]),
-        moments(document["learned"]),
-        tuple(map(period, document["periods"])),
-        {
-            period(bounds): Summary(**{name: moments(part) for name, part in parts.items()})
-            for bounds, parts in document["streamed"]
-        },
+        Period(*map(datetime.fromisoformat, document["training"])),
+        {date.fromisoformat(when): day(stored) for when, stored in document["days"].items()},
         int(document["stream_batch"]),
         uuid.UUID(document["lineage"]).hex,
     )

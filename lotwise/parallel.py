@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,8 @@ _MAX_ACTIONS = 8
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """The results of the actions, in order. They keep the caller's job group and tags."""
+    """The results of the actions, in order. They keep the caller's context, job group and tags."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in futures]

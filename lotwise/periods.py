@@ -41,15 +41,6 @@ class Period:
             self.end + min(after, datetime.max - self.end),
         )
 
-    def without(self, others: Iterable[Period]) -> list[Period]:
-        """The parts of this period that none of `others` covers, in time order."""
-        parts, start = [], self.start
-        for other in sorted(others):
-            parts.append(Period(start, min(other.start, self.end)))
-            start = max(start, other.end)
-        parts.append(Period(start, self.end))
-        return [part for part in parts if part.start < part.end]
-
     def __str__(self) -> str:
         return f"[{self.start}, {self.end})"
 

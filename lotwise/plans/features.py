@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.functions.geodesy import POSITION
 from lotwise.jobs.training import stored_matrix
 from lotwise.model.linear import Scaler
+from lotwise.model.moments import total
 from lotwise.operators import features
 from lotwise.operators.features import FEATURES, IDENTITY, LABEL
 from lotwise.sources.inputs import feature_inputs
@@ -22,8 +23,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix with every feature scaled to mean 0 and deviation 1."""
-    matrix, moments = stored_matrix(feature_inputs(Store(spark, data_dir)))
-    return Scaler.of(moments).standardise(matrix)
+    matrix, days = stored_matrix(feature_inputs(Store(spark, data_dir)))
+    return Scaler.of(total(days)).standardise(matrix).select("row_ord", *FEATURES, LABEL)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

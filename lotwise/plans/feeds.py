@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from lotwise.functions.geodesy import POSITION
 from lotwise.jobs import ingest
 from lotwise.jobs.daily import run_daily
 from lotwise.operators import trends
+from lotwise.periods import Period
 from lotwise.plans import deliveries, scratch_store, table
 from lotwise.sources import landing
 from lotwise.sources.feeds import FEEDS
@@ -22,12 +24,14 @@ NEW_TARIFF_FIELDS = {
     "sun_ph_min": "sunPHMin",
     "remarks": "remarks",
 }
+# Where the standard scenario divides the landed polls between two loads.
+SECOND_LOAD = datetime(2025, 5, 24)
 
 
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed document into an empty store, and report on each of the seven tables."""
-    outcomes = ingest.load_feeds(deliveries(spark, data_dir), scratch_store(spark))
-    return ingest.load_report(spark, outcomes)
+    *tables, _ = ingest.load_feeds(deliveries(spark, data_dir), scratch_store(spark))
+    return ingest.load_report(spark, tables).drop("rows_added")
 
 
 def ingest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,8 @@ def ingest_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     store = scratch_store(spark)
     ingest.raise_on_error(ingest.load_feeds(deliveries(spark, data_dir), store, [feed]))
-    return store.read(feed).selectExpr("* EXCEPT (row_ord, ingested_at)", "ingested_at")
+    declared = store.read(feed).drop(*ingest.kept_fields(store, feed))
+    return declared.selectExpr("* EXCEPT (row_ord, ingested_at)", "ingested_at")
 
 
 def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +93,22 @@ def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("tariffs").select(*band, "ingested_at", "region", *NEW_TARIFF_FIELDS)
 
 
+def ingest_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of the fields that two loads in a row kept without anyone naming them."""
+    store, landed = scratch_store(spark), deliveries(spark, data_dir)
+    for run in (landed.where(Period(end=SECOND_LOAD).holds("ingested_at")), landed):
+        ingest.raise_on_error(ingest.load_feeds(run, store))
+
+    def values(name: str) -> DataFrame:
+        kept = ingest.kept_fields(store, name)
+        fields = F.map_from_arrays(F.array(*map(F.lit, kept.values())), F.array(*kept))
+        sent = F.explode(fields.cast("MAP<STRING, STRING>")).alias("field", "value")
+        return store.read(name).select(F.lit(name).alias("table_name"), "poll_id", "pos", sent)
+
+    tables = (values(name) for name, feed in FEEDS.items() if feed.known_fields)
+    return reduce(DataFrame.union, tables).where("value IS NOT NULL")
+
+
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new polls to the history and save all reports; gives the refreshed regional trend."""
     store = scratch_store(spark, history=data_dir)
@@ -107,7 +128,10 @@ def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_carpark_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the three car park feeds as they were sent, for every class of vehicle."""
+    """The records of the three car park feeds, for every class of vehicle, with their whole JSON.
+
+    Strings are as they were sent, and bare decimal numbers are normalised.
+    """
     fields = ("sent.* EXCEPT (geometries)", "get(sent.geometries, 0) AS first_geometry")
     feeds = ("availability", "tariffs", "season_tariffs")
     scans = (_as_sent(spark, data_dir, feed, *fields) for feed in feeds)
@@ -136,5 +160,6 @@ def scan_holiday_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_sent(spark: SparkSession, data_dir: str, feed: str, *fields: str) -> DataFrame:
+    """`record` also has undeclared fields. Spark writes a bare 12345678.0 as 1.2345678E7."""
     documents = landing.open_documents(deliveries(spark, data_dir), [feed])
-    return FEEDS[feed].as_sent(documents).selectExpr("feed", "poll_id", "pos", *fields)
+    return FEEDS[feed].as_sent(documents).selectExpr("feed", "poll_id", "pos", *fields, "record")

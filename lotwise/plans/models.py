@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.jobs import training
+from lotwise.jobs.forecasting import forecast
 from lotwise.model import evaluation
 from lotwise.model.registry import ModelRegistry
 from lotwise.operators.features import enrich
-from lotwise.periods import training_period
-from lotwise.plans import deliveries
+from lotwise.periods import midnight, training_period
+from lotwise.plans import deliveries, scratch_store
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.scratch import fresh_folder
 from lotwise.sources.store import Store
 
-# The dates of the standard scenario: first training, first weekly update, and a catch-up.
+# The dates of the standard scenario: first training, first weekly update, and two catch-ups.
 RUN_DATE = date(2025, 4, 25)
 UPDATE_DATE = date(2025, 4, 29)
 BACKFILL_DAYS = {"first_day": date(2025, 4, 29), "last_day": date(2025, 5, 12)}
+OVERLAPPING_DAYS = {"first_day": date(2025, 4, 26), "last_day": date(2025, 5, 2)}
 
 
 def new_registry(spark: SparkSession) -> ModelRegistry:
@@ -74,6 +77,22 @@ def update_model_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return _terms_after(spark, update).withColumns(errors)
 
 
+def relearn_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model after a punctual weekly update, its rerun with late rows, and an overlap."""
+    store = Store(spark, data_dir)
+    registry = trained_registry(store)
+    runs = [
+        training.update(store.polled_before(midnight(UPDATE_DATE)), UPDATE_DATE, registry),
+        training.update(store, UPDATE_DATE, registry),
+        training.update(store, UPDATE_DATE, registry, **OVERLAPPING_DAYS),
+    ]
+    terms = (
+        training.model_terms(spark, run.saved).select(F.lit(number).alias("run_no"), "*")
+        for number, run in enumerate(runs, 1)
+    )
+    return reduce(DataFrame.unionByName, terms)
+
+
 def _update(store: Store, **options) -> training.Update:
     return training.update(store, UPDATE_DATE, trained_registry(store), **options)
 
@@ -88,6 +107,18 @@ def predict_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.predict(store, trained_registry(store))
 
 
+def forecast_free_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's expected utilisation and free lots for each hour of the week after training."""
+    store = scratch_store(spark, history=data_dir)
+    return forecast(store, trained_registry(store), midnight(RUN_DATE))
+
+
+def site_offset_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model of each observation's excess over its site's hourly norm, with holdout errors."""
+    folder = str(fresh_folder(spark, "model"))
+    return training.train_site_offsets(Store(spark, data_dir), RUN_DATE, folder)
+
+
 def holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's errors on the three days after its training period."""
     return training.holdout_metrics(Store(spark, data_dir), RUN_DATE)

@@ -71,5 +71,6 @@ def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = trained_registry(store)
     models.start_learning(store, registry).awaitTermination()
     saved = registry.load()
-    n_periods = sum(week.filled().n > 0 for week in saved.streamed.values())
+    days = saved.days_of(saved.after_training)
+    n_periods = len({models.week_of(when, saved) for when, day in days.items() if day.moments.n})
     return model_terms(spark, saved).withColumn("n_periods", F.lit(n_periods).cast("long"))

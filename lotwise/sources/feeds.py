@@ -5,7 +5,8 @@ Scalar fields are declared as text, because the feeds send numbers both quoted a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from lotwise.functions.regions import stored_region
 from lotwise.functions.times import clock_text, localise, whole_second
 from lotwise.operators.cleaning import is_car_observation, is_car_tariff
 from lotwise.sources import landing
+from lotwise.sources.scratch import staged
 
 _GEOMETRIES = "geometries ARRAY<STRING>"
 _LOCATION = "location STRUCT<latitude: STRING, longitude: STRING>"
@@ -27,8 +29,7 @@ TARIFF_RECORD = f"""
     weekdayRate STRING, weekdayMin STRING, satdayRate STRING, satdayMin STRING, sunPHRate STRING,
     parkCapacity STRING, {_GEOMETRIES}"""
 SEASON_RECORD = f"ppCode STRING, ppName STRING, vehCat STRING, monthlyRate STRING, {_GEOMETRIES}"
-RAINFALL_HEADER = """
-    metadata STRUCT<reading_unit: STRING, stations: ARRAY<STRING>>, items ARRAY<STRING>"""
+_STATIONS = landing.json_list("body", "metadata", "stations")
 STATION_RECORD = f"id STRING, name STRING, {_LOCATION}"
 READING_RECORD = "station_id STRING, value STRING"
 ATTRACTION_RECORD = f"""
@@ -80,25 +81,34 @@ def curate_season_tariffs(records: DataFrame) -> DataFrame:
     return _with_position(offers).drop("sent")
 
 
+def listed_records(documents: DataFrame) -> DataFrame:
+    """Each element of a numbered document's record list, with its `place` among all records."""
+    records = landing.records(documents, "first_place")
+    return records.selectExpr("* EXCEPT (first_place)", "first_place + pos AS place")
+
+
 def station_readings(documents: DataFrame) -> DataFrame:
     """Each reading of a rainfall document beside each of that document's stations with its id."""
     stations = (
         documents.where("verdict = 'ok'")
-        .select("poll_id", F.from_json("body", RAINFALL_HEADER).alias("header"))
         .selectExpr(
             "poll_id",
-            "header.metadata.*",
-            "from_json(get(header.items, 0), 'timestamp STRING').timestamp AS read_at",
+            "from_json(body, 'metadata STRUCT<reading_unit: STRING>').metadata.reading_unit"
+            " AS reading_unit",
+            f"from_json({landing.FIRST_ITEM}, 'timestamp STRING').timestamp AS read_at",
+            "bigint(array_size(records)) AS n_readings",
+            f"{_STATIONS} AS stations",
         )
         .withColumn("read_at", localise("read_at"))
-        .selectExpr("* EXCEPT (stations)", "posexplode(stations) AS (station_pos, record)")
+        .selectExpr("* EXCEPT (stations)", "posexplode_outer(stations) AS (station_pos, record)")
         .transform(_parse, STATION_RECORD)
         .selectExpr("* EXCEPT (record, sent)", "sent.id AS station_id", "sent AS station")
     )
-    readings = _parse(landing.records(documents), READING_RECORD).selectExpr(
+    readings = _parse(listed_records(documents), READING_RECORD).selectExpr(
         "* EXCEPT (pos, sent)", "pos AS reading_pos", "sent.*"
     )
-    return stations.join(readings, ["poll_id", "station_id"])
+    pairs = stations.join(readings, ["poll_id", "station_id"])
+    return pairs.withColumn("place", F.expr("place + station_pos * n_readings")).drop("n_readings")
 
 
 def curate_rainfall(pairs: DataFrame) -> DataFrame:
@@ -171,7 +181,7 @@ def _car_offers(records: DataFrame, schema: str) -> DataFrame:
 
 def _with_position(rows: DataFrame) -> DataFrame:
     """Add `latitude` and `longitude` from the 'easting,northing' of the first geometry."""
-    parts = F.expr("split(get_json_object(get(sent.geometries, 0), '$.coordinates'), ',')")
+    parts = F.expr("split(get_json_object(record, '$.geometries[0].coordinates'), ',')")
     metres = {
         name: text.number(f"if(array_size(parts) = 2, parts[{index}], NULL)")
         for index, name in enumerate(("easting", "northing"))
@@ -187,61 +197,97 @@ def _value_in_any_case(key: str) -> str:
 class Feed:
     """A feed and the stored table of the same name.
 
-    `split` gives the raw records of opened documents, `place` names the columns that order them
-    within a document, and `curate` types them.
+    `split` gives the raw records of numbered documents, `n_places` is SQL for the most that one
+    document can give, and `curate` types them. A feed with `known_fields`, a pattern for the keys
+    that `curate` reads or drops, also stores every other field that it sends.
     """
 
     name: str
     record_schema: str
     curate: Callable[[DataFrame], DataFrame]
-    split: Callable[[DataFrame], DataFrame] = landing.records
-    place: tuple[str, ...] = ("pos",)
+    known_fields: str | None = None
+    split: Callable[[DataFrame], DataFrame] = listed_records
+    n_places: str = "array_size(records)"
 
     def as_sent(self, documents: DataFrame) -> DataFrame:
-        """Every record of this feed with its declared fields in `sent`, unfiltered and untyped."""
-        records = landing.records(documents.where(F.col("feed") == self.name))
-        return _parse(records, self.record_schema).drop("record")
-
-    def rows(
-        self,
-        documents: DataFrame,
-        first_row_ord: int = 0,
-        extra_fields: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """The rows to store for this feed's documents.
-
-        `row_ord` rises, with gaps, by poll time, document and place in the document. The sort
-        behind it also spreads the records of a large page over many tasks before they are parsed.
-        `extra_fields` maps further text columns to the record fields that fill them.
+        """Every record of this feed as JSON in `record`, with its declared fields in `sent`."""
+        return _parse(landing.records(self.own(documents)), self.record_schema)
+
+    def own(self, documents: DataFrame) -> DataFrame:
+        return documents.where(F.col("feed") == self.name)
+
+    def rows(self, documents: DataFrame, places: DataFrame, first_row_ord: int = 0) -> DataFrame:
+        """The typed rows of this feed's `opened_documents`, each with its JSON `record`.
+
+        `row_ord` rises, with gaps, by poll time, document and place in the document.
         """
-        records = (
-            self.split(documents.where(F.col("feed") == self.name))
-            .orderBy("ingested_at", "poll_id", *self.place)
-            .withColumn("row_ord", F.monotonically_increasing_id() + first_row_ord)
+        records = self.split(self.own(documents).join(places, ["feed", "poll_id"])).selectExpr(
+            "* EXCEPT (feed, place)", f"place + {first_row_ord}L AS row_ord"
         )
-        rows = self.curate(records)
-        for column, field in (extra_fields or {}).items():
-            if column.lower() in rows.columns:
-                raise ValueError(f"the {self.name} feed already has a column {column}")
-            rows = rows.withColumn(column, F.from_json("record", "MAP<STRING, STRING>")[field])
-        return rows.drop("feed", "record")
+        return self.curate(records)
+
+    def new_fields(self, documents: DataFrame) -> DataFrame:
+        """Each `field` that the records have beyond the known ones."""
+        records = landing.records(self.own(documents))
+        sent = records.selectExpr("explode_outer(json_object_keys(record)) AS field")
+        return sent.where(~F.col("field").rlike(rf"^(?:{self.known_fields})\z")).distinct()
+
+
+def _fields_of(schema: str) -> str:
+    return "|".join(column.split()[0] for column in schema.split(","))
 
 
 FEEDS = {
     feed.name: feed
     for feed in (
-        Feed("availability", AVAILABILITY_RECORD, curate_availability),
-        Feed("tariffs", TARIFF_RECORD, curate_tariffs),
-        Feed("season_tariffs", SEASON_RECORD, curate_season_tariffs),
+        Feed(
+            "availability",
+            AVAILABILITY_RECORD,
+            curate_availability,
+            _fields_of(AVAILABILITY_RECORD),
+        ),
+        Feed("tariffs", TARIFF_RECORD, curate_tariffs, _fields_of(TARIFF_RECORD)),
+        Feed("season_tariffs", SEASON_RECORD, curate_season_tariffs, _fields_of(SEASON_RECORD)),
         Feed(
             "rainfall",
             READING_RECORD,
             curate_rainfall,
             split=station_readings,
-            place=("station_pos", "reading_pos"),
+            n_places=f"bigint(array_size(records)) * array_size({_STATIONS})",
         ),
         Feed("attractions", ATTRACTION_RECORD, curate_attractions),
         Feed("incidents", INCIDENT_RECORD, curate_incidents),
-        Feed("holidays", HOLIDAY_RECORD, curate_holidays),
+        Feed("holidays", HOLIDAY_RECORD, curate_holidays, "(?i:date|holiday)|_id"),
     )
 }
+
+
+@contextmanager
+def opened_documents(
+    deliveries: DataFrame, feeds: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the block, the feeds' documents with their `n_places`, and the `first_place` of each.
+
+    Each thus has a range of places for its records, which are numbered without being sorted. A
+    `body` is kept only if the document failed, or has more to it than its records.
+    """
+    sizes = " ".join(f"WHEN '{name}' THEN {feed.n_places}" for name, feed in FEEDS.items())
+    needs_body = ~F.col("verdict").isin(*landing.SOUND) | (F.col("feed") == "rainfall")
+    columns = {
+        "n_places": F.expr(f"coalesce(CASE feed {sizes} END, 0)"),
+        "body": F.when(needs_body, F.col("body")),
+    }
+    opened = landing.open_documents(deliveries, feeds).withColumns(columns)
+    with staged(opened, "feed") as documents, staged(_first_places(documents)) as places:
+        yield documents, places
+
+
+def _first_places(documents: DataFrame) -> DataFrame:
+    """Running totals within each poll, and then over one row for each poll."""
+    poll = ["feed", "ingested_at"]
+    earlier = F.expr("sum(n) OVER (PARTITION BY feed ORDER BY ingested_at) - n AS earlier")
+    polls = documents.groupBy(poll).agg(F.sum("n_places").alias("n")).select(*poll, earlier)
+    within = "sum(n_places) OVER (PARTITION BY feed, ingested_at ORDER BY poll_id) - n_places"
+    return documents.join(polls, poll).selectExpr(
+        "feed", "poll_id", f"earlier + {within} AS first_place"
+    )

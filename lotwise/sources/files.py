@@ -101,6 +101,9 @@ class OwnFolder(Location):
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         fs, path = self._resolve()
         fs.delete(path, True)
 

@@ -20,7 +20,8 @@ class KeyedTable:
 
     With `max_batches` at 1, every upsert writes the merged table anew, which suits tables whose
     every key changes with each poll. A table that grows with history takes a higher value: an
-    upsert then stores only its own rows, and reads merge them until the next rewrite.
+    upsert then stores only its own rows, and reads merge them until the next rewrite. Of the
+    copies that a running job has written, only the present one and the one before it are kept.
     """
 
     store: Store
@@ -40,3 +41,4 @@ class KeyedTable:
         if rewrite:
             rows = rows.unionByName(self.store.read(self.name), allowMissingColumns=True)
         self.store.write(self.name, self.merge(rows), overwrite=rewrite, label=label)
+        self.store.retire(self.name)

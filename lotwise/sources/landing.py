@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,17 +14,37 @@ from lotwise.sources.schemas import LANDING_SCHEMA
 SOUND = ("ok", "empty")
 UNREADABLE = ("no_body", "malformed")
 
-# For each feed, the declared schema of its envelope and the way to its record list. Records stay
-# JSON text at this stage, so that one odd record can't spoil its neighbours.
+_STRING = r'(?:[^"\\]++|\\.)*+'
+# A key, which is group 1, or a string value, whose quotes are groups 2 and 3.
+_KEY_OR_STRING = rf'("{_STRING}"\s*:)|("){_STRING}(")'
+_ELEMENT_THAT_MAY_SPELL_JSON = r'[\[,]\s*"\s*[{\\]'
+
+
+def json_list(text: str, *path: str) -> str:
+    """SQL for the list at `path` in a JSON object, with each element as text of its own.
+
+    So one odd element can't spoil its neighbours. Spark takes the quotes off an element that is a
+    string, which could then pass for an object. Where a text may have such an element, a second
+    reading with all strings emptied tells which they are, and they become null.
+    """
+    schema = "ARRAY<STRING>"
+    for name in reversed(path):
+        schema = f"STRUCT<{name}: {schema}>"
+    emptied = f"regexp_replace({text}, r'{_KEY_OR_STRING}', '$1$2$3')"
+    elements, shapes = (f"from_json({one}, '{schema}').{'.'.join(path)}" for one in (text, emptied))
+    checked = f"zip_with({elements}, {shapes}, (element, shape) -> if(shape = '', NULL, element))"
+    return f"if({text} RLIKE r'{_ELEMENT_THAT_MAY_SPELL_JSON}', {checked}, {elements})"
+
+
+FIRST_ITEM = f"get({json_list('body', 'items')}, 0)"
 _RECORD_LISTS = {
-    "availability": "from_json(body, 'Result ARRAY<STRING>').Result",
-    "tariffs": "from_json(body, 'Result ARRAY<STRING>').Result",
-    "season_tariffs": "from_json(body, 'Result ARRAY<STRING>').Result",
-    "rainfall": """from_json(get(from_json(body, 'items ARRAY<STRING>').items, 0),
-                             'readings ARRAY<STRING>').readings""",
-    "attractions": "from_json(body, 'data ARRAY<STRING>').data",
-    "incidents": "from_json(body, 'value ARRAY<STRING>').value",
-    "holidays": "from_json(body, 'result STRUCT<records: ARRAY<STRING>>').result.records",
+    "availability": json_list("body", "Result"),
+    "tariffs": json_list("body", "Result"),
+    "season_tariffs": json_list("body", "Result"),
+    "rainfall": f"transform(array({FIRST_ITEM}), item -> {json_list('item', 'readings')})[0]",
+    "attractions": json_list("body", "data"),
+    "incidents": json_list("body", "value"),
+    "holidays": json_list("body", "result", "records"),
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -65,11 +86,12 @@ def open_documents(deliveries: DataFrame, feeds: Sequence[str] | None = None) ->
 
 
 def _is_json_object(text: Column) -> Column:
-    """Spark stops reading at the end of the first value and overlooks what follows. As the first
-    of a list of two, the text must be exactly one well-formed value for the second to be found."""
-    listed = F.concat(F.lit("["), text, F.lit(',{"end_of_text":"yes"}]'))
-    second = F.get(F.from_json(listed, "ARRAY<STRUCT<end_of_text: STRING>>", _STRICT_JSON), 1)
-    return text.rlike(r"^\s*\{") & second["end_of_text"].isNotNull()
+    """Spark stops reading at the end of the first value and overlooks what follows. So the text
+    is listed before a mark that it can't know, which comes second only after exactly one value."""
+    mark = uuid.uuid4().hex
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"mark":"{mark}"}}]'))
+    second = F.get(F.from_json(listed, "ARRAY<STRUCT<mark: STRING>>", _STRICT_JSON), 1)
+    return text.rlike(r"^\s*\{") & second["mark"].eqNullSafe(mark)
 
 
 def verdicts(documents: DataFrame) -> DataFrame:
@@ -84,10 +106,10 @@ def failed_documents(documents: DataFrame) -> DataFrame:
     return failed.select("poll_id", "feed", "ingested_at", "verdict", "body")
 
 
-def records(documents: DataFrame) -> DataFrame:
+def records(documents: DataFrame, *carried: str) -> DataFrame:
     """One row for each element of a record list: its index `pos` and its JSON text `record`."""
     return documents.selectExpr(
-        "feed", "poll_id", "ingested_at", "posexplode_outer(records) AS (pos, record)"
+        "feed", "poll_id", "ingested_at", *carried, "posexplode_outer(records) AS (pos, record)"
     ).where("pos IS NOT NULL")
 
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.errors import LotwiseError
 from lotwise.sources.files import Location, OwnFolder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("working_tables", default=None)
+
 
 def fresh_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder that every executor can reach."""
@@ -21,15 +25,27 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a way that survives the loss of executors.
 
     Unlike an RDD checkpoint, a Parquet table keeps column pruning and tells Spark its true size.
-    It is removed when the application ends.
+    It is removed at the end of the enclosing `working_tables`, or else of the application.
     """
     folder = fresh_folder(rows.sparkSession, "step")
-    folder.remove_at_exit()
+    if scope := _SCOPE.get():
+        scope.enter_context(folder)
+    else:
+        folder.remove_at_exit()
     return _write_and_read(rows, folder / "rows")
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+def working_tables() -> Iterator[None]:
+    """Free what is materialised within the block as it ends, as after each batch of a stream."""
+    with ExitStack() as scope:
+        outer = _SCOPE.set(scope)
+        scope.callback(_SCOPE.reset, outer)
+        yield
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """`materialise` for the block only, split so that each reader opens just its own part."""
     with fresh_folder(rows.sparkSession, "step") as folder:
         yield _write_and_read(rows, folder / "rows", partition_by)
@@ -47,5 +63,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise LotwiseError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lotwise-"))
+    folder = OwnFolder.under(Location(spark, Path(tempfile.gettempdir()).as_uri()), "lotwise")
+    folder.remove_at_exit()
+    context.setCheckpointDir(str(folder))
     return context.getCheckpointDir()

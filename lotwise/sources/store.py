@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
-from datetime import timedelta
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from copy import copy
+from datetime import datetime, timedelta
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,11 +23,15 @@ from lotwise.errors import MissingTableError, SchemaConflictError
 from lotwise.periods import DAY, Period, Periods
 from lotwise.sources.files import Location, OwnFolder
 from lotwise.sources.schemas import EVENT_TIME, SCHEMAS
+from lotwise.sources.small import small_table
 
 _BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|overwrite)(?:-(\w+))?")
 # The columns and the size of the table after a write. It spares reading every Parquet footer.
 _NOTE = "_table.json"
+# A small table that is published with a write and says what the write was made from.
+_LEDGER = "_ledger/entries"
 _DAY = "event_day"
+RESERVED_COLUMNS = ("batch", _DAY)
 
 
 class Batch(NamedTuple):
@@ -47,10 +52,20 @@ class Store:
     their event time.
     """
 
+    # The writes that this process has published, which are the only ones that it may remove.
+    _own_writes: ClassVar[dict[str, OwnFolder]] = {}
+
     def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(root))
         self._history = Location(spark, str(history or root))
+        self._polled: Period | None = None
+
+    def polled_before(self, moment: datetime) -> Store:
+        """A view for replaying a past run, whose time series lack the rows of later polls."""
+        view = copy(self)
+        view._polled = Period(end=moment)
+        return view
 
     def names(self) -> list[str]:
         """The tables that can be read."""
@@ -95,8 +110,26 @@ class Store:
             rows = earlier.unionByName(rows, allowMissingColumns=True) if batches else earlier
         if rows is None:
             raise MissingTableError(f"the store {self.root} lacks: {name}")
+        if self._polled and name in EVENT_TIME:
+            rows = rows.where(self._polled.holds("ingested_at"))
         return rows.where(during.holds(EVENT_TIME[name])) if during else rows
 
+    def notes(self, name: str) -> Iterator[dict]:
+        """What the table's writes noted, newest first."""
+        return (batch.note() for batch in reversed(self.live_batches(name)))
+
+    def ledger(self, name: str, schema: str) -> DataFrame:
+        """The ledgers of the table's writes. Without one, a write with such columns is its own."""
+        wanted, paths = _types(StructType.fromDDL(schema)), []
+        for batch in self.live_batches(name):
+            if (batch.folder / _LEDGER).exists():
+                paths.append(str(batch.folder / _LEDGER))
+            elif wanted <= _types(StructType.fromJson(batch.note()["columns"])):
+                paths.append(str(batch.folder))
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
@@ -114,7 +147,7 @@ class Store:
         if days:
             day_starts = days.padded(DAY - timedelta.resolution, timedelta(0))
             rows = rows.where(day_starts.holds(f"cast({_DAY} AS timestamp_ntz)"))
-        return rows.drop("batch", _DAY)
+        return rows.drop(*RESERVED_COLUMNS)
 
     def stream(self, name: str, max_files: int) -> DataFrame:
         """A feed table's rows as they are appended, with its declared columns.
@@ -129,12 +162,20 @@ class Store:
         return history.unionByName(reader.parquet(str(self.root / name / "batch=*")))
 
     def write(
-        self, name: str, rows: DataFrame, *, overwrite: bool = False, label: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        overwrite: bool = False,
+        label: str | None = None,
+        ledger: DataFrame | None = None,
+        note: Mapping | None = None,
     ) -> int:
         """Append `rows`, creating the store and the table if needed. Returns the rows written.
 
         A write whose `label` the table has seen before is skipped, which makes a retry harmless.
         An overwrite hides the earlier rows but leaves their files to readers that are under way.
+        A `ledger` and a JSON `note` appear together with the rows; a ledger even without any.
         """
         batches = self.batches(name)
         if label is not None and any(batch.label == label for batch in batches):
@@ -152,17 +193,39 @@ class Store:
         with OwnFolder.under(self.root / name, "_pending") as pending:
             draft = pending / "rows"
             written = draft.write_parquet(rows, _DAY if name in EVENT_TIME else None)
-            if written or not appends:
+            if ledger is not None:
+                ledger.write.parquet(str(draft / _LEDGER))
+            if written or ledger is not None or not appends:
                 size = written + (self.size(name) if appends else 0)
-                note = {"columns": columns.jsonValue(), "rows": size}
+                note = {**(note or {}), "columns": columns.jsonValue(), "rows": size}
                 (draft / _NOTE).write_text(json.dumps(note))
-                draft.publish_as(self.root / name / folder_name)
+                target = self.root / name / folder_name
+                draft.publish_as(target)
+                self._own_writes[target.uri] = OwnFolder(self.spark, target.uri)
         return written
 
+    def retire(self, name: str) -> None:
+        """Remove this process's own writes that two overwrites have hidden since.
+
+        The state before the last overwrite stays, for readers that are under way. A labelled write
+        leaves an empty folder, so that its label is still known.
+        """
+        batches = self.batches(name)
+        overwrites = [0, 0, *(batch.number for batch in batches if batch.overwrites)]
+        for batch in batches:
+            if batch.number < overwrites[-2] and batch.folder.uri in self._own_writes:
+                self._own_writes.pop(batch.folder.uri).remove()
+                if batch.label:
+                    batch.folder.make_folder()
+
     def _history_of(self, name: str) -> Location:
         return self._history / f"{name}.parquet"
 
 
+def _types(columns: StructType) -> set[str]:
+    return {field.simpleString() for field in columns}
+
+
 def _widened(name: str, stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A known column must keep its type."""
     fields = {field.name.lower(): field for field in stored}

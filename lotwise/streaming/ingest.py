@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.jobs.ingest import load_feeds, raise_on_error
+from lotwise.jobs.ingest import ExtraFields, load_feeds, raise_on_error
 from lotwise.sources.files import Location
 from lotwise.sources.schemas import LANDING_SCHEMA
 from lotwise.sources.store import Store
@@ -13,11 +13,15 @@ from lotwise.streaming.runner import HOURLY, Pace, start
 
 
 def start_ingest(
-    landing_path: str, store: Store, pace: Pace = HOURLY, file_format: str = "parquet"
+    landing_path: str,
+    store: Store,
+    pace: Pace = HOURLY,
+    file_format: str = "parquet",
+    extra_fields: ExtraFields | None = None,
 ) -> StreamingQuery:
     """Append the documents that land in a folder to the seven stored tables, exactly once.
 
-    The tables themselves say which documents they hold. That covers both a batch that is replayed
+    The tables' ledgers say which documents they hold. That covers both a batch that is replayed
     and a document that is delivered again months later, with no state that grows in the stream.
     If a table can't be written the stream stops, so that its batch is tried again.
     """
@@ -30,6 +34,6 @@ def start_ingest(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        raise_on_error(load_feeds(batch, store))
+        raise_on_error(load_feeds(batch, store, extra_fields=extra_fields))
 
     return start(deliveries, load, store.root, "ingest", pace)

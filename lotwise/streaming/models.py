@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.errors import InvalidModelError
 from lotwise.functions.geodesy import POSITION
 from lotwise.functions.times import interval, time_bucket
-from lotwise.model.moments import Summary, summarise_by
+from lotwise.model.moments import Day, sharing_a_rate, summarise_days
 from lotwise.model.registry import ModelRegistry, SavedModel
 from lotwise.operators.cleaning import FEATURE_INPUTS, usable
 from lotwise.operators.features import DEFAULT_RULES, IDENTITY, LABEL, enrich, model_rows
 from lotwise.operators.sites import gauge_positions
-from lotwise.periods import WEEK, Period, Periods, days_in
+from lotwise.periods import WEEK, Period, Periods, days_in, midnight
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.scratch import materialise
 from lotwise.sources.small import small_table
@@ -67,10 +66,10 @@ def read_scores(store: Store) -> DataFrame:
 def start_learning(store: Store, registry: ModelRegistry, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Fold the observations since the training period into the saved model, week by week.
 
-    Every week keeps its own statistics in the model, so a late row corrects its week, including
-    that week's mean price, without the week being read again. The batch id is saved in the same
-    file as the coefficients, so a replayed batch is recognised. Periods that a batch job has
-    taught the model are left out.
+    A late row is added to the statistics of its day and corrects its week's mean price, without
+    the week being read again. The batch id is saved in the same file as the coefficients, so a
+    replayed batch is recognised. A day that a batch job has taught the model may already hold the
+    row, so such a day is read again from the store and replaced.
     """
     trained = registry.load()
     store.require(FEATURE_INPUTS)
@@ -81,12 +80,13 @@ def start_learning(store: Store, registry: ModelRegistry, pace: Pace = CATCH_UP)
             raise InvalidModelError("the model was trained anew; start the stream again")
         if batch_id <= saved.stream_batch:
             return
-        weeks = dict(saved.streamed)
-        news = _weekly_summaries(batch, store, saved)
-        for week, summary in news.items():
-            weeks[week] = weeks.get(week, Summary()) + summary
-        if news:
-            registry.save(replace(saved, streamed=weeks, stream_batch=batch_id).refitted())
+        days = _days_after(batch, store, saved)
+        if not days:
+            return
+        saved = replace(saved, days={**saved.days, **days}, stream_batch=batch_id)
+        for week in {week_of(when, saved) for when in days}:
+            saved = saved.replacing(week, sharing_a_rate(saved.days_of(week)))
+        registry.save(saved.refitted())
 
     observations = _observations(store, pace).where(trained.after_training.holds("observed_at"))
     return start(observations, learn, registry.folder, trained.lineage, pace)
@@ -96,23 +96,34 @@ def _observations(store: Store, pace: Pace) -> DataFrame:
     return usable("availability", store.stream("availability", pace.max_files))
 
 
-def _weekly_summaries(batch: DataFrame, store: Store, saved: SavedModel) -> dict[Period, Summary]:
-    """The batch's statistics for each week, all in one pass."""
-    batch = batch.where(~Periods.of(saved.periods).holds("observed_at"))
-    days = days_in(batch, "observed_at")
-    if not days:
-        return {}
-    origin = saved.after_training.start
+def week_of(day: date, saved: SavedModel) -> Period:
+    """The day's week, counting from the end of the model's training period."""
+    start = saved.training.end + (midnight(day) - saved.training.end) // WEEK * WEEK
+    return Period(start, start + WEEK)
 
-    def week(number: int) -> Period:
-        return Period(origin + number * WEEK, origin + (number + 1) * WEEK)
 
-    tables = feature_inputs(store, Periods.of(week((day.start - origin) // WEEK) for day in days))
+def _days_after(batch: DataFrame, store: Store, saved: SavedModel) -> dict[date, Day]:
+    """The days that the batch touches, as they are with its rows, all from one pass."""
+    touched = {day.start.date(): day for day in days_in(batch, "observed_at")}
+    if not touched:
+        return {}
+    known = {when: saved.days.get(when, Day(is_streamed=True)) for when in touched}
+    again = Periods.of(touched[when] for when, day in known.items() if not day.is_streamed)
+    if again.parts:
+        stored = store.read("availability", again).select(batch.columns)
+        batch = batch.where(~again.holds("observed_at")).unionByName(stored)
+
+    origin = saved.training.end
+    tables = feature_inputs(store, Periods.of(week_of(when, saved) for when in touched))
     own_week = time_bucket("observed_at", WEEK, origin)
     tables["availability"] = batch.selectExpr("*", f"{own_week} AS week")
     tables["rainfall"] = _in_each_week(tables["rainfall"], origin)
-    summaries = summarise_by(enrich(tables, scope=["week"]), F.col("week"))
-    return {week(number): summary for number, summary in summaries.items()}
+    return {
+        when: replace(known[when], summary=known[when].summary + day.summary)
+        if known[when].is_streamed
+        else day
+        for when, day in summarise_days(enrich(tables, scope=["week"])).items()
+    }
 
 
 def _in_each_week(rainfall: DataFrame, origin: datetime) -> DataFrame:

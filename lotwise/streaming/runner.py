@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.sources.files import Location
+from lotwise.sources.scratch import working_tables
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,14 @@ def start(
     """Run `handle` on each batch. After a stop it may see its last batch again, with the same id.
 
     The checkpoint is kept in `home`, the folder that the results go to, so that the batch ids
-    recorded with the results always belong to this checkpoint.
+    recorded with the results always belong to this checkpoint. Working tables last one batch.
     """
     if pace.every is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{pace.every.total_seconds():.3f} seconds"}
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(working_tables()(handle))
         .outputMode(output_mode)
         .option("checkpointLocation", str(home / "_checkpoints" / name))
         .trigger(**trigger)

@@ -7,6 +7,7 @@ import pytest
 from lotwise.cli import main
 from lotwise.sources.store import Store
 from lotwise.streaming.live import LATEST_AVAILABILITY
+from tests.builders import delivery, write_landing
 
 
 def run(*arguments) -> int:
@@ -29,6 +30,27 @@ def test_json_lines_are_loaded_streamed_and_queried(spark, tmp_path, capsys):
     assert LATEST_AVAILABILITY.read(Store(spark, store[1])).first().lots_available == 7
 
 
+def test_a_load_that_partly_fails_still_gives_its_whole_report(spark, tmp_path):
+    landing = write_landing(tmp_path / "polls", [delivery(1, "incidents", {"value": [{}]})])
+    (tmp_path / "quarantine").write_text("a file where the table's folder should be")
+
+    options = ("--store", tmp_path, "--feeds", "incidents", "--out", tmp_path / "report")
+    assert run("load", "--landing", landing, *options) == 1
+
+    report = spark.read.parquet(str(tmp_path / "report"))
+    outcomes = sorted(report.select("table_name", "status", "rows_added").collect())
+    assert outcomes == [("incidents", "success", 1), ("quarantine", "error", 0)]
+
+
+def test_the_streamed_load_keeps_named_and_new_fields(spark, tmp_path):
+    body = {"Result": [{"vehCat": "Car", "parkingSystem": "C", "sunPHMin": "30 mins"}]}
+    landing = write_landing(tmp_path / "polls", [delivery(1, "tariffs", body)])
+    options = ("--store", tmp_path / "store", "--keep", "system=parkingSystem", "--catch-up")
+    assert run("stream-load", "--landing", landing, *options) == 0
+    stored = Store(spark, tmp_path / "store").read("tariffs").first()
+    assert (stored.system, stored.sun_ph_min) == ("C", "30 mins")
+
+
 def test_a_named_query_is_written_whole(spark, data_dir, tmp_path):
     assert run("query", "rate_density", "--store", data_dir, "--out", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 200

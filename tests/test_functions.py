@@ -88,6 +88,26 @@ def test_localise_ignores_the_session_zone(spark):
     check(spark, times.localise("v"), cases)
 
 
+def test_every_form_of_iso_8601_is_localised(spark):
+    noon = datetime(2025, 5, 20, 12)
+    forms = {
+        "20250520T120000+0800": noon,
+        "2025-05-20T12+08:00": noon,
+        "2025-05-20T12:00:00,5+08:00": noon.replace(microsecond=500_000),
+        "2025-05-20T04:00:00.1234569Z": noon.replace(microsecond=123_456),
+        "2025-05-20T11.5+07:30": noon,
+        "2025-140T12:00": noon,
+        "2025-W21-2T12:00": noon,
+        "2025-05-19T24:00-04": noon,
+        "2025-05-20T24:01": None,
+        "2025-366": None,
+        "2025-W53-1": None,
+        "20250230T12": None,
+    }
+    rows = spark.range(1).select(F.explode(F.lit(list(forms))).alias("text"))
+    assert dict(rows.select("text", times.localise("text")).collect()) == forms
+
+
 def test_parts_of_a_time_ignore_the_session_zone(spark):
     functions = (times.whole_second, times.hour_start, times.week_start, times.clock_text)
     parts = F.struct(*(function("v") for function in functions), times.second_of_day("v"))

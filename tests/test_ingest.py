@@ -1,5 +1,6 @@
 """Loading landed documents. The broken documents here are made up for the tests."""
 
+import json
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotwise.errors import LoadError
-from lotwise.jobs.ingest import QUARANTINE, load_feeds, raise_on_error, validate_feeds
+from lotwise.jobs.ingest import QUARANTINE, kept_fields, load_feeds, raise_on_error, validate_feeds
 from lotwise.plans import LANDING, deliveries, feeds
 from lotwise.plans.catalog import QUERIES
 from lotwise.sources.landing import read_landing
@@ -58,6 +59,12 @@ ODD_DELIVERIES = [
     delivery(22, "incidents", '{"value": []}, {"value": []}'),
     delivery(23, "incidents", '{"value": [{"Type": "Made up"},]}'),
     delivery(21, "rainfall", {"items": [{"readings": READINGS}, "x"], "metadata": {"stations": 1}}),
+    delivery(24, "incidents", '{"value": [{"Type": "Made up"}]},{"end_of_text":1,"mark":1}'),
+    delivery(25, "incidents", '{"value": [{"Type": "Made up"}]},{"mark":"yes"}] and more'),
+    delivery(26, "availability", {"Result": [json.dumps(CAR | {"quoted": 1}), CAR | {"a": ["{"]}]}),
+    delivery(27, "availability", r'{"Result": ["\u007b\"lotType\": \"C\"}"]}'),
+    delivery(28, "rainfall", {"items": [json.dumps({"readings": READINGS})]}),
+    delivery(29, "availability", {"Result": [CAR | {"geometries": [json.dumps(FAR_WEST[1])]}]}),
 ]
 
 
@@ -165,6 +172,10 @@ def test_scans_give_every_record_as_sent(spark, landed, landing_dir, query, name
     ]
     scanned = query(spark, landing_dir).collect()
     assert Counter((row.poll_id, row.pos, row[field]) for row in scanned) == Counter(expected)
+    lists = {d["poll_id"]: plain_feeds.record_list(d) for d in landed if d["feed"] in names}
+    for row in scanned:
+        if isinstance(sent := lists[row.poll_id][row.pos], dict):
+            assert json.loads(row.record) == sent
 
 
 def test_holiday_fields_keep_their_spelling(spark, landing_dir):
@@ -202,6 +213,24 @@ def test_new_fields_join_the_stored_history(spark, data_dir):
     assert Counter(map(tuple, actual.collect())) == Counter(expected)
 
 
+def test_new_fields_are_kept_without_being_named(spark, landed, landing_dir):
+    known = {*CAR, "geometries", "_id", "ppCode", "ppName", "vehCat"}
+    prices = "startTime endTime weekdayRate weekdayMin satdayRate satdayMin sunPHRate parkCapacity"
+    own = {"tariffs": prices, "season_tariffs": "monthlyRate", "availability": "", "holidays": ""}
+    expected = Counter()
+    for feed, fields in own.items():
+        for document in documents(landed, feed):
+            records = plain_feeds.record_list(document)
+            for row in plain_feeds.rows_of(document):
+                record = records[row["pos"]] if isinstance(records[row["pos"]], dict) else {}
+                for field in record.keys() - known - {*fields.split()}:
+                    value = record[field]
+                    if value is not None and field.lower() not in ("date", "holiday"):
+                        text = value if isinstance(value, str) else json.dumps(value)
+                        expected[feed, row["poll_id"], row["pos"], field, text] += 1
+    assert Counter(feeds.ingest_new_fields(spark, landing_dir).collect()) == expected
+
+
 def test_nothing_landed_gives_seven_empty_tables(spark, empty_dir):
     report = feeds.ingest_all(spark, empty_dir).collect()
     assert report == [(feed, "success", 0, 0, 0, None) for feed in TABLES]
@@ -239,6 +268,38 @@ def test_a_rerun_loads_only_what_is_missing(spark, tmp_path):
     assert len({row.row_ord for row in stored}) == 6
 
 
+def test_a_rerun_parses_no_old_document_and_opens_no_old_rows(spark, tmp_path, store):
+    write_landing(tmp_path / "landing" / "old", [poll(1, "a"), poll(3, "c"), poll(4)])
+    load_feeds(read_landing(spark, tmp_path / "landing"), store, ["availability"])
+    # The stored rows and the old bodies are spoiled, so that reading either would show.
+    for file in files_of(store):
+        if file.parent.name.startswith("event_day") and file.suffix == ".parquet":
+            file.write_bytes(b"spoiled")
+    spoiled = [delivery(poll_id, "availability", "spoiled") for poll_id in (1, 3, 4)]
+    write_landing(tmp_path / "landing" / "old", spoiled)
+    write_landing(tmp_path / "landing" / "new", [poll(2, "b"), poll(5, "e")])
+
+    landing = read_landing(spark, tmp_path / "landing")
+    table, quarantine = load_feeds(landing, store, ["availability"])
+
+    assert (table.status, table.documents, table.rejected, table.rows_added) == ("success", 5, 0, 2)
+    assert quarantine.rows_loaded == 0
+
+
+def test_fields_that_would_share_a_column_each_get_their_own(spark, tmp_path, store):
+    odd = {"note": "a", "Note": "", "region": 1, "a.b `c`": {"d": True}, "": "e", "batch": "f"}
+    twice = '{"Result": [{"lotType": "C", "NOTE": "g", "note": "h", "note": "i"}]}'
+    for poll_id, body in enumerate([{"Result": [CAR]}, {"Result": [CAR | odd]}, twice]):
+        file = write_landing(tmp_path / str(poll_id), [delivery(poll_id, "availability", body)])
+        raise_on_error(load_feeds(read_landing(spark, file), store, ["availability"]))
+
+    columns = kept_fields(store, "availability")
+    assert [
+        {field: row[column] for column, field in columns.items() if row[column] is not None}
+        for row in store.read("availability").orderBy("row_ord").collect()
+    ] == [{}, odd | {"region": "1", "a.b `c`": '{"d":true}'}, {"NOTE": "g", "note": "i"}]
+
+
 def test_an_overwrite_leaves_only_the_given_documents(spark, tmp_path, store):
     def load(name: str, *landed: dict, **options):
         landing = read_landing(spark, write_landing(tmp_path / name, list(landed)))
@@ -255,7 +316,7 @@ def test_a_failing_table_does_not_stop_the_others(spark, tmp_path, store):
     landed = [poll(1, "a"), delivery(2, "incidents", {"value": [{"Latitude": 1.3}]})]
     landing = read_landing(spark, write_landing(tmp_path / "landing.parquet", landed))
 
-    failed, loaded = load_feeds(landing, store, ["incidents", "availability"])
+    failed, loaded, _ = load_feeds(landing, store, ["incidents", "availability"])
 
     assert (failed.status, loaded.status, loaded.rows_loaded) == ("error", "success", 1)
     with pytest.raises(LoadError, match="incidents.latitude"):

@@ -2,24 +2,27 @@
 
 import json
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from lotwise.errors import InvalidModelError, MissingModelError, MissingTableError, NoRowsError
 from lotwise.jobs import training
+from lotwise.jobs.forecasting import forecast
 from lotwise.jobs.ingest import load_feeds
 from lotwise.model.registry import ModelRegistry
 from lotwise.operators.features import FEATURES, LABEL
 from lotwise.periods import Period
-from lotwise.plans import deliveries, models
-from lotwise.sources.schemas import TABLES
+from lotwise.plans import deliveries, expected_sql, models
+from lotwise.sources.schemas import EVENT_TIME, TABLES
 from lotwise.sources.store import Store
-from tests.builders import NOON, write_tables
+from tests.builders import NOON, odd_tables, write_tables
+from tests.compare import assert_same_rows, duckdb_over
 from tests.plain_model import TRAINING, WEEK_AFTER, PlainModel, assert_terms, matrix_of, metrics
 
 
@@ -89,12 +92,38 @@ def test_updates_never_count_a_period_twice(spark, odd_dir, history, trained):
     assert training.update(store, day, trained).status == "skipped"
     backfill = training.update(store, day, trained, date(2025, 4, 1), date(2025, 5, 12))
 
-    rest = Period(datetime(2025, 4, 29), datetime(2025, 5, 13))
-    rows = pd.concat([history, matrix_of(odd_dir, WEEK_AFTER), matrix_of(odd_dir, rest)])
+    again = Period(datetime(2025, 4, 1), datetime(2025, 5, 13))
+    rows = pd.concat([history[history["observed_at"] < again.start], matrix_of(odd_dir, again)])
     assert (backfill.status, trained.versions()) == ("updated", [1, 2, 3])
     assert_terms(training.model_terms(spark, backfill.saved), PlainModel(rows, scaled_by=history))
 
 
+def test_a_backfill_leaves_out_the_days_between_the_periods(spark, odd_dir, history):
+    chosen = matrix_of(odd_dir, Period(datetime(2025, 4, 29), datetime(2025, 5, 13)))
+    assert len(matrix_of(odd_dir, WEEK_AFTER))
+    expected = PlainModel(pd.concat([history, chosen]), scaled_by=history)
+    assert_terms(models.backfill_update_job(spark, odd_dir), expected)
+
+
+def test_reruns_learn_late_rows_and_replace_their_days(spark, odd_dir, history, tmp_path):
+    punctual = {
+        name: [row for row in rows if name not in EVENT_TIME or row["ingested_at"] < WEEK_AFTER.end]
+        for name, rows in odd_tables().items()
+    }
+    overlap = Period(datetime(2025, 4, 26), datetime(2025, 5, 3))
+    week = matrix_of(odd_dir, WEEK_AFTER)
+    runs = [
+        [matrix_of(write_tables(tmp_path, **punctual), WEEK_AFTER)],
+        [week],
+        [week[week["observed_at"] < overlap.start], matrix_of(odd_dir, overlap)],
+    ]
+    assert len(runs[0][0]) < len(week)
+    terms = models.relearn_periods(spark, odd_dir)
+    for number, parts in enumerate(runs, 1):
+        expected = PlainModel(pd.concat([history, *parts]), scaled_by=history)
+        assert_terms(terms.where(terms.run_no == number), expected)
+
+
 def test_a_week_without_rows_changes_nothing(spark, odd_dir, trained):
     assert training.update(Store(spark, odd_dir), date(2026, 1, 1), trained).status == "skipped"
     assert trained.versions() == [1]
@@ -103,10 +132,11 @@ def test_a_week_without_rows_changes_nothing(spark, odd_dir, trained):
 def test_one_pass_takes_a_gradient_step_for_each_day(spark, odd_dir, history, trained):
     week, start = matrix_of(odd_dir, WEEK_AFTER), PlainModel(history)
     weights, ridge = start.weights, np.diag([1e-4] * 9 + [0])
-    for _, day in week.groupby(week["observed_at"].dt.date):
-        inputs = start.inputs(day)
+    days = week.groupby(week["observed_at"].dt.date)
+    for _, day in days:
+        inputs, step = start.inputs(day), 0.25 * len(day) / days.size().max()
         slope = inputs.T @ (inputs @ weights - day[LABEL]) / len(day) + ridge @ weights
-        weights = weights - 0.25 * slope / np.linalg.norm(inputs.T @ inputs / len(day) + ridge, 2)
+        weights = weights - step * slope / np.linalg.norm(inputs.T @ inputs / len(day) + ridge, 2)
 
     update = training.update(Store(spark, odd_dir), date(2025, 4, 29), trained, favour_recent=True)
 
@@ -117,14 +147,60 @@ def test_one_pass_takes_a_gradient_step_for_each_day(spark, odd_dir, history, tr
     assert [update.error_before, update.error_after] == pytest.approx(errors)
     assert update.error_after < update.error_before
 
+    terms = models.update_model_one_pass(spark, odd_dir).toPandas()
+    np.testing.assert_allclose(terms["coefficient"], weights, atol=1e-9)
+    assert terms.loc[0, ["error_before", "error_after"]].tolist() == pytest.approx(errors)
 
-def test_predictions_come_from_the_saved_model(spark, odd_dir, history, trained):
+
+def test_predictions_come_from_the_saved_model(spark, odd_dir, history):
     later = matrix_of(odd_dir, Period(start=TRAINING.end))
-    scored = training.predict(Store(spark, odd_dir), trained).toPandas().sort_values("row_ord")
+    scored = models.predict_utilisation(spark, odd_dir).toPandas().sort_values("row_ord")
     assert scored["row_ord"].tolist() == later["row_ord"].tolist()
     np.testing.assert_allclose(scored["prediction"], PlainModel(history).predict(later))
 
 
+def test_the_forecast_scores_each_site_and_hour_from_known_rows(spark, odd_dir, history, tmp_path):
+    issued = datetime(2025, 4, 25)
+    known = {
+        name: [row for row in rows if row.get("ingested_at", NOON) <= issued]
+        for name, rows in odd_tables().items()
+    }
+    listed = duckdb_over(write_tables(tmp_path / "known", **known))
+    sites = listed.sql(expected_sql("first_capacity")).to_arrow_table().to_pylist()
+    hours = [{"observed_at": issued + timedelta(hours=hour)} for hour in range(1, 169)]
+    known["availability"] = [site | hour for site in sites for hour in hours]
+    model, rows = PlainModel(history), matrix_of(write_tables(tmp_path / "visits", **known))
+    rows.loc[rows["imputed"], "parking_rate"] = model.centre[-1]
+    rows = rows.assign(forecast_at=rows["observed_at"], prediction=model.predict(rows))
+    rows["free_lots"] = rows["total_lots"] * (1 - rows["prediction"]).clip(0, 1)
+
+    found = models.forecast_free_lots(spark, odd_dir).toArrow()
+    assert_same_rows(found, pa.Table.from_pandas(rows, found.schema))
+
+
+def test_a_forecast_that_is_issued_again_replaces_itself(spark, odd_dir, trained, tmp_path):
+    store, issued = Store(spark, tmp_path / "store", odd_dir), datetime(2025, 4, 25)
+    first, second = (forecast(store, trained, issued, hours).count() for hours in (1, 2))
+    assert second == 2 * first > 0
+
+
+def test_site_offsets_model_the_excess_over_the_finest_norm(spark, odd_dir, history):
+    def norms(rows: pd.DataFrame) -> pd.Series:
+        by_hour, by_site = (
+            rows.join(history.groupby(keys)[LABEL].mean().rename("norm"), on=keys)["norm"]
+            for keys in (["carpark_no", "hour_of_day"], ["carpark_no"])
+        )
+        return by_hour.fillna(by_site).fillna(history[LABEL].mean())
+
+    test = matrix_of(odd_dir, Period(datetime(2025, 4, 22), datetime(2025, 4, 25)))
+    model = PlainModel(history.assign(**{LABEL: history[LABEL] - norms(history)}))
+    squared, absolute, _ = metrics(model, test.assign(**{LABEL: test[LABEL] - norms(test)}))
+
+    terms = models.site_offset_model(spark, odd_dir)
+    assert_terms(terms, model)
+    assert terms.collect()[-1][3:] == pytest.approx((0, len(history), len(test), squared, absolute))
+
+
 def test_holdout_errors(spark, odd_dir, history):
     test = matrix_of(odd_dir, Period(datetime(2025, 4, 22), datetime(2025, 4, 25)))
     model = PlainModel(history)
@@ -187,7 +263,7 @@ def test_a_missing_model_fails_before_any_table_is_needed(spark, store, tmp_path
         training.update(store, date(2025, 4, 29), ModelRegistry(spark, tmp_path / "none"))
 
 
-@pytest.mark.parametrize("change", [{"kind": "other"}, {"terms": []}, {"learned": {"n": 1}}, None])
+@pytest.mark.parametrize("change", [{"kind": "other"}, {"terms": []}, {"days": {"n": 1}}, None])
 def test_something_else_than_a_model_is_refused(trained, change):
     # Damaged model files, made up for the test.
     text = (trained.folder / "version-00000001.json").read_text()
@@ -200,8 +276,9 @@ def test_something_else_than_a_model_is_refused(trained, change):
 def test_saving_is_exact_and_loses_no_concurrent_update(trained):
     loaded = trained.load()
     again = trained.save(replace(loaded, penalty=0.5))
-    assert (again.model.terms(), again.periods) == (loaded.model.terms(), loaded.periods)
-    np.testing.assert_array_equal(again.learned.scatter, loaded.learned.scatter)
+    assert (again.model.terms(), again.training) == (loaded.model.terms(), loaded.training)
+    assert again.days.keys() == loaded.days.keys()
+    np.testing.assert_array_equal(again.moments.scatter, loaded.moments.scatter)
 
     with pytest.raises(FileExistsError):
         trained.save(loaded)

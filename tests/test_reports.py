@@ -14,7 +14,7 @@ from lotwise.jobs.reports import REPORTS, write_reports
 from lotwise.operators import sketches, trends
 from lotwise.operators.correlations import joined_correlation_matrix
 from lotwise.operators.distributions import histogram, kernel_density
-from lotwise.plans import LANDING, deliveries, expected_sql, feeds, occupancy
+from lotwise.plans import LANDING, deliveries, expected_sql, feeds, occupancy, reports
 from lotwise.sources.schemas import TABLES
 from lotwise.sources.store import Store
 from tests import plain_feeds
@@ -28,7 +28,9 @@ def test_the_daily_run_reports_on_history_and_new_polls_together(spark, data_dir
 
     run = run_daily(deliveries(spark, data_dir), store, str(tmp_path / "reports"))
 
-    for outcome in run.loads:
+    *tables, quarantine = run.loads
+    assert quarantine.status == "success"
+    for outcome in tables:
         assert outcome.rows_loaded > Store(spark, data_dir).read(outcome.table_name).count()
     for name in TABLES:
         store.read(name).write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -54,6 +56,13 @@ def test_the_daily_trend_counts_stored_and_new_observations(spark, data_dir):
     assert counted == Counter(row["observed_at"] for row in rows if row["observed_at"])
 
 
+def test_the_bundle_lists_every_report_with_its_size(spark, odd_dir):
+    connection = duckdb_over(odd_dir)
+    sizes = [len(connection.sql(expected_sql(name)).fetchall()) for name in REPORTS]
+    listed = [row[:3] for row in reports.report_bundle(spark, odd_dir).collect()]
+    assert listed == [(name, "written", size) for name, size in zip(REPORTS, sizes)]
+
+
 def test_empty_reports_are_not_saved_and_earlier_runs_stay(spark, tmp_path):
     store = Store(spark, write_tables(tmp_path / "store", rainfall=[{}]))
     for day in (1, 2):
@@ -140,6 +149,16 @@ def test_site_counts_are_close_and_ignore_repeats(spark):
     assert estimates(reports.union(reports).repartition(5)) == estimates(reports)
 
 
+def test_few_sites_are_counted_exactly_for_each_grain(spark, odd_dir):
+    exact = duckdb_over(odd_dir).sql(
+        """SELECT grain, date_trunc(grain, observed_at)::DATE, count(*), count(DISTINCT carpark_no)
+           FROM availability, unnest(['day', 'week', 'month']) AS grains(grain)
+           WHERE observed_at IS NOT NULL AND carpark_no IS NOT NULL GROUP BY ALL"""
+    )
+    found = occupancy.approx_daily_sites(spark, odd_dir).collect()
+    assert sorted(found) == sorted(exact.fetchall())
+
+
 def test_frequent_sites_among_many_rare_ones(spark, empty_dir):
     code = """CASE WHEN id % 3 = 0 THEN 'flood' WHEN id % 300 IN (1, 2, 4) THEN ''
                    WHEN id % 300 = 5 THEN 'busy' ELSE string(id) END AS carpark_no"""

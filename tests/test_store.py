@@ -7,17 +7,16 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PySparkException
 
 from lotwise.errors import LotwiseError, MissingTableError, SchemaConflictError
 from lotwise.jobs.adhoc import run_sql
 from lotwise.jobs.current_tariffs import current_tariffs, merge_polls
 from lotwise.operators.ordering import last_rows
+from lotwise.parallel import side_by_side
 from lotwise.periods import Period, holdout_period, training_period, update_period
 from lotwise.sources.keyed import KeyedTable
-from lotwise.sources.scratch import fresh_folder, materialise
+from lotwise.sources.scratch import fresh_folder, materialise, working_tables
 from lotwise.sources.store import Store
 from tests.builders import NOON, frame, write_tables
 
@@ -106,6 +105,23 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_rewrite(spark, store):
     ]
 
 
+def test_twenty_upserts_leave_two_copies_and_remember_their_labels(spark, store):
+    table = KeyedTable(store, "t", lambda rows: rows.groupBy("k").sum("v").toDF("k", "v"))
+    for label in [*range(20), 0]:
+        table.upsert(spark.sql("SELECT 'a' AS k, 1L AS v"), label=f"run_{label}")
+
+    assert contents(table.read()) == [("a", 20)]
+    assert len({file.parent for file in Path(str(store.root)).rglob("*.parquet")}) == 2
+
+
+def test_working_tables_end_with_their_block(spark):
+    with working_tables():
+        (rows,) = side_by_side(spark, [partial(materialise, spark.range(0, 3, 1, 1))])
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_late_or_repeated_poll_never_replaces_a_newer_band(spark, store):
     newer = [{"weekday_rate": None, "row_ord": 1, "ingested_at": NOON + timedelta(days=1)}]
     older = [{"row_ord": 2}, {"carpark_no": "B", "row_ord": 3}, {"veh_cat": None, "row_ord": 4}]
@@ -154,15 +170,3 @@ def test_update_days_apply_only_when_both_are_given():
     assert update_period(day, first, last) == Period(datetime(2025, 5, 1), datetime(2025, 5, 3))
     with pytest.raises(ValueError):
         update_period(day, last, first)
-
-
-HOURS = [NOON + timedelta(hours=hour) for hour in range(12)]
-PERIODS = st.lists(st.sampled_from(HOURS), min_size=2, max_size=2).map(lambda t: Period(*sorted(t)))
-
-
-@given(PERIODS, st.lists(PERIODS, max_size=4))
-def test_without_leaves_each_uncovered_hour_once(period, others):
-    def hours(periods):
-        return [hour for p in periods for hour in HOURS if p.start <= hour < p.end]
-
-    assert hours(period.without(others)) == [h for h in hours([period]) if h not in hours(others)]

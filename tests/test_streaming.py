@@ -13,7 +13,7 @@ from lotwise.jobs import training
 from lotwise.jobs.ingest import QUARANTINE
 from lotwise.model.registry import ModelRegistry
 from lotwise.periods import WEEK, Period
-from lotwise.plans import expected_sql
+from lotwise.plans import expected_sql, streams
 from lotwise.plans.models import UPDATE_DATE
 from lotwise.sources.store import Store
 from lotwise.streaming import live
@@ -23,7 +23,7 @@ from lotwise.streaming.models import read_scores, start_learning, start_scoring
 from lotwise.streaming.runner import Pace
 from tests.builders import delivery, frame, odd_tables, write_landing, write_tables
 from tests.compare import assert_same_rows, duckdb_over
-from tests.plain_model import TRAINING, PlainModel, assert_terms, matrix_of
+from tests.plain_model import TRAINING, WEEK_AFTER, PlainModel, assert_terms, matrix_of
 
 
 def forget_last_commit(folder: Path) -> None:
@@ -91,6 +91,7 @@ def test_scores_do_not_depend_on_the_batch(spark, tmp_path, odd_dir, trained):
     assert scores["row_ord"].tolist() == rows["row_ord"].tolist()
     np.testing.assert_allclose(scores["prediction"], model.predict(rows))
     assert trained.versions() == [1]
+    assert_same_rows(streams.stream_scoring(spark, odd_dir), read_scores(store))
 
 
 def test_learning_equals_weekly_updates(spark, tmp_path, odd_dir, trained):
@@ -108,6 +109,28 @@ def test_learning_equals_weekly_updates(spark, tmp_path, odd_dir, trained):
     assert training.update(store, UPDATE_DATE, trained).status == "skipped"
     assert trained.versions() == [1, 2, 3, 4]
 
+    terms = streams.stream_model_update(spark, odd_dir)
+    assert_terms(terms, expected)
+    assert terms.first().n_periods == len(weeks)
+
+
+def test_a_backfill_between_two_stream_runs_loses_no_row(spark, tmp_path, odd_dir, trained):
+    tables = odd_tables()
+    timed = [row for row in tables.pop("availability") if row["observed_at"]]
+    old = [row for row in timed if row["observed_at"] < WEEK_AFTER.start]
+    week = [row for row in timed if WEEK_AFTER.start <= row["observed_at"] < WEEK_AFTER.end]
+    store = Store(spark, write_tables(tmp_path / "store", availability=old + week[:3], **tables))
+
+    start_learning(store, trained).awaitTermination()
+    store.write("availability", frame(spark, "availability", week[3:100]).coalesce(1))
+    assert training.update(store, UPDATE_DATE, trained).status == "updated"
+    store.write("availability", frame(spark, "availability", week[100:]).coalesce(1))
+    start_learning(store, trained).awaitTermination()
+
+    history = matrix_of(odd_dir, TRAINING)
+    expected = PlainModel(pd.concat([history, matrix_of(odd_dir, WEEK_AFTER)]), scaled_by=history)
+    assert_terms(training.model_terms(spark, trained.load()), expected)
+
 
 @pytest.mark.parametrize("start", [start_scoring, start_learning])
 def test_model_streams_need_a_model(spark, tmp_path, store, start):
