@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,15 @@ from lotwise.operators.proximity import NEAR_M
 from lotwise.operators.rainfall import Gauges
 from lotwise.operators.sites import car_capacities, gauge_readings
 from lotwise.operators.spacetime import Slots, with_active_span
-from lotwise.operators.tariffs import with_capacity_and_rate, with_known_parking_rate
+from lotwise.operators.tariffs import (
+    lists_in_force,
+    price_lists,
+    with_capacity_and_rate,
+    with_known_parking_rate,
+)
 from lotwise.parallel import side_by_side
 from lotwise.sources.schemas import EVENT_TIME
+from lotwise.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +96,7 @@ def labelled_observations(availability: DataFrame, tariffs: DataFrame) -> DataFr
 
 def priced_observations(availability: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Usable car observations of sites with a known capacity, with their own `parking_rate`."""
-    return with_capacity_and_rate(usable("availability", availability), tariffs)
+    return with_capacity_and_rate(usable("availability", availability), price_lists(tariffs))
 
 
 def with_calendar(observations: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -117,23 +124,27 @@ def with_context(
 
     Columns named in `scope` tie observations to the rainfall rows with the same values.
     """
-    slots = Slots(observations, rules.radius_m)
-
-    def with_flags(rows: DataFrame) -> DataFrame:
-        placed = slots.place(rows)
+    flags = {
+        flag: with_active_span(tables[name], EVENT_TIME[name], lookback, rules.live)
         for flag, name, lookback in (
             ("is_traffic", "incidents", rules.incident_lookback),
             ("has_nearby_event", "attractions", rules.attraction_lookback),
-        ):
-            if flag in features:
-                events = with_active_span(tables[name], EVENT_TIME[name], lookback, rules.live)
-                placed = slots.any_near(placed, events, flag)
-        return placed
+        )
+        if flag in features
+    }
 
-    if "rainfall" not in features:
-        return slots.leave(with_flags(observations))
-    gauges = Gauges(slots, observations, _rain_readings(tables["rainfall"], rules), scope)
-    return gauges.with_mean(with_flags(gauges.with_mask(observations)))
+    def find_gauges() -> Gauges | None:
+        if "rainfall" not in features:
+            return None
+        readings = _rain_readings(tables["rainfall"], rules)
+        return Gauges(observations, readings, rules.radius_m, scope)
+
+    find_slots = partial(Slots, observations, rules.radius_m, flags.values())
+    slots, gauges = side_by_side(observations.sparkSession, [find_slots, find_gauges])
+    placed = slots.place(gauges.with_mask(observations) if gauges else observations)
+    for flag, events in flags.items():
+        placed = slots.any_near(placed, events, flag)
+    return gauges.with_mean(slots, placed) if gauges else slots.leave(placed)
 
 
 def _rain_readings(rainfall: DataFrame, rules: ContextRules) -> DataFrame:
@@ -158,11 +169,21 @@ def enrich(
     Nothing is filled in yet: `parking_rate` is null where no band holds, and the label is null
     where the capacity isn't positive. `context` names the context features to compute.
     """
+    surrounded = _surrounded(tables, context, rules, scope)
+    return _completed(surrounded, price_lists(tables["tariffs"]), tables["holidays"])
+
+
+def _surrounded(
+    tables: Tables, context: Sequence[str], rules: ContextRules, scope: Sequence[str] = ()
+) -> DataFrame:
     inputs = clean_inputs(tables)
     observations = inputs["availability"].select(*IDENTITY, *POSITION, "lots_available", *scope)
-    surrounded = with_context(observations, inputs, context, rules, scope)
-    priced = with_capacity_and_rate(surrounded, tables["tariffs"])
-    return with_calendar(priced, inputs["holidays"]).withColumn(LABEL, utilisation())
+    return with_context(observations, inputs, context, rules, scope)
+
+
+def _completed(surrounded: DataFrame, prices: DataFrame, holidays: DataFrame) -> DataFrame:
+    priced = with_capacity_and_rate(surrounded, prices)
+    return with_calendar(priced, holidays).withColumn(LABEL, utilisation())
 
 
 def mean_rate(priced: DataFrame) -> float | None:
@@ -192,11 +213,15 @@ def feature_matrix(tables: Tables, rules: ContextRules = DEFAULT_RULES) -> DataF
     without a positive capacity, which then have no label and are left out.
     """
     require_tables(tables)
-    priced = priced_observations(tables["availability"], tables["tariffs"])
-    rate, enriched = side_by_side(
-        priced.sparkSession, [lambda: mean_rate(priced), lambda: enrich(tables, rules=rules)]
-    )
-    return model_rows(enriched, rate)
+
+    def prices_and_mean() -> tuple[DataFrame, float | None]:
+        prices = materialise(price_lists(tables["tariffs"]))
+        observations = usable("availability", tables["availability"])
+        return prices, mean_rate(with_capacity_and_rate(observations, prices))
+
+    steps = [prices_and_mean, partial(_surrounded, tables, CONTEXT, rules)]
+    (prices, rate), surrounded = side_by_side(tables["tariffs"].sparkSession, steps)
+    return model_rows(_completed(surrounded, prices, tables["holidays"]), rate)
 
 
 def point_in_time_features(tables: Tables, rules: ContextRules = LIVE_RULES) -> DataFrame:
@@ -207,4 +232,4 @@ def point_in_time_features(tables: Tables, rules: ContextRules = LIVE_RULES) ->
     """
     observations = usable("availability", tables["availability"]).select(*IDENTITY, *POSITION)
     surrounded = with_context(observations, tables, CONTEXT, rules)
-    return with_known_parking_rate(surrounded, tables["tariffs"])
+    return with_known_parking_rate(surrounded, lists_in_force(observations, tables["tariffs"]))

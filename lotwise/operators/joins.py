@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 100_000
-# This bounds the broadcast of hot keys. A key beyond it has under 1/100,000 of all rows.
-_MAX_HOT_KEYS = 100_000
+# About so many distance tests cost as much as shuffling and sorting one row.
+PAIRS_PER_ROW = 20
+# A task takes at least this share of the load of all hot keys, which bounds their number.
+_LEAST_SHARE = 1e-5
 
 
 def lookup(
@@ -44,23 +46,32 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def overloaded(loads: DataFrame, per_task: int) -> DataFrame:
+    """The rows whose `load` is more than one task's, with the number of `splits` that it takes."""
+    heavy = loads.where(F.col("load") > per_task)
+    share = heavy.selectExpr(f"sum(double(load)) * {_LEAST_SHARE}D").scalar()
+    splits = F.ceil(F.col("load") / F.greatest(share, F.lit(per_task)))
+    return heavy.withColumn("splits", splits).where("splits > 1").drop("load")
+
+
 class HotKeys:
-    """Salt for the few values of a 64-bit `key` that have too many rows for one task.
+    """Salt for the few values of a 64-bit `key` whose `load`, in rows, is too much for one task.
 
     This serves a chain of joins and aggregates over one shuffle, which adaptive execution can't
     split. It costs one counting pass; keys that aren't hot are not replicated.
     """
 
-    def __init__(self, rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        rows_per_task: int = ROWS_PER_TASK,
+        *,
+        load: str = "count(*)",
+    ):
         self._key = key
-        hottest = (
-            rows.groupBy(key)
-            .agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS splits"))
-            .where("splits > 1")
-            .orderBy(F.desc("splits"), key)
-            .limit(_MAX_HOT_KEYS)
-        )
-        self._splits = F.broadcast(hottest)
+        loads = rows.groupBy(key).agg(F.expr(load).alias("load"))
+        self._splits = F.broadcast(overloaded(loads, rows_per_task))
 
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
         """Deal the rows of each hot key among its splits, by the hash of the column `by`."""
@@ -70,6 +81,14 @@ class HotKeys:
         """Copy the other side's rows to every split of their key."""
         return self._salted(rows, "explode(sequence(0L, coalesce(splits, 1) - 1))")
 
+    def tile(self, rows: DataFrame, by: str, is_left: str) -> DataFrame:
+        """Split both sides of a hot key, so that each left row meets each other row in one tile."""
+        n = "coalesce(splits, 1)"
+        own = f"pmod(xxhash64({by}), {n})"
+        across = f"sequence({own} * {n}, ({own} + 1) * {n} - 1)"
+        down = f"sequence({own}, {n} * {n} - 1, {n})"
+        return self._salted(rows, f"explode(if({is_left}, {across}, {down}))")
+
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         key = self._key
         return (

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION, is_within, on_ellipsoid
-from lotwise.operators.joins import lookup, never_broadcast
+from lotwise.functions.grid import Grid
+from lotwise.operators.joins import PAIRS_PER_ROW, HotKeys, lookup, never_broadcast
 from lotwise.operators.spacetime import SPAN, Slots
+from lotwise.sources.scratch import materialise
 
 _BENCH = 16
+# A place weighs at most so many rows, so that a copy of the seats serves many places.
+_MAX_WEIGHT = 100
 
 
 class Gauges:
@@ -28,18 +32,20 @@ class Gauges:
     """
 
     def __init__(
-        self, slots: Slots, observations: DataFrame, readings: DataFrame, scope: Sequence[str] = ()
+        self,
+        observations: DataFrame,
+        readings: DataFrame,
+        radius_m: float,
+        scope: Sequence[str] = (),
     ):
-        self._slots, self._readings = slots, readings
+        self._readings = readings
         self._gauge, self._place = [*scope, "gauge"], [*scope, *POSITION]
-        seats = _seats(readings.selectExpr(*self._gauge, *POSITION).distinct(), slots, scope)
-        places = on_ellipsoid(observations.selectExpr(*self._place).distinct())
-        self._near = lookup(
-            slots.grid.home(places).alias("place"),
-            never_broadcast(seats).alias("seated"),
-            [*scope, "cell"],
-            condition=is_within("place", "seated", slots.radius_m),
-        )
+        grid = Grid.for_radius(radius_m)
+        positions = on_ellipsoid(readings.selectExpr(*self._gauge, *POSITION).distinct())
+        gauges = grid.cover(positions.drop(*POSITION), radius_m)
+        places = grid.home(on_ellipsoid(observations.selectExpr(*self._place).distinct()))
+        near = _near_seats(places, gauges, radius_m, scope)
+        self._near = materialise(near.select(*self._place, "gauge", "cell", "bench", "seat"))
 
     def with_mask(self, observations: DataFrame) -> DataFrame:
         """Add `mask`, an array with the bits of the near seats for each bench of the cell.
@@ -57,7 +63,7 @@ class Gauges:
         )
         return lookup(observations, masks, self._place, "left")
 
-    def with_mean(self, placed: DataFrame) -> DataFrame:
+    def with_mean(self, slots: Slots, placed: DataFrame) -> DataFrame:
         """Replace `mask` by `rainfall`: the plain mean of the active readings, or 0 without any."""
         wanted = self._near.selectExpr(*self._gauge, "cell", "bench", "seat").distinct()
         totals = (
@@ -84,11 +90,28 @@ class Gauges:
         counts = F.expr("get(mask, bench) != 0 AND spot.cell ^ event.cell = 0")
         mean = f"try_divide({over_near_seats('amount')}, {over_near_seats('n')})"
         rainfall = F.expr(f"coalesce({mean}, 0) AS rainfall")
-        return self._slots.aggregate(placed, benches, counts, rainfall, spent=["mask"])
+        return slots.aggregate(placed, slots.spread(benches), counts, rainfall, spent=["mask"])
+
+
+def _near_seats(
+    places: DataFrame, gauges: DataFrame, radius_m: float, scope: Sequence[str]
+) -> DataFrame:
+    """Each place beside the seats near it. A cell with many pairs is split among tasks."""
+    sides = places.selectExpr("cell AS part", "true AS is_place").union(
+        gauges.selectExpr("cell", "false")
+    )
+    weight = f"least(1 + count_if(NOT is_place) / {PAIRS_PER_ROW}, {_MAX_WEIGHT})"
+    hot = HotKeys(sides, "part", load=f"count_if(is_place) * {weight}")
+    return lookup(
+        hot.scatter(places.withColumn("part", F.col("cell")), ", ".join(POSITION)).alias("place"),
+        never_broadcast(hot.replicate(_seats(gauges, scope))).alias("seated"),
+        [*scope, "cell", "part"],
+        condition=is_within("place", "seated", radius_m),
+    )
 
 
-def _seats(positions: DataFrame, slots: Slots, scope: Sequence[str]) -> DataFrame:
-    """Each position of a gauge in every `cell` that it reaches, with its `bench` and `seat` there.
+def _seats(gauges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add a `bench` and a `seat` to each position of a gauge in each `cell` that it reaches.
 
     Seats go to the distinct sets of positions, from south to north, so that the gauges near an
     observation sit on few benches.
@@ -97,9 +120,8 @@ def _seats(positions: DataFrame, slots: Slots, scope: Sequence[str]) -> DataFram
     position_set = f"(min(z) {of_gauge}, bit_xor(xxhash64(x, y, z)) {of_gauge})"
     in_cell = f"OVER (PARTITION BY cell ORDER BY {', '.join([*scope, 'position_set'])})"
     return (
-        slots.grid.cover(on_ellipsoid(positions).drop(*POSITION), slots.radius_m)
-        .repartition("cell")
-        .selectExpr("*", f"{position_set} AS position_set")
+        gauges.repartition("cell")
+        .selectExpr("*", "cell AS part", f"{position_set} AS position_set")
         .selectExpr("*", f"dense_rank() {in_cell} - 1 AS number")
         .selectExpr("*", f"int(number / {_BENCH}) AS bench", f"number % {_BENCH} AS seat")
     )

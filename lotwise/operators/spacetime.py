@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.geodesy import AXES, POSITION, is_within, on_ellipsoid
-from lotwise.functions.grid import Grid
+from lotwise.functions.geodesy import AXES, POSITION, chord_m, is_within, on_ellipsoid
+from lotwise.functions.grid import Grid, bounding_box, squared_gap_to_box, squared_reach_over_box
 from lotwise.functions.times import interval, time_bucket
-from lotwise.operators.joins import HotKeys, never_broadcast
+from lotwise.operators.joins import (
+    PAIRS_PER_ROW,
+    ROWS_PER_TASK,
+    HotKeys,
+    never_broadcast,
+    overloaded,
+)
+from lotwise.sources.scratch import materialise
 
 # Joins match on equal buckets of time. Any width is right; this one suits windows of some hours.
 TIME_BUCKET = timedelta(hours=6)
 SPAN = ("active_from", "active_until")
 
+PAIRS_PER_SLOT = PAIRS_PER_ROW * ROWS_PER_TASK
+SPOTS_PER_TASK = 2_000
+_TILES_PER_RADIUS = 32
+_TILE_TIME = timedelta(minutes=30)
+
 
 def with_active_span(
     events: DataFrame,
@@ -44,20 +57,26 @@ class Slots:
     An observation lies in one slot, and an event is copied to every slot that it reaches, so no
     pair is met twice. All joins are on the one column `slot`: the observations are shuffled and
     sorted once, however many kinds of event they meet. A busy place is spread by time and a busy
-    time by place, and a slot that is still too full is salted.
+    time by place.
+
+    A slot with too many pairs of observations and `events` is cut into small tiles, and a full tile
+    is salted. A tile gets only the events that reach the box around its observations, and one for
+    all that cover that box. So a crowd is compared only with the events on its rim.
 
     Observations need a unique `row_ord`. In join conditions they are `spot`, and events `event`.
     """
 
-    def __init__(self, observations: DataFrame, radius_m: float):
-        self.radius_m = radius_m
-        self.grid = Grid.for_radius(radius_m)
+    def __init__(self, observations: DataFrame, radius_m: float, events: Iterable[DataFrame] = ()):
+        self._radius_m, self._grid = radius_m, Grid.for_radius(radius_m)
         self._is_near = is_within("spot", "event", radius_m)
-        self._hot = HotKeys(self._with_slot(observations), "slot")
+        spots = self._with_slot(observations)
+        crowded = _crowded(spots, [_with_slots(self._reach(kind)) for kind in events])
+        self._tiles = _Tiles(spots, crowded, radius_m) if crowded else None
 
     def place(self, observations: DataFrame) -> DataFrame:
         """The observations with their slot. Those without a time or a place match nothing."""
-        return self._hot.scatter(self._with_slot(observations), "row_ord")
+        spots = self._with_slot(observations)
+        return self._tiles.place(spots) if self._tiles else spots
 
     @staticmethod
     def leave(placed: DataFrame) -> DataFrame:
@@ -66,16 +85,15 @@ class Slots:
 
     def any_near(self, placed: DataFrame, events: DataFrame, flag: str) -> DataFrame:
         """Add `flag`: whether an event is near and active. The search ends at the first."""
-        spans = events.groupBy(*POSITION, "active_until").agg(
-            F.expr("min(active_from) AS active_from")
-        )
         counts = _meets(F.col("spot.slot").outer()) & self._is_near
-        found = self._spread(self._reach(spans)).where(counts)
+        found = self.spread(self._reach(_distinct_spans(events)), by_position=True).where(counts)
         return placed.alias("spot").withColumn(flag, found.exists())
 
-    def aggregate_near(self, placed: DataFrame, events: DataFrame, value: Column) -> DataFrame:
-        """As `aggregate`, over the events whose own position is near."""
-        return self.aggregate(placed, self._reach(events), self._is_near, value)
+    def latest_near(self, placed: DataFrame, events: DataFrame) -> DataFrame:
+        """Leave the slots with the greatest `active_until` of the near and active events."""
+        spread = self.spread(self._reach(_distinct_spans(events)), by_position=True)
+        latest = F.max("active_until").alias("active_until")
+        return self.aggregate(placed, spread, self._is_near, latest)
 
     def aggregate(
         self,
@@ -87,8 +105,8 @@ class Slots:
     ) -> DataFrame:
         """Leave the slots with `value`, an aggregate over the active events that pass `counts`.
 
-        `events` have a row for each `cell` in which they may count. Pairs are aggregated in the
-        task that finds them and never shuffled. `spent` names columns that only the test needed.
+        `events` come from `spread`. Pairs are aggregated in the task that finds them and never
+        shuffled. `spent` names columns that only the test needed.
         """
         kept = self.leave(placed).drop(*spent).dtypes
         # Text can't be carried in a hash aggregate's buffer, and all else is cheaper there.
@@ -96,27 +114,96 @@ class Slots:
         carried = [F.expr(f"first({name}) AS {name}") for name, _ in kept if name not in keys]
         return (
             placed.alias("spot")
-            .join(self._spread(events), _meets(F.col("spot.slot")) & counts, "left")
+            .join(events, _meets(F.col("spot.slot")) & counts, "left")
             .groupBy("spot.slot", *keys)
             .agg(*carried, value)
             .drop("slot")
         )
 
-    def _reach(self, events: DataFrame) -> DataFrame:
-        return self.grid.cover(on_ellipsoid(events).drop(*POSITION), self.radius_m)
+    def spread(self, events: DataFrame, by_position: bool = False) -> DataFrame:
+        """Events, given once for each `cell` in which they may count, in the slots of those cells.
+
+        With `by_position` they count only near their own x, y and z, and only the latest matters.
+        """
+        slotted = _with_slots(events)
+        if self._tiles:
+            slotted = self._tiles.spread(slotted, by_position)
+        return never_broadcast(slotted).alias("event")
 
-    def _spread(self, events: DataFrame) -> DataFrame:
-        first, last = (time_bucket(end, TIME_BUCKET) for end in SPAN)
-        timed = events.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket")
-        slotted = timed.selectExpr("* EXCEPT (bucket)", "xxhash64(cell, bucket) AS slot")
-        return never_broadcast(self._hot.replicate(slotted)).alias("event")
+    def _reach(self, events: DataFrame) -> DataFrame:
+        return self._grid.cover(on_ellipsoid(events).drop(*POSITION), self._radius_m)
 
     def _with_slot(self, observations: DataFrame) -> DataFrame:
-        cells = self.grid.home(on_ellipsoid(observations, keep_all=True))
+        cells = self._grid.home(on_ellipsoid(observations, keep_all=True))
         bucket = time_bucket("observed_at", TIME_BUCKET)
         return cells.selectExpr("*", f"xxhash64(cell, {bucket}) AS slot")
 
 
+class _Tiles:
+    """The occupied tiles of the crowded slots, with the box and the times of their observations."""
+
+    def __init__(self, spots: DataFrame, crowded: Sequence[int], radius_m: float):
+        self._reach2 = chord_m(radius_m) ** 2
+        self._is_crowded = F.expr(f"slot IN ({', '.join(f'{slot}L' for slot in crowded)})")
+        cube = ", ".join(map(Grid(radius_m / _TILES_PER_RADIUS).index, AXES))
+        self._tile = F.expr(f"xxhash64(slot, {cube}, {time_bucket('observed_at', _TILE_TIME)})")
+        times = F.expr("min(observed_at) AS first_at"), F.expr("max(observed_at) AS last_at")
+        crowds = spots.where(self._is_crowded).groupBy("slot", self._tile.alias("tile"))
+        self._boxes = materialise(crowds.agg(*bounding_box(), *times, F.expr("count(*) AS n")))
+        sizes = self._boxes.selectExpr("tile AS slot", "n")
+        self._hot = HotKeys(sizes, "slot", SPOTS_PER_TASK, load="sum(n)")
+
+    def place(self, spots: DataFrame) -> DataFrame:
+        slot = F.when(self._is_crowded, self._tile).otherwise(F.col("slot"))
+        return self._hot.scatter(spots.withColumn("slot", slot), "row_ord")
+
+    def spread(self, events: DataFrame, by_position: bool) -> DataFrame:
+        boxes = self._boxes.drop("n").alias("box")
+        met = events.where(self._is_crowded).alias("event").join(boxes, "slot")
+        columns = [*AXES, *SPAN, "slot"] if by_position else events.columns
+        tiled = (self._deciding(met) if by_position else met).withColumn("slot", F.col("tile"))
+        others = events.where(~self._is_crowded).select(columns)
+        return self._hot.replicate(others.unionByName(tiled.select(columns)))
+
+    def _deciding(self, met: DataFrame) -> DataFrame:
+        """One stand-in, at its corner, for the events that cover a box, and later rim events."""
+        touches = (squared_gap_to_box("event", "box") <= self._reach2) & F.expr(
+            "active_from <= last_at AND active_until >= first_at"
+        )
+        covers = (squared_reach_over_box("event", "box") <= self._reach2) & F.expr(
+            "active_from <= first_at AND active_until >= last_at"
+        )
+        stand_in = {axis: f"min_{axis}" for axis in AXES} | {"active_from": "first_at"}
+        keys = (F.expr(f"if(covers, {other}, {own}) AS {own}") for own, other in stand_in.items())
+        covered_until = F.expr("max(if(covers, active_until, NULL)) OVER (PARTITION BY tile)")
+        return (
+            met.where(touches)
+            .withColumn("covers", covers)
+            .groupBy("tile", "covers", *keys)
+            .agg(F.max("active_until").alias("active_until"))
+            .withColumn("covered_until", covered_until)
+            .where("covers OR covered_until IS NULL OR active_until > covered_until")
+        )
+
+
+def _crowded(spots: DataFrame, events: Sequence[DataFrame]) -> list[int]:
+    sides = [spots.selectExpr("slot", "true AS is_spot")]
+    sides += [kind.selectExpr("slot", "false AS is_spot") for kind in events]
+    pairs = f"double(count_if(is_spot)) * (count_if(NOT is_spot) + {PAIRS_PER_ROW}) AS load"
+    loads = reduce(DataFrame.union, sides).groupBy("slot").agg(F.expr(pairs))
+    return [row.slot for row in overloaded(loads, PAIRS_PER_SLOT).collect()]
+
+
+def _distinct_spans(events: DataFrame) -> DataFrame:
+    return events.groupBy(*POSITION, "active_until").agg(F.expr("min(active_from) AS active_from"))
+
+
+def _with_slots(events: DataFrame) -> DataFrame:
+    first, last = (time_bucket(end, TIME_BUCKET) for end in SPAN)
+    timed = events.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket")
+    return timed.selectExpr("* EXCEPT (bucket)", "xxhash64(cell, bucket) AS slot")
+
+
 def _meets(own_slot: Column) -> Column:
     is_active = F.expr("spot.observed_at >= active_from AND spot.observed_at <= active_until")
     return (own_slot == F.col("event.slot")) & is_active

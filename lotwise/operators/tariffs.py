@@ -18,6 +18,8 @@ from lotwise.sources.schemas import LOAD_ORDER
 _LIMITS = ("start_time", "end_time")
 _PRICES = ("weekday_rate", "weekday_min", "satday_rate", "satday_min")
 BAND_KEY = ("carpark_no", "veh_cat", *_LIMITS)
+# Differences up to this come from rounding.
+NEGLIGIBLE = 1e-9
 
 # The next three are SQL over `bands`, an array of structs with `start_second` and `end_second`.
 # The day is cut at every limit, so within a part the same bands hold throughout.
@@ -90,21 +92,45 @@ def with_parking_rate(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
     return _join_schedules(observations, price_lists(tariffs).drop("total_lots"), "left")
 
 
-def with_capacity_and_rate(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Add `total_lots` and `parking_rate` in one join, and drop sites of unknown capacity."""
-    return _join_schedules(observations, price_lists(tariffs).where("total_lots IS NOT NULL"))
+def with_capacity_and_rate(observations: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add `total_lots` and `parking_rate` from `price_lists`; sites of unknown capacity go."""
+    return _join_schedules(observations, prices.where("total_lots IS NOT NULL"))
 
 
-def with_known_parking_rate(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Add `parking_rate` from the site's newest price list that was polled by `observed_at`."""
+def lists_in_force(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """For each site and `day`, the versions of its price list that were the newest during it.
+
+    An as-of step finds the version that each observed day opens with, so no observation has to
+    meet the history of its site.
+    """
     polled = price_lists(tariffs, ("carpark_no", "ingested_at"))
-    versions = runs(polled, ["carpark_no"], "ingested_at", "schedule").drop("last_at", "n_rows")
+    versions = runs(polled, ["carpark_no"], "ingested_at", "schedule").selectExpr(
+        "carpark_no", "date(first_at) AS day", "struct(first_at, next_at, schedule) AS version"
+    )
+    days = observations.selectExpr("carpark_no", "date(observed_at) AS day").distinct()
+    order = "PARTITION BY carpark_no ORDER BY day, version.first_at NULLS FIRST"
+    return (
+        versions.unionByName(days, allowMissingColumns=True)
+        .withColumn("version", F.expr(f"last(version, true) OVER ({order})"))
+        .where("version IS NOT NULL")
+        .select("carpark_no", "day", "version.*")
+    )
+
+
+def with_known_parking_rate(observations: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add `parking_rate` from that of the `lists_in_force` which was polled last by then."""
     in_force = "observed_at >= first_at AND (next_at IS NULL OR observed_at < next_at)"
-    return _join_schedules(observations, versions, "left", in_force).drop("first_at", "next_at")
+    dated = observations.withColumn("day", F.expr("date(observed_at)"))
+    priced = _join_schedules(dated, lists, "left", in_force, ("carpark_no", "day"))
+    return priced.drop("day", "first_at", "next_at")
 
 
 def _join_schedules(
-    observations: DataFrame, sites: DataFrame, how: str = "inner", in_force: str = "true"
+    observations: DataFrame,
+    sites: DataFrame,
+    how: str = "inner",
+    in_force: str = "true",
+    keys: Sequence[str] = ("carpark_no",),
 ) -> DataFrame:
     """Parts don't overlap, so the join finds at most one and never multiplies an observation."""
     parts = sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)")
@@ -114,7 +140,7 @@ def _join_schedules(
         F.col("weekday_price")
     )
     return (
-        lookup(timed, parts, ["carpark_no"], how, F.expr(f"{in_part} AND {in_force}"))
+        lookup(timed, parts, keys, how, F.expr(f"{in_part} AND {in_force}"))
         .withColumn("parking_rate", price)
         .drop("clock", "from_second", "to_second", "weekday_price", "weekend_price")
     )
@@ -152,6 +178,31 @@ def band_versions(tariffs: DataFrame) -> DataFrame:
     )
 
 
+def price_moves(tariffs: DataFrame) -> DataFrame:
+    """Each time that a site's hourly prices moved, with their number and means before and after.
+
+    A price moves if it differs from the last known one of its band and kind of day.
+    """
+    prices = with_hourly_rates(band_versions(tariffs)).selectExpr(
+        "carpark_no",
+        *_LIMITS,
+        "valid_from AS changed_at",
+        "posexplode(array(weekday_hourly, satday_hourly)) AS (kind, price)",
+    )
+    history = f"PARTITION BY carpark_no, {', '.join(_LIMITS)}, kind ORDER BY changed_at"
+    return (
+        prices.where("price IS NOT NULL")
+        .withColumn("before", F.expr(f"lag(price) OVER ({history})"))
+        .where(f"abs(price - before) > {NEGLIGIBLE}")
+        .groupBy("carpark_no", "changed_at")
+        .agg(
+            F.expr("count(*) AS n_moves"),
+            F.expr("avg(before) AS old_price"),
+            F.expr("avg(price) AS new_price"),
+        )
+    )
+
+
 def price_coverage(tariffs: DataFrame) -> DataFrame:
     """Minutes of the day that each site's newest price list prices never, once or several times."""
     cars = tariffs.where(is_car_tariff()).where("carpark_no IS NOT NULL")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.functions.geodesy import POSITION
+from lotwise.functions.times import interval
 from lotwise.operators.cleaning import is_car_observation
 from lotwise.operators.features import DEFAULT_RULES, IDENTITY, ContextRules
 from lotwise.operators.spacetime import Slots, with_active_span
@@ -30,12 +31,11 @@ def incident_alerts(
 ) -> DataFrame:
     """The full car observations with an incident in reach, and the time of the latest."""
     full = _full(observations).select(*IDENTITY, *POSITION)
-    distinct = incidents.select(*POSITION, "incident_time").distinct()
-    slots = Slots(full, rules.radius_m)
-    events = with_active_span(distinct, "incident_time", rules.incident_lookback)
-    latest = F.expr("max(incident_time) AS last_incident_time")
-    matched = slots.aggregate_near(slots.place(full).drop(*POSITION), events, latest)
-    return matched.where("last_incident_time IS NOT NULL")
+    events = with_active_span(incidents, "incident_time", rules.incident_lookback)
+    slots = Slots(full, rules.radius_m, [events])
+    matched = slots.latest_near(slots.place(full).drop(*POSITION), events)
+    latest = f"active_until - {interval(rules.incident_lookback)} AS last_incident_time"
+    return matched.where("active_until IS NOT NULL").selectExpr(*IDENTITY, latest)
 
 
 def start_alerts(
