@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import (
     AXES,
     POSITION,
     SPHERE,
-    haversine_m,
-    is_within,
     squared_chord,
     surface_m,
     with_cartesian,
 )
-from lotwise.functions.grid import Grid
+from lotwise.functions.grid import Grid, bounding_box, squared_gap_to_box
+from lotwise.operators.box_tree import BEST_OFFER, best_offers
 from lotwise.operators.cleaning import usable
-from lotwise.operators.joins import lookup, never_broadcast
+from lotwise.operators.joins import HotKeys, lookup, never_broadcast
 from lotwise.operators.proximity import NEAR_M
-from lotwise.sources.scratch import materialise
 
 # Nested grids over a cube of 2^24 m around the Earth. Level 0 has cubes of about a millimetre,
 # each level's are four times as wide, and the top level is the one cube that holds everything.
@@ -30,11 +28,7 @@ _LEVELS = 18
 _HALF_WORLD_M = 2.0**23
 _SIDE = f"(shiftleft(1L, 2 * level) / {2.0**10}D)"
 
-# A cell with more candidates than this is searched with a smaller radius first.
-_CROWD = 512
-_RADIUS_STEP = 8
-_LEAST_RADIUS_M = 0.001
-_SPOT = (*POSITION, "observed_at")
+_IS_FULL = "lots_available <= 0"
 
 
 def nearest_distances(sites: DataFrame) -> DataFrame:
@@ -63,6 +57,12 @@ def nearest_distances(sites: DataFrame) -> DataFrame:
         .selectExpr("*", f"{math.sqrt(3)}D * {_SIDE} AS reach")
         .withColumn("level", F.expr(f"least(level + 1, {_LEVELS - 1})"))
     )
+    # One row for each level. A point is offered only at the levels that are searched around it.
+    regions = F.broadcast(searches.groupBy("level").agg(*bounding_box(), F.expr("max(reach) far")))
+    in_reach = squared_gap_to_box("point", "region") <= F.expr("far * far")
+    placed = placed.alias("point").join(
+        regions.alias("region"), F.expr("point.level = region.level") & in_reach, "left_semi"
+    )
     for axis in AXES:
         cubes = f"sequence({_index(f'{axis} - reach')}, {_index(f'{axis} + reach')})"
         searches = searches.selectExpr("*", f"explode({cubes}) AS cube_{axis}")
@@ -87,85 +87,32 @@ def nearest_free_sites(availability: DataFrame, radius_m: float = NEAR_M) -> Dat
     """Each observation of a full car park, with the closest other site that had free lots then.
 
     Adds `free_carpark_no`, `free_lots` and `distance_m`, all null if none is within the radius.
-    Ties go to the smaller code, then to more free lots. Where sites are crowded the search starts
-    with a small radius, and only what that leaves unanswered goes on to the next.
-    """
-    key = ("carpark_no", *_SPOT)
-    observations = usable("availability", availability).where("carpark_no IS NOT NULL")
-    full = observations.where("lots_available <= 0")
-    offers = with_cartesian(observations.where("lots_available > 0"), SPHERE)
-    radii, flood_code = [radius_m], None
-    if _is_crowded(offers, radius_m):
-        offers = materialise(_contenders(offers))
-        flood_code = offers.groupBy("carpark_no").count().agg(F.max_by("carpark_no", "count"))
-        flood_code = flood_code.first()[0]
-        while radii[0] > _LEAST_RADIUS_M and _is_crowded(offers, radii[0]):
-            radii.insert(0, radii[0] / _RADIUS_STEP)
-
-    unanswered, answers = full.select(*key).distinct(), []
-    for radius in radii[:-1]:
-        answers.append(materialise(_best_offers(unanswered, offers, radius, flood_code)))
-        unanswered = unanswered.join(answers[-1], list(key), "left_anti")
-    answers.append(_best_offers(unanswered, offers, radius_m, flood_code))
-    return lookup(full, reduce(DataFrame.unionByName, answers), key, "left")
-
-
-def _is_crowded(offers: DataFrame, radius_m: float) -> bool:
-    cells = Grid.for_radius(radius_m).home(offers).groupBy("observed_at", "cell").count()
-    return not cells.where(F.col("count") > _CROWD).isEmpty()
-
-
-def _contenders(offers: DataFrame) -> DataFrame:
-    """Of the offers at one position and time only the two smallest codes can win: the second
-    serves the site that has the first."""
-    by_code = Window.partitionBy(*_SPOT).orderBy("carpark_no")
-    return (
-        offers.groupBy("carpark_no", *_SPOT)
-        .agg(F.expr("max(lots_available) AS lots_available"))
-        .withColumn("place", F.row_number().over(by_code))
-        .where("place <= 2")
-        .drop("place")
-        .transform(with_cartesian, SPHERE)
-    )
-
+    Ties go to the smaller code, then to more free lots.
 
-def _best_offers(
-    seekers: DataFrame, offers: DataFrame, radius_m: float, flood_code: str | None
-) -> DataFrame:
-    """The best offer within the radius for each seeker that has one.
-
-    Offers of `flood_code`, one code with very many positions, get join keys of their own, so
-    that its seekers don't wade through offers that they can't take.
+    The sites of one time and cell meet in one slot, which is split into tiles if it is very full.
+    A tree of boxes finds each full site's best offer there, so pairs are never listed.
     """
     grid = Grid.for_radius(radius_m)
-    is_flood = F.col("carpark_no").eqNullSafe(flood_code)
-    skips_flood = is_flood | F.lit(flood_code is None)
-    lanes = F.explode(F.when(skips_flood, F.lit([False])).otherwise(F.lit([False, True])))
-    slot = F.xxhash64("observed_at", "cell", "lane")
-    sought = grid.cover(with_cartesian(seekers, SPHERE), radius_m).withColumn("lane", lanes)
-    offered = grid.home(offers).withColumn("lane", is_flood)
-    matches = F.expr(
-        """seeker.slot = offer.slot AND seeker.observed_at = offer.observed_at
-           AND seeker.carpark_no != offer.carpark_no"""
-    )
-    merit = F.struct(
-        haversine_m("seeker", "offer").alias("distance_m"),
-        F.col("offer.carpark_no").alias("free_carpark_no"),
-        F.expr("-offer.lots_available AS lacking"),
-    )
-    return (
-        never_broadcast(sought.withColumn("slot", slot))
-        .alias("seeker")
-        .join(
-            offered.withColumn("slot", slot).alias("offer"),
-            matches & is_within("seeker", "offer", radius_m),
-        )
-        .groupBy(*(f"seeker.{column}" for column in seekers.columns))
-        .agg(F.min(merit).alias("best"))
+    sites = usable("availability", availability).where("carpark_no IS NOT NULL")
+    sites = sites.select("row_ord", "carpark_no", "observed_at", "lots_available", *POSITION)
+    full, free = sites.where(_IS_FULL), sites.where(f"NOT {_IS_FULL}")
+    seekers = grid.cover(with_cartesian(full, SPHERE), radius_m)
+    both = seekers.unionByName(grid.home(with_cartesian(free, SPHERE)))
+    slotted = both.withColumn("slot", F.xxhash64("observed_at", "cell")).drop("cell")
+    merit = "min(struct(distance_m, carpark_no, -lots_available AS lacking)) AS best"
+    answers = (
+        HotKeys(slotted, "slot")
+        .tile(slotted, "row_ord", _IS_FULL)
+        .repartition("slot")
+        .sortWithinPartitions("slot", "observed_at")
+        .mapInArrow(partial(best_offers, radius_m=radius_m), BEST_OFFER)
+        .groupBy("row_ord")
+        .agg(F.expr(merit))
         .selectExpr(
-            *seekers.columns,
-            "best.free_carpark_no",
+            "row_ord",
+            "best.carpark_no AS free_carpark_no",
             "-best.lacking AS free_lots",
             "best.distance_m",
         )
     )
+    return full.join(answers, "row_ord", "left")

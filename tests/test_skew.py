@@ -1,11 +1,15 @@
 """Hot keys are split over tasks, and results don't depend on how rows are partitioned."""
 
 import re
+from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.operators import joins
+from lotwise.functions.geodesy import AXES, chord_m, on_ellipsoid
+from lotwise.functions.grid import Grid
+from lotwise.operators import joins, spacetime
 from lotwise.operators.features import enrich
 from lotwise.plans import expected_sql
 from lotwise.plans.catalog import QUERIES
@@ -68,14 +72,62 @@ def test_salt_spreads_a_hot_key_and_keeps_every_match(spark):
     assert matches.first() == (60_000, 60_000)
 
 
-@pytest.mark.parametrize("name", ["feature_matrix", "point_in_time_features", "full_spells"])
+def test_the_list_of_hot_keys_is_bounded_by_their_total_load(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_LEAST_SHARE", 0.1)
+    loads = spark.range(100).selectExpr("id", "if(id = 0, 1010, 10) AS load")
+    assert joins.overloaded(loads, per_task=5).collect() == [(0, 6)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "feature_matrix",
+        "point_in_time_features",
+        "full_spells",
+        "nearest_free_site",
+        "stream_incident_alerts",
+    ],
+)
 def test_results_hold_when_keys_are_salted_and_split(spark, configure, monkeypatch, odd_dir, name):
     configure(AS_IF_LARGE)
     monkeypatch.setattr(joins.HotKeys.__init__, "__defaults__", (3,))
+    monkeypatch.setattr(spacetime, "PAIRS_PER_SLOT", 3 * joins.PAIRS_PER_ROW)
+    monkeypatch.setattr(spacetime, "SPOTS_PER_TASK", 2)
     expected = duckdb_over(odd_dir).sql(expected_sql(name)).to_arrow_table()
     assert_same_rows(QUERIES[name](spark, odd_dir), expected)
 
 
+def crowd(spark, n: int, degrees: float, latitude: float, time: str):
+    """Points scattered over a square, at the time that the SQL expression gives."""
+    return spark.range(0, n, 1, 4).selectExpr(
+        "id AS row_ord",
+        f"{latitude}D + {degrees}D * pmod(xxhash64(id, 1), 10000) / 10000 AS latitude",
+        f"103.8D + {degrees}D * pmod(xxhash64(id, 2), 10000) / 10000 AS longitude",
+        f"TIMESTAMP_NTZ '2025-03-05 11:00' {time}",
+    )
+
+
+@pytest.mark.parametrize("degrees", [0.0, 0.002], ids=["one position", "distinct positions"])
+def test_a_crowded_slot_compares_few_pairs_in_each_task(spark, degrees):
+    seen = crowd(spark, 20_000, degrees, 1.3, "AS observed_at")
+    incidents = crowd(spark, 4_000, 0.004, 1.3195, "- id * INTERVAL 1 SECOND AS incident_time")
+    events = spacetime.with_active_span(incidents, "incident_time", timedelta(hours=3))
+    slots = spacetime.Slots(seen, 2_000, [events])
+    placed = slots.place(seen)
+
+    reaching = Grid.for_radius(2_000).cover(on_ellipsoid(events), 2_000)
+    sides = (rows.groupBy("slot").count() for rows in (placed, slots.spread(reaching, True)))
+    n_spots, n_events = (dict(side.collect()) for side in sides)
+    pairs = [n * n_events.get(slot, 0) for slot, n in n_spots.items()]
+    assert max(n_spots.values()) < 1.2 * spacetime.SPOTS_PER_TASK
+    assert max(pairs) < spacetime.PAIRS_PER_SLOT and sum(pairs) < 20_000 * 4_000 / 25
+
+    flags = slots.any_near(placed, events, "flag").where("row_ord % 20 = 0").toPandas()
+    points = on_ellipsoid(incidents).toPandas()[list(AXES)].to_numpy()
+    nearest = [np.linalg.norm(points - spot, axis=1).min() for spot in flags[list(AXES)].to_numpy()]
+    assert flags["flag"].tolist() == [metres <= chord_m(2_000) for metres in nearest]
+
+
 def test_all_context_joins_share_one_shuffle_and_sort_of_the_observations(spark, data_dir):
     enriched = enrich(feature_inputs(Store(spark, data_dir)))
     plan = enriched._jdf.queryExecution().executedPlan().toString()

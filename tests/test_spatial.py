@@ -5,6 +5,8 @@ from datetime import timedelta
 
 import pytest
 
+from lotwise.functions.geodesy import SPHERE, with_cartesian
+from lotwise.operators import box_tree
 from lotwise.operators.clusters import walking_clusters
 from lotwise.operators.neighbours import nearest_distances, nearest_free_sites
 from lotwise.operators.proximity import incident_exposure
@@ -100,6 +102,44 @@ def test_nearest_free_site_in_a_crowd(spark):
         assert (row.free_carpark_no, row.free_lots, row.distance_m) == best
 
 
+@pytest.mark.parametrize(
+    ("degrees", "code"),
+    [(0.002, "string(id)"), (0.0, "string(id)"), (0.002, "if(id < 9, string(id), 'KERB')")],
+    ids=["two patches", "two positions", "one code"],
+)
+def test_facing_crowds_cost_few_distances_for_each_site(spark, monkeypatch, degrees, code):
+    n = 20_000
+    sites = spark.range(2 * n).selectExpr(
+        "id AS row_ord",
+        f"{code} AS carpark_no",
+        "id % 2 AS lots_available",
+        f"1.3D + id % 2 * 0.01D + {degrees}D * rand(1) AS latitude",
+        f"103.8D + {degrees}D * rand(2) AS longitude",
+        "0L AS slot",
+        "0L AS observed_at",
+    )
+    rows = with_cartesian(sites, SPHERE).toArrow()
+    measured, haversine = [], box_tree._haversine_m
+
+    def counted(one, other):
+        measured.append(one.shape[1])
+        return haversine(one, other)
+
+    monkeypatch.setattr(box_tree, "_haversine_m", counted)
+    (found,) = box_tree.best_offers(rows.to_batches(), 2_000)
+
+    assert len(found) == n and sum(measured) < n * n / 25
+    sites = rows.to_pylist()
+    for answer in found.to_pylist()[:: n // 10]:
+        seeker = sites[answer["row_ord"]]
+        metres, best = min(
+            (great_circle_m(*((s["latitude"], s["longitude"]) for s in (seeker, offer))), own)
+            for offer in sites[1::2]
+            if (own := offer["carpark_no"]) != seeker["carpark_no"]
+        )
+        assert (answer["carpark_no"], answer["distance_m"]) == (best, pytest.approx(metres))
+
+
 def test_equally_near_free_sites_go_by_code_then_lots(spark):
     rows = [
         {"carpark_no": "A", "lots_available": 0, "longitude": 104.0},
