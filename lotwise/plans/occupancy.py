@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import occupancy, sketches
+from lotwise.operators import demand, occupancy, sketches
 from lotwise.operators.features import enrich, labelled_observations, sized_observations
+from lotwise.operators.tariffs import price_moves
 from lotwise.plans import table
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.store import Store
@@ -16,6 +17,17 @@ def occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.hourly_profile(_labelled(Store(spark, data_dir)))
 
 
+def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's occupied lot-hours and time-weighted utilisation on each day."""
+    return demand.daily_occupancy(_labelled(Store(spark, data_dir)))
+
+
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's utilisation in the two weeks before and after every change of its prices."""
+    store = Store(spark, data_dir)
+    return demand.price_change_effects(_labelled(store), price_moves(store.read("tariffs")))
+
+
 def context_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utilisation with and without rain, incidents, attractions, holidays and weekends."""
     return occupancy.context_effects(enrich(feature_inputs(Store(spark, data_dir))))
