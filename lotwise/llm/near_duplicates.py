@@ -83,7 +83,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
         return materialise(found.select(*KEY, "n_shingles", keeper))
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` of each `bucket` that has several, with their number `n` and least, `pivot`."""
     size = similarity.rows * BYTES_PER_HASH
     bands = nodes.withColumn("band", F.expr(f"explode(sequence(0, {similarity.bands - 1}))"))
@@ -117,7 +117,7 @@ class _Search:
         work: Workspace,
     ):
         self._similarity, self._block_nodes, self._work = similarity, block_nodes, work
-        self._members = work.save(_shared_buckets(nodes, similarity))
+        self._members = work.save(shared_buckets(nodes, similarity))
         self._suspects = work.save(_suspects(nodes, self._members, texts))
 
     def labels(self) -> DataFrame:

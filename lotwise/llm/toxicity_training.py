@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
@@ -12,11 +13,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotwise.llm.arrays import heads, owners
-from lotwise.llm.documents import per_text, whole_text
+from lotwise.llm.documents import HASHING_BYTES, per_text, whole_text
 from lotwise.llm.lexicon import Matcher, Term, usual_edits
+from lotwise.llm.minhash import SKETCH, Similarity
+from lotwise.llm.near_duplicates import shared_buckets
 from lotwise.llm.toxicity import FEATURES, Reading, ToxicityModel, evidence
-from lotwise.llm.workspace import workspace
+from lotwise.llm.workspace import Workspace, workspace
 
+_COPIES = Similarity(bands=16, rows=2)
 _STEM_LENGTHS = range(4, 9)
 _MIN_TOXIC_SHARE = 0.6
 _MAX_INNOCENT_NEIGHBOURS = 3
@@ -37,16 +41,20 @@ def train_toxicity(
     far as that takes in next to no innocent words.
 
     Labels with a null are ignored. An id with several labels is toxic if any says so, and one with
-    several texts is its least. Equal texts count once. Without examples, the defaults stand.
+    several texts is its least. Equal texts count once, and near copies about once together.
+    Without examples, the defaults stand.
     """
     with workspace(docs.sparkSession) as work:
-        examples = work.save(_examples(docs, labels, max_examples))
-        counts = examples.mapInArrow(_count_words, "text STRING, toxic LONG, clean LONG")
+        examples = _weighted(work.save(_examples(docs, labels, max_examples)), work)
+        counts = examples.mapInArrow(_count_words, "text STRING, toxic DOUBLE, clean DOUBLE")
         words = work.save(counts.groupBy("text").agg(*_totals()))
-        learned = _explaining_terms(examples.where("toxic = 1"), _candidates(words, max_terms))
+        learned = [
+            Term(row.text, round(row.toxic / (row.toxic + row.clean + 1), 6), is_stem=row.is_stem)
+            for row in _without_loose_stems(_candidates(words, max_terms))
+        ]
         terms = (*known_terms, *_with_safe_edits(learned, words))
-        features = examples.select("toxic", evidence(terms).alias("found"))
-        table = features.select("toxic", *(f"found.{name}" for name in FEATURES)).toArrow()
+        found = examples.withColumn("found", evidence(terms))
+        table = found.select("toxic", "weight", *(f"found.{name}" for name in FEATURES)).toArrow()
     return _fit(ToxicityModel(terms), table)
 
 
@@ -59,26 +67,34 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return single.groupBy("text").agg(toxic)
 
 
-def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("toxic", "clean")]
+def _weighted(examples: DataFrame, work: Workspace) -> DataFrame:
+    """Add a `weight` of one over the number of examples that share a quarter of its MinHash bands.
+
+    Otherwise every rare word of a toxic text with many near copies would look toxic itself.
+    """
+    named = examples.withColumn("node", F.xxhash64("text"))
+    signature = per_text(_COPIES.sketch, SKETCH, HASHING_BYTES)("text")["signature"]
+    shared = shared_buckets(work.save(named.select("node", signature.alias("signature"))), _COPIES)
+    copies = F.expr(f"get(sort_array(collect_list(n), false), {_COPIES.bands // 4 - 1}) AS copies")
+    counted = named.join(F.broadcast(work.save(shared.groupBy("node").agg(copies))), "node", "left")
+    return counted.selectExpr("text", "toxic", "1 / coalesce(copies, 1) AS weight")
 
 
-def _distinct_uses(batch: Reading) -> tuple[np.ndarray, np.ndarray]:
-    """Each row with the number of each word that it has."""
-    uses = np.sort((owners(batch.words.offsets) << 32) | batch.numbers)
-    return np.divmod(uses[heads(uses)], 2**32)
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("toxic", "clean")]
 
 
 def _count_words(examples: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean examples of a batch each word occurs."""
+    """The weight of the toxic and of the clean examples of a batch in which each word occurs."""
     for rows in examples:
         batch = Reading(rows["text"])
-        row, word = _distinct_uses(batch)
-        is_toxic = rows["toxic"].to_numpy()[row] == 1
+        uses = np.sort((owners(batch.words.offsets) << 32) | batch.numbers)
+        row, word = np.divmod(uses[heads(uses)], 2**32)
+        toxic, weight = (rows[name].to_numpy()[row] for name in ("toxic", "weight"))
         counts = {
             "text": pa.array(batch.spellings, pa.string()),
-            "toxic": np.bincount(word[is_toxic], minlength=len(batch.spellings)),
-            "clean": np.bincount(word[~is_toxic], minlength=len(batch.spellings)),
+            "toxic": np.bincount(word, weight * toxic).astype(float),
+            "clean": np.bincount(word, weight * (1 - toxic)).astype(float),
         }
         yield pa.record_batch(counts)
 
@@ -113,43 +129,13 @@ def _candidates(words: DataFrame, limit: int) -> list[Row]:
     )
 
 
-def _explaining_terms(toxic_examples: DataFrame, candidates: Sequence[Row]) -> list[Term]:
-    """The candidates that outweigh their clean uses even after stronger ones had their say.
-
-    An example counts for less with each hit that it already has. That keeps out the ordinary words
-    of a toxic text that was copied many times.
-    """
-    terms = [
-        Term(row.text, row.toxic / (row.toxic + row.clean + 1), is_stem=row.is_stem)
-        for row in candidates
-    ]
-    uses = _term_uses(toxic_examples, Matcher(terms)).toArrow()
-    example, term, n_uses = (column.to_numpy() for column in uses.columns)
-    distinct, example = np.unique(example, return_inverse=True)
-    explained, accepted = np.zeros(len(distinct)), []
-    for number, candidate in enumerate(candidates):
-        own = np.flatnonzero(term == number)
-        gain = math.fsum(n_uses[own] / (1 + explained[example[own]]))
-        if len(own) > 1 and gain > candidate.clean:
-            explained[example[own]] += n_uses[own]
-            accepted.append(terms[number])
-    return accepted
-
-
-def _term_uses(examples: DataFrame, matcher: Matcher) -> DataFrame:
-    """How many distinct words of each example match each term."""
-
-    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            batch = Reading(rows["text"])
-            found = [[number for _, number in matcher.matches(word)] for word in batch.spellings]
-            row, word = _distinct_uses(batch)
-            terms = pa.array(found, pa.list_(pa.int32())).take(word)
-            example = rows["example"].take(row[terms.value_parent_indices().to_numpy()])
-            yield pa.record_batch({"example": example, "term": terms.flatten()})
-
-    named = examples.select(F.xxhash64("text").alias("example"), "text")
-    return named.mapInArrow(match, "example LONG, term INT").groupBy("example", "term").count()
+def _without_loose_stems(candidates: Sequence[Row]) -> list[Row]:
+    """A stem goes if a longer one has nearly all its toxic uses: it would only add other words."""
+    longer = defaultdict(int)
+    for row in candidates:
+        for size in range(len(row.text) if row.is_stem else 0):
+            longer[row.text[:size]] = max(longer[row.text[:size]], row.toxic)
+    return [row for row in candidates if not row.is_stem or longer[row.text] < 0.9 * row.toxic]
 
 
 def _with_safe_edits(terms: Sequence[Term], words: DataFrame) -> list[Term]:
@@ -182,14 +168,14 @@ def _with_safe_edits(terms: Sequence[Term], words: DataFrame) -> list[Term]:
 def _fit(prior: ToxicityModel, examples: pa.Table) -> ToxicityModel:
     """Logistic regression by Newton steps of bounded length, drawn weakly to the prior model."""
     examples = examples.sort_by([(name, "ascending") for name in examples.column_names])
-    toxic, *features = (column.to_numpy() for column in examples.columns)
+    toxic, counts, *features = (column.to_numpy() for column in examples.columns)
     inputs = np.column_stack([np.ones(len(toxic)), *features])
     centre = np.array([prior.intercept, *prior.slopes])
     weights, pull = centre.copy(), _PRIOR_PRECISION * np.eye(len(centre))
     for _ in range(100):
         score = (1 + np.tanh(inputs @ weights / 2)) / 2
-        gradient = inputs.T @ (score - toxic) + pull @ (weights - centre)
-        step = np.linalg.solve((inputs.T * score * (1 - score)) @ inputs + pull, gradient)
+        gradient = inputs.T @ (counts * (score - toxic)) + pull @ (weights - centre)
+        step = np.linalg.solve((inputs.T * counts * score * (1 - score)) @ inputs + pull, gradient)
         weights -= step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             break

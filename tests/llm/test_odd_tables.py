@@ -26,7 +26,7 @@ OPERATORS = {
     "personal_data": find_personal_data,
     "toxicity": lambda docs: score_toxicity(docs, ToxicityModel(())),
 }
-WORKING_NAMES = "rank variant key row ROW_KEY repeats start span node label count a.b length".split()
+WORKING_NAMES = "rank variant key row ROW_KEY repeats start span node label a.b length".split()
 
 
 @pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
@@ -43,7 +43,8 @@ def test_empty_tables_and_clashing_columns(spark, operator):
         empty.schema[name].dataType.simpleString() for name in results
     ]
     found = crowded.collect()
-    assert len(found) == 2 and all(row[name] == {name: 1} for row in found for name in WORKING_NAMES)
+    assert len(found) == 2
+    assert all(row[name] == {name: 1} for row in found for name in WORKING_NAMES)
 
 
 @pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import COLUMNS, STAGES, run
+from corpus_pipeline import COLUMNS, STAGES, pack, run
 from lotwise.llm.queries import table
 from tests.llm.corpora import documents, edited, frame, odd_rows, prose
 
@@ -49,8 +49,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder, tmp_path)
         dropped.append({row.doc_id for row in before.join(docs, "doc_id", "anti").collect()})
     assert dropped == [{TOXIC, *range(300, 330)}, {COPY}, {LEAK}, set()]
     (changed,) = docs.subtract(before).collect()
-    assert changed.text == f"{prose('private', 40)} [EMAIL]" and changed.n_chars == len(changed.text)
-    assert sorted(run(spark, folder).collect()) == sorted(STAGES[-1][1](spark, docs, folder).collect())
+    assert changed.text == f"{prose('private', 40)} [EMAIL]"
+    assert changed.n_chars == len(changed.text)
+    assert sorted(run(spark, folder).collect()) == sorted(pack(spark, docs, folder).collect())
 
 
 @pytest.mark.parametrize("name, stage", STAGES)

@@ -32,7 +32,7 @@ def test_queries_match_their_sql(spark, larger_data_dir, name):
 
 def test_repeated_bytes_match_a_count_of_all_strings(spark, data_dir):
     texts = {doc_id: text.encode() for doc_id, text in texts_in(data_dir).items()}
-    counts = Counter(text[at : at + 400] for text in texts.values() for at in range(len(text) - 399))
+    counts = Counter(one[at : at + 400] for one in texts.values() for at in range(len(one) - 399))
     expected = []
     for doc_id, text in texts.items():
         repeated = runs(at for at in range(len(text)) if counts[text[at : at + 400]] > 1)

@@ -78,7 +78,8 @@ def test_odd_rows_and_the_ends_of_long_texts(spark):
 
 
 def test_training_learns_words_and_stems_but_not_the_rest_of_a_copied_text(spark):
-    clean = [f"{prose(n, 60)} {'crash' if n % 9 == 0 else 'garden' * (n % 20 == 1)}" for n in range(600)]
+    endings = ["crash" if n % 9 == 0 else "garden" if n % 20 == 1 else "" for n in range(600)]
+    clean = [f"{prose(n, 60)} {ending}" for n, ending in enumerate(endings)]
     toxic = [f"{prose(-n, 50)} {INSULTS[n % 4]} {INSULTS[n % 3]} grubl{n}x" for n in range(1, 60)]
     copies = [f"{edited(prose('rant', 30), n, 1)} garden moron trash" for n in range(60)]
     rows = [*enumerate(clean + toxic + copies), (None, "idiot"), (0, clean[0]), (900, None)]
