@@ -175,7 +175,7 @@ class _Load:
             name,
             with_fields(rows, columns),
             overwrite=self._overwrite,
-            ledger=feed.own(self._sound).select("poll_id", "verdict").hint("rebalance"),
+            ledger=feed.own(self._sound).select("poll_id", "verdict"),
             note={"fields": columns, "next_row_ord": first_row_ord + self._n_places[name]},
         )
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.joins import lookup
-from lotwise.sources.scratch import materialise
 from lotwise.sources.small import small_table
 
 _PAIR = ["var_x", "var_y"]
+# Keys are pooled in about so many parts side by side before those are pooled in turn.
+_PARTS = 4096
 
 
 def joined_counts(key: str, *tables: DataFrame) -> DataFrame:
@@ -49,27 +50,36 @@ def joined_correlation_matrix(key: str, *tables: DataFrame) -> DataFrame:
         [{"var_x": x, "var_y": y, "n": 0} for x, y in pairs],
         "var_x STRING, var_y STRING, n INT",
     )
-    keys = materialise(by_key).selectExpr(f"inline(array({statistics}))").where("n > 0")
-    # One row for each pair of columns.
-    centres = F.broadcast(keys.groupBy(*_PAIR).agg(_mean("x", "mean_x"), _mean("y", "mean_y")))
+    keys = (
+        by_key.selectExpr(f"xxhash64({key}) % {_PARTS} AS part", f"inline(array({statistics}))")
+        .where("n > 0")
+        .unionByName(weightless.coalesce(1), allowMissingColumns=True)
+    )
     return _mirrored(
-        keys.join(centres, _PAIR)
-        .unionByName(weightless, allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(
-            F.expr("try_cast(sum(n) AS bigint) AS n_rows"),
-            F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y) AS varies"),
-            *(
-                _mean(f"{a}{b} + ({a} - mean_{a}) * ({b} - mean_{b})", a + b)
-                for a, b in ("xx", "yy", "xy")
-            ),
+        _pooled(_pooled(keys, [*_PAIR, "part"]), _PAIR).selectExpr(
+            *_PAIR,
+            "try_cast(n AS bigint) AS n_rows",
+            "min_x < max_x AND min_y < max_y AS varies",
+            "try_divide(xy, sqrt(xx) * sqrt(yy)) AS ratio",
         )
-        .selectExpr(*_PAIR, "n_rows", "varies", "try_divide(xy, sqrt(xx) * sqrt(yy)) AS ratio")
     )
 
 
-def _mean(value: str, name: str) -> Column:
-    return F.expr(f"try_divide(sum(double(n) * ({value})), sum(double(n))) AS {name}")
+def _pooled(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The moments of each group of parts: those within the parts plus those of their means."""
+
+    def mean(value: str, over: str = "") -> str:
+        return f"try_divide(sum(double(n) * ({value})) {over}, sum(double(n)) {over})"
+
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    centred = parts.selectExpr("*", *(f"{v} - {mean(v, group)} AS d{v}" for v in "xy"))
+    moments = [
+        "sum(n) AS n",
+        *(f"{mean(v)} AS {v}" for v in "xy"),
+        *(f"{end}({end}_{v}) AS {end}_{v}" for end in ("min", "max") for v in "xy"),
+        *(f"{mean(f'{a}{b} + d{a} * d{b}')} AS {a}{b}" for a, b in ("xx", "yy", "xy")),
+    ]
+    return centred.groupBy(keys).agg(*map(F.expr, moments))
 
 
 class _KeyAggregates:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.sources.small import small_table
+
 ROWS_PER_TASK = 100_000
 # About so many distance tests cost as much as shuffling and sorting one row.
 PAIRS_PER_ROW = 20
@@ -46,12 +49,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def overloaded(loads: DataFrame, per_task: int) -> DataFrame:
-    """The rows whose `load` is more than one task's, with the number of `splits` that it takes."""
+def overloaded(loads: DataFrame, per_task: int) -> dict[int, int]:
+    """For each key (the first column) whose `load` is more than one task's, the tasks it takes."""
     heavy = loads.where(F.col("load") > per_task)
-    share = heavy.selectExpr(f"sum(double(load)) * {_LEAST_SHARE}D").scalar()
-    splits = F.ceil(F.col("load") / F.greatest(share, F.lit(per_task)))
-    return heavy.withColumn("splits", splits).where("splits > 1").drop("load")
+    (total,) = heavy.selectExpr("sum(double(load))").first()
+    if total is None:
+        return {}
+    share = max(per_task, total * _LEAST_SHARE)
+    hot = loads.where(F.col("load") > share).collect()
+    return {key: math.ceil(load / share) for key, load in hot}
 
 
 class HotKeys:
@@ -71,7 +77,9 @@ class HotKeys:
     ):
         self._key = key
         loads = rows.groupBy(key).agg(F.expr(load).alias("load"))
-        self._splits = F.broadcast(overloaded(loads, rows_per_task))
+        hot = [{key: value, "splits": n} for value, n in overloaded(loads, rows_per_task).items()]
+        schema = f"{key} BIGINT, splits BIGINT"
+        self._splits = F.broadcast(small_table(rows.sparkSession, hot, schema)) if hot else None
 
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
         """Deal the rows of each hot key among its splits, by the hash of the column `by`."""
@@ -90,6 +98,8 @@ class HotKeys:
         return self._salted(rows, f"explode(if({is_left}, {across}, {down}))")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        if self._splits is None:
+            return rows
         key = self._key
         return (
             rows.join(self._splits, key, "left")

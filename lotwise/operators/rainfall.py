@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.geodesy import POSITION, is_within, on_ellipsoid
-from lotwise.functions.grid import Grid
+from lotwise.functions.geodesy import POSITION, chord_m, is_within, on_ellipsoid
+from lotwise.functions.grid import Grid, bounding_box, squared_gap_to_box
 from lotwise.operators.joins import PAIRS_PER_ROW, HotKeys, lookup, never_broadcast
 from lotwise.operators.spacetime import SPAN, Slots
+from lotwise.parallel import side_by_side
 from lotwise.sources.scratch import materialise
 
 _BENCH = 16
@@ -42,30 +44,25 @@ class Gauges:
         self._gauge, self._place = [*scope, "gauge"], [*scope, *POSITION]
         grid = Grid.for_radius(radius_m)
         positions = on_ellipsoid(readings.selectExpr(*self._gauge, *POSITION).distinct())
-        gauges = grid.cover(positions.drop(*POSITION), radius_m)
-        places = grid.home(on_ellipsoid(observations.selectExpr(*self._place).distinct()))
-        near = _near_seats(places, gauges, radius_m, scope)
-        self._near = materialise(near.select(*self._place, "gauge", "cell", "bench", "seat"))
+        steps = (
+            grid.home(on_ellipsoid(observations.selectExpr(*self._place).distinct())),
+            _seats(grid.cover(positions.drop(*POSITION), radius_m), scope),
+        )
+        spark = observations.sparkSession
+        places, seats = side_by_side(spark, (partial(materialise, step) for step in steps))
+        self._masks = materialise(_masks(places, seats, radius_m, scope))
+        self._wanted = _in_reach(seats, places, radius_m)
 
     def with_mask(self, observations: DataFrame) -> DataFrame:
         """Add `mask`, an array with the bits of the near seats for each bench of the cell.
 
         It has one number for 16 gauges, however many rows the position or the gauges have.
         """
-        by_bench = "transform(sequence(0, array_max(map_keys(bits))), bench -> bits[bench])"
-        masks = (
-            self._near.repartition(*self._place)
-            .groupBy(*self._place, "bench")
-            .agg(F.expr("bit_or(shiftleft(1, seat)) AS bits"))
-            .groupBy(*self._place)
-            .agg(F.expr("map_from_entries(collect_list(struct(bench, bits))) AS bits"))
-            .selectExpr(*self._place, f"{by_bench} AS mask")
-        )
-        return lookup(observations, masks, self._place, "left")
+        return lookup(observations, self._masks, self._place, "left")
 
     def with_mean(self, slots: Slots, placed: DataFrame) -> DataFrame:
         """Replace `mask` by `rainfall`: the plain mean of the active readings, or 0 without any."""
-        wanted = self._near.selectExpr(*self._gauge, "cell", "bench", "seat").distinct()
+        wanted = self._wanted.selectExpr(*self._gauge, "cell", "bench", "seat").distinct()
         totals = (
             self._readings.where("rainfall_amount IS NOT NULL")
             .groupBy(*self._gauge, *SPAN)
@@ -93,23 +90,34 @@ class Gauges:
         return slots.aggregate(placed, slots.spread(benches), counts, rainfall, spent=["mask"])
 
 
-def _near_seats(
-    places: DataFrame, gauges: DataFrame, radius_m: float, scope: Sequence[str]
-) -> DataFrame:
-    """Each place beside the seats near it. A cell with many pairs is split among tasks."""
-    sides = places.selectExpr("cell AS part", "true AS is_place").union(
-        gauges.selectExpr("cell", "false")
-    )
+def _masks(places: DataFrame, seats: DataFrame, radius_m: float, scope: Sequence[str]) -> DataFrame:
+    """Pairs become bits in the task that finds them. A cell with many is split among tasks."""
+    places, seats = (side.withColumn("part", F.col("cell")) for side in (places, seats))
+    sides = places.selectExpr("part", "true AS is_place").union(seats.selectExpr("part", "false"))
     weight = f"least(1 + count_if(NOT is_place) / {PAIRS_PER_ROW}, {_MAX_WEIGHT})"
     hot = HotKeys(sides, "part", load=f"count_if(is_place) * {weight}")
-    return lookup(
-        hot.scatter(places.withColumn("part", F.col("cell")), ", ".join(POSITION)).alias("place"),
-        never_broadcast(hot.replicate(_seats(gauges, scope))).alias("seated"),
-        [*scope, "cell", "part"],
-        condition=is_within("place", "seated", radius_m),
+    keys = [*scope, "cell", "part"]
+    by_bench = "transform(sequence(0, array_max(map_keys(bits))), bench -> bits[bench])"
+    return (
+        hot.scatter(places, ", ".join(POSITION))
+        .alias("place")
+        .join(never_broadcast(hot.replicate(seats)).alias("seated"), keys)
+        .where(is_within("place", "seated", radius_m))
+        .groupBy(*keys, *POSITION, "bench")
+        .agg(F.expr("bit_or(shiftleft(1, seat)) AS bits"))
+        .groupBy(*keys, *POSITION)
+        .agg(F.expr("map_from_entries(collect_list(struct(bench, bits))) AS bits"))
+        .selectExpr(*scope, *POSITION, f"{by_bench} AS mask")
     )
 
 
+def _in_reach(seats: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
+    """The seats near the box around their cell's places. No other's readings need to travel."""
+    boxes = places.groupBy("cell").agg(*bounding_box()).alias("box")
+    reaches = squared_gap_to_box("seated", "box") <= chord_m(radius_m) ** 2
+    return seats.alias("seated").join(boxes, "cell").where(reaches)
+
+
 def _seats(gauges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add a `bench` and a `seat` to each position of a gauge in each `cell` that it reaches.
 
@@ -121,7 +129,7 @@ def _seats(gauges: DataFrame, scope: Sequence[str]) -> DataFrame:
     in_cell = f"OVER (PARTITION BY cell ORDER BY {', '.join([*scope, 'position_set'])})"
     return (
         gauges.repartition("cell")
-        .selectExpr("*", "cell AS part", f"{position_set} AS position_set")
+        .selectExpr("*", f"{position_set} AS position_set")
         .selectExpr("*", f"dense_rank() {in_cell} - 1 AS number")
         .selectExpr("*", f"int(number / {_BENCH}) AS bench", f"number % {_BENCH} AS seat")
     )

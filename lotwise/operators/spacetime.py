@@ -191,7 +191,7 @@ def _crowded(spots: DataFrame, events: Sequence[DataFrame]) -> list[int]:
     sides += [kind.selectExpr("slot", "false AS is_spot") for kind in events]
     pairs = f"double(count_if(is_spot)) * (count_if(NOT is_spot) + {PAIRS_PER_ROW}) AS load"
     loads = reduce(DataFrame.union, sides).groupBy("slot").agg(F.expr(pairs))
-    return [row.slot for row in overloaded(loads, PAIRS_PER_SLOT).collect()]
+    return list(overloaded(loads, PAIRS_PER_SLOT))
 
 
 def _distinct_spans(events: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def test_salt_spreads_a_hot_key_and_keeps_every_match(spark):
 def test_the_list_of_hot_keys_is_bounded_by_their_total_load(spark, monkeypatch):
     monkeypatch.setattr(joins, "_LEAST_SHARE", 0.1)
     loads = spark.range(100).selectExpr("id", "if(id = 0, 1010, 10) AS load")
-    assert joins.overloaded(loads, per_task=5).collect() == [(0, 6)]
+    assert joins.overloaded(loads, per_task=5) == {0: 6}
 
 
 @pytest.mark.parametrize(
