@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of `documents` and leave out any others.
+tables. All but the last return just the columns of `documents`, with nulls for any missing.
 
 Null and empty texts pass every filter, and are packed as the end-of-document id alone. Nulls in
 the other columns are carried along. Repeated rows become one with the other near duplicates, where
@@ -21,7 +21,13 @@ from lotwise.llm.toxicity import score_toxicity
 from lotwise.llm.workspace import workspace
 from lotwise.sources.scratch import materialise
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+COLUMNS = {
+    "doc_id": "long",
+    "text": "string",
+    "lang": "string",
+    "source": "string",
+    "n_chars": "long",
+}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +48,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with masks in place of personal data and `n_chars` counted anew."""
+    """Keep every document, with masks in place of personal data and `n_chars` to match."""
     text = masked(F.col("text"), F.col("personal_spans"))
-    rewritten = find_personal_data(docs).withColumn("text", text)
-    return _document_columns(rewritten.withColumn("n_chars", F.length("text").cast("long")))
+    n_chars = F.expr("if(size(personal_spans) > 0, length(text), n_chars)")
+    found = find_personal_data(_document_columns(docs))
+    return _document_columns(found.withColumn("text", text).withColumn("n_chars", n_chars))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,4 +80,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _document_columns(rows: DataFrame) -> DataFrame:
-    return rows.select(*(name for name in COLUMNS if name in rows.columns))
+    given = {name: F.col(name) if name in rows.columns else F.lit(None) for name in COLUMNS}
+    return rows.select(*(given[name].cast(kind).alias(name) for name, kind in COLUMNS.items()))
