@@ -36,6 +36,7 @@ from lotwise.operators.joins import lookup
 from lotwise.sources.scratch import materialise
 
 BUCKET_BYTES = 2**24
+_SPAN = "rank LONG, variant LONG, span LONG"
 _SHARD_BYTES = 2**19
 _LEAST_CROWD_BYTES = 2**19
 
@@ -88,7 +89,7 @@ def _repeated_spans(
     anchors = (*windows.anchors, windows.width)
     volume = n_bytes * growth(windows.width, anchors[0])
     n_partitions = int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(2 * n_partitions, math.ceil(volume / bucket_bytes))
+    n_buckets = n_partitions * max(2, math.ceil(volume / bucket_bytes / n_partitions))
     crowd_bytes = min(bucket_bytes / 8, max(volume / n_buckets, _LEAST_CROWD_BYTES))
 
     parcels, spans = [], []
@@ -107,8 +108,9 @@ def _repeated_spans(
     def search(bucket: pa.Table) -> pa.Table:
         return _search_bucket(bucket, windows)
 
-    buckets = reduce(lambda a, b: a.union(b), parcels).groupBy("bucket")
-    spans.append(buckets.applyInArrow(search, "rank LONG, variant LONG, span LONG"))
+    # Buckets are few for each partition, so hashing them would fill some far more than others.
+    dealt = reduce(lambda a, b: a.union(b), parcels).repartitionById(n_partitions, "bucket")
+    spans.append(dealt.groupBy("bucket").applyInArrow(search, _SPAN))
     return reduce(lambda a, b: a.union(b), spans)
 
 

@@ -23,7 +23,7 @@ KEYS_PER_SLOT = 2**16
 SLOTS_PER_BUCKET = 32
 _HEADER = ("key", "rank", "variant", "start", "length", "n_anchors")
 STRETCH = ", ".join(f"{name} LONG" for name in _HEADER) + ", text BINARY"
-PARCEL = "bucket LONG, headers BINARY, texts BINARY"
+PARCEL = "bucket INT, headers BINARY, texts BINARY"
 LOAD = "slot LONG, n_bytes LONG"
 
 _PACKING_BYTES = 24 * 2**20
@@ -137,7 +137,7 @@ def _pack(stretches: pa.Table) -> pa.RecordBatch:
     spans = list(zip(first, [*first[1:], len(bucket)]))
     compress = zstandard.ZstdCompressor().compress
     packed = {
-        "bucket": bucket[first],
+        "bucket": bucket[first].astype(np.int32),
         "headers": [compress(headers[a:b].T.tobytes()) for a, b in spans],
         "texts": [compress(texts.data[texts.offsets[a] : texts.offsets[b]]) for a, b in spans],
     }
