@@ -14,7 +14,7 @@ from lotwise.operators.features import enrich, model_rows
 from lotwise.operators.sites import car_capacities
 from lotwise.periods import Period
 from lotwise.sources.inputs import feature_inputs
-from lotwise.sources.scratch import materialise
+from lotwise.sources.scratch import materialise, working_tables
 from lotwise.sources.store import Store
 
 FORECASTS = "forecasts"
@@ -22,6 +22,7 @@ WEEK_HOURS = 168
 _HOUR = timedelta(hours=1)
 
 
+@working_tables()
 def forecast(
     store: Store, registry: ModelRegistry, issued_at: datetime, hours: int = WEEK_HOURS
 ) -> DataFrame:

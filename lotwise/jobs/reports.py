@@ -21,7 +21,7 @@ from lotwise.parallel import side_by_side
 from lotwise.sources.files import Location, OwnFolder
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.schemas import TABLES
-from lotwise.sources.scratch import materialise
+from lotwise.sources.scratch import materialise, working_tables
 from lotwise.sources.small import small_table
 from lotwise.sources.store import Store
 
@@ -136,6 +136,7 @@ class ReportOutcome:
     location: str | None
 
 
+@working_tables()
 def write_reports(
     store: Store, output: str, run_at: datetime | None = None, reports: Sequence[str] = REPORTS
 ) -> list[ReportOutcome]:

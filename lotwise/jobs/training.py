@@ -31,7 +31,7 @@ from lotwise.parallel import side_by_side
 from lotwise.periods import Period, days_in, holdout_period, training_period, update_period
 from lotwise.sources.feeds import FEEDS, opened_documents
 from lotwise.sources.inputs import feature_inputs
-from lotwise.sources.scratch import materialise
+from lotwise.sources.scratch import materialise, working_tables
 from lotwise.sources.small import small_table
 from lotwise.sources.store import Store
 
@@ -50,6 +50,7 @@ class Update(NamedTuple):
     error_after: float | None = None
 
 
+@working_tables()
 def train(
     store: Store, run_date: date, registry: ModelRegistry, penalty: float = PENALTY
 ) -> SavedModel:
@@ -58,6 +59,7 @@ def train(
     return _fit_and_save(feature_inputs(store, period), period, registry, penalty)
 
 
+@working_tables()
 def train_from_feeds(
     deliveries: DataFrame, registry: ModelRegistry, penalty: float = PENALTY
 ) -> SavedModel:
@@ -93,6 +95,7 @@ def stored_matrix(tables: Tables) -> tuple[DataFrame, dict[date, Day]]:
     return model_rows(enriched, rate).drop("imputed"), days
 
 
+@working_tables()
 def train_by_passes(
     store: Store,
     run_date: date,
@@ -112,6 +115,7 @@ def train_by_passes(
     return registry.save(SavedModel(result.model, penalty, period, days)), result
 
 
+@working_tables()
 def update(
     store: Store,
     logical_date: date,
@@ -183,6 +187,7 @@ def holdout_baselines(store: Store, test_date: date) -> DataFrame:
     return baseline_errors(training, test)
 
 
+@working_tables()
 def train_site_offsets(
     store: Store, run_date: date, model_path: str, penalty: float = PENALTY
 ) -> DataFrame:
