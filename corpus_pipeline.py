@@ -10,6 +10,8 @@ the least id of a group stays. Texts are read whole, and an empty table stays em
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from lotwise.llm.personal_data import find_personal_data, masked
 from lotwise.llm.queries import packing_manifest, table, toxicity_model
 from lotwise.llm.toxicity import score_toxicity
 from lotwise.llm.workspace import workspace
+from lotwise.session import build_session
 from lotwise.sources.scratch import materialise
 
 COLUMNS = {
@@ -31,24 +34,36 @@ COLUMNS = {
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below 0.5 under a model of the folder's labelled documents."""
+    """Keep the documents that score below 0.5 under a model of the folder's labelled documents.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Null texts stay.
+    """
     scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
     return _document_columns(scored.where("predicted = 0"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of exact and near copies."""
+    """Keep one row, that with the least id, of each group of exact and near copies.
+
+    A null id is the greatest, hashes break ties, and texts without words are in no group.
+    """
     return drop_near_duplicates(_document_columns(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents without a benchmark phrase. Text around a leak may give away answers."""
+    """Keep the documents without a benchmark phrase. Text around a leak may give away answers.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Null texts stay.
+    """
     found = find_contamination(docs, table(spark, sf_dir, "benchmark"))
     return _document_columns(found.where(F.size("hit_spans") == 0))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with masks in place of personal data and `n_chars` to match."""
+    """Keep every document, with masks in place of personal data and `n_chars` to match.
+
+    A row without any, such as one with a null or empty text, is unchanged.
+    """
     text = masked(F.col("text"), F.col("personal_spans"))
     n_chars = F.expr("if(size(personal_spans) > 0, length(text), n_chars)")
     found = find_personal_data(_document_columns(docs))
@@ -56,7 +71,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
+    """Give every piece of every document its place in a sequence of 2,048 tokens.
+
+    Each row is packed, even if repeated or without text or id. Long texts become several pieces.
+    """
     return packing_manifest(docs)
 
 
@@ -82,3 +100,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _document_columns(rows: DataFrame) -> DataFrame:
     given = {name: F.col(name) if name in rows.columns else F.lit(None) for name in COLUMNS}
     return rows.select(*(given[name].cast(kind).alias(name) for name, kind in COLUMNS.items()))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with the documents, benchmark and labels tables")
+    parser.add_argument("out", help="new Parquet folder for the place of every piece")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.out)
