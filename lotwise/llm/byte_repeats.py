@@ -27,7 +27,8 @@ def remove_repeated_bytes(
 
     All occurrences go, also overlapping ones in one text, so ids and their ties don't matter and
     repeated rows remove each other. Strings never cross documents. Null, empty and shorter texts
-    lose nothing. Long texts, other columns and empty tables follow the package's rules.
+    lose nothing. Long texts are read whole. An empty table gives no rows, and other columns pass
+    through unless a result has their name.
     """
     lengths = {round(share * min_bytes) for share in _ANCHOR_SHARES} - {0, min_bytes}
     windows = Windows(Texts.of, min_bytes, tuple(sorted(lengths)), _repeated, keeps_first=False)

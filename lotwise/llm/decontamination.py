@@ -36,7 +36,8 @@ def find_contamination(
 
     Documents are judged by their text alone, so repeated rows get equal results, and null or empty
     texts have no hits. A repeated item counts once; one without an id hits words but isn't listed.
-    Long texts, other columns and empty tables follow the package's rules.
+    Long texts are read whole. An empty table gives no rows, and other columns pass through unless a
+    result has their name.
     """
     if window < 1:
         raise ValueError("a window needs a positive width")

@@ -25,8 +25,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     frequent length, and find their seats in the plan, whose size depends on `capacity` alone.
 
     Pieces of one length are seated in order of id (null first) and piece. Repeated rows each get a
-    seat. A length that is null or outside 1 to `capacity` is an error. Other columns and empty
-    tables follow the package's rules.
+    seat. A length that is null or outside 1 to `capacity` is an error. An empty table gives no
+    rows, and other columns pass through unless a result has their name.
     """
     spark = pieces.sparkSession
     numbered = _numbered(pieces)

@@ -147,8 +147,9 @@ def find_personal_data(
     cards, international phone numbers and IBANs always count, and the other kinds need a cue.
 
     Spans of different kinds may overlap. They are ordered by start, and ties by the order of the
-    recognisers. Null and empty texts have none, and repeated rows get equal ones. Long texts, other
-    columns and empty tables follow the package's rules.
+    recognisers. Null and empty texts have none, and repeated rows get equal ones. Long texts are
+    read whole. An empty table gives no rows, and other columns pass through unless a result has
+    their name.
     """
 
     def spans(text: Column) -> Column:

@@ -111,8 +111,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     Each batch of documents builds one trie of its distinct pre-tokens, so nothing is shuffled.
 
     Among equally likely segmentations the shortest counts. Null and empty texts give zeros, and
-    repeated rows equal results. Long texts, other columns and empty tables follow the package's
-    rules.
+    repeated rows equal results. Long texts are read whole. An empty table gives no rows, and other
+    columns pass through unless a result has their name.
     """
 
     def measure(column: pa.Array) -> dict:

@@ -63,7 +63,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     reader. Ties between terms go to the heaviest. Only the text is read, and nothing is shuffled.
 
     Null and empty texts get the score of a text without hits, and repeated rows equal scores. Long
-    texts, other columns and empty tables follow the package's rules.
+    texts are read whole. An empty table gives no rows, and other columns pass through unless a
+    result has their name.
     """
     found = evidence(model.terms)
     weighted = (slope * found[name] for name, slope in zip(FEATURES, model.slopes))

@@ -63,7 +63,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     This is an as-of join on each distinct pattern and second, so a capture meets one interval of
     each rule, not its history. A capture without a URL or a time has no rule and isn't blocked.
-    Repeated rows get equal results. Other columns and empty tables follow the package's rules.
+    Repeated rows get equal results. An empty table gives no rows, and other columns pass through
+    unless a result has their name.
     """
     host, path = _parts(F.col("pattern"))
     rule = F.struct("list_name", "pattern", "action", "valid_from", "valid_to").alias("rule")

@@ -40,7 +40,8 @@ def with_fingerprint(
 
     A shorter text is one passage, and one shorter than a gram is its own gram. Null and empty texts
     have an empty fingerprint. It depends on the text alone, so repeated rows get equal ones. Long
-    texts, other columns and empty tables follow the package's rules.
+    texts are read whole. An empty table gives no rows, and other columns pass through unless a
+    result has their name.
     """
     if not 1 <= gram <= guarantee:
         raise ValueError("a gram must have from 1 to `guarantee` code points")

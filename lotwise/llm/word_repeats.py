@@ -28,8 +28,9 @@ def remove_repeated_words(
     Windows travel as super-k-mers to buckets of about `bucket_bytes`, where they are sorted.
 
     Rows with the same id, such as repeated rows or those without an id, remove nothing from each
-    other, nor does a text from itself. Null, empty and shorter texts lose no word. Long texts,
-    other columns and empty tables follow the package's rules.
+    other, nor does a text from itself. Null, empty and shorter texts lose no word. Long texts are
+    read whole. An empty table gives no rows, and other columns pass through unless a result has
+    their name.
     """
     lengths = {round(share * window) for share in _ANCHOR_SHARES} - {0, window}
     windows = Windows(_words, window, tuple(sorted(lengths)), _later_occurrences, keeps_first=True)
