@@ -76,7 +76,9 @@ class Slots:
     def place(self, observations: DataFrame) -> DataFrame:
         """The observations with their slot. Those without a time or a place match nothing."""
         spots = self._with_slot(observations)
-        return self._tiles.place(spots) if self._tiles else spots
+        # The joins need this shuffle anyway. Stating it keeps Spark from pushing the flags into
+        # the branches of a union, which its optimiser can't do for a correlated subquery.
+        return (self._tiles.place(spots) if self._tiles else spots).repartition("slot")
 
     @staticmethod
     def leave(placed: DataFrame) -> DataFrame:

@@ -51,6 +51,13 @@ def test_incident_window_and_radius_include_their_ends(spark):
     assert flags == list(expected)
 
 
+def test_flags_cover_a_history_and_its_appends_alike(spark):
+    parts = [frame(spark, "availability", [{"row_ord": n, "latitude": 1.3 + n}]) for n in (0, 1)]
+    both = parts[0].coalesce(1).unionByName(parts[1].coalesce(1))
+    flagged = with_context(both, {"incidents": frame(spark, "incidents", [{}])}, ["is_traffic"])
+    assert sorted(flagged.select("row_ord", "is_traffic").collect()) == [(0, True), (1, False)]
+
+
 def test_nearness_holds_at_a_pole_and_across_the_antimeridian(spark):
     def at(*positions):
         return [{"latitude": lat, "longitude": lon} for lat, lon in positions]
