@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -11,10 +12,13 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 
-from lotwise.llm.arrays import RollingHash, heads, mix, owners
+from lotwise.llm.arrays import RollingHash, batches, heads, mix, owners
+from lotwise.llm.documents import BATCH_BYTES
 from lotwise.llm.texts import Texts, Words, alphabet
 
 SKETCH = "n_shingles LONG, digest BINARY, signature BINARY"
+HOLDER = "shingle LONG, node LONG, label LONG"
+SEVERAL = -1
 BYTES_PER_HASH = 2
 _ALPHABET = alphabet(rb"[\x20\x09-\x0D]", lower_case=True)
 
@@ -66,9 +70,7 @@ class Similarity:
 
     def sketch(self, texts: pa.Array) -> dict:
         """Each text's number of distinct shingles, a digest of that set, and its signature."""
-        words = Words.of(texts, _ALPHABET)
-        offsets, starts, stops = words.shingles(self.shingle)
-        hashes = RollingHash(words.symbols()).of(starts, stops)
+        offsets, hashes = self._hashed_shingles(texts)
         ordered = [np.sort(own) for own in np.split(hashes, offsets[1:-1])]
         sets = [own[heads(own)].astype("<u8") for own in ordered]
 
@@ -85,6 +87,29 @@ class Similarity:
             "signature": [signature.tobytes() for signature in signatures],
         }
 
+    def holders(self, nodes: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each `shingle` hash with each `node` and `label` that has it.
+
+        One that several labels have within a batch is a single row, with `SEVERAL` for both.
+        """
+        for batch in nodes:
+            for rows in batches(Texts.of(batch["text"]).offsets, BATCH_BYTES // 4):
+                offsets, hashes = self._hashed_shingles(batch["text"][rows])
+                order = np.argsort(hashes, kind="stable")
+                hashes, row = hashes[order].view(np.int64), owners(offsets)[order]
+                node, label = (batch[name][rows].to_numpy()[row] for name in ("node", "label"))
+                first = heads(hashes)
+                shingle = np.cumsum(first)
+                is_shared = np.bincount(shingle, heads(label) & ~first)[shingle] > 0
+                node[is_shared] = label[is_shared] = SEVERAL
+                found = pa.record_batch({"shingle": hashes, "node": node, "label": label})
+                yield found.filter(first | (heads(row) & ~is_shared))
+
+    def _hashed_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts, _ALPHABET)
+        offsets, starts, stops = words.shingles(self.shingle)
+        return offsets, RollingHash(words.symbols()).of(starts, stops)
+
     def link(self, tile: pa.Table, looks: list[tuple[int, int]]) -> pa.Table:
         """Links (a, b) between the labels of a tile, no more of them than it takes to join them."""
         signatures = np.frombuffer(Texts.of(tile["signature"]).data, f"<u{BYTES_PER_HASH}")

@@ -4,7 +4,8 @@ Documents with the same shingle set are one node. Nodes that share a band's buck
 but their pairs never become rows: nodes are sent to tiles of bounded size, and a tile returns only
 a spanning forest of the links in it. A first sweep sends each node to a few tiles, which joins
 most near copies at a linear cost. A second sweep compares whatever still shares a bucket without
-being connected, so every candidate pair is either judged or already in one group.
+being connected, unless exact counts of unshared shingles rule it out. So every candidate pair is
+judged, proven to be too distant, or already in one group.
 """
 
 from __future__ import annotations
@@ -15,14 +16,18 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.components import merge_labels
 from lotwise.llm.documents import HASHING_BYTES, KEY, attach, per_text, row_key, whole_text
-from lotwise.llm.minhash import BYTES_PER_HASH, SKETCH, Similarity
+from lotwise.llm.minhash import BYTES_PER_HASH, HOLDER, SEVERAL, SKETCH, Similarity
 from lotwise.llm.workspace import Workspace, workspace
 from lotwise.operators.joins import lookup
 from lotwise.sources.scratch import materialise
 
 BLOCK_NODES = 500
 # A text counts as one more node for each so many bytes, so that blocks of long texts fit in memory.
-_BYTES_PER_NODE = 4096
+_NODE_BYTES = 4096
+_POOL = ["core", "pool"]
+# Kinds 0 and 1 lie outside a pool's core, and 2 and 3 in it. The odd kinds cost more than their own
+# room, so no two of them can link. These are the kinds that each kind has to meet.
+_PARTNERS = "array(array(0, 1, 2, 3), array(0, 2), array(0, 1), array(0))"
 
 
 def group_near_duplicates(
@@ -36,7 +41,8 @@ def group_near_duplicates(
 
     Null, empty and blank texts are linked with nothing. Repeated rows get equal results, so several
     may be `kept`; `drop_near_duplicates` leaves one. A group without any id has a null
-    `component_id`. Long texts, other columns and empty tables follow the package's rules.
+    `component_id`. Long texts are read whole. An empty table gives no rows, and other columns pass
+    through unless a result has their name.
     """
     groups = _groups(docs, similarity, block_nodes)
     found = groups.selectExpr(*KEY, "n_shingles", "keeper.doc_id AS component_id")
@@ -70,7 +76,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
         # Numbers follow the digests, so they are random with respect to the links.
         nodes = work.save(
             sketches.where("n_shingles > 0")
-            .groupBy("digest")
+            .groupBy("digest", "n_shingles")
             .agg(F.min(own).alias("first"), F.first("signature").alias("signature"))
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -93,18 +99,24 @@ def shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(members, buckets.where("n > 1"), ["bucket"])
 
 
-def _suspects(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+def _suspects(nodes: DataFrame, members: DataFrame, texts: DataFrame, block: int) -> DataFrame:
     """The members with their texts and `homes`: their least pivot, and themselves if pivots."""
     homes = "array_distinct(array(min(pivot), if(max(pivot) = node, node, min(pivot)))) AS homes"
     wanted = nodes.join(members.groupBy("node").agg(F.expr(homes)), "node")
     return (
-        texts.join(wanted.select("first.*", "node", "signature", "homes"), list(KEY))
-        .select("node", "signature", "homes", "text")
+        texts.join(wanted.select("first.*", "node", "n_shingles", "signature", "homes"), list(KEY))
+        .select("node", "n_shingles", "signature", "homes", "text")
         .dropDuplicates(["node"])
-        .withColumn("weight", F.expr(f"1 + octet_length(text) div {_BYTES_PER_NODE}"))
+        .withColumn("weight", F.expr(f"least(1 + octet_length(text) div {_NODE_BYTES}, {block})"))
     )
 
 
+def _with_needed_core(pools: DataFrame) -> DataFrame:
+    """Leave out the nodes of a core for which no node outside it has room."""
+    most_room = pools.where("label != core").groupBy(_POOL).agg(F.max("room").alias("most_room"))
+    return lookup(pools, most_room, _POOL).where("label != core OR cost <= most_room")
+
+
 class _Search:
     """The two sweeps over the nodes that share a bucket with another."""
 
@@ -118,14 +130,15 @@ class _Search:
     ):
         self._similarity, self._block_nodes, self._work = similarity, block_nodes, work
         self._members = work.save(shared_buckets(nodes, similarity))
-        self._suspects = work.save(_suspects(nodes, self._members, texts))
+        self._suspects = work.save(_suspects(nodes, self._members, texts, block_nodes))
 
     def labels(self) -> DataFrame:
         """A `label` for each of these nodes, which connected nodes share."""
-        labels = self._suspects.selectExpr("node", "node AS label", "weight")
+        labels = self._suspects.selectExpr("node", "node AS label", "weight", "n_shingles")
         labels = merge_labels(labels, self._links(self._first_tiles()), self._work)
-        tiles = self._tiles_of(self._work.save(self._unsettled_pools(labels)))
-        return merge_labels(labels, self._links(tiles), self._work).drop("weight")
+        pools = self._work.save(self._with_room(self._work.save(self._unsettled_pools(labels))))
+        links = self._links(self._tiles_of(self._work.save(_with_needed_core(pools))))
+        return merge_labels(labels.select("node", "label"), links, self._work)
 
     def _first_tiles(self) -> DataFrame:
         """Nodes meet at their homes. A crowd is dealt into blocks twice, so the blocks connect."""
@@ -152,23 +165,43 @@ class _Search:
         )
         pool = f"if(n > {self._block_nodes}, -1L, pivot) AS pool"
         unsettled = lookup(members, buckets.where("is_mixed"), ["bucket"])
-        return unsettled.selectExpr("core", pool, "node", "label", "weight").distinct()
+        return unsettled.selectExpr("core", pool, *labels.columns).distinct()
+
+    def _with_room(self, pools: DataFrame) -> DataFrame:
+        """The nodes that could link, with their `cost` and the `room` for a partner's cost.
+
+        A shingle is private if no unsettled node of another group has it. With n shingles, u of
+        them private, and a partner with v such, the similarity is at most (n - u) / (n + v).
+        So pages that share only a template are ruled out here, without comparing any two.
+        """
+        texts = self._suspects.select("node", "text")
+        nodes = pools.select("node", "label").distinct().join(texts, "node")
+        holders = self._work.save(nodes.mapInArrow(self._similarity.holders, HOLDER))
+        is_private = F.expr(f"min(label) = max(label) AND min(label) != {SEVERAL} AS is_private")
+        private = holders.groupBy("shingle").agg(is_private).where("is_private")
+        counts = lookup(holders, private, ["shingle"], "left_semi").groupBy("node").count()
+        above, below = self._similarity.exact_threshold.as_integer_ratio()
+        room = f"{below} * (n_shingles - count) - {above} * n_shingles AS room"
+        counted = pools.join(counts, "node", "left").fillna(0, ["count"])
+        return counted.selectExpr("*", f"{above} * count AS cost", room).where("room >= 0")
 
     def _tiles_of(self, pools: DataFrame) -> DataFrame:
-        """A tile for every two blocks of a pool, except for two blocks of its core."""
-        sizes = pools.groupBy("core", "pool").agg(
-            self._n_blocks("if(label = core, 0, weight)").alias("n_rest"),
-            self._n_blocks("if(label = core, weight, 0)").alias("n_core"),
+        """One tile for a small pool, else one for every two blocks whose kinds can link."""
+        kinds = pools.withColumn("kind", F.expr("2 * int(label = core) + int(cost > room)"))
+        n_blocks = (self._n_blocks(f"if(kind = {kind}, weight, 0)") for kind in range(4))
+        sizes = kinds.groupBy(_POOL).agg(
+            F.array(*n_blocks).alias("n_blocks"),
+            (self._n_blocks("weight") <= 1).alias("is_small"),
+            F.expr("min(label) < max(label) AND any(cost <= room) AS can_link"),
         )
-        lot = "xxhash64(node)"
-        block = f"if(label = core, n_rest + pmod({lot}, n_core), pmod({lot}, n_rest))"
-        others = "sequence(0, n_rest - 1 + if(label = core, 0, n_core))"
+        sized = lookup(kinds, sizes.where("can_link"), _POOL).repartition("node")
+        block = "if(is_small, 0, 4 * pmod(xxhash64(node), n_blocks[kind]) + kind) AS block"
+        others = "sequence(partner, if(is_small, 0, 4 * n_blocks[partner] - 1), 4)"
         tile = "array(core, pool, least(block, other), greatest(block, other)) AS tile"
         return (
-            lookup(pools, sizes, ["core", "pool"])
-            .repartition("node")
-            .selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
-            .where("other != block")
+            sized.selectExpr("*", f"explode(if(is_small, array(0), {_PARTNERS}[kind])) AS partner")
+            .where("is_small OR n_blocks[partner] > 0")
+            .selectExpr("*", block, f"explode({others}) AS other")
             .selectExpr(tile, "node", "label")
         )
 

@@ -59,7 +59,9 @@ def test_odd_rows_thresholds_chains_and_long_texts(spark):
     assert [groups[n] for n in (21, 23, 24, 25, 27, 28, 60)] == [20, 23, 4, 25, 26, 28, 36]
 
 
-def test_large_buckets_are_tiled_and_lose_no_link(spark, monkeypatch):
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """Gets the number of nodes in each tile of each sweep."""
     sizes, links = [], near_duplicates._Search._links
 
     def measured(search, tiles):
@@ -67,13 +69,25 @@ def test_large_buckets_are_tiled_and_lose_no_link(spark, monkeypatch):
         return links(search, tiles)
 
     monkeypatch.setattr(near_duplicates._Search, "_links", measured)
+    return sizes
+
+
+def test_large_buckets_are_tiled_and_lose_no_link(spark, tile_sizes):
     base = prose("base", 120)
     rows = [(n, edited(base, n, 1 + n % 4)) for n in range(150)]
     rows += [(200 + n, edited(rows[4 * n + 3][1], f"again{n}", 1)) for n in range(10)]
     rows += [(300 + n, prose("copy", 50)) for n in range(80)]
     groups = assert_matches_all_pairs(spark, rows, block_nodes=12)
     assert 5 < len(set(groups.values())) < 100
-    assert all(len(sweep) > 10 and max(sweep) < 48 for sweep in sizes)
+    assert all(len(sweep) > 10 and max(sweep) < 48 for sweep in tile_sizes)
+
+
+@pytest.mark.parametrize("own_words", [[20] * 240, [2, 16, 17, 31, 32] + [18, 25, 30, 50] * 60])
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, tile_sizes, own_words):
+    template = numbered_words(0, 104)
+    rows = [(n, f"{template} {numbered_words(0, k, f'p{n}w')}") for n, k in enumerate(own_words)]
+    assert_matches_all_pairs(spark, rows, block_nodes=8)
+    assert sum(tile_sizes[1]) < 12 * len(rows)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -61,6 +61,6 @@ def test_stages_take_odd_rows_other_columns_and_empty_tables(spark, folder, name
     result = stage(spark, full(documents(spark, rows)).withColumns(extra), folder)
     ids = {row.doc_id for row in result.collect()}
     assert ids >= {1, 2, 3, 4, 5, 6, 7, 20, None}
-    assert name == "packing" or tuple(result.columns) == COLUMNS
+    assert name == "packing" or result.columns == list(COLUMNS)
     empty = stage(spark, full(documents(spark, [])), folder)
     assert empty.columns == result.columns and empty.collect() == []
