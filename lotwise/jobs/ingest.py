@@ -76,7 +76,7 @@ def load_feeds(
             load = _Load(documents, places, store, overwrite)
             named = extra_fields or {}
             writes = {name: partial(load.append, name, named.get(name, {})) for name in feeds}
-            writes[QUARANTINE] = partial(_set_aside, documents, store)
+            writes[QUARANTINE] = load.set_aside
             tally = earlier + load.tally
             attempts = (partial(_attempt, store, *write, tally) for write in writes.items())
             return side_by_side(store.spark, attempts)
@@ -151,6 +151,7 @@ class _Load:
     """New documents on their way into the tables."""
 
     def __init__(self, documents: DataFrame, places: DataFrame, store: Store, overwrite: bool):
+        self._documents = documents
         self._sound = documents.where(F.col("verdict").isin(*landing.SOUND))
         self._places, self._store, self._overwrite = places, store, overwrite
         self.tally, self._n_places = Counter(), Counter()
@@ -159,6 +160,12 @@ class _Load:
             self.tally[feed, verdict] = n_documents
             self._n_places[feed] += n_places
 
+    def set_aside(self) -> int:
+        all_sound = all(verdict in landing.SOUND for _, verdict in self.tally)
+        if all_sound and self._store.exists(QUARANTINE):
+            return 0
+        return _set_aside(self._documents, self._store)
+
     def append(self, name: str, named: Mapping[str, str]) -> int:
         feed, store = FEEDS[name], self._store
         continues = not self._overwrite and store.exists(name)
