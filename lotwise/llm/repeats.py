@@ -29,7 +29,7 @@ from lotwise.llm.documents import (
     whole_text,
     with_fields,
 )
-from lotwise.llm.stretches import LOAD, PARCEL, STRETCH, Cutter, growth, shards
+from lotwise.llm.stretches import LOAD, PARCEL, SLOTS_PER_BUCKET, STRETCH, Cutter, growth, shards
 from lotwise.llm.texts import Texts, Words
 from lotwise.llm.workspace import Workspace, workspace
 from lotwise.operators.joins import lookup
@@ -116,9 +116,16 @@ def _repeated_spans(
 
 def _crowded_slots(fragments: DataFrame, cutter: Cutter, crowd_bytes: float) -> np.ndarray:
     """The sorted numbers of the slots above `crowd_bytes`: 8 bytes for at least so much text."""
-    loads = fragments.mapInArrow(cutter.loads, LOAD).groupBy("slot")
-    crowded = loads.agg(F.sum("n_bytes").alias("total")).where(F.col("total") > crowd_bytes)
-    return np.sort(np.array([row.slot for row in crowded.select("slot").collect()], np.int64))
+    totals = F.array(*(F.expr(f"sum(n_bytes[{place}])") for place in range(SLOTS_PER_BUCKET)))
+    crowded = (
+        fragments.mapInArrow(cutter.loads, LOAD)
+        .groupBy("bucket")
+        .agg(totals.alias("totals"))
+        .selectExpr("bucket", "posexplode(totals) AS (place, total)")
+        .where(F.col("total") > crowd_bytes)
+        .selectExpr(f"bucket * {SLOTS_PER_BUCKET} + place AS slot")
+    )
+    return np.sort(np.array([row.slot for row in crowded.collect()], np.int64))
 
 
 def _settle_copies(

@@ -24,9 +24,10 @@ SLOTS_PER_BUCKET = 32
 _HEADER = ("key", "rank", "variant", "start", "length", "n_anchors")
 STRETCH = ", ".join(f"{name} LONG" for name in _HEADER) + ", text BINARY"
 PARCEL = "bucket INT, headers BINARY, texts BINARY"
-LOAD = "slot LONG, n_bytes LONG"
+LOAD = "bucket LONG, n_bytes ARRAY<LONG>"
 
 _PACKING_BYTES = 24 * 2**20
+_SLOTS_AT_ONCE = 2**15
 # Periodic text keeps one anchor for ever, so it is cut about this often, into equal stretches.
 _WINDOWS_PER_STRETCH = 1024
 
@@ -44,14 +45,19 @@ class Cutter:
     n_buckets: int
 
     def loads(self, fragments: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that this task would send to each slot."""
+        """The bytes that this task would send to each slot of each bucket."""
         slots, totals = np.empty((2, 0), np.int64)
         for batch in fragments:
             cuts = [(head["key"] // KEYS_PER_SLOT, b - a) for head, _, a, b in self._cuts(batch)]
             reached, sizes = map(np.concatenate, zip((slots, totals), *cuts))
             slots, numbers = np.unique(reached, return_inverse=True)
             totals = np.bincount(numbers, sizes).astype(np.int64)
-        yield pa.record_batch({"slot": slots, "n_bytes": totals})
+        for start in range(0, len(slots), _SLOTS_AT_ONCE):
+            part = slice(start, start + _SLOTS_AT_ONCE)
+            buckets, row = np.unique(slots[part] // SLOTS_PER_BUCKET, return_inverse=True)
+            n_bytes = np.zeros((len(buckets), SLOTS_PER_BUCKET), np.int64)
+            n_bytes[row, slots[part] % SLOTS_PER_BUCKET] = totals[part]
+            yield pa.record_batch({"bucket": buckets, "n_bytes": list(n_bytes)})
 
     def stretches(
         self, fragments: Iterable[pa.RecordBatch], slots: np.ndarray, invert: bool = False
