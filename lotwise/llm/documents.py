@@ -36,7 +36,8 @@ def limit_batches(spark: SparkSession) -> None:
 def per_text(kernel: Kernel, schema: str, size: int = 2 * BATCH_BYTES) -> Callable[..., Column]:
     """A column function that gives a struct, from a kernel that maps arrays to named arrays.
 
-    The kernel sees at most `size` bytes of its first argument at a time, or one longer text.
+    The kernel sees at most `size` bytes of its first argument at a time, or one longer text. Its
+    scratch memory goes back to the system, since workers outlive their tasks.
     """
     limit_batches(SparkSession.active())
     fields = StructType.fromDDL(schema)
@@ -48,6 +49,8 @@ def per_text(kernel: Kernel, schema: str, size: int = 2 * BATCH_BYTES) -> Callab
             pa.record_batch(kernel(*(column[rows] for column in columns))).cast(arrow_fields)
             for rows in batches(offsets, size)
         ]
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         return pa.concat_arrays([result.to_struct_array() for result in results])
 
     return F.arrow_udf(compute, fields)
