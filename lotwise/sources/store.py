@@ -14,12 +14,14 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from copy import copy
 from datetime import datetime, timedelta
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwise.errors import MissingTableError, SchemaConflictError
+from lotwise.parallel import side_by_side
 from lotwise.periods import DAY, Period, Periods
 from lotwise.sources.files import Location, OwnFolder
 from lotwise.sources.schemas import EVENT_TIME, SCHEMAS
@@ -29,7 +31,7 @@ _BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|overwrite)(?:-(\w+))?")
 # The columns and the size of the table after a write. It spares reading every Parquet footer.
 _NOTE = "_table.json"
 # A small table that is published with a write and says what the write was made from.
-_LEDGER = "_ledger/entries"
+_LEDGER, _ENTRIES = "_ledger", "entries"
 _DAY = "event_day"
 RESERVED_COLUMNS = ("batch", _DAY)
 
@@ -123,7 +125,7 @@ class Store:
         wanted, paths = _types(StructType.fromDDL(schema)), []
         for batch in self.live_batches(name):
             if (batch.folder / _LEDGER).exists():
-                paths.append(str(batch.folder / _LEDGER))
+                paths.append(str(batch.folder / _LEDGER / _ENTRIES))
             elif wanted <= _types(StructType.fromJson(batch.note()["columns"])):
                 paths.append(str(batch.folder))
         if not paths:
@@ -192,9 +194,12 @@ class Store:
 
         with OwnFolder.under(self.root / name, "_pending") as pending:
             draft = pending / "rows"
-            written = draft.write_parquet(rows, _DAY if name in EVENT_TIME else None)
+            writes = [partial(draft.write_parquet, rows, _DAY if name in EVENT_TIME else None)]
             if ledger is not None:
-                ledger.write.parquet(str(draft / _LEDGER))
+                writes.append(partial(ledger.write.parquet, str(pending / _LEDGER / _ENTRIES)))
+            written, *_ = side_by_side(self.spark, writes)
+            if ledger is not None:
+                (pending / _LEDGER).publish_as(draft / _LEDGER)
             if written or ledger is not None or not appends:
                 size = written + (self.size(name) if appends else 0)
                 note = {**(note or {}), "columns": columns.jsonValue(), "rows": size}
