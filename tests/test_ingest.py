@@ -141,6 +141,7 @@ def test_streamed_load_stores_the_same_rows(spark, landed, landing_dir):
 def test_every_document_gets_a_verdict(spark, landed, landing_dir, store):
     copies = Counter(d["poll_id"] for d in landed)
     verdicts = validate_feeds(deliveries(spark, landing_dir), store).collect()
+    assert sorted(feeds.validate_feeds(spark, landing_dir).collect()) == sorted(verdicts)
     judged = {row.poll_id: row for row in verdicts}
     failed = {}
     for document in documents(landed):
