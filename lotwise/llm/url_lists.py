@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotwise.llm.workspace import Workspace, workspace
+from lotwise.operators.joins import lookup
 from lotwise.sources.scratch import materialise
 
 _RULE = ["pattern", "list_name"]
@@ -66,36 +68,41 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Repeated rows get equal results. An empty table gives no rows, and other columns pass through
     unless a result has their name.
     """
-    host, path = _parts(F.col("pattern"))
-    rule = F.struct("list_name", "pattern", "action", "valid_from", "valid_to").alias("rule")
-    depths = F.size(host).alias("n_labels"), F.size(path).alias("n_segments")
-    claim = F.struct(*depths, F.expr("action = 'block' AS blocks"), rule).alias("claim")
-    intervals = materialise(
-        validity_intervals(entries).select(*_RULE, _second("valid_from").alias("second"), claim)
-    )
-    deepest = intervals.agg(F.max("claim.n_labels"), F.max("claim.n_segments")).first()
-
     second = _second("fetched_at").alias("second")
     rows = captures.select(F.struct("*").alias("row"), F.col("url").cast("string"), second)
-    covering = _covering_patterns(F.col("url"), deepest[0] or 1, deepest[1] or 0)
-    probes = rows.drop("row").dropna().distinct().withColumn("pattern", F.explode(covering))
-    active = _active_claims(probes.select("pattern", "second").distinct(), intervals)
-    verdicts = probes.join(active, ["pattern", "second"]).groupBy("url", "second")
-    judged = rows.join(verdicts.agg(F.max("claim").alias("claim")), ["url", "second"], "left")
+    with workspace(captures.sparkSession) as work:
+        claims = work.save(_claims(validity_intervals(entries)))
+        deepest = claims.agg(F.max("claim.n_labels"), F.max("claim.n_segments")).first()
+        covering = _covering_patterns(F.col("url"), deepest[0] or 1, deepest[1] or 0)
+        fetches = rows.drop("row").dropna().distinct().withColumn("pattern", F.explode(covering))
+        probes = work.save(fetches.join(claims.select(*_RULE).distinct(), "pattern"))
+        moment = [*_RULE, "second"]
+        active = _active_claims(probes.select(moment).distinct(), claims, work)
+        met = lookup(probes, active, moment).groupBy("url", "second")
+        verdicts = materialise(met.agg(F.max("claim").alias("claim")))
+    judged = rows.join(verdicts, ["url", "second"], "left")
     row = F.col("row").withField("blocked", F.expr("claim.blocks <=> true"))
     return judged.select(row.withField("rule", F.col("claim.rule")).alias("row")).select("row.*")
 
 
-def _active_claims(moments: DataFrame, intervals: DataFrame) -> DataFrame:
-    """For each `pattern` and `second`, the `claim` of each list whose interval holds then."""
-    asked = moments.join(intervals.select(*_RULE).distinct(), "pattern")
-    timeline = intervals.unionByName(asked, allowMissingColumns=True)
+def _claims(intervals: DataFrame) -> DataFrame:
+    """Each interval from its first `second`, as a `claim` that sorts in order of precedence."""
+    host, path = _parts(F.col("pattern"))
+    rule = F.struct("list_name", "pattern", "action", "valid_from", "valid_to").alias("rule")
+    depths = F.size(host).alias("n_labels"), F.size(path).alias("n_segments")
+    claim = F.struct(*depths, F.expr("action = 'block' AS blocks"), rule).alias("claim")
+    return intervals.select(*_RULE, _second("valid_from").alias("second"), claim)
+
+
+def _active_claims(asked: DataFrame, claims: DataFrame, work: Workspace) -> DataFrame:
+    """For each rule and `second` that is asked about, the `claim` that holds then, if one does."""
+    timeline = work.save(claims.unionByName(asked, allowMissingColumns=True))
     timeline = timeline.withColumn("tick", F.expr("2 * second + int(claim IS NULL)"))
     return (
         _with_latest(timeline, "claim", "latest")
         .where("claim IS NULL AND latest IS NOT NULL")
         .where("coalesce(second < unix_seconds(latest.rule.valid_to), true)")
-        .selectExpr("pattern", "second", "latest AS claim")
+        .selectExpr(*_RULE, "second", "latest AS claim")
     )
 
 
