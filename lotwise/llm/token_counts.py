@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,18 @@ from lotwise.llm.arrays import heads, owners, ranges
 from lotwise.llm.documents import per_text, whole_text, with_fields
 from lotwise.llm.texts import SPACE, Texts
 
-PRE_TOKEN_BYTES = 256
+# A level of the trie has a fixed cost, which the few pre-tokens deeper than this can't repay.
+TRIE_DEPTH = 256
 _RESULT = "n_pre_tokens LONG, n_tokens LONG, best_log_prob DOUBLE, log_likelihood DOUBLE"
 _FALLBACK_PENALTY = 10.0
 # Scores are multiples of this, so sums are exact and ties don't depend on the order of adding.
 _SCORE_STEP = 2.0**-16
 
+# The token count, the best log probability and the log likelihood of a prefix.
+_Scores = tuple[int, float, float]
+# The state of each piece that has begun, with the scores of the place where it did.
+_UnderWay = tuple[tuple[int, _Scores], ...]
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -52,18 +59,21 @@ class UnigramModel:
         """
         symbols, lengths = pre_tokens.symbols(), np.diff(pre_tokens.offsets)
         terminals = np.zeros((3, len(lengths)))
-        pending, node = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
+        for row in np.flatnonzero(lengths > TRIE_DEPTH):
+            start, stop = pre_tokens.offsets[row : row + 2]
+            terminals[:, row] = self._score_path(pre_tokens.data[start:stop])
+
+        pending = np.flatnonzero(lengths <= TRIE_DEPTH)
+        node = np.zeros(len(pending), np.int64)
         states, began, offsets = np.zeros(1, np.int64), np.zeros((3, 1)), np.array([0, 1])
-        for depth in range(lengths.max(initial=0)):
+        for depth in range(lengths[pending].max(initial=0)):
             steps = 256 * node + symbols[pre_tokens.offsets[pending] + depth]
             steps, node = np.unique(steps, return_inverse=True)
             n_open = np.diff(offsets)[steps >> 8]
             source = ranges(offsets[steps >> 8], n_open)
             child = np.repeat(np.arange(len(steps)), n_open)
-            wanted = 256 * states[source] + (steps & 255)[child]
-            edge = np.searchsorted(self.edges, wanted)
-            alive = np.flatnonzero(self.edges.take(edge, mode="clip") == wanted)
-            states, began, child = edge[alive] + 1, began.take(source[alive], axis=1), child[alive]
+            alive, states = self._advance(states[source], (steps & 255)[child])
+            began, child = began.take(source[alive], axis=1), child[alive]
 
             first = np.flatnonzero(heads(child))
             forward = _forward(began, self.scores[states], child, first)
@@ -74,6 +84,60 @@ class UnigramModel:
             offsets = np.append(first + np.arange(len(first)), len(states))
         return terminals
 
+    def seams(self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The places in these ascending spans that no piece reaches across.
+
+        Every segmentation breaks there, so the scores of the parts add up to those of the whole.
+        """
+        at, limit = ranges(starts, stops - starts), np.repeat(stops, stops - starts)
+        reach, pending, states, depth = at + 1, np.arange(len(at)), np.zeros(len(at), np.int64), 0
+        while len(pending):
+            alive, states = self._advance(states, symbols[at[pending] + depth])
+            pending, depth = pending[alive], depth + 1
+            pieces = pending[np.isfinite(self.scores[states])]
+            reach[pieces] = at[pieces] + depth
+            has_more = at[pending] + depth < limit[pending]
+            pending, states = pending[has_more], states[has_more]
+        return at[np.maximum.accumulate(reach) == at + 1] + 1
+
+    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the states have an edge for their symbol, and where those edges lead."""
+        wanted = 256 * states + symbols
+        edge = np.searchsorted(self.edges, wanted)
+        alive = np.flatnonzero(self.edges.take(edge, mode="clip") == wanted)
+        return alive, edge[alive] + 1
+
+    @cached_property
+    def _moves(self) -> dict[int, tuple[int, float]]:
+        """The state and the score that each edge leads to."""
+        return dict(zip(self.edges.tolist(), enumerate(self.scores[1:].tolist(), 1)))
+
+    def _score_path(self, pre_token: bytes) -> np.ndarray:
+        """The recurrence of `score` along one path, in legs. A periodic run soon repeats a leg."""
+        walk, scores, under_way = lru_cache(maxsize=2**10)(self._walk), np.zeros(3), ()
+        for start in range(0, len(pre_token), TRIE_DEPTH):
+            gained, under_way = walk(under_way, pre_token[start : start + TRIE_DEPTH])
+            scores += gained
+        return scores
+
+    def _walk(self, under_way: _UnderWay, leg: bytes) -> tuple[_Scores, _UnderWay]:
+        """What a leg adds to the scores, and the pieces under way after it, relative to its end."""
+        moves, forward = self._moves, (0, 0.0, 0.0)
+        for byte in leg:
+            earlier, under_way, ways, totals = [(0, forward), *under_way], [], [], []
+            for state, began in earlier:
+                if move := moves.get(256 * state + byte):
+                    state, score = move
+                    under_way.append((state, began))
+                    ways.append((began[1] + score, -began[0]))
+                    totals.append(began[2] + score)
+            (best, minus_n), most = max(ways), max(totals)
+            forward = 1 - minus_n, best, most + math.log(sum([math.exp(t - most) for t in totals]))
+        return forward, tuple(
+            (state, (n_tokens - forward[0], best - forward[1], round(total - forward[2], 9)))
+            for state, (n_tokens, best, total) in under_way
+        )
+
 
 def _forward(
     began: np.ndarray, score: np.ndarray, node: np.ndarray, first: np.ndarray
@@ -107,8 +171,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
     Also adds `n_pre_tokens` and `log_likelihood`, which sums over all segmentations. As in
     SentencePiece, a text gets a leading space. Pre-tokens begin with each run of spaces and line
-    feeds; a long one is cut before the character at every 256th byte, and all its parts count.
-    Each batch of documents builds one trie of its distinct pre-tokens, so nothing is shuffled.
+    feeds. Each batch of documents builds one trie of its distinct pre-tokens, so nothing is
+    shuffled. Long ones, as in Chinese, enter it in parts that no piece joins, so counts are exact.
 
     Among equally likely segmentations the shortest counts. Null and empty texts give zeros, and
     repeated rows equal results. Long texts are read whole. An empty table gives no rows, and other
@@ -117,16 +181,19 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
     def measure(column: pa.Array) -> dict:
         texts = Texts.of(column)
-        bounds = _pre_token_bounds(texts)
-        numbers, distinct = Texts(texts.data, bounds).numbered()
-        offsets = np.searchsorted(bounds, texts.offsets)
-        row = owners(offsets)
+        opens = _opens_pre_token(texts)
+        bounds = np.flatnonzero(opens)
+        deep = np.flatnonzero(np.diff(bounds) > TRIE_DEPTH)
+        opens[model.seams(texts.symbols(), bounds[deep], bounds[deep + 1])] = True
+        parts = np.flatnonzero(opens)
+        numbers, distinct = Texts(texts.data, parts).numbered()
+        row = owners(np.searchsorted(parts, texts.offsets))
         n_tokens, best, total = (
             np.bincount(row, terminal[numbers], len(column))
             for terminal in model.score(Texts.of(distinct))
         )
         return {
-            "n_pre_tokens": np.diff(offsets),
+            "n_pre_tokens": np.diff(np.searchsorted(bounds, texts.offsets)),
             "n_tokens": n_tokens,
             "best_log_prob": best,
             "log_likelihood": total,
@@ -136,15 +203,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     return with_fields(docs, per_text(measure, _RESULT)(spaced))
 
 
-def _pre_token_bounds(texts: Texts) -> np.ndarray:
+def _opens_pre_token(texts: Texts) -> np.ndarray:
     symbols = texts.symbols()
     blank = (symbols == SPACE) | (symbols == ord("\n"))
     opens = np.append(blank & ~np.roll(blank, 1), True)
     opens[texts.offsets] = True
-    bounds = np.flatnonzero(opens)
-    for row in np.flatnonzero(np.diff(bounds) > PRE_TOKEN_BYTES):
-        cuts = np.arange(bounds[row] + PRE_TOKEN_BYTES, bounds[row + 1], PRE_TOKEN_BYTES)
-        while (continues := symbols[cuts] >> 6 == 0b10).any():
-            cuts -= continues
-        opens[cuts] = True
-    return np.flatnonzero(opens)
+    return opens

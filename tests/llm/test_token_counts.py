@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 from pathlib import Path
 
 import numpy as np
@@ -35,10 +36,14 @@ def test_scores_equal_those_of_listing_every_segmentation(pre_tokens):
         assert total == pytest.approx(math.log(sum(math.exp(score) for score, _ in ways)))
 
 
+def in_unigram_mode(path):
+    # A protobuf field that is given again wins: this sets trainer_spec.model_type to UNIGRAM.
+    return SentencePieceProcessor(model_proto=Path(path).read_bytes() + b"\x12\x02\x18\x01")
+
+
 def test_counts_equal_those_of_sentencepiece_in_unigram_mode(spark):
     path = tokenizer_file("piece_bpe_32k.model")
-    # A protobuf field that is given again wins: this sets trainer_spec.model_type to UNIGRAM.
-    unigram = SentencePieceProcessor(model_proto=Path(path).read_bytes() + b"\x12\x02\x18\x01")
+    unigram = in_unigram_mode(path)
     texts = ["The quick brown fox jumps over the lazy dog.", "Tokenisation isn't always obvious"]
     texts += [prose(n, 40).replace("ñ", "n") for n in range(20)]
     rows = list(enumerate(texts))
@@ -61,6 +66,40 @@ def test_long_pre_tokens_are_cut_between_characters(spark):
     assert count_tokens(documents(spark, [(1, "中" * 1000)]), model).first().n_tokens == 1001
 
 
+def scores_of_every_prefix(text):
+    ways, totals = [(0.0, 0)], [0.0]
+    for end in range(1, len(text) + 1):
+        last = [(end - len(p), score) for p, score in PIECES.items() if text.endswith(p, 0, end)]
+        ways.append(max((ways[at][0] + score, ways[at][1] - 1) for at, score in last))
+        totals.append(np.logaddexp.reduce([totals[at] + score for at, score in last]))
+    return [(-minus_n, best, total) for (best, minus_n), total in zip(ways, totals)]
+
+
+def test_runs_without_a_blank_are_scored_exactly_at_any_length(spark):
+    sizes = (254, 255, 256, 257, 1_000, 5_000)
+    texts = ["".join(random.Random(n).choices("ab", k=n)) for n in sizes]
+    texts += [(unit * n)[:n] for unit in ("b", "ab", "abb", "b" * 300 + "aa") for n in sizes]
+    rows = list(enumerate(texts))
+    for row in one_for_each(count_tokens(documents(spark, rows), UnigramModel.of(PIECES)), rows):
+        n_tokens, best, total = scores_of_every_prefix(" " + row.text)[-1]
+        assert (row.n_pre_tokens, row.n_tokens, row.best_log_prob) == (1, n_tokens, best)
+        assert row.log_likelihood == pytest.approx(total)
+
+
+def test_words_run_together_count_as_in_sentencepiece(spark):
+    path = tokenizer_file("piece_bpe_32k.model")
+    rows = [(1, "internationalunderstanding" * 40), (2, "path/to/some-file_name.txt?" * 40)]
+    counted = count_tokens(documents(spark, rows), UnigramModel.of(read_pieces(path)))
+    for row in one_for_each(counted, rows):
+        assert row.n_tokens == len(in_unigram_mode(path).encode(row.text))
+
+
+def test_a_run_of_millions_of_one_letter_is_counted_exactly(spark):
+    model = UnigramModel.of({" ": -1.0, "b": -2.0, "bbb": -3.0})
+    row = count_tokens(documents(spark, [(1, "b" * 3_000_001)]), model).drop("text").first()
+    assert (row.n_pre_tokens, row.n_tokens, row.best_log_prob) == (1, 1_000_002, -3_000_003)
+
+
 def test_ranks_become_a_distribution():
     scores = np.array(list(zipf_scores(PIECES).values()))
     assert np.exp(scores).sum() == pytest.approx(1) and (np.diff(scores) < 0).all()
