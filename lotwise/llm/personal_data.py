@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.array_columns import let, running
 from lotwise.llm.documents import whole_text
 
 _CUE_POINTS, _DOUBT_POINTS = 30, 20
@@ -73,6 +74,10 @@ def _is_card(match: Column) -> Column:
     return F.when(F.length(_digits(match)).between(14, 19), passes_luhn(_digits(match)))
 
 
+def _is_dated_card(match: Column) -> Column:
+    return passes_luhn(F.left(_digits(match), F.lit(16)))
+
+
 def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(10, 15)
 
@@ -86,6 +91,20 @@ def _is_social_security_number(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000")
 
 
+# The countries whose IBANs end with a full group of four, by the groups after the check digits.
+# Only the country tells where these end, if a word such as BIC or an amount follows.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_BODY = "|".join(
+    [rf"(?<=(?:{codes})..)(?: ?[A-Z0-9]{{4}}){{{n}}}" for n, codes in _IBAN_GROUPS.items()]
+    + [r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"]
+)
+_CARD_CUES = "card|credit|debit|visa|mastercard|amex|karte|carte|tarjeta"
 _PHONE_CUES = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
 RECOGNISERS = (
     Recogniser(
@@ -104,17 +123,11 @@ RECOGNISERS = (
         points=70,
         cues="ip|address|host|server|client|login",
     ),
-    Recogniser(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        _is_card,
-        points=80,
-        cues="card|credit|debit|visa|mastercard|amex|karte|carte|tarjeta",
-    ),
+    Recogniser("card", r"[0-9](?:[ -]?[0-9])++", _is_card, points=80, cues=_CARD_CUES),
     Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, points=70, cues=_PHONE_CUES),
     Recogniser(
         "iban",
-        r"[A-Z](?<!\w{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"[A-Z](?<!\w{{2}})[A-Z][0-9]{{2}}(?:{_IBAN_BODY})\b",
         _is_iban,
         points=80,
         cues="iban|account|bank|transfer|konto|compte|cuenta",
@@ -134,6 +147,14 @@ RECOGNISERS = (
         points=35,
         cues=_PHONE_CUES,
     ),
+    # As a plain card, this would take the month for two more digits and fail the checksum.
+    Recogniser(
+        "dated_card",
+        r"[2-6](?<![0-9]{2})[0-9]{3}(?:[ -]?[0-9]{4}){3} (?:0[1-9]|1[0-2])/(?:20)?[0-9]{2}\b",
+        _is_dated_card,
+        points=80,
+        cues=_CARD_CUES,
+    ),
 )
 
 
@@ -144,7 +165,8 @@ def find_personal_data(
 
     Each kind's matches are the leftmost that don't overlap; one that fails its validator is dropped
     and nothing inside it is tried. At the default `min_score`, confirmed emails, IP addresses,
-    cards, international phone numbers and IBANs always count, and the other kinds need a cue.
+    cards with or without their expiry date, international phone numbers and IBANs always count,
+    and the other kinds need a cue.
 
     Spans of different kinds may overlap. They are ordered by start, and ties by the order of the
     recognisers. Null and empty texts have none, and repeated rows get equal ones. Long texts are
@@ -159,7 +181,7 @@ def find_personal_data(
         found = (_if(text.rlike(needs), F.concat(*kinds)) for needs, kinds in by_need.items())
         return F.concat(F.array().cast(_SPANS), *found)
 
-    likely = F.filter(_let(whole_text(), spans), lambda span: span["points"] / 100 >= min_score)
+    likely = F.filter(let(whole_text(), spans), lambda span: span["points"] / 100 >= min_score)
     described = F.transform(
         F.sort_array(likely),
         lambda span: F.struct(
@@ -184,15 +206,15 @@ def masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
     def rewrite(spans: Column) -> Column:
-        rewritten = _let(
+        rewritten = let(
             F.encode(text, "UTF-32"),
-            lambda points: _let(
-                _running(spans["end"], F.greatest), lambda reach: join(spans, points, reach)
+            lambda points: let(
+                running(spans["end"], F.greatest), lambda reach: join(spans, points, reach)
             ),
         )
         return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
-    return _let(spans, rewrite)
+    return let(spans, rewrite)
 
 
 def _proposals(text: Column, recogniser: Recogniser, order: int) -> Column:
@@ -212,13 +234,13 @@ def _proposals(text: Column, recogniser: Recogniser, order: int) -> Column:
 
     def place(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
-        return _let(_running(steps, operator.add), lambda ends: describe(matches, gaps, ends))
+        return let(running(steps, operator.add), lambda ends: describe(matches, gaps, ends))
 
     def propose(matches: Column) -> Column:
-        placed = _let(F.split(text, recogniser.pattern), lambda gaps: place(matches, gaps))
+        placed = let(F.split(text, recogniser.pattern), lambda gaps: place(matches, gaps))
         return _if(F.exists(matches, recogniser.confirm), placed)
 
-    return _let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), propose)
+    return let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), propose)
 
 
 def _points(recogniser: Recogniser, before: Column, match: Column, after: Column) -> Column:
@@ -236,27 +258,6 @@ def _if(condition: Column, spans: Column) -> Column:
     return F.when(condition, spans).otherwise(F.array().cast(_SPANS))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once. In a function over an array, Spark would do so for each element."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of an array, by doubling, since appending to one copies it."""
-
-    def double(partial: Column, level: Column) -> Column:
-        step = F.pow(2, level).cast("int")
-        return F.transform(
-            partial,
-            lambda value, index: F.coalesce(combine(value, F.get(partial, index - step)), value),
-        )
-
-    def scan(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, double)
-
-    return _let(values, scan)
-
-
 def _between(points: Column, start: Column, end: Column) -> Column:
     """A slice of UTF-32 text needs no scan. The space keeps a byte order mark from being eaten."""
     part = F.substr(points, 4 * start + 1, 4 * (end - start))

@@ -79,6 +79,20 @@ def test_checksums_and_cues_decide_the_further_kinds(spark):
     assert [[span.kind for span in spans] for spans in spans_of(spark, *texts)] == [*texts.values()]
 
 
+def test_what_follows_an_account_number_is_not_taken_for_part_of_it(spark):
+    texts = {
+        "BE68 5390 0754 7034 BIC TESTBEBB": "[IBAN] BIC TESTBEBB",
+        "AT611904300234573201 EUR 20": "[IBAN] EUR 20",
+        "ES91 2100 0418 4502 0005 1332 2025": "[IBAN] 2025",
+        "GB82 WEST 1234 5698 7654 32 BIC": "[IBAN] BIC",
+        "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC",
+        "4111 1111 1111 1111 12/27 thanks": "[DATED_CARD] thanks",
+        "4111111111111111 01/2030": "[DATED_CARD]",
+        "4111 1111 1111 1112 12/27": "4111 1111 1111 1112 12/27",
+    }
+    assert masks_of(spark, *texts) == list(texts.values())
+
+
 def test_nearby_words_move_the_score(spark):
     texts = ("Server 1.2.3.4", "1.2.3.4", "version 1.2.3.4", f"server{' far' * 20} 1.2.3.4")
     assert [spans[0].score for spans in spans_of(spark, *texts)] == [1.0, 0.7, 0.5, 0.7]
