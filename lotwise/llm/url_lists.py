@@ -10,9 +10,12 @@ Only Spark's own functions are used.
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotwise.llm.array_columns import let, running
 from lotwise.llm.workspace import Workspace, workspace
 from lotwise.operators.joins import lookup
 from lotwise.sources.scratch import materialise
@@ -61,7 +64,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Among the intervals that hold at the fetch time and cover the URL, the longest host decides,
     then the longest path, then a block over an allowance, then the last list name. Scheme, user,
-    port, query, fragment and the case of the host don't matter.
+    port, query, fragment and the case of the host don't matter, and neither percent escapes nor
+    `.` and `..` segments hide a listed place.
 
     This is an as-of join on each distinct pattern and second, so a capture meets one interval of
     each rule, not its history. A capture without a URL or a time has no rule and isn't blocked.
@@ -87,9 +91,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _claims(intervals: DataFrame) -> DataFrame:
     """Each interval from its first `second`, as a `claim` that sorts in order of precedence."""
-    host, path = _parts(F.col("pattern"))
+    steps = F.split("pattern", "/")
     rule = F.struct("list_name", "pattern", "action", "valid_from", "valid_to").alias("rule")
-    depths = F.size(host).alias("n_labels"), F.size(path).alias("n_segments")
+    depths = F.size(_labels(steps[0])).alias("n_labels"), (F.size(steps) - 1).alias("n_segments")
     claim = F.struct(*depths, F.expr("action = 'block' AS blocks"), rule).alias("claim")
     return intervals.select(*_RULE, _second("valid_from").alias("second"), claim)
 
@@ -129,10 +133,43 @@ def _second(column: str) -> Column:
 
 
 def _parts(url: Column) -> tuple[Column, Column]:
-    """The labels of the host and the segments of the path. An IP address is a single label."""
-    host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
+    """The labels of the host and the segments of the path."""
+    host, path = (_unescaped(F.regexp_extract(url, _URL, group)) for group in (1, 2))
+    return let(F.lower(host), _labels), _segments(path)
+
+
+def _unescaped(part: Column) -> Column:
+    """Percent escapes decoded once. A plus, or a percent sign that starts none, is itself."""
+    return F.url_decode(
+        F.replace(F.regexp_replace(part, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    )
+
+
+def _labels(host: Column) -> Column:
+    """An IP address is a single label."""
     labels = F.when(host.rlike(r"^(\[.*|[0-9.]+)$"), F.array(host)).otherwise(F.split(host, r"\."))
-    return F.array_remove(labels, ""), F.array_remove(F.split(path, "/"), "")
+    return F.array_remove(labels, "")
+
+
+def _segments(path: Column) -> Column:
+    """Without `.`, and with each `..` undoing the segment before it, as a server reads them."""
+
+    def resolve(segments: Column) -> Column:
+        return F.when(F.array_contains(segments, ".."), _not_undone(segments)).otherwise(segments)
+
+    return let(F.array_remove(F.array_remove(F.split(path, "/"), ""), "."), resolve)
+
+
+def _not_undone(segments: Column) -> Column:
+    """A segment stays unless the path later climbs above the depth that it leads to."""
+
+    def stays(depths: Column) -> Column:
+        return F.zip_with(depths, F.reverse(running(F.reverse(depths), F.least)), operator.eq)
+
+    steps = F.transform(segments, lambda segment: F.when(segment == "..", -1).otherwise(1))
+    marks = let(running(steps, operator.add), stays)
+    kept = F.zip_with(marks, segments, lambda mark, segment: F.when(mark, segment))
+    return F.array_remove(F.array_compact(kept), "..")
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -154,4 +191,4 @@ def _covering_patterns(url: Column, n_labels: int, n_segments: int) -> Column:
         return F.when(F.size(host) > 0, F.flatten(F.transform(labels, of_domain)))
 
     host, path = _parts(url)
-    return F.transform(F.array(F.struct(host.alias("host"), path.alias("path"))), patterns)[0]
+    return let(F.struct(host.alias("host"), path.alias("path")), patterns)

@@ -117,3 +117,26 @@ def test_empty_tables_and_clashing_columns(spark):
     assert [row[2:] for row in found] == [("row", "second", "pattern", "claim", False, None)] * 2
     listed = entries(spark, [("l", "a.example", "block", 0, None)])
     assert judge_captures(captures(spark, []), listed).isEmpty()
+
+
+def test_escapes_and_dot_segments_neither_hide_nor_invent_a_listed_place(spark):
+    patterns = ["a.example/bad", "a.example/caf%C3%A9 ", "a.example/x/../two%20words/deep/c++"]
+    expected = {
+        "http://a.example/%62ad/page": True,
+        "http://%41.example/bad": True,
+        "http://a.example/./good/../bad": True,
+        "http://a.example/../../bad/x/y/../..": True,
+        "http://a.example/good/%2E%2e/bad": True,
+        "http://a.example/bad/100%/%zz%F": True,
+        "http://a.example/café": True,
+        "http://a.example/two%20words/deep/c%2B+/1": True,
+        "http://a.example" + "/x" * 20_000 + "/.." * 20_000 + "/bad": True,
+        "http://a.example/two+words/deep/c++": False,
+        "http://a.example/bad/../good": False,
+        "http://a.example/bad/..": False,
+        "http://a.example/%2562ad": False,
+        "http://a.example/%FF": False,
+    }
+    listed = entries(spark, [("l", pattern, "block", 0, None) for pattern in patterns])
+    judged = judge_captures(captures(spark, [(url, 1) for url in expected]), listed)
+    assert {row.url: row.blocked for row in judged.collect()} == expected
