@@ -103,6 +103,11 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     return forecasting.forecast(_store(spark, args), _registry(spark, args), args.at, args.hours)
 
 
+def forecast_errors(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Hold the stored forecast of an issue time against the later observations, by hours ahead."""
+    return forecasting.errors_by_lead_time(_store(spark, args), args.at)
+
+
 def train_site_offsets(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, save and test a model of the excess over each site's hourly norm."""
     return training.train_site_offsets(_store(spark, args), args.date, args.model, args.penalty)
@@ -221,6 +226,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[
     holdout: (*_STORE, "--date", "--penalty", "--out"),
     predict: (*_STORE, "--model", "--out"),
     forecast: (*_STORE, "--model", "--at", "--hours", "--out"),
+    forecast_errors: (*_STORE, "--at", "--out"),
     train_site_offsets: (*_STORE, "--model", "--date", "--penalty", "--out"),
     sql: ("statement", *_STORE, "--set", "--out"),
     query: ("name", "--store", "--out"),

@@ -1,4 +1,4 @@
-"""Forecast how full every car park will be."""
+"""Forecast how full every car park will be, and measure afterwards how right that was."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION
-from lotwise.functions.times import interval, local_time
+from lotwise.functions.times import interval, local_time, time_bucket
+from lotwise.model.evaluation import regression_metrics
 from lotwise.model.registry import ModelRegistry
-from lotwise.operators.features import enrich, model_rows
+from lotwise.operators.cleaning import usable
+from lotwise.operators.features import LABEL, enrich, model_rows, utilisation
+from lotwise.operators.joins import lookup
 from lotwise.operators.sites import car_capacities
 from lotwise.periods import Period
 from lotwise.sources.inputs import feature_inputs
@@ -50,11 +53,40 @@ def forecast(
         "prediction",
         "total_lots * least(1D, greatest(0D, 1 - prediction)) AS free_lots",
     )
-    issues, name = Store(store.spark, str(store.root / FORECASTS)), f"{issued_at:%Y%m%dT%H%M%S}"
+    issues, name = _place_of(store, issued_at)
     issues.write(name, scored, overwrite=True)
     return issues.read(name)
 
 
+def errors_by_lead_time(store: Store, issued_at: datetime) -> DataFrame:
+    """The errors of the stored forecast of `issued_at`, for each number of `hours_ahead`.
+
+    Every usable car observation is held against its site's forecast for the nearest hour, the
+    later of two, at the capacity which that assumed. Only the days that the forecast covers are
+    read. Hours without an observation have no row. Fails if no such forecast is stored.
+    """
+    issues, name = _place_of(store, issued_at)
+    origin = issued_at - _HOUR / 2
+
+    def hours_ahead(moment: str) -> str:
+        return f"{time_bucket(moment, _HOUR, origin)} AS hours_ahead"
+
+    expected = issues.read(name).selectExpr(
+        "carpark_no", hours_ahead("forecast_at"), "total_lots", "prediction"
+    )
+    (hours,) = expected.selectExpr("coalesce(max(hours_ahead), 1)").first()
+    covered = Period(origin + _HOUR, origin + (hours + 1) * _HOUR)
+    seen = usable("availability", store.read("availability", covered)).selectExpr(
+        "carpark_no", hours_ahead("observed_at"), "lots_available"
+    )
+    compared = lookup(seen, expected, ["carpark_no", "hours_ahead"])
+    return regression_metrics(compared.withColumn(LABEL, utilisation()), ["hours_ahead"])
+
+
+def _place_of(store: Store, issued_at: datetime) -> tuple[Store, str]:
+    return Store(store.spark, str(store.root / FORECASTS)), f"{issued_at:%Y%m%dT%H%M%S}"
+
+
 def _hourly_visits(tariffs: DataFrame, issued_at: datetime, hours: int) -> DataFrame:
     """A row in the form of a car observation for each site with lots and each hour."""
     sites = materialise(car_capacities(tariffs).where("total_lots > 0"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.jobs import training
-from lotwise.jobs.forecasting import forecast
+from lotwise.jobs.forecasting import errors_by_lead_time, forecast
 from lotwise.model import evaluation
 from lotwise.model.registry import ModelRegistry
 from lotwise.operators.features import enrich
@@ -113,6 +113,13 @@ def forecast_free_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(store, trained_registry(store), midnight(RUN_DATE))
 
 
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the forecast of the week after training was from what came, by hours ahead."""
+    store = scratch_store(spark, history=data_dir)
+    forecast(store, trained_registry(store), midnight(RUN_DATE))
+    return errors_by_lead_time(store, midnight(RUN_DATE))
+
+
 def site_offset_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model of each observation's excess over its site's hourly norm, with holdout errors."""
     folder = str(fresh_folder(spark, "model"))

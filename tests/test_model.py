@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 
 from lotwise.errors import InvalidModelError, MissingModelError, MissingTableError, NoRowsError
 from lotwise.jobs import training
-from lotwise.jobs.forecasting import forecast
+from lotwise.jobs.forecasting import errors_by_lead_time, forecast
 from lotwise.jobs.ingest import load_feeds
 from lotwise.model.registry import ModelRegistry
 from lotwise.operators.features import FEATURES, LABEL
@@ -184,6 +184,33 @@ def test_a_forecast_that_is_issued_again_replaces_itself(spark, odd_dir, trained
     assert second == 2 * first > 0
 
 
+def test_forecast_errors_hold_each_observation_against_the_nearest_hour(
+    spark, odd_dir, trained, tmp_path
+):
+    store, issued = Store(spark, tmp_path / "store", odd_dir), datetime(2025, 4, 25)
+    with pytest.raises(MissingTableError):
+        errors_by_lead_time(store, issued)
+
+    database = duckdb_over(odd_dir)
+    database.register("forecast", forecast(store, trained, issued).toArrow())
+    expected = database.sql(
+        f"""WITH compared AS (
+            SELECT date_diff('hour', TIMESTAMP '{issued}', forecast_at) AS hours_ahead,
+                least(1, greatest(0, 1 - lots_available / total_lots)) AS truth,
+                prediction - truth AS miss
+            FROM availability JOIN forecast USING (carpark_no)
+            WHERE lot_type = 'C' AND lots_available + latitude + longitude IS NOT NULL
+                AND observed_at >= forecast_at - INTERVAL 30 MINUTE
+                AND observed_at < forecast_at + INTERVAL 30 MINUTE)
+        SELECT hours_ahead, count(*) AS sample_count, avg(miss) AS mean_error,
+            avg(abs(miss)) AS mean_absolute_error, avg(miss * miss) AS mean_squared_error,
+            if(min(truth) < max(truth), 1 - avg(miss * miss) / var_pop(truth), NULL) AS r_squared
+        FROM compared GROUP BY hours_ahead"""
+    ).to_arrow_table()
+    assert expected.num_rows > 1
+    assert_same_rows(models.forecast_errors(spark, odd_dir).toArrow(), expected)
+
+
 def test_site_offsets_model_the_excess_over_the_finest_norm(spark, odd_dir, history):
     def norms(rows: pd.DataFrame) -> pd.Series:
         by_hour, by_site = (
