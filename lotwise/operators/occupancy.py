@@ -10,7 +10,7 @@ from lotwise.functions.times import is_weekend
 from lotwise.operators.cleaning import is_car_observation
 from lotwise.operators.features import LABEL
 from lotwise.operators.joins import lookup
-from lotwise.operators.ordering import last_rows, ranked_times, runs
+from lotwise.operators.ordering import last_rows, ranked_times, runs, sort_tasks
 from lotwise.sources.schemas import LOAD_ORDER
 from lotwise.sources.scratch import materialise
 
@@ -88,17 +88,14 @@ def full_spells(availability: DataFrame) -> DataFrame:
 
     A snapshot with several counts is full only if all of them are.
     """
-    snapshots = _snapshots(availability).selectExpr("*", "lots_available <= 0 AS is_full")
-    return (
-        runs(snapshots, ["carpark_no"], "observed_at", "is_full")
-        .where("is_full")
-        .selectExpr(
-            "carpark_no",
-            "first_at AS first_full_at",
-            "last_at AS last_full_at",
-            "n_rows AS n_snapshots",
-            "next_at AS freed_at",
-        )
+    tasks = sort_tasks(availability)
+    snapshots = _snapshots(availability, tasks).selectExpr("*", "lots_available <= 0 AS is_full")
+    return runs(snapshots, ["carpark_no"], "observed_at", "is_full", tasks, "is_full").selectExpr(
+        "carpark_no",
+        "first_at AS first_full_at",
+        "last_at AS last_full_at",
+        "n_rows AS n_snapshots",
+        "next_at AS freed_at",
     )
 
 
@@ -133,8 +130,11 @@ def stuck_counters(availability: DataFrame, min_snapshots: int = 6) -> DataFrame
 
     A site that stays full is left to `full_spells`.
     """
-    steady = runs(_snapshots(availability), ["carpark_no"], "observed_at", "lots_available")
-    return steady.where(f"n_rows >= {min_snapshots} AND lots_available > 0").selectExpr(
+    tasks = sort_tasks(availability)
+    snapshots = _snapshots(availability, tasks)
+    is_stuck = f"n_rows >= {min_snapshots} AND lots_available > 0"
+    stuck = runs(snapshots, ["carpark_no"], "observed_at", "lots_available", tasks, is_stuck)
+    return stuck.selectExpr(
         "carpark_no", "lots_available", "first_at", "last_at", "n_rows AS n_snapshots"
     )
 
@@ -150,7 +150,11 @@ def capacity_conflicts(sized: DataFrame) -> DataFrame:
     return sites.where("n_above > 0")
 
 
-def _snapshots(availability: DataFrame) -> DataFrame:
-    """One count for each site and time: the greatest, if there are several."""
-    counts = car_counts(availability).groupBy("carpark_no", "observed_at")
+def _snapshots(availability: DataFrame, tasks: int) -> DataFrame:
+    """One count for each site and time: the greatest, if there are several.
+
+    Most are distinct, so grouping before the shuffle would hold a whole file's rows in memory.
+    """
+    snapshot = ("carpark_no", "observed_at")
+    counts = car_counts(availability).repartition(tasks, *snapshot).groupBy(*snapshot)
     return counts.agg(F.expr("max(lots_available) AS lots_available"))

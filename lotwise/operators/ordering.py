@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.times import week_start
 from lotwise.sources.schemas import LOAD_ORDER
 
+ROWS_PER_SORT = 500_000
+
 
 def first_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first row in load order. An aggregate shrinks a hot key before the shuffle."""
@@ -63,12 +66,24 @@ def ranked_times(rows: DataFrame, time: str, name: str) -> DataFrame:
     )
 
 
-def runs(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
+def sort_tasks(rows: DataFrame) -> int:
+    """The tasks that it takes to hold `rows` in memory, about `ROWS_PER_SORT` at most in each.
+
+    Spark sizes tasks by compressed bytes, which gives each many millions of narrow rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_SORT))
+
+
+def runs(
+    rows: DataFrame, keys: Sequence[str], time: str, state: str, tasks: int, wanted: str = "true"
+) -> DataFrame:
     """The maximal runs of a key's rows, in time order, that have the same `state`.
 
     Each has `first_at`, `last_at`, `n_rows` and `next_at`, the start of the run after it. Times
-    must be unique within a key. Runs are found week by week; then only the first and the last run
-    of each week meet, to be joined across weeks.
+    must be unique within a key. Runs are found week by week, in so many `tasks`; then only the
+    first and the last run of each week meet, to be joined across weeks. A run that fails the SQL
+    condition `wanted` is dropped as soon as it is complete.
     """
     pieces = rows.selectExpr(
         *keys,
@@ -78,27 +93,42 @@ def runs(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFra
         "1L AS n_rows",
         "cast(NULL AS timestamp_ntz) AS next_at",
     )
-    weekly = _join_pieces(pieces.withColumn("week", week_start("first_at")), [*keys, "week"], state)
-    regrouped = weekly.withColumn("week", F.expr("if(run = 1 OR next_at IS NULL, NULL, week)"))
-    return _join_pieces(regrouped, [*keys, "week"], state).drop("week", "run")
+    by_week = [*keys, "week"]
+    weekly = _join_pieces(pieces.withColumn("week", week_start("first_at")), by_week, state, tasks)
+    regrouped = weekly.withColumn("week", F.expr("if(is_first OR next_at IS NULL, NULL, week)"))
+    joined = _join_pieces(regrouped.where(f"week IS NULL OR ({wanted})"), by_week, state, tasks)
+    return joined.where(wanted).drop("week", "is_first")
 
 
-def _join_pieces(pieces: DataFrame, keys: Sequence[str], state: str) -> DataFrame:
-    """Join each piece to the one before, unless the state changes or that one has ended."""
-    over = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY first_at)"
-    continues = f"lag(next_at IS NULL, 1, false) {over} AND lag({state}) {over} <=> {state}"
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], state: str, tasks: int) -> DataFrame:
+    """Join each piece to the one before, unless the state changes or that one has ended.
+
+    A run is its last piece less the last piece of the run before, so one sort is all it holds.
+    """
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY first_at"
+    over, so_far = f"OVER ({order})", f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
     return (
-        pieces.selectExpr(
+        pieces.repartition(tasks, *keys)
+        .selectExpr(
+            "*",
+            f"lead(first_at) {over} AS following",
+            f"lead({state}) {over} AS following_state",
+            f"min(first_at) {so_far} AS earliest",
+            f"sum(n_rows) {so_far} AS n_so_far",
+        )
+        .where(f"next_at IS NOT NULL OR following IS NULL OR NOT following_state <=> {state}")
+        .selectExpr(
             "*",
-            f"{continues} AS continues",
-            f"coalesce(next_at, lead(first_at) {over}) AS following",
+            f"lag(following) {over} AS began_at",
+            f"lag(n_so_far, 1, 0) {over} AS n_before",
         )
-        .withColumn("run", F.expr(f"count_if(NOT continues) {over}"))
-        .groupBy(*keys, "run", state)
-        .agg(
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("max_by(following, first_at) AS next_at"),
+        .selectExpr(
+            *keys,
+            state,
+            "coalesce(began_at, earliest) AS first_at",
+            "last_at",
+            "n_so_far - n_before AS n_rows",
+            "coalesce(next_at, following) AS next_at",
+            "n_before = 0 AS is_first",
         )
     )

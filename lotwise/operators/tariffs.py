@@ -12,7 +12,7 @@ from lotwise.functions.text import billing_minutes, clock_seconds, hourly_rate
 from lotwise.functions.times import DAY_SECONDS, is_weekend, second_of_day
 from lotwise.operators.cleaning import is_car_tariff, usable
 from lotwise.operators.joins import lookup
-from lotwise.operators.ordering import as_sightings, last_rows, merge_sightings, runs
+from lotwise.operators.ordering import as_sightings, last_rows, merge_sightings, runs, sort_tasks
 from lotwise.sources.schemas import LOAD_ORDER
 
 _LIMITS = ("start_time", "end_time")
@@ -104,7 +104,8 @@ def lists_in_force(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
     meet the history of its site.
     """
     polled = price_lists(tariffs, ("carpark_no", "ingested_at"))
-    versions = runs(polled, ["carpark_no"], "ingested_at", "schedule").selectExpr(
+    tasks = sort_tasks(tariffs)
+    versions = runs(polled, ["carpark_no"], "ingested_at", "schedule", tasks).selectExpr(
         "carpark_no", "date(first_at) AS day", "struct(first_at, next_at, schedule) AS version"
     )
     days = observations.selectExpr("carpark_no", "date(observed_at) AS day").distinct()
@@ -173,7 +174,7 @@ def band_versions(tariffs: DataFrame) -> DataFrame:
         (*band, "ingested_at"),
         ["row_ord"],
     )
-    return runs(polled, band, "ingested_at", "terms").selectExpr(
+    return runs(polled, band, "ingested_at", "terms", sort_tasks(tariffs)).selectExpr(
         *band, "first_at AS valid_from", "next_at AS valid_to", "terms.*"
     )
 
