@@ -11,7 +11,7 @@ from lotwise.functions.geodesy import POSITION
 from lotwise.functions.text import billing_minutes, clock_seconds, hourly_rate
 from lotwise.functions.times import DAY_SECONDS, is_weekend, second_of_day
 from lotwise.operators.cleaning import is_car_tariff, usable
-from lotwise.operators.joins import lookup
+from lotwise.operators.joins import lookup, lookup_table
 from lotwise.operators.ordering import as_sightings, last_rows, merge_sightings, runs, sort_tasks
 from lotwise.sources.schemas import LOAD_ORDER
 
@@ -134,7 +134,7 @@ def _join_schedules(
     keys: Sequence[str] = ("carpark_no",),
 ) -> DataFrame:
     """Parts don't overlap, so the join finds at most one and never multiplies an observation."""
-    parts = sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)")
+    parts = lookup_table(sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)"))
     in_part = "clock >= from_second AND clock < to_second"
     timed = observations.withColumn("clock", second_of_day("observed_at"))
     price = F.when(is_weekend("observed_at"), F.col("weekend_price")).otherwise(

@@ -1,6 +1,10 @@
 """What a task holds, and what a job shuffles, as the tables grow."""
 
-from lotwise.operators import occupancy, ordering
+from lotwise.operators import joins, occupancy, ordering
+from lotwise.plans import expected_sql
+from lotwise.plans.catalog import QUERIES
+from tests.compare import assert_same_rows, duckdb_over
+from tests.test_skew import AS_IF_LARGE
 
 
 def daily_counts(spark, n_sites: int, n_days: int = 30):
@@ -33,3 +37,19 @@ def test_runs_take_more_tasks_for_more_rows_and_hold_no_table_of_runs(spark, mon
         assert all("max(lots_available" in step for step in steps if "Aggregate" in step)
         found = [(row.first_at.day, row.last_at.day, row.n_snapshots) for row in stuck.collect()]
         assert found == [(10, 19, 10)] * 10 * tasks
+
+
+def test_filling_prices_sorts_no_observations_and_reuses_the_lists(spark, monkeypatch, odd_dir):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    filled = QUERIES["impute_rate"](spark, odd_dir)
+    plan = final_plan(filled)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "start_time" not in plan
+    assert_same_rows(filled, duckdb_over(odd_dir).sql(expected_sql("impute_rate")).to_arrow_table())
+
+
+def test_a_dimension_too_large_to_hash_is_left_to_a_sort(spark, configure, monkeypatch):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    monkeypatch.setattr(joins, "HASHED_ROWS_PER_TASK", 10)
+    joined = joins.lookup(spark.range(200), joins.lookup_table(spark.range(100)), ["id"])
+    assert "SortMergeJoin" in final_plan(joined)
