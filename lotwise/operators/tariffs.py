@@ -87,7 +87,8 @@ def price_lists(tariffs: DataFrame, keys: Sequence[str] = ("carpark_no",)) -> Da
 def with_parking_rate(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add `parking_rate`, the hourly price at the site at `observed_at`; null if no band holds.
 
-    Sundays take the Saturday price, and public holidays that of their day of the week.
+    Sundays take the Saturday price, and public holidays that of their day of the week. Observations
+    stream past the prices, so a site with many of them costs a task no memory.
     """
     return _join_schedules(observations, price_lists(tariffs).drop("total_lots"), "left")
 

@@ -53,3 +53,14 @@ def test_a_dimension_too_large_to_hash_is_left_to_a_sort(spark, configure, monke
     monkeypatch.setattr(joins, "HASHED_ROWS_PER_TASK", 10)
     joined = joins.lookup(spark.range(200), joins.lookup_table(spark.range(100)), ["id"])
     assert "SortMergeJoin" in final_plan(joined)
+
+
+def test_a_flooding_site_meets_long_price_lists_split_and_unsorted(
+    spark, configure, monkeypatch, odd_dir
+):
+    configure(AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "4k"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    priced = QUERIES["join_tariff"](spark, odd_dir)
+    plan = final_plan(priced)
+    assert "ShuffledHashJoin(skew=true) [xxhash64(carpark_no" in plan and "Sort" not in plan
+    assert_same_rows(priced, duckdb_over(odd_dir).sql(expected_sql("join_tariff")).to_arrow_table())
