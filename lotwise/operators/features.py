@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION
 from lotwise.functions.times import is_weekend
-from lotwise.operators.cleaning import Tables, clean_inputs, require_tables, usable
+from lotwise.operators.cleaning import Tables, clean_inputs, usable
 from lotwise.operators.joins import lookup
 from lotwise.operators.proximity import NEAR_M
 from lotwise.operators.rainfall import Gauges
 from lotwise.operators.sites import car_capacities, gauge_readings
-from lotwise.operators.spacetime import Slots, with_active_span
+from lotwise.operators.spacetime import Slots, with_active_span, zoned_places
 from lotwise.operators.tariffs import (
     lists_in_force,
     price_lists,
@@ -124,27 +124,51 @@ def with_context(
 
     Columns named in `scope` tie observations to the rainfall rows with the same values.
     """
-    flags = {
-        flag: with_active_span(tables[name], EVENT_TIME[name], lookback, rules.live)
-        for flag, name, lookback in (
-            ("is_traffic", "incidents", rules.incident_lookback),
-            ("has_nearby_event", "attractions", rules.attraction_lookback),
-        )
-        if flag in features
-    }
-
-    def find_gauges() -> Gauges | None:
-        if "rainfall" not in features:
-            return None
-        readings = _rain_readings(tables["rainfall"], rules)
-        return Gauges(observations, readings, rules.radius_m, scope)
-
-    find_slots = partial(Slots, observations, rules.radius_m, flags.values())
-    slots, gauges = side_by_side(observations.sparkSession, [find_slots, find_gauges])
-    placed = slots.place(gauges.with_mask(observations) if gauges else observations)
-    for flag, events in flags.items():
-        placed = slots.any_near(placed, events, flag)
-    return gauges.with_mean(slots, placed) if gauges else slots.leave(placed)
+    context = _Context(observations, observations, tables, features, rules, scope)
+    return context.add(context.slots.place(context.with_mask(observations)))
+
+
+class _Context:
+    """What lies around some observations. `places` are rows with all their positions."""
+
+    def __init__(
+        self,
+        observations: DataFrame,
+        places: DataFrame,
+        tables: Tables,
+        features: Sequence[str],
+        rules: ContextRules,
+        scope: Sequence[str],
+    ):
+        self._flags = {
+            flag: with_active_span(tables[name], EVENT_TIME[name], lookback, rules.live)
+            for flag, name, lookback in (
+                ("is_traffic", "incidents", rules.incident_lookback),
+                ("has_nearby_event", "attractions", rules.attraction_lookback),
+            )
+            if flag in features
+        }
+
+        def find_gauges() -> Gauges | None:
+            if "rainfall" not in features:
+                return None
+            readings = _rain_readings(tables["rainfall"], rules)
+            return Gauges(places, readings, rules.radius_m, scope)
+
+        find_slots = partial(Slots, observations, rules.radius_m, self._flags.values())
+        spark = observations.sparkSession
+        self.slots, self._gauges = side_by_side(spark, [find_slots, find_gauges])
+
+    def with_mask(self, rows: DataFrame) -> DataFrame:
+        """Add what `add` must know of a position, to observations or to their places."""
+        return self._gauges.with_mask(rows) if self._gauges else rows
+
+    def add(self, placed: DataFrame) -> DataFrame:
+        """Leave the slots with the features."""
+        slots, gauges = self.slots, self._gauges
+        for flag, events in self._flags.items():
+            placed = slots.any_near(placed, events, flag)
+        return gauges.with_mean(slots, placed) if gauges else slots.leave(placed)
 
 
 def _rain_readings(rainfall: DataFrame, rules: ContextRules) -> DataFrame:
@@ -168,21 +192,37 @@ def enrich(
 
     Nothing is filled in yet: `parking_rate` is null where no band holds, and the label is null
     where the capacity isn't positive. `context` names the context features to compute.
+
+    Prices and near gauges are settled for each stand, a site at one position, and are sent to the
+    zones in which it was observed. So the observations are shuffled once, or twice with crowds.
     """
-    surrounded = _surrounded(tables, context, rules, scope)
-    return _completed(surrounded, price_lists(tables["tariffs"]), tables["holidays"])
+    inputs = clean_inputs(tables)
+    observations, stand = _observations(inputs, scope), ("carpark_no", *POSITION, *scope)
+    stands = materialise(zoned_places(observations, stand, rules.radius_m))
+    steps = [
+        partial(materialise, price_lists(tables["tariffs"])),
+        partial(_Context, observations, stands, inputs, context, rules, scope),
+    ]
+    prices, around = side_by_side(observations.sparkSession, steps)
+    slots = around.slots
+
+    def terms(places: DataFrame) -> DataFrame:
+        return around.with_mask(lookup(places, prices, ["carpark_no"]))
+
+    if slots.has_long_zones:
+        placed = slots.place(observations)
+        priced = with_capacity_and_rate(placed, terms(stands), (*stand, "zone"), slots.tasks)
+    else:
+        anywhere = terms(stands.select(*stand).distinct())
+        priced = slots.place(with_capacity_and_rate(observations, anywhere, stand))
+    return _completed(around.add(priced), tables["holidays"])
 
 
-def _surrounded(
-    tables: Tables, context: Sequence[str], rules: ContextRules, scope: Sequence[str] = ()
-) -> DataFrame:
-    inputs = clean_inputs(tables)
-    observations = inputs["availability"].select(*IDENTITY, *POSITION, "lots_available", *scope)
-    return with_context(observations, inputs, context, rules, scope)
+def _observations(inputs: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    return inputs["availability"].select(*IDENTITY, *POSITION, "lots_available", *scope)
 
 
-def _completed(surrounded: DataFrame, prices: DataFrame, holidays: DataFrame) -> DataFrame:
-    priced = with_capacity_and_rate(surrounded, prices)
+def _completed(priced: DataFrame, holidays: DataFrame) -> DataFrame:
     return with_calendar(priced, holidays).withColumn(LABEL, utilisation())
 
 
@@ -212,16 +252,17 @@ def feature_matrix(tables: Tables, rules: ContextRules = DEFAULT_RULES) -> DataF
     The mean takes one pass that joins only the tariffs. It includes the observations of sites
     without a positive capacity, which then have no label and are left out.
     """
-    require_tables(tables)
+    inputs = clean_inputs(tables)
+    observations = _observations(inputs)
 
     def prices_and_mean() -> tuple[DataFrame, float | None]:
         prices = materialise(price_lists(tables["tariffs"]))
-        observations = usable("availability", tables["availability"])
         return prices, mean_rate(with_capacity_and_rate(observations, prices))
 
-    steps = [prices_and_mean, partial(_surrounded, tables, CONTEXT, rules)]
+    steps = [prices_and_mean, partial(with_context, observations, inputs, CONTEXT, rules)]
     (prices, rate), surrounded = side_by_side(tables["tariffs"].sparkSession, steps)
-    return model_rows(_completed(surrounded, prices, tables["holidays"]), rate)
+    priced = with_capacity_and_rate(surrounded, prices)
+    return model_rows(_completed(priced, tables["holidays"]), rate)
 
 
 def point_in_time_features(tables: Tables, rules: ContextRules = LIVE_RULES) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.times import week_start
@@ -71,8 +71,12 @@ def sort_tasks(rows: DataFrame) -> int:
 
     Spark sizes tasks by compressed bytes, which gives each many millions of narrow rows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(rows.count() / ROWS_PER_SORT))
+    return tasks_to_hold(rows.sparkSession, rows.count())
+
+
+def tasks_to_hold(spark: SparkSession, n_rows: int) -> int:
+    """`sort_tasks` for rows that are counted already. Every core gets a task."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_SORT))
 
 
 def runs(

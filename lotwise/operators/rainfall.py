@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION, chord_m, is_within, on_ellipsoid
 from lotwise.functions.grid import Grid, bounding_box, squared_gap_to_box
+from lotwise.functions.times import week_start
 from lotwise.operators.joins import PAIRS_PER_ROW, HotKeys, lookup, never_broadcast
 from lotwise.operators.spacetime import SPAN, Slots
 from lotwise.parallel import side_by_side
@@ -77,10 +78,12 @@ class Gauges:
             terms = (f"getbit(mask[bench], {seat}) * {total}[{seat}]" for seat in range(_BENCH))
             return f"sum({' + '.join(terms)})"
 
+        # A seat's readings of a week travel side by side, where they compress well.
         benches = (
             lookup(never_broadcast(totals), wanted, self._gauge)
-            .repartition("cell", *SPAN)
-            .groupBy("cell", "bench", *SPAN)
+            .withColumn("read_in", week_start("active_from"))
+            .repartition("cell", "read_in")
+            .groupBy("cell", "read_in", "bench", *SPAN)
             .agg(F.expr(by_seat("amount")), F.expr(by_seat("n")))
         )
         # Written as an equality, the cell would become a second join key and cost a shuffle.

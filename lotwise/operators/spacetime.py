@@ -16,14 +16,21 @@ from lotwise.operators.joins import (
     PAIRS_PER_ROW,
     ROWS_PER_TASK,
     HotKeys,
+    by_zone,
     never_broadcast,
     overloaded,
 )
+from lotwise.operators.ordering import ROWS_PER_SORT, tasks_to_hold
 from lotwise.sources.scratch import materialise
 
 # Joins match on equal buckets of time. Any width is right; this one suits windows of some hours.
 TIME_BUCKET = timedelta(hours=6)
 SPAN = ("active_from", "active_until")
+_OWN_BUCKET = time_bucket("observed_at", TIME_BUCKET)
+
+# A zone is a cell for an era of 2 ** 7 buckets, about a month.
+_ERA_BITS = 7
+SPOTS_PER_ZONE = ROWS_PER_SORT
 
 PAIRS_PER_SLOT = PAIRS_PER_ROW * ROWS_PER_TASK
 SPOTS_PER_TASK = 2_000
@@ -55,9 +62,10 @@ class Slots:
     """Space and time cut into slots, a grid cell by a time bucket, for one set of observations.
 
     An observation lies in one slot, and an event is copied to every slot that it reaches, so no
-    pair is met twice. All joins are on the one column `slot`: the observations are shuffled and
-    sorted once, however many kinds of event they meet. A busy place is spread by time and a busy
-    time by place.
+    pair is met twice. Rows are dealt out by `zone`, the slots of one cell for about a month: the
+    observations are shuffled and sorted once, however many kinds of event they meet. If a zone is
+    too much for a task or a slot is crowded, `has_long_zones` is false and each slot is a zone of
+    its own. A busy place is then spread by time and a busy time by place.
 
     A slot with too many pairs of observations and `events` is cut into small tiles, and a full tile
     is salted. A tile gets only the events that reach the box around its observations, and one for
@@ -70,24 +78,31 @@ class Slots:
         self._radius_m, self._grid = radius_m, Grid.for_radius(radius_m)
         self._is_near = is_within("spot", "event", radius_m)
         spots = self._with_slot(observations)
-        crowded = _crowded(spots, [_with_slots(self._reach(kind)) for kind in events])
+        loads = _loads(spots, [_with_slots(self._reach(kind)) for kind in events])
+        n_rows, fullest_zone, heaviest_slot = _extent(loads)
+        crowded = []
+        if heaviest_slot > PAIRS_PER_SLOT:
+            crowded = list(overloaded(loads.select("slot", "load"), PAIRS_PER_SLOT))
         self._tiles = _Tiles(spots, crowded, radius_m) if crowded else None
+        self.has_long_zones = not crowded and fullest_zone <= SPOTS_PER_ZONE
+        self.tasks = tasks_to_hold(observations.sparkSession, n_rows)
 
     def place(self, observations: DataFrame) -> DataFrame:
         """The observations with their slot. Those without a time or a place match nothing."""
         spots = self._with_slot(observations)
-        # The joins need this shuffle anyway. Stating it keeps Spark from pushing the flags into
-        # the branches of a union, which its optimiser can't do for a correlated subquery.
-        return (self._tiles.place(spots) if self._tiles else spots).repartition("slot")
+        dealt = self._dealt(self._tiles.place(spots) if self._tiles else spots)
+        # Coordinates and hashes don't compress, so they are worked out again after the shuffle.
+        located = _with_cell(dealt.drop(*AXES, "cell"), self._grid)
+        return located.withColumn("slot", _slot(_OWN_BUCKET)) if self.has_long_zones else located
 
     @staticmethod
     def leave(placed: DataFrame) -> DataFrame:
         """Drop what `place` added."""
-        return placed.drop(*AXES, "cell", "slot")
+        return placed.drop(*AXES, "cell", "slot", "zone")
 
     def any_near(self, placed: DataFrame, events: DataFrame, flag: str) -> DataFrame:
         """Add `flag`: whether an event is near and active. The search ends at the first."""
-        counts = _meets(F.col("spot.slot").outer()) & self._is_near
+        counts = _meets(F.col("spot.slot").outer(), F.col("spot.zone").outer()) & self._is_near
         found = self.spread(self._reach(_distinct_spans(events)), by_position=True).where(counts)
         return placed.alias("spot").withColumn(flag, found.exists())
 
@@ -116,10 +131,10 @@ class Slots:
         carried = [F.expr(f"first({name}) AS {name}") for name, _ in kept if name not in keys]
         return (
             placed.alias("spot")
-            .join(events, _meets(F.col("spot.slot")) & counts, "left")
-            .groupBy("spot.slot", *keys)
+            .join(events, _meets(F.col("spot.slot"), F.col("spot.zone")) & counts, "left")
+            .groupBy("spot.slot", "spot.zone", *keys)
             .agg(*carried, value)
-            .drop("slot")
+            .drop("slot", "zone")
         )
 
     def spread(self, events: DataFrame, by_position: bool = False) -> DataFrame:
@@ -130,15 +145,24 @@ class Slots:
         slotted = _with_slots(events)
         if self._tiles:
             slotted = self._tiles.spread(slotted, by_position)
-        return never_broadcast(slotted).alias("event")
+        return never_broadcast(self._dealt(slotted)).alias("event")
+
+    def _dealt(self, slotted: DataFrame) -> DataFrame:
+        if not self.has_long_zones:
+            slotted = slotted.withColumn("zone", F.hash("slot"))
+        return by_zone(slotted, self.tasks)
 
     def _reach(self, events: DataFrame) -> DataFrame:
         return self._grid.cover(on_ellipsoid(events).drop(*POSITION), self._radius_m)
 
     def _with_slot(self, observations: DataFrame) -> DataFrame:
-        cells = self._grid.home(on_ellipsoid(observations, keep_all=True))
-        bucket = time_bucket("observed_at", TIME_BUCKET)
-        return cells.selectExpr("*", f"xxhash64(cell, {bucket}) AS slot")
+        return _with_cell(observations, self._grid).withColumns(_slot_and_zone(_OWN_BUCKET))
+
+
+def zoned_places(observations: DataFrame, place: Sequence[str], radius_m: float) -> DataFrame:
+    """The distinct values of `place`, which includes the position, in each long zone of `Slots`."""
+    places = observations.selectExpr(*place, f"{_era(_OWN_BUCKET)} AS era").distinct()
+    return _with_cell(places, Grid.for_radius(radius_m)).select(*place, _zone("era").alias("zone"))
 
 
 class _Tiles:
@@ -188,12 +212,44 @@ class _Tiles:
         )
 
 
-def _crowded(spots: DataFrame, events: Sequence[DataFrame]) -> list[int]:
-    sides = [spots.selectExpr("slot", "true AS is_spot")]
-    sides += [kind.selectExpr("slot", "false AS is_spot") for kind in events]
-    pairs = f"double(count_if(is_spot)) * (count_if(NOT is_spot) + {PAIRS_PER_ROW}) AS load"
-    loads = reduce(DataFrame.union, sides).groupBy("slot").agg(F.expr(pairs))
-    return list(overloaded(loads, PAIRS_PER_SLOT))
+def _with_cell(points: DataFrame, grid: Grid) -> DataFrame:
+    return grid.home(on_ellipsoid(points, keep_all=True))
+
+
+def _slot(bucket: str) -> Column:
+    """A cell is a hash already, and this way its slots differ in few bytes and compress well."""
+    return F.expr(f"cell ^ coalesce({bucket}, 0)")
+
+
+def _era(bucket: str) -> str:
+    return f"shiftright({bucket}, {_ERA_BITS})"
+
+
+def _zone(era: str) -> Column:
+    return F.expr(f"hash(cell, {era})")
+
+
+def _slot_and_zone(bucket: str) -> dict[str, Column]:
+    return {"slot": _slot(bucket), "zone": _zone(_era(bucket))}
+
+
+def _loads(spots: DataFrame, events: Sequence[DataFrame]) -> DataFrame:
+    sides = [spots.selectExpr("slot", "zone")]
+    sides += [kind.selectExpr("slot", "NULL AS zone") for kind in events]
+    return (
+        reduce(DataFrame.union, sides)
+        .groupBy("slot")
+        .agg(F.expr("max(zone) AS zone"), F.expr("count(zone) AS n_spots"), F.expr("count(*) AS n"))
+        .selectExpr("*", f"double(n_spots) * (n - n_spots + {PAIRS_PER_ROW}) AS load")
+    )
+
+
+def _extent(loads: DataFrame) -> list[float]:
+    """The rows of all slots, the observations of the fullest zone, and the most load of a slot."""
+    zones = loads.groupBy("zone").agg(
+        F.expr("sum(n) AS n"), F.expr("sum(n_spots) AS n_spots"), F.expr("max(load) AS load")
+    )
+    return [value or 0 for value in zones.selectExpr("sum(n)", "max(n_spots)", "max(load)").first()]
 
 
 def _distinct_spans(events: DataFrame) -> DataFrame:
@@ -203,9 +259,9 @@ def _distinct_spans(events: DataFrame) -> DataFrame:
 def _with_slots(events: DataFrame) -> DataFrame:
     first, last = (time_bucket(end, TIME_BUCKET) for end in SPAN)
     timed = events.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket")
-    return timed.selectExpr("* EXCEPT (bucket)", "xxhash64(cell, bucket) AS slot")
+    return timed.withColumns(_slot_and_zone("bucket")).drop("bucket")
 
 
-def _meets(own_slot: Column) -> Column:
+def _meets(own_slot: Column, own_zone: Column) -> Column:
     is_active = F.expr("spot.observed_at >= active_from AND spot.observed_at <= active_until")
-    return (own_slot == F.col("event.slot")) & is_active
+    return (own_slot == F.col("event.slot")) & (own_zone == F.col("event.zone")) & is_active

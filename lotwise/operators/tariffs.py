@@ -93,9 +93,19 @@ def with_parking_rate(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
     return _join_schedules(observations, price_lists(tariffs).drop("total_lots"), "left")
 
 
-def with_capacity_and_rate(observations: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add `total_lots` and `parking_rate` from `price_lists`; sites of unknown capacity go."""
-    return _join_schedules(observations, prices.where("total_lots IS NOT NULL"))
+def with_capacity_and_rate(
+    observations: DataFrame,
+    prices: DataFrame,
+    keys: Sequence[str] = ("carpark_no",),
+    zone_tasks: int | None = None,
+) -> DataFrame:
+    """Add `total_lots` and `parking_rate` from `price_lists`; sites of unknown capacity go.
+
+    `prices` has one row for each value of `keys`, and its other columns are added too.
+    `zone_tasks` is as for `lookup_table`.
+    """
+    sized = prices.where("total_lots IS NOT NULL")
+    return _join_schedules(observations, sized, keys=keys, zone_tasks=zone_tasks)
 
 
 def lists_in_force(observations: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -133,9 +143,11 @@ def _join_schedules(
     how: str = "inner",
     in_force: str = "true",
     keys: Sequence[str] = ("carpark_no",),
+    zone_tasks: int | None = None,
 ) -> DataFrame:
     """Parts don't overlap, so the join finds at most one and never multiplies an observation."""
-    parts = lookup_table(sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)"))
+    parts = sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)")
+    parts = lookup_table(parts, zone_tasks)
     in_part = "clock >= from_second AND clock < to_second"
     timed = observations.withColumn("clock", second_of_day("observed_at"))
     price = F.when(is_weekend("observed_at"), F.col("weekend_price")).otherwise(

@@ -1,8 +1,13 @@
 """What a task holds, and what a job shuffles, as the tables grow."""
 
-from lotwise.operators import joins, occupancy, ordering
+import pytest
+
+from lotwise.operators import joins, occupancy, ordering, spacetime
+from lotwise.operators.features import FEATURES, IDENTITY, LABEL, enrich, mean_rate, model_rows
 from lotwise.plans import expected_sql
 from lotwise.plans.catalog import QUERIES
+from lotwise.sources.inputs import feature_inputs
+from lotwise.sources.store import Store
 from tests.compare import assert_same_rows, duckdb_over
 from tests.test_skew import AS_IF_LARGE
 
@@ -64,3 +69,28 @@ def test_a_flooding_site_meets_long_price_lists_split_and_unsorted(
     plan = final_plan(priced)
     assert "ShuffledHashJoin(skew=true) [xxhash64(carpark_no" in plan and "Sort" not in plan
     assert_same_rows(priced, duckdb_over(odd_dir).sql(expected_sql("join_tariff")).to_arrow_table())
+
+
+def shuffles_of_observations(rows) -> int:
+    """The shuffles on the way down to the plan's first scan, which is that of the observations."""
+    above, _, below = final_plan(rows).partition("FileScan")
+    assert "lots_available" in below.splitlines()[0]
+    return above.count("Exchange")
+
+
+@pytest.mark.parametrize(
+    ("limits", "shuffles"),
+    [({}, 1), ({"SPOTS_PER_ZONE": 5}, 2), ({"PAIRS_PER_SLOT": 300, "SPOTS_PER_TASK": 2}, 2)],
+    ids=["even", "full zones", "crowded slots"],
+)
+def test_enriching_shuffles_observations_once_or_with_crowds_twice(
+    spark, configure, monkeypatch, odd_dir, limits, shuffles
+):
+    configure(AS_IF_LARGE)
+    for name, value in limits.items():
+        monkeypatch.setattr(spacetime, name, value)
+    enriched = enrich(feature_inputs(Store(spark, odd_dir)))
+    assert shuffles_of_observations(enriched) == shuffles
+    matrix = model_rows(enriched, mean_rate(enriched)).select(*IDENTITY, *FEATURES, LABEL)
+    expected = duckdb_over(odd_dir).sql(expected_sql("feature_matrix")).to_arrow_table()
+    assert_same_rows(matrix, expected)
