@@ -2,10 +2,13 @@
 
 import pytest
 
+from lotwise.jobs import training
+from lotwise.model.moments import summarise_days
 from lotwise.operators import joins, occupancy, ordering, spacetime
 from lotwise.operators.features import FEATURES, IDENTITY, LABEL, enrich, mean_rate, model_rows
 from lotwise.plans import expected_sql
 from lotwise.plans.catalog import QUERIES
+from lotwise.plans.models import OVERLAPPING_DAYS, UPDATE_DATE
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.store import Store
 from tests.compare import assert_same_rows, duckdb_over
@@ -94,3 +97,18 @@ def test_enriching_shuffles_observations_once_or_with_crowds_twice(
     matrix = model_rows(enriched, mean_rate(enriched)).select(*IDENTITY, *FEATURES, LABEL)
     expected = duckdb_over(odd_dir).sql(expected_sql("feature_matrix")).to_arrow_table()
     assert_same_rows(matrix, expected)
+
+
+def test_a_model_update_shuffles_its_observations_once(
+    spark, configure, monkeypatch, odd_dir, trained
+):
+    configure(AS_IF_LARGE)
+    shuffles = []
+
+    def watched(enriched):
+        shuffles.append(shuffles_of_observations(enriched))
+        return summarise_days(enriched)
+
+    monkeypatch.setattr(training, "summarise_days", watched)
+    update = training.update(Store(spark, odd_dir), UPDATE_DATE, trained, **OVERLAPPING_DAYS)
+    assert (update.status, shuffles) == ("updated", [1])
