@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "+08:00"
 EPOCH = datetime(1970, 1, 1)
 DAY_SECONDS = 86_400
+WEEKEND_SECOND = 5 * DAY_SECONDS
+_FIRST_MONDAY = datetime.min
 
 # ISO 8601, with or without separators.
 _ISO_8601 = (
@@ -66,6 +68,11 @@ def second_of_day(column: str) -> Column:
     return F.expr(f"int({column} - cast(date({column}) AS timestamp_ntz))")
 
 
+def second_of_week(column: str) -> Column:
+    """Seconds since Monday began: the clock and the weekday for one calendar conversion."""
+    return F.expr(f"int(pmod(bigint({column} - {local_time(_FIRST_MONDAY)}), {7 * DAY_SECONDS}))")
+
+
 def whole_second(column: str) -> Column:
     return _into_day(column, second_of_day(column))
 

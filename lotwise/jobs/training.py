@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -22,11 +24,13 @@ from lotwise.operators.cleaning import FEATURE_INPUTS, Tables
 from lotwise.operators.features import (
     IDENTITY,
     LABEL,
+    OBSERVED,
     enrich,
     feature_matrix,
     labelled_observations,
     model_rows,
 )
+from lotwise.operators.tariffs import price_lists
 from lotwise.parallel import side_by_side
 from lotwise.periods import Period, days_in, holdout_period, training_period, update_period
 from lotwise.sources.feeds import FEEDS, opened_documents
@@ -50,6 +54,20 @@ class Update(NamedTuple):
     error_after: float | None = None
 
 
+@contextmanager
+def shared_price_lists(store: Store) -> Iterator[None]:
+    """Let the runs within the block work out the price lists once between them.
+
+    The lists come from all tariff rows, however short a run's period is. Spark knows the cached
+    ones by the loads that they were read from, so a run that sees a newer load makes its own.
+    """
+    lists = price_lists(feature_inputs(store)["tariffs"]).persist()
+    try:
+        yield
+    finally:
+        lists.unpersist()
+
+
 @working_tables()
 def train(
     store: Store, run_date: date, registry: ModelRegistry, penalty: float = PENALTY
@@ -133,7 +151,10 @@ def update(
     """
     saved = registry.load()
     period = update_period(logical_date, first_day, last_day)
-    known, days = saved.days_of(period), summarise_days(enrich(feature_inputs(store, period)))
+    tables = feature_inputs(store, period)
+    # Enriching takes three passes, and each would sift a history that isn't split by day again.
+    tables["availability"] = materialise(tables["availability"].select(*OBSERVED))
+    known, days = saved.days_of(period), summarise_days(enrich(tables))
     changed = [
         days.get(when, Day()).moments
         for when in sorted({*known, *days})

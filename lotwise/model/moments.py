@@ -29,6 +29,8 @@ _ROUNDING = 1e-11
 _GROUPED = ("day_of_week", "is_weekend", "is_holiday", "is_traffic", "has_nearby_event")
 _SUMMED = [index for index, name in enumerate(COLUMNS) if name not in _GROUPED]
 _PAIRS = list(combinations_with_replacement(_SUMMED, 2))
+# The part of a `Summary` that a row belongs to, by whether it has a label and a price.
+_PARTS = {(True, True): "priced", (True, False): "unpriced", (False, True): "unlabelled"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -156,12 +158,11 @@ def summarise_by(enriched: DataFrame, key: Column) -> dict[Hashable, Summary]:
 
     A feature that was left out of `enriched` counts as constant.
     """
-    part = f"""CASE WHEN {LABEL} IS NULL THEN if(parking_rate IS NULL, NULL, 'unlabelled')
-                    WHEN parking_rate IS NULL THEN 'unpriced' ELSE 'priced' END AS part"""
+    part = f"{LABEL} IS NOT NULL AS has_label", "parking_rate IS NOT NULL AS has_price"
     values = dict.fromkeys(COLUMNS, "0D")
     values |= {name: f"coalesce(double({name}), 0)" for name in COLUMNS if name in enriched.columns}
     numbers = enriched.withColumn("key", key).selectExpr(
-        "key", part, *(f"{value} AS {name}" for name, value in values.items())
+        "key", *part, *(f"{value} AS {name}" for name, value in values.items())
     )
     aggregates = {
         function: [name if name in _GROUPED else f"{function}({name})" for name in COLUMNS]
@@ -171,14 +172,14 @@ def summarise_by(enriched: DataFrame, key: Column) -> dict[Hashable, Summary]:
         f"var_pop({COLUMNS[i]})" if i == j else f"covar_pop({COLUMNS[i]}, {COLUMNS[j]})"
         for i, j in _PAIRS
     ]
-    groups = numbers.groupBy("key", "part", *_GROUPED).agg(
+    groups = numbers.groupBy("key", "has_label", "has_price", *_GROUPED).agg(
         F.expr("count(*) AS n"),
         *(F.expr(f"array({', '.join(terms)}) AS {name}") for name, terms in aggregates.items()),
     )
     summaries = defaultdict(Summary)
     for group in groups.collect():
-        if group.part:
-            summaries[group.key] += Summary(**{group.part: _of_group(group)})
+        if name := _PARTS.get((group.has_label, group.has_price)):
+            summaries[group.key] += Summary(**{name: _of_group(group)})
     return {value: summaries[value] for value in sorted(summaries)}
 
 

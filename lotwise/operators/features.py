@@ -32,6 +32,8 @@ from lotwise.sources.scratch import materialise
 log = logging.getLogger(__name__)
 
 IDENTITY = ("row_ord", "carpark_no", "observed_at")
+# All that the features read of an observation.
+OBSERVED = (*IDENTITY, *POSITION, "lot_type", "lots_available")
 FEATURES = (
     "hour_of_day",
     "day_of_week",
@@ -125,7 +127,8 @@ def with_context(
     Columns named in `scope` tie observations to the rainfall rows with the same values.
     """
     context = _Context(observations, observations, tables, features, rules, scope)
-    return context.add(context.slots.place(context.with_mask(observations)))
+    placed = context.slots.place(context.with_mask(observations))
+    return context.with_rainfall(context.with_flags(placed))
 
 
 class _Context:
@@ -160,14 +163,17 @@ class _Context:
         self.slots, self._gauges = side_by_side(spark, [find_slots, find_gauges])
 
     def with_mask(self, rows: DataFrame) -> DataFrame:
-        """Add what `add` must know of a position, to observations or to their places."""
+        """Add what `with_rainfall` must know of a position, to observations or to their places."""
         return self._gauges.with_mask(rows) if self._gauges else rows
 
-    def add(self, placed: DataFrame) -> DataFrame:
-        """Leave the slots with the features."""
-        slots, gauges = self.slots, self._gauges
+    def with_flags(self, placed: DataFrame) -> DataFrame:
         for flag, events in self._flags.items():
-            placed = slots.any_near(placed, events, flag)
+            placed = self.slots.any_near(placed, events, flag)
+        return placed
+
+    def with_rainfall(self, placed: DataFrame) -> DataFrame:
+        """Leave the slots, with `rainfall` if it is among the features."""
+        slots, gauges = self.slots, self._gauges
         return gauges.with_mean(slots, placed) if gauges else slots.leave(placed)
 
 
@@ -210,12 +216,14 @@ def enrich(
         return around.with_mask(lookup(places, prices, ["carpark_no"]))
 
     if slots.has_long_zones:
-        placed = slots.place(observations)
-        priced = with_capacity_and_rate(placed, terms(stands), (*stand, "zone"), slots.tasks)
+        # Rows are sorted for the flags while they are narrow, and then meet prices cell by cell.
+        flagged = around.with_flags(slots.place(observations))
+        priced = with_capacity_and_rate(flagged, terms(stands), (*stand, "zone"), slots.tasks)
     else:
         anywhere = terms(stands.select(*stand).distinct())
-        priced = slots.place(with_capacity_and_rate(observations, anywhere, stand))
-    return _completed(around.add(priced), tables["holidays"])
+        placed = slots.place(with_capacity_and_rate(observations, anywhere, stand))
+        priced = around.with_flags(placed)
+    return _completed(around.with_rainfall(priced), tables["holidays"])
 
 
 def _observations(inputs: Tables, scope: Sequence[str] = ()) -> DataFrame:

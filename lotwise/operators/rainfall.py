@@ -68,11 +68,12 @@ class Gauges:
             self._readings.where("rainfall_amount IS NOT NULL")
             .groupBy(*self._gauge, *SPAN)
             .agg(F.expr("sum(rainfall_amount) AS amount"), F.expr("count(*) AS n"))
+            .withColumn("read_in", week_start("active_from"))
         )
 
         def by_seat(total: str) -> str:
-            sums = (f"sum(if(seat = {seat}, {total}, 0))" for seat in range(_BENCH))
-            return f"array({', '.join(sums)}) AS {total}"
+            sums = (f"sum({total}) FILTER (WHERE seat = {seat})" for seat in range(_BENCH))
+            return f"array({', '.join(f'coalesce({one}, 0)' for one in sums)}) AS {total}"
 
         def over_near_seats(total: str) -> str:
             terms = (f"getbit(mask[bench], {seat}) * {total}[{seat}]" for seat in range(_BENCH))
@@ -81,7 +82,6 @@ class Gauges:
         # A seat's readings of a week travel side by side, where they compress well.
         benches = (
             lookup(never_broadcast(totals), wanted, self._gauge)
-            .withColumn("read_in", week_start("active_from"))
             .repartition("cell", "read_in")
             .groupBy("cell", "read_in", "bench", *SPAN)
             .agg(F.expr(by_seat("amount")), F.expr(by_seat("n")))

@@ -55,7 +55,9 @@ def with_active_span(
     spans = events.selectExpr(
         "*", f"{start} AS active_from", f"{time} + {interval(lookback)} AS active_until"
     )
-    return spans.where("active_from <= active_until")
+    # Spark works both ends out again to compare them, so they are compared only if they may cross.
+    may_be_empty = once_polled or lookback < -lookahead
+    return spans.where("active_from <= active_until" if may_be_empty else f"{time} IS NOT NULL")
 
 
 class Slots:
@@ -128,7 +130,8 @@ class Slots:
         kept = self.leave(placed).drop(*spent).dtypes
         # Text can't be carried in a hash aggregate's buffer, and all else is cheaper there.
         keys = [name for name, kind in kept if name == "row_ord" or kind == "string"]
-        carried = [F.expr(f"first({name}) AS {name}") for name, _ in kept if name not in keys]
+        # A group's values are all equal, and `max` keeps one field in the buffer, `first` two.
+        carried = [F.expr(f"max({name}) AS {name}") for name, _ in kept if name not in keys]
         return (
             placed.alias("spot")
             .join(events, _meets(F.col("spot.slot"), F.col("spot.zone")) & counts, "left")

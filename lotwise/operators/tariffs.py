@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.geodesy import POSITION
 from lotwise.functions.text import billing_minutes, clock_seconds, hourly_rate
-from lotwise.functions.times import DAY_SECONDS, is_weekend, second_of_day
+from lotwise.functions.times import DAY_SECONDS, WEEKEND_SECOND, second_of_week
 from lotwise.operators.cleaning import is_car_tariff, usable
 from lotwise.operators.joins import lookup, lookup_table
 from lotwise.operators.ordering import as_sightings, last_rows, merge_sightings, runs, sort_tasks
@@ -148,11 +148,9 @@ def _join_schedules(
     """Parts don't overlap, so the join finds at most one and never multiplies an observation."""
     parts = sites.selectExpr("* EXCEPT (schedule)", "inline_outer(schedule)")
     parts = lookup_table(parts, zone_tasks)
-    in_part = "clock >= from_second AND clock < to_second"
-    timed = observations.withColumn("clock", second_of_day("observed_at"))
-    price = F.when(is_weekend("observed_at"), F.col("weekend_price")).otherwise(
-        F.col("weekday_price")
-    )
+    in_part = f"clock % {DAY_SECONDS} >= from_second AND clock % {DAY_SECONDS} < to_second"
+    timed = observations.withColumn("clock", second_of_week("observed_at"))
+    price = F.expr(f"if(clock >= {WEEKEND_SECOND}, weekend_price, weekday_price)")
     return (
         lookup(timed, parts, keys, how, F.expr(f"{in_part} AND {in_force}"))
         .withColumn("parking_rate", price)

@@ -80,12 +80,13 @@ def update_model_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 def relearn_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after a punctual weekly update, its rerun with late rows, and an overlap."""
     store = Store(spark, data_dir)
-    registry = trained_registry(store)
-    runs = [
-        training.update(store.polled_before(midnight(UPDATE_DATE)), UPDATE_DATE, registry),
-        training.update(store, UPDATE_DATE, registry),
-        training.update(store, UPDATE_DATE, registry, **OVERLAPPING_DAYS),
-    ]
+    with training.shared_price_lists(store):
+        registry = trained_registry(store)
+        runs = [
+            training.update(store.polled_before(midnight(UPDATE_DATE)), UPDATE_DATE, registry),
+            training.update(store, UPDATE_DATE, registry),
+            training.update(store, UPDATE_DATE, registry, **OVERLAPPING_DAYS),
+        ]
     terms = (
         training.model_terms(spark, run.saved).select(F.lit(number).alias("run_no"), "*")
         for number, run in enumerate(runs, 1)
@@ -94,7 +95,8 @@ def relearn_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _update(store: Store, **options) -> training.Update:
-    return training.update(store, UPDATE_DATE, trained_registry(store), **options)
+    with training.shared_price_lists(store):
+        return training.update(store, UPDATE_DATE, trained_registry(store), **options)
 
 
 def _terms_after(spark: SparkSession, update: training.Update) -> DataFrame:

@@ -121,6 +121,19 @@ def test_parts_of_a_time_ignore_the_session_zone(spark):
     check(spark, parts, {datetime(2025, 3, 9, 2, 30, 7, 999_999): expected}, "v TIMESTAMP_NTZ")
 
 
+def test_the_second_of_the_week_starts_on_monday_in_any_year(spark):
+    cases = {
+        datetime(2025, 3, 3): 0,
+        datetime(2025, 3, 7, 23, 59, 59, 999_999): times.WEEKEND_SECOND - 1,
+        datetime(2025, 3, 8): times.WEEKEND_SECOND,
+        datetime(2025, 3, 9, 2, 30, 7): 6 * 86_400 + 9007,
+        datetime(1969, 12, 28, 23, 59, 59, 500_000): 7 * 86_400 - 1,
+        datetime.max: times.WEEKEND_SECOND - 1,
+        None: None,
+    }
+    check(spark, times.second_of_week("v"), cases, "v TIMESTAMP_NTZ")
+
+
 def test_regions(spark):
     schema = "latitude DOUBLE, longitude DOUBLE"
     cases = {

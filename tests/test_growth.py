@@ -4,13 +4,15 @@ import pytest
 
 from lotwise.jobs import training
 from lotwise.model.moments import summarise_days
-from lotwise.operators import joins, occupancy, ordering, spacetime
+from lotwise.operators import features, joins, occupancy, ordering, spacetime
 from lotwise.operators.features import FEATURES, IDENTITY, LABEL, enrich, mean_rate, model_rows
+from lotwise.operators.tariffs import price_lists
 from lotwise.plans import expected_sql
 from lotwise.plans.catalog import QUERIES
 from lotwise.plans.models import OVERLAPPING_DAYS, UPDATE_DATE
 from lotwise.sources.inputs import feature_inputs
 from lotwise.sources.store import Store
+from tests.builders import frame, write_tables
 from tests.compare import assert_same_rows, duckdb_over
 from tests.test_skew import AS_IF_LARGE
 
@@ -112,3 +114,39 @@ def test_a_model_update_shuffles_its_observations_once(
     monkeypatch.setattr(training, "summarise_days", watched)
     update = training.update(Store(spark, odd_dir), UPDATE_DATE, trained, **OVERLAPPING_DAYS)
     assert (update.status, shuffles) == ("updated", [1])
+
+
+def test_relearning_prices_sites_once_and_sifts_the_history_once_an_update(
+    spark, monkeypatch, odd_dir
+):
+    lists, cached, from_history = [], [], []
+
+    def watched_lists(tariffs):
+        lists.append(price_lists(tariffs))
+        cached.append(lists[-1].storageLevel.useDisk)
+        return lists[-1]
+
+    def watched_enrich(tables):
+        from_history.append(any(odd_dir in path for path in tables["availability"].inputFiles()))
+        return enrich(tables)
+
+    monkeypatch.setattr(features, "price_lists", watched_lists)
+    monkeypatch.setattr(training, "enrich", watched_enrich)
+    assert QUERIES["relearn_periods"](spark, odd_dir).count() == 30
+    assert cached == [True] * 4
+    assert from_history == [True, False, False, False]
+    assert not lists[0].storageLevel.useDisk
+
+
+def test_shared_price_lists_give_way_to_a_newer_load(spark, tmp_path):
+    store = Store(spark, tmp_path / "store", write_tables(tmp_path / "history", tariffs=[{}]))
+
+    def sites() -> list[str]:
+        lists = price_lists(feature_inputs(store)["tariffs"])
+        return sorted(row.carpark_no for row in lists.collect())
+
+    store.write("tariffs", frame(spark, "tariffs", [{"carpark_no": "B"}]))
+    with training.shared_price_lists(store):
+        assert sites() == ["A", "B"]
+        store.write("tariffs", frame(spark, "tariffs", [{"carpark_no": "C"}]))
+        assert sites() == ["A", "B", "C"]
